@@ -39,6 +39,7 @@ _POINTS_BACK = (
     "|anterior|ultim[oa]|mesm[oa]|aquel[ea]|ess[ea]|de novo|novamente|refaca|repita"
 )
 _WORD = r"[\p{L}0-9]{2,}+|[0-9]"
+_IS_NUMBER = "token RLIKE '^[0-9]+$'"
 # Words that users say of any dataset, and that therefore single none out.
 _GENERIC_WORDS = ("dataset", "experiment", "experimento", "test", "teste", "the", "of", "da", "de", "do")
 
@@ -76,19 +77,25 @@ def resolve_requests(messages: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def best_matches(requests: DataFrame, catalog: DataFrame) -> DataFrame:
-    """For each request, the datasets on offer at the time whose names share the most whole words with it."""
-    tokens = keywords.may_name_a_dataset(requests).select(
-        "message_id", "folder_id", "sent_at", _each_word(F.col("text"))
+    """For each request, the datasets on offer at the time whose names share the most whole words with it.
+
+    A number identifies a dataset, so a request that gives any fits only names that have one of them.
+    """
+    words = keywords.may_name_a_dataset(requests).withColumn("words", _words(F.col("text")))
+    tokens = words.selectExpr(
+        "message_id", "folder_id", "sent_at", f"exists(words, token -> {_IS_NUMBER}) AS gives_number", "words"
+    ).selectExpr("* EXCEPT (words)", "explode(words) AS token")
+    offers = on_offer(catalog).withColumn("token", F.explode(_words(fold_accents(stem("file_name")))))
+    shared = keywords.offered_at_the_time(tokens, offers).groupBy("message_id", "experiment_id", "file_name").agg(
+        F.expr("count(*) AS n_shared"), F.expr(f"bool_or(NOT gives_number OR {_IS_NUMBER}) AS fits")
     )
-    offers = on_offer(catalog).select("*", _each_word(fold_accents(stem("file_name"))))
-    shared = keywords.offered_at_the_time(tokens, offers).groupBy("message_id", "experiment_id", "file_name").count()
-    ranked = shared.selectExpr("*", "rank() OVER (PARTITION BY message_id ORDER BY count DESC) AS place")
-    return ranked.where("place = 1").drop("count", "place")
+    ranked = shared.where("fits").selectExpr("*", "rank() OVER (PARTITION BY message_id ORDER BY n_shared DESC) AS place")
+    return ranked.where("place = 1").select("message_id", "experiment_id", "file_name")
 
 
-def _each_word(plain: Column) -> Column:
-    """Explode into ``token``. 'partner A' and 'parceiroA' give the same tokens, and so do '1' and '01'."""
+def _words(plain: Column) -> Column:
+    """The distinct telling words. 'partner A' and 'parceiroA' give the same ones, and so do '1' and '01'."""
     partner = rf"(?<![a-z])(?:partner|{PARTNER_PREFIX})[ _-]*+([a-z]+)"
     spelt_out = F.regexp_replace(plain, partner, f"{PARTNER_PREFIX}$1 $1")
     words = F.regexp_extract_all(F.regexp_replace(spelt_out, r"(?<![0-9])0+(?=[0-9])", ""), F.lit(_WORD), 0)
-    return F.explode(F.array_except(words, F.lit(list(_GENERIC_WORDS)))).alias("token")
+    return F.array_except(words, F.lit(list(_GENERIC_WORDS)))

@@ -34,7 +34,7 @@ def typed_rows(rows: DataFrame, valid: DataFrame) -> DataFrame:
         "buyers": F.col("buyers").try_cast("long"),
         **{cell: whole_money(cell) for cell in MONEY_CELLS},
     })
-    return typed.select(*rows.columns).withColumnRenamed("date_text", "obs_date")
+    return typed.withColumnRenamed("date_text", "obs_date")
 
 
 def with_row_ratios(observations: DataFrame) -> DataFrame:

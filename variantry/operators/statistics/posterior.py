@@ -30,7 +30,8 @@ def probability_of_being_best(variants: DataFrame, keys: Sequence[str], n_nodes:
         contenders = means + _REACH * errors >= (means - _REACH * errors).max()
         for variant in np.flatnonzero(contenders):
             values = means[variant] + errors[variant] * nodes
-            above = np.interp((values - means[varies, None]) / errors[varies, None], grid, cdf).prod(axis=0)
+            rivals = varies & (np.arange(len(means)) != variant)
+            above = np.interp((values - means[rivals, None]) / errors[rivals, None], grid, cdf).prod(axis=0)
             n_tied = 1 if varies[variant] else np.count_nonzero(points == means[variant])
             wins[variant] = (above * (values >= points.max(initial=-np.inf))).mean() / n_tied
         return wins / wins.sum()

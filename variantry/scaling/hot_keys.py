@@ -48,13 +48,15 @@ class Lookup:
         return self.n_bytes == 0
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """``rows`` joined with the table; ``how`` is inner, left, semi or anti.
-
-        A small table is broadcast. Of a large one only the entries of the hottest keys are: their rows
-        stay where they are, and the evenly spread rest is shuffled.
-        """
+        """``rows``, their columns in place, joined with the table; ``how`` is inner, left, semi or anti."""
         if self.n_bytes <= int(rows.sparkSession.conf.get(MAX_BROADCAST_BYTES, str(64 << 20))):
-            return rows.join(F.broadcast(self.table), self.keys, how)
+            joined = rows.join(F.broadcast(self.table), self.keys, how)
+        else:
+            joined = self._join_large(rows, how)
+        return joined.selectExpr(*dict.fromkeys(rows.columns + joined.columns))
+
+    def _join_large(self, rows: DataFrame, how: str) -> DataFrame:
+        """Broadcast only the entries of the hottest keys, whose rows stay put, and shuffle the even rest."""
         by_frequency = rows.groupBy(*self.keys).count().orderBy(F.desc("count"))
         hottest = F.broadcast(materialize(by_frequency.limit(HOTTEST_KEYS).drop("count"), "hottest-keys"))
         hottest_entries = F.broadcast(self.table.join(hottest, self.keys, "semi"))

@@ -108,15 +108,15 @@ def running(
         *(F.expr(_of_whole_slice(fold, order)).alias(name) for name, fold in folds.items())
     )
     carried = summaries.selectExpr(
-        *slice_keys, *(f"{over(name, name, keys, [SLICE])} AS carried_{name}" for name in folds)
+        *slice_keys,
+        *(f"{over(name, name, keys, [SLICE])} AS carried_{name}" for name in before),
+        *(f"{over(name, name, keys, [SLICE])} AS {name}" for name in overall),
     )
-    scanned = part.join(materialize(carried, "carried"), slice_keys).withColumns(
-        {name: F.expr(over(name, fold.value, slice_keys, order)) for name, fold in folds.items()}
-    )
-    merged = scanned.withColumns(
-        {name: F.expr(fold.merge.format(earlier=f"carried_{name}", later=name)) for name, fold in folds.items()}
-    )
-    return merged.drop(*(f"carried_{name}" for name in folds))
+    scanned = part.join(materialize(carried, "carried"), slice_keys).withColumns({
+        name: F.expr(fold.merge.format(earlier=f"carried_{name}", later=over(name, fold.value, slice_keys, order)))
+        for name, fold in before.items()
+    })
+    return scanned.select(*part.columns, *folds)
 
 
 def scan_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **before: Fold) -> DataFrame:

@@ -101,4 +101,4 @@ class Store:
 
 def _from_last_load(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     newest = rows.groupBy(*keys).agg(F.max("load").alias("load"))
-    return join_lookup(rows, newest, [*keys, "load"], "semi").select(rows.drop("load").columns)
+    return join_lookup(rows, newest, [*keys, "load"], "semi").drop("load")
