@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import settings
+from tests.support import collect, settings
 from variantry.scaling.hot_keys import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS, join_lookup, salted_join
 from variantry.scaling.ordered import SLICE, latest, ordered_parts, scan_groups, smallest, total
 from variantry.scaling.scratch import materialize, scratch_scope, shared_folder
@@ -46,7 +46,8 @@ def test_a_lookup_too_large_to_broadcast_gives_the_same_rows(spark, skewed, monk
     table = spark.range(0, 300, 2).selectExpr("id AS key", "-id AS label")
     with settings(spark, {MAX_BROADCAST_BYTES: "100"}):
         joined = join_lookup(rows, table, ["key"], how)
-    assert joined.orderBy("id").collect() == rows.join(table, "key", how).orderBy("id").collect()
+    assert joined.columns[:3] == rows.columns
+    assert collect(joined.orderBy("id")) == collect(rows.join(table, "key", how).orderBy("id"))
 
 
 def test_a_salted_join_spreads_the_output_of_a_hot_key(spark, skewed):

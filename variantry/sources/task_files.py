@@ -45,6 +45,7 @@ def write_files(files: DataFrame, root: str) -> None:
     """
     spark = files.sparkSession
     uri = hadoop_paths.qualified(spark, root)
+    hadoop_paths.make_folder(spark, uri)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system = file_system_of(uri)
