@@ -33,12 +33,16 @@ def is_count(cell: str) -> Column:
 
 def is_whole_money(cell: Column | str) -> Column:
     """Whether the cell is an unsigned amount of whole reais, like 'R$ 12.480'."""
-    return F.regexp_like(cell, F.lit(rf"\AR\${WHITE_SPACE}*+\.*+[0-9][0-9.]*+\z"))
+    # The usual single space is tried first because the Unicode class is far slower to test.
+    return F.regexp_like(cell, F.lit(rf"\AR\$(?: |{WHITE_SPACE}*+\.*+)[0-9][0-9.]*+\z"))
 
 
 def whole_money(cell: str) -> Column:
     """The amount in a cell that passed :func:`is_whole_money`."""
-    return F.regexp_replace(cell, "[^0-9]+", "").try_cast("double")
+    # The cast skips ASCII white space by itself, so only the rare other cells need a regular expression.
+    is_ascii = f"octet_length({cell}) = length({cell})"
+    digits = f"IF({is_ascii}, replace(substr({cell}, 3), '.', ''), regexp_replace({cell}, '[^0-9]+', ''))"
+    return F.expr(f"try_cast({digits} AS DOUBLE)")
 
 
 def lenient_money(cell: str) -> Column:
@@ -54,18 +58,19 @@ def calendar_day(cell: str) -> Column:
     yyyy-MM-dd, yyyy/MM/dd, yyyy-MM-dd HH:mm:ss, MM/dd/yyyy, dd/MM/yyyy. No time zone is involved.
     """
     return F.expr(f"""
-        CASE WHEN {cell} RLIKE r'{_YEAR_FIRST}' THEN {_date_at(cell, year=1, month=6, day=9)}
-             WHEN {cell} RLIKE r'{_YEAR_LAST}'
-             THEN coalesce({_date_at(cell, year=7, month=1, day=4)}, {_date_at(cell, year=7, month=4, day=1)})
+        CASE WHEN {cell} RLIKE r'{_YEAR_FIRST}' THEN try_cast(replace(left({cell}, 10), '/', '-') AS DATE)
+             WHEN {cell} RLIKE r'{_YEAR_LAST}' THEN coalesce({_month_first(cell)}, {_day_first(cell)})
         END""")
 
 
 def is_ambiguous_day(cell: str) -> Column:
     """Whether reading the month first and reading the day first give two different real days."""
-    differ = f"{_date_at(cell, year=7, month=1, day=4)} != {_date_at(cell, year=7, month=4, day=1)}"
-    return F.expr(f"({cell} RLIKE r'{_YEAR_LAST}' AND {differ}) IS TRUE")
+    return F.expr(f"({cell} RLIKE r'{_YEAR_LAST}' AND {_month_first(cell)} != {_day_first(cell)}) IS TRUE")
 
 
-def _date_at(cell: str, year: int, month: int, day: int) -> str:
-    fields = f"substr({cell}, {year}, 4), substr({cell}, {month}, 2), substr({cell}, {day}, 2)"
-    return f"try_cast(concat_ws('-', {fields}) AS DATE)"
+def _month_first(cell: str) -> str:
+    return f"try_cast(concat_ws('-', substr({cell}, 7, 4), substr({cell}, 1, 2), substr({cell}, 4, 2)) AS DATE)"
+
+
+def _day_first(cell: str) -> str:
+    return f"try_cast(concat_ws('-', substr({cell}, 7, 4), substr({cell}, 4, 2), substr({cell}, 1, 2)) AS DATE)"

@@ -5,11 +5,14 @@ their own header and must be refused when malformed, so their text is split here
 
 A cell that starts with a double quote may hold commas, line breaks and doubled quotes; anywhere else a
 quote is an ordinary character. All quantifiers are possessive, so matching is linear and needs no stack.
+Text without any quote, which is most of it, takes a plain split.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+
 _OPENING_QUOTE = r'(?<![^,\n])"'
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _QUOTED = f'{_OPENING_QUOTE}{_QUOTED_TEXT}"'
@@ -19,29 +22,38 @@ _QUOTED_CELL = rf'(?s)\A"({_QUOTED_TEXT})"?(.*)'
 _UP_TO_UNCLOSED_QUOTE = rf'\A(?:[^"]++|{_QUOTED}|(?<=[^,\n])")*+"'
 
 
-def without_byte_order_mark(text: str) -> Column:
-    """The column ``text`` without a leading byte-order mark."""
-    return F.expr(rf"IF(startswith({text}, '\uFEFF'), substr({text}, 2), {text})")
-
-
-def has_unclosed_quote(text: str) -> Column:
-    """Whether the text of the SQL expression ends inside a quoted cell."""
-    return F.expr(f"""contains({text}, '"') AND {text} RLIKE r'{_UP_TO_UNCLOSED_QUOTE}'""")
-
-
-def split_records(text: str) -> Column:
-    """The records in the column ``text``, each an array of unquoted cells. Blank lines are skipped."""
-    lines = rf"""
-        IF(contains({text}, '"'),
-           regexp_extract_all({text}, r'{_RECORD}', 0),
-           split(replace({text}, '\r\n', '\n'), '\n'))"""
-    unquoted = f"""
-        IF(startswith(cell, '"'),
-           replace(regexp_extract(cell, r'{_QUOTED_CELL}', 1), '""', '"')
-               || regexp_extract(cell, r'{_QUOTED_CELL}', 2),
-           cell)"""
-    cells = f"""
-        IF(contains(line, '"'),
-           transform(regexp_extract_all(line || ',', r'{_CELL_AND_COMMA}'), cell -> {unquoted}),
-           split(line, ','))"""
-    return F.expr(f"transform(filter({lines}, line -> trim(line) != ''), line -> {cells})")
+def without_byte_order_mark(text: Column) -> Column:
+    """``text`` without a leading byte-order mark."""
+    return F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
+
+
+def has_unclosed_quote(text: Column) -> Column:
+    """Whether ``text`` ends inside a quoted cell."""
+    return text.contains('"') & text.rlike(_UP_TO_UNCLOSED_QUOTE)
+
+
+def split_records(text: Column) -> Column:
+    """The records of ``text``, each still one string. Blank lines are skipped."""
+    plain = F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
+    lines = F.when(text.contains('"'), F.regexp_extract_all(text, F.lit(_RECORD), 0)).otherwise(plain)
+    return F.filter(lines, lambda line: F.trim(line) != "")
+
+
+def split_cells(record: Column) -> Column:
+    """The cells of one record, unquoted and untrimmed."""
+    return F.when(record.contains('"'), F.transform(_quoted_cells(record), _unquote)).otherwise(F.split(record, ","))
+
+
+def count_cells(record: Column) -> Column:
+    """The number of cells in one record, at a fraction of the cost of splitting it."""
+    n_commas = F.octet_length(record) - F.octet_length(F.replace(record, F.lit(",")))
+    return F.when(record.contains('"'), F.size(_quoted_cells(record))).otherwise(n_commas + 1)
+
+
+def _quoted_cells(record: Column) -> Column:
+    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_CELL_AND_COMMA))
+
+
+def _unquote(cell: Column) -> Column:
+    inside, after = (F.regexp_extract(cell, _QUOTED_CELL, group) for group in (1, 2))
+    return F.when(cell.startswith('"'), F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)).otherwise(cell)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from variantry.operators import decisions
 from variantry.operators.metrics import business_metrics
-from variantry.operators.reporting.narratives import with_texts
+from variantry.operators.reporting import markdown, narratives, prompts
 from variantry.operators.statistics.inference import Inference
 from variantry.operators.statistics.samples import Samples, best_by
 from variantry.scaling.concurrency import run_together
@@ -22,19 +22,25 @@ class Analysis:
         observations: ``experiment_id``, ``user_group``, ``buyers``, ``commission``, ``cashback``, ``total_sales``.
         settings: the thresholds of tests and decisions.
         every_pair: whether all pairs of variants will be reported. If not, only the winner's are tested.
+        only: the ``experiment_id`` of the experiments to analyze, if not all of them.
     """
 
     def __init__(
-        self, observations: DataFrame, settings: AnalysisSettings = DEFAULT_SETTINGS, every_pair: bool = True
+        self,
+        observations: DataFrame,
+        settings: AnalysisSettings = DEFAULT_SETTINGS,
+        every_pair: bool = True,
+        only: DataFrame | None = None,
     ) -> None:
         self.observations = observations
-        self.inference = Inference(Samples(observations), settings)
+        self.settings = settings
         self.every_pair = every_pair
+        self.inference = Inference(Samples(observations), settings, only)
 
     @cached_property
     def metrics(self) -> DataFrame:
         """The business metrics of every variant."""
-        return materialize(business_metrics(self.observations), "metrics")
+        return materialize(self.inference.in_scope(business_metrics(self.observations)), "metrics")
 
     @cached_property
     def results(self) -> DataFrame:
@@ -52,4 +58,16 @@ class Analysis:
             best_by("total_net_revenue", "net_margin").alias("winner_margin"),
         )
         flat = decided.select("experiment_id", *decisions.DECISION_COLUMNS, "test_method", "headline_p")
-        return materialize(with_texts(flat.join(overview, "experiment_id")), "results")
+        results = narratives.with_texts(flat.join(overview, "experiment_id"))
+        if self.settings.narrator is not None:
+            results = prompts.narrate(self.with_prompts(results), self.settings.narrator).drop("prompt")
+        return materialize(results, "results")
+
+    def report_contents(self) -> DataFrame:
+        """:attr:`results` with the Markdown sections: all that a report holds, but for the experiment's labels."""
+        return markdown.with_sections(self.results, self.metrics, self.inference)
+
+    def with_prompts(self, results: DataFrame) -> DataFrame:
+        """Add to ``results`` the ``prompt`` that asks a language model for each one's narrative."""
+        sections = markdown.with_sections(results, self.metrics, self.inference)
+        return sections.select(*results.columns, prompts.prompt(self.settings.narrative_language).alias("prompt"))

@@ -40,7 +40,9 @@ def with_labels(entries: DataFrame) -> DataFrame:
 
 def with_collisions(labelled: DataFrame) -> DataFrame:
     """Add ``collides``: whether another entry of the folder would write the same report."""
-    return labelled.selectExpr("*", "count(*) OVER (PARTITION BY folder_id, report_file) > 1 AS collides")
+    report = ["folder_id", "report_file"]
+    contested = labelled.groupBy(*report).agg((F.count("*") > 1).alias("collides")).where("collides")
+    return join_lookup(labelled, contested, report, "left").fillna({"collides": False})
 
 
 def resolve_requests(requests: DataFrame, catalog: DataFrame) -> DataFrame:

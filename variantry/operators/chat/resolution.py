@@ -16,15 +16,16 @@ The first of these that applies gives the ``basis`` of the answer:
     Nothing fits, or the session has ended.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from variantry.functions.names import PARTNER_PREFIX, stem
 from variantry.functions.text import fold_accents
-from variantry.operators.catalog import numbered_listing, on_offer
 from variantry.operators.chat import keywords, replay
+from variantry.operators.chat.candidates import Candidates, distinct_searches, paged_listing
 from variantry.operators.chat.messages import MESSAGE_ORDER, SESSION, user_requests
-from variantry.scaling.hot_keys import join_lookup
+from variantry.scaling.concurrency import run_together
+from variantry.scaling.hot_keys import join_lookup, salted_join
 from variantry.scaling.ordered import latest, scan_groups
 from variantry.scaling.scratch import materialize
 
@@ -46,16 +47,17 @@ _GENERIC_WORDS = ("dataset", "experiment", "experimento", "test", "teste", "the"
 
 def resolve_requests(messages: DataFrame, catalog: DataFrame) -> DataFrame:
     """One row per non-blank user message, with the ``experiment_id`` it means and the ``basis`` for that."""
-    plain = user_requests(messages).withColumn("text", fold_accents("text"))
-    ordinal = " ".join(rf"WHEN text RLIKE r'\b(?:{words})\b' THEN {n}L" for n, words in enumerate(_ORDINALS, 1))
-    cues = plain.selectExpr(
-        "*", f"CASE {ordinal} END AS list_no", rf"text RLIKE r'\b(?:{_POINTS_BACK})\b' AS points_back"
+    requests, listing = run_together(
+        messages.sparkSession,
+        lambda: materialize(_with_cues(user_requests(messages)), "requests"),
+        lambda: paged_listing(catalog),
     )
-    requests = materialize(cues.withColumn("number", F.coalesce(replay.bare_number(), "list_no")), "requests")
-    replayed = replay.replay(requests, best_matches(requests, catalog))
+    replayed = replay.replay(requests, Candidates(listing, best_matches(distinct_searches(requests), listing)))
 
-    listing = numbered_listing(catalog).selectExpr("folder_id", "list_no", "added_at", "experiment_id AS listed")
-    placed = join_lookup(replayed, listing.where(f"list_no <= {len(_ORDINALS)}"), ["folder_id", "list_no"], "left")
+    first_entries = listing.where(F.col("list_no") <= len(_ORDINALS)).selectExpr(
+        "folder_id", "list_no", "added_at", "experiment_id AS listed"
+    )
+    placed = join_lookup(replayed, first_entries, ["folder_id", "list_no"], "left")
     by_position = "action IN ('unclear', 'ambiguous') AND added_at <= sent_at"
     direct = placed.selectExpr(
         "session_id", *MESSAGE_ORDER,
@@ -76,21 +78,40 @@ def resolve_requests(messages: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def best_matches(requests: DataFrame, catalog: DataFrame) -> DataFrame:
-    """For each request, the datasets on offer at the time whose names share the most whole words with it.
+def best_matches(searches: DataFrame, listing: DataFrame) -> DataFrame:
+    """For each search, the datasets of its folder whose names share the most whole words with it.
 
-    A number identifies a dataset, so a request that gives any fits only names that have one of them.
+    A match is ``beaten_at`` the time when a better one is added. A number identifies a dataset, so a
+    search that gives any fits only names that have one of them.
     """
-    words = keywords.may_name_a_dataset(requests).withColumn("words", _words(F.col("text")))
-    tokens = words.selectExpr(
-        "message_id", "folder_id", "sent_at", f"exists(words, token -> {_IS_NUMBER}) AS gives_number", "words"
-    ).selectExpr("* EXCEPT (words)", "explode(words) AS token")
-    offers = on_offer(catalog).withColumn("token", F.explode(_words(fold_accents(stem("file_name")))))
-    shared = keywords.offered_at_the_time(tokens, offers).groupBy("message_id", "experiment_id", "file_name").agg(
-        F.expr("count(*) AS n_shared"), F.expr(f"bool_or(NOT gives_number OR {_IS_NUMBER}) AS fits")
+    sought = searches.withColumn("words", _words(F.col("text"))).selectExpr(
+        "search", "folder_id", "words", f"exists(words, token -> {_IS_NUMBER}) AS gives_number"
+    )
+    named = listing.withColumn("words", _words(fold_accents(stem("file_name"))))
+    tokens, offers = run_together(
+        listing.sparkSession,
+        lambda: materialize(sought.selectExpr("* EXCEPT (words)", "explode_outer(words) AS token"), "tokens"),
+        lambda: materialize(named.selectExpr("* EXCEPT (words)", "explode_outer(words) AS token"), "offers"),
+    )
+    shared = salted_join(tokens, offers, ["folder_id", "token"], spread_by="search").groupBy("search", *listing.columns)
+    fitting = shared.agg(
+        F.count("*").alias("n_shared"), F.expr(f"bool_or(NOT gives_number OR {_IS_NUMBER}) AS fits")
+    ).where("fits")
+    scored = materialize(fitting, "scored")
+
+    better = Window.partitionBy("search").orderBy(F.desc("n_shared")).rowsBetween(Window.unboundedPreceding, -1)
+    scores = scored.groupBy("search", "n_shared").agg(F.min("added_at").alias("reached_at"))
+    timed = scored.join(scores.withColumn("beaten_at", F.min("reached_at").over(better)), ["search", "n_shared"])
+    return timed.where("(beaten_at <= added_at) IS NOT TRUE")
+
+
+def _with_cues(requests: DataFrame) -> DataFrame:
+    """Read the requests without accents, and add the ordinal in each (``list_no``) and whether it ``points_back``."""
+    ordinal = " ".join(rf"WHEN text RLIKE r'\b(?:{words})\b' THEN {n}L" for n, words in enumerate(_ORDINALS, 1))
+    cues = keywords.with_reading(requests.withColumn("text", fold_accents("text"))).selectExpr(
+        "*", f"CASE {ordinal} END AS list_no", rf"text RLIKE r'\b(?:{_POINTS_BACK})\b' AS points_back"
     )
-    ranked = shared.where("fits").selectExpr("*", "rank() OVER (PARTITION BY message_id ORDER BY n_shared DESC) AS place")
-    return ranked.where("place = 1").select("message_id", "experiment_id", "file_name")
+    return cues.withColumn("number", F.coalesce("number", "list_no"))
 
 
 def _words(plain: Column) -> Column:

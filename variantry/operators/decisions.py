@@ -129,3 +129,12 @@ def decide(inference: Inference, pairs: DataFrame | None = None) -> DataFrame:
     experiments = with_strongest_pair(inference, inference.winner_pairs() if pairs is None else pairs)
     evidence = with_evidence(experiments, f"{settings.significance_level}D", settings.practical_effect)
     return with_recommendation(evidence)
+
+
+def decide_two_variant_experiments(inference: Inference) -> DataFrame:
+    """The rows of :func:`decide` that have two variants. Their one test settles them, so no pair is followed up."""
+    settings = inference.settings
+    experiments = inference.experiments.where("n_variants = 2")
+    without_pairs = experiments.withColumns({"strongest": F.lit(None), "any_practical": F.lit(False)})
+    evidence = with_evidence(without_pairs, f"{settings.significance_level}D", settings.practical_effect)
+    return with_recommendation(evidence)

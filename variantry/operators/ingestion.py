@@ -1,63 +1,86 @@
 """From the text of delivered CSV files to one canonical table of text rows.
 
+Every file gets the first ``status`` that applies:
+
+======================  ======================================================================
+``unsupported_format``  its name does not end in '.csv', in any case
+``malformed``           a quote never closes, or a record has more cells than the header
+``empty``               it cannot be read, or has no data record
+``duplicate_column``    two of its headers stand for the same canonical name
+``missing_columns``     a required column is absent
+``ok``                  otherwise; records shorter than the header are allowed
+======================  ======================================================================
+
 A *parsed* row holds a run of one file's data ``records`` together with everything that is known about
 the whole file: ``raw_headers``, canonical ``column_names``, ``n_records``, ``status`` and
 ``absent_columns``. An ordinary file is one such row and is never shuffled. A large file is several,
-numbered by ``piece_no`` from 0.
+numbered by ``piece_no`` from 0, each with the number of ``records_before`` it.
 """
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from variantry.functions import csv_text
 from variantry.functions.cells import CELLS, MISSING_MARKERS, present
-from variantry.functions.csv_text import has_unclosed_quote, split_records, without_byte_order_mark
 from variantry.functions.headers import REQUIRED_COLUMNS, SYNONYMS, canonical_names
 from variantry.functions.names import has_csv_suffix
-from variantry.scaling.hot_keys import join_lookup
+from variantry.scaling.hot_keys import join_lookup, max_group_rows
 from variantry.scaling.scratch import materialize
 
 DELIVERY_NAME = ("folder_id", "file_name")
 
 _REQUIRED = f"array{REQUIRED_COLUMNS}"
-_WIDEST = "array_max(transform(records, record -> size(record)))"
 
 
 def parse_files(files: DataFrame, synonyms: Mapping[str, str] = SYNONYMS) -> DataFrame:
     """Parse rows with a ``file_name`` and the whole ``file_text``. Other columns are kept."""
     kept = files.drop("file_text").columns
-    text = F.when(has_csv_suffix("file_name"), F.expr(r"substr(file_text, IF(file_text LIKE '﻿%', 2, 1))"))
-    split = _with_records(files.withColumn("text", text)).selectExpr(
-        *kept, "0L AS piece_no", "records", "0L AS records_before", "get(records, 0) AS raw_headers",
-        "bigint(array_size(records)) AS n_all_records", f"{_WIDEST} AS widest", "unclosed",
+    text = F.when(has_csv_suffix("file_name"), csv_text.without_byte_order_mark(F.col("file_text")))
+    whole = _with_records(files.withColumn("text", text))
+    judged = _with_status(whole.withColumnRenamed("n_here", "n_all_records"), synonyms)
+
+    piece_size = max_group_rows(files.sparkSession)
+    pieces = judged.withColumn("piece_no", F.expr(f"explode(sequence(0, greatest(n_records - 1, 0) DIV {piece_size}))"))
+    return _as_parsed(pieces, kept).selectExpr(
+        "* EXCEPT (records)",
+        f"slice(records, 2 + piece_no * {piece_size}, {piece_size}) AS records",
+        f"piece_no * {piece_size} AS records_before",
     )
-    return _judge(split, kept, synonyms)
 
 
 def parse_blocks(blocks: DataFrame, synonyms: Mapping[str, str] = SYNONYMS) -> DataFrame:
     """Parse large files that come as blocks of whole lines: ``file_id``, ``file_name``, ``block_no``, ``text``.
 
-    A null ``text`` marks the whole file as unreadable. No task ever holds more than a few blocks of a file.
+    A null ``text`` marks the whole file as unreadable. No task ever holds more than a few blocks of a file:
+    what concerns all of it is worked out from one short summary per block.
     """
-    kept = blocks.drop("block_no", "text").columns
-    text = F.when(F.col("block_no") == 0, without_byte_order_mark("text")).otherwise(F.col("text"))
-    split = _with_records(_cut_at_records(materialize(blocks.withColumn("text", text), "csv-blocks"), kept))
-    pieces = materialize(split.selectExpr("*", "array_size(records) AS n", f"{_WIDEST} AS width"), "csv-pieces")
-
-    file = "OVER (PARTITION BY file_id)"
-    summaries = pieces.selectExpr("file_id", "piece_no", "n", "width", "unclosed", "get(records, 0) AS first_record")
-    whole_file = summaries.selectExpr(
-        "file_id", "piece_no",
-        "sum(n) OVER (PARTITION BY file_id ORDER BY piece_no) - n AS records_before",
-        f"""CASE WHEN bool_and(n IS NOT NULL) {file} THEN struct(
-            min_by(first_record, IF(n > 0, piece_no, NULL)) {file} AS raw_headers,
-            sum(n) {file} AS n_all_records,
-            max(width) {file} AS widest,
-            bool_or(unclosed) {file} AS unclosed) END AS file""",
+    kept, text = blocks.drop("block_no", "text").columns, F.col("text")
+    unmarked = F.when(F.col("block_no") == 0, csv_text.without_byte_order_mark(text)).otherwise(text)
+    stored = materialize(blocks.withColumn("text", unmarked), "csv-blocks")
+    pieces = materialize(_with_records(_cut_at_records(stored, kept)), "csv-pieces")
+
+    file = Window.partitionBy("file_id")
+    is_readable = F.bool_and(F.isnotnull("n_here")).over(file)
+    of_whole_file = {
+        "first_record": F.min_by("first_record", F.when(F.col("n_here") > 0, F.col("piece_no"))),
+        "n_all_records": F.sum("n_here"),
+        "widest": F.max("widest"),
+        "unclosed": F.bool_or("unclosed"),
+    }
+    summaries = pieces.select(
+        "file_id",
+        "piece_no",
+        (F.sum("n_here").over(file.orderBy("piece_no")) - F.col("n_here")).alias("n_earlier"),
+        *(F.when(is_readable, value.over(file)).alias(name) for name, value in of_whole_file.items()),
+    )
+    placed = join_lookup(pieces.select(*kept, "piece_no", "records"), summaries, ["file_id", "piece_no"])
+    return _as_parsed(_with_status(placed, synonyms), [*kept, "n_earlier"]).selectExpr(
+        "* EXCEPT (records, n_earlier)",
+        "IF(n_earlier = 0, slice(records, 2, array_size(records)), records) AS records",
+        "greatest(n_earlier - 1, 0) AS records_before",
     )
-    placed = join_lookup(pieces, whole_file, ["file_id", "piece_no"])
-    return _judge(placed.select(*kept, "piece_no", "records", "records_before", "file.*"), kept, synonyms)
 
 
 def file_statuses(parsed: DataFrame) -> DataFrame:
@@ -89,33 +112,68 @@ def canonical_rows(parsed: DataFrame, *file_columns: str) -> DataFrame:
     )
     # The outer form keeps the optimizer from parsing every file a second time just to skip the empty ones.
     records = layout.selectExpr("*", "posexplode_outer(usable) AS (position, record)").where("position IS NOT NULL")
-    return records.select(
+    return records.withColumn("cells", csv_text.split_cells(F.col("record"))).select(
         "file_id", *file_columns, F.expr("records_before + position + 1 AS record_no"),
-        *(present(f"get(record, places[{place}])").alias(cell) for place, cell in enumerate(CELLS)),
+        *(present(f"get(cells, places[{place}])").alias(cell) for place, cell in enumerate(CELLS)),
         F.transform("others", _extra_cell).alias("extras"),
     )
 
 
 def _extra_cell(other: Column) -> Column:
-    cell = F.get("record", other["place"])
+    cell = F.get("cells", other["place"])
     return F.struct(other["name"].alias("column_name"), F.when(~cell.isin(*MISSING_MARKERS), cell).alias("cell"))
 
 
 def _with_records(texts: DataFrame) -> DataFrame:
-    return texts.withColumns({"records": split_records("text"), "unclosed": has_unclosed_quote("text")}).drop("text")
+    """Replace ``text`` by its ``records``, their number, the first of them and what could make them malformed."""
+    text = F.col("text")
+    split = texts.withColumns({"records": csv_text.split_records(text), "unclosed": csv_text.has_unclosed_quote(text)})
+    return split.drop("text").withColumns({
+        "n_here": F.array_size("records").cast("long"),
+        "first_record": F.get("records", 0),
+        "widest": F.array_max(F.transform("records", csv_text.count_cells)),
+    })
+
+
+def _with_status(split: DataFrame, synonyms: Mapping[str, str]) -> DataFrame:
+    """Name the columns after the file's ``first_record``, and judge the file."""
+    named = split.withColumn("raw_headers", csv_text.split_cells(F.col("first_record"))).withColumns(
+        {"column_names": canonical_names("raw_headers", synonyms), "is_csv": has_csv_suffix("file_name")}
+    )
+    absent = f"array_except({_REQUIRED}, column_names)"
+    judged = named.withColumn("status", F.expr(f"""
+        CASE WHEN NOT is_csv THEN 'unsupported_format'
+             WHEN unclosed OR widest > array_size(raw_headers) THEN 'malformed'
+             WHEN nvl(n_all_records, 0) < 2 THEN 'empty'
+             WHEN size(array_distinct(column_names)) < size(column_names) THEN 'duplicate_column'
+             WHEN size({absent}) > 0 THEN 'missing_columns'
+             ELSE 'ok'
+        END"""))
+    return judged.selectExpr(
+        "*",
+        f"IF(status = 'missing_columns', {absent}, array()) AS absent_columns",
+        "IF(status IN ('unsupported_format', 'malformed'), NULL, greatest(n_all_records - 1, 0)) AS n_records",
+    )
+
+
+def _as_parsed(pieces: DataFrame, kept: list[str]) -> DataFrame:
+    return pieces.select(
+        *kept, "piece_no", "raw_headers", "column_names", "status", "absent_columns", "n_records", "records"
+    )
 
 
 def _cut_at_records(blocks: DataFrame, kept: list[str]) -> DataFrame:
     """Join each block that starts inside a quoted cell to the one before it, and number the pieces.
 
-    Where a block ends depends on where it starts, so both cases are worked out. If they agree, the block
-    settles the state by itself; otherwise it either keeps or flips it. One window over these flags, a row
-    per block, then tells the state after every block.
+    Whether a block ends inside a quoted cell depends on whether it starts in one, so both cases are worked
+    out. If they agree, the block settles the state by itself; otherwise it either keeps or flips it. One
+    window over these flags, a row per block, then tells the state after every block.
     """
+    text = F.coalesce("text", F.lit(""))
     cases = blocks.select(
         "file_id", "block_no",
-        has_unclosed_quote("nvl(text, '')").alias("opens"),
-        has_unclosed_quote("""concat('"', nvl(text, ''))""").alias("stays_open"),
+        csv_text.has_unclosed_quote(text).alias("opens"),
+        csv_text.has_unclosed_quote(F.concat(F.lit('"'), text)).alias("stays_open"),
     )
     so_far = "OVER (PARTITION BY file_id ORDER BY block_no)"
     flips = cases.selectExpr("*", f"count_if(opens AND NOT stays_open) {so_far} % 2 = 1 AS flipped")
@@ -130,26 +188,3 @@ def _cut_at_records(blocks: DataFrame, kept: list[str]) -> DataFrame:
     placed = join_lookup(blocks, numbered.where("needed"), ["file_id", "block_no"])
     joined = "array_join(sort_array(collect_list(struct(block_no, text))).text, '')"
     return placed.groupBy(*kept, "piece_no").agg(F.expr(f"IF(count(text) = count(*), {joined}, NULL) AS text"))
-
-
-def _judge(split: DataFrame, kept: list[str], synonyms: Mapping[str, str]) -> DataFrame:
-    """Name the columns, give the file its status and take the header out of its records."""
-    named = split.withColumns(
-        {"column_names": canonical_names("raw_headers", synonyms), "is_csv": has_csv_suffix("file_name")}
-    )
-    absent = f"array_except({_REQUIRED}, column_names)"
-    judged = named.withColumn("status", F.expr(f"""
-        CASE WHEN NOT is_csv THEN 'unsupported_format'
-             WHEN unclosed OR widest > array_size(raw_headers) THEN 'malformed'
-             WHEN nvl(n_all_records, 0) < 2 THEN 'empty'
-             WHEN size(array_distinct(column_names)) < size(column_names) THEN 'duplicate_column'
-             WHEN size({absent}) > 0 THEN 'missing_columns'
-             ELSE 'ok'
-        END"""))
-    return judged.selectExpr(
-        *kept, "piece_no", "raw_headers", "column_names", "status",
-        f"IF(status = 'missing_columns', {absent}, array()) AS absent_columns",
-        "IF(status IN ('unsupported_format', 'malformed'), NULL, greatest(n_all_records - 1, 0)) AS n_records",
-        "IF(records_before = 0, slice(records, 2, array_size(records)), records) AS records",
-        "greatest(records_before - 1, 0) AS records_before",
-    )

@@ -13,7 +13,6 @@ from variantry.functions.cells import (
 )
 from variantry.functions.numbers import ratio
 from variantry.operators.statistics.samples import NET_REVENUE
-from variantry.scaling.hot_keys import join_lookup
 
 # The ratios of a single row: numerator, denominator and decimals.
 ROW_RATIOS = {
@@ -27,14 +26,19 @@ ROW_RATIOS = {
 }
 
 
-def typed_rows(rows: DataFrame, valid: DataFrame) -> DataFrame:
-    """All rows of the ``valid`` experiments and no others, with ``obs_date``, buyers and money typed."""
-    typed = join_lookup(rows, valid, ["experiment_id"], "semi").withColumns({
+def with_types(rows: DataFrame) -> DataFrame:
+    """Turn ``date_text`` into ``obs_date``, and buyers and money into numbers.
+
+    The rows must be sound, or else carry their ``faults``: those of a faulty row become null.
+    """
+    typed = {
         "date_text": calendar_day("date_text"),
         "buyers": F.col("buyers").try_cast("long"),
         **{cell: whole_money(cell) for cell in MONEY_CELLS},
-    })
-    return typed.withColumnRenamed("date_text", "obs_date")
+    }
+    if "faults" in rows.columns:
+        typed = {cell: F.when(F.col("faults") == "", value) for cell, value in typed.items()}
+    return rows.withColumns(typed).withColumnRenamed("date_text", "obs_date")
 
 
 def with_row_ratios(observations: DataFrame) -> DataFrame:

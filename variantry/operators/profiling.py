@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from variantry.functions.cells import CELLS, MISSING_MARKERS, is_whole_money, present
+from variantry.functions.csv_text import split_cells
 
 # A HyperLogLog sketch of 2^14 buckets has a relative standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -41,29 +42,39 @@ def sketched_profiles(rows: DataFrame) -> DataFrame:
 
 
 def file_profiles(parsed: DataFrame) -> DataFrame:
-    """Every column of every file that has records, whether or not its header is usable.
+    """Every column of every ``parsed`` file that has records, whether or not its header is usable.
 
-    ``parsed`` has one row per file, as from ``parse_files``, so nothing needs to be shuffled.
+    A file of one piece is profiled where it lies. Only large files have their distinct cells shuffled.
     """
-    readable = "status IN ('ok', 'duplicate_column', 'missing_columns')"
-    column = ["file_id", "position", "raw_header"]
-    columns = parsed.selectExpr(
-        "file_id", "n_records",
-        f"""posexplode(CASE WHEN {readable} THEN transform(raw_headers, (raw_header, i) ->
-            struct(raw_header, transform(records, record -> get(record, i)) AS cells)) END) AS (position, content)""",
+    pieces = _columns_of_pieces(parsed).withColumns({
+        "all_integer": F.forall("cells", lambda cell: cell.rlike(r"\A-?[0-9]+\z")),
+        "all_money": F.forall("cells", is_whole_money),
+        "n_counted": F.expr("IF(is_whole_file, size(cells), 0)"),
+    })
+    to_count = pieces.selectExpr("*", "posexplode_outer(IF(is_whole_file, NULL, cells)) AS (position, cell)")
+    columns = to_count.groupBy("file_id", "column_no", "raw_header", "n_rows").agg(
+        F.expr("sum(IF(position > 0, 0, n_filled)) AS n_filled"),
+        (F.max("n_counted") + F.count_distinct("cell")).alias("n_distinct"),
+        F.bool_and("all_integer").alias("all_integer"),
+        F.bool_and("all_money").alias("all_money"),
     )
-    filled = columns.select(
-        "file_id", "position", "content.raw_header", "n_records",
-        F.filter("content.cells", lambda cell: ~cell.isin(*MISSING_MARKERS)).alias("cells"),
-    )
-    distinct = filled.selectExpr(*column, "n_records", "size(cells) AS n_filled", "array_distinct(cells) AS cells")
-    apparent_type = (
-        F.when(F.col("n_filled") == 0, "empty")
-        .when(F.forall("cells", lambda cell: cell.rlike(r"\A-?[0-9]+\z")), "integer")
-        .when(F.forall("cells", is_whole_money), "money")
-        .otherwise("text")
+    return columns.selectExpr("* EXCEPT (all_integer, all_money)", """
+        CASE WHEN n_filled = 0 THEN 'empty' WHEN all_integer THEN 'integer' WHEN all_money THEN 'money' ELSE 'text'
+        END AS apparent_type""")
+
+
+def _columns_of_pieces(parsed: DataFrame) -> DataFrame:
+    """One row per piece and column, with its number of filled cells and the distinct ``cells`` among them."""
+    pieces = parsed.select(
+        "file_id",
+        "raw_headers",
+        F.col("n_records").alias("n_rows"),
+        (F.size("records") == F.col("n_records")).alias("is_whole_file"),
+        F.when(F.col("n_records") > 0, F.transform("records", split_cells)).alias("grid"),
     )
-    return distinct.withColumn("apparent_type", apparent_type).selectExpr(
-        "file_id", "position + 1L AS column_no", "raw_header", "n_records AS n_rows",
-        "bigint(n_filled) AS n_filled", "bigint(size(cells)) AS n_distinct", "apparent_type",
+    transposed = """transform(raw_headers, (raw_header, i) ->
+        struct(i + 1L AS column_no, raw_header, transform(grid, record -> get(record, i)) AS cells))"""
+    filled = pieces.selectExpr("*", f"inline(CASE WHEN grid IS NOT NULL THEN {transposed} END)").withColumn(
+        "cells", F.filter("cells", lambda cell: ~cell.isin(*MISSING_MARKERS))
     )
+    return filled.withColumns({"n_filled": F.size("cells"), "cells": F.array_distinct("cells")})

@@ -7,7 +7,6 @@ from variantry.operators.analysis import Analysis
 from variantry.operators.metrics import METRICS
 from variantry.operators.reporting import wording
 from variantry.operators.reporting.narratives import risk_texts
-from variantry.scaling.hot_keys import join_lookup
 
 _COUNTS = ("total_buyers", "experiment_days")
 _METRICS = {name: "bigint" if name in _COUNTS else "double" for name in METRICS}
@@ -43,10 +42,10 @@ DOCUMENT_SCHEMA = f"""
     narrative string, timestamp string, output_files struct<report: string>"""
 
 
-def render_documents(analysis: Analysis, labelled: DataFrame, timestamp: str, *leading: str) -> DataFrame:
-    """The analyzed ones among the ``labelled`` experiments, with their results and their ``result_json``.
+def document(timestamp: str, *leading: str) -> Column:
+    """The JSON text, on a row of :func:`nested_results` that also has the labels of its entry.
 
-    The columns named in ``leading`` open each document. Undefined numbers are written as null, while a
+    The columns named in ``leading`` open the document. Undefined numbers are written as null, while a
     test that does not apply is left out.
     """
     head = [
@@ -60,20 +59,19 @@ def render_documents(analysis: Analysis, labelled: DataFrame, timestamp: str, *l
         F.expr("struct(concat_ws('/', 'reports', nullif(folder, ''), report_file) AS report) AS output_files"),
     ]
 
-    def document(tests: str) -> Column:
+    def with_tests(tests: str) -> Column:
         common = "n_variants AS n_groups, group_names, 'net_revenue' AS target_metric, normality"
         statistics = F.expr(f"struct({common}, {tests}) AS statistics")
         return F.to_json(F.struct(*head, statistics, *tail), {"ignoreNullFields": "false"})
 
-    result_json = (
-        F.when(F.col("n_variants") == 2, document("primary_test"))
-        .when(F.col("significant"), document("omnibus_test, pairwise"))
-        .otherwise(document("omnibus_test"))
+    return (
+        F.when(F.col("n_variants") == 2, with_tests("primary_test"))
+        .when(F.col("significant"), with_tests("omnibus_test, pairwise"))
+        .otherwise(with_tests("omnibus_test"))
     )
-    return join_lookup(labelled, _nested(analysis), ["experiment_id"]).withColumn("result_json", result_json)
 
 
-def _nested(analysis: Analysis) -> DataFrame:
+def nested_results(analysis: Analysis) -> DataFrame:
     """The results, with each experiment's per-variant and per-pair tables folded into its row."""
     inference = analysis.inference
 

@@ -5,16 +5,15 @@ from pyspark.sql import functions as F
 
 from variantry.functions.numbers import percent_text
 from variantry.functions.text import fill, label_of
-from variantry.operators.analysis import Analysis
 from variantry.operators.reporting import figures, wording
 from variantry.operators.reporting.narratives import risk_texts
-from variantry.scaling.hot_keys import join_lookup
+from variantry.operators.statistics.inference import Inference
 
 _BAR_WIDTH = 30
 
 
-def with_sections(analysis: Analysis) -> DataFrame:
-    """The analysis' results, each with its ``metrics_table``, ``findings``, ``risks`` and ``charts`` as Markdown."""
+def with_sections(results: DataFrame, metrics: DataFrame, inference: Inference) -> DataFrame:
+    """Add to each of the ``results`` its ``metrics_table``, ``findings``, ``risks`` and ``charts`` as Markdown."""
     variant = F.struct(
         "user_group",
         F.regexp_replace(F.translate("user_group", "\r\n", "  "), r"\|", r"\\|").alias("caption"),
@@ -22,14 +21,14 @@ def with_sections(analysis: Analysis) -> DataFrame:
         figures.formatted(figures.CHARTS).alias("bar_labels"),
         F.array(*(metric for metric, _, _ in figures.CHARTS)).alias("amounts"),
     )
-    variants = analysis.metrics.select("experiment_id", variant.alias("variant")).groupBy("experiment_id").agg(
+    variants = metrics.select("experiment_id", variant.alias("variant")).groupBy("experiment_id").agg(
         F.sort_array(F.collect_list("variant")).alias("variants")
     )
-    findings = figures.finding_lines(analysis.inference).groupBy("experiment_id").agg(
+    findings = figures.finding_lines(inference).groupBy("experiment_id").agg(
         F.expr("sort_array(collect_list(struct(line_no, line_text))).line_text AS lines")
     )
-    return analysis.results.join(variants, "experiment_id").join(findings, "experiment_id").select(
-        *analysis.results.columns,
+    return results.join(variants, "experiment_id").join(findings, "experiment_id").select(
+        *results.columns,
         _metrics_table().alias("metrics_table"),
         _bullets(F.col("lines")).alias("findings"),
         F.when(F.size("risk_codes") > 0, _bullets(risk_texts())).otherwise("None identified.").alias("risks"),
@@ -37,13 +36,15 @@ def with_sections(analysis: Analysis) -> DataFrame:
     )
 
 
-def render_reports(analysis: Analysis, labelled: DataFrame) -> DataFrame:
-    """The analyzed ones among the ``labelled`` experiments, with their ``recommendation`` and ``markdown``."""
+def report() -> Column:
+    """The whole text, on a row of :func:`with_sections` that also has an ``experiment_name`` and a ``partner``."""
+    overview = fill(
+        "- **Partner:** %s\n- **Period:** %s days\n- **Variants:** %s", "partner", "period_days", "n_variants"
+    )
     verdict = fill(
         "- **Winner:** %s\n- **Recommendation:** %s\n- **Confidence:** %s",
         "winning_variant", label_of("recommendation", wording.RECOMMENDATIONS), percent_text("confidence", 1),
     )
-    overview = fill("- **Partner:** %s\n- **Period:** %s days\n- **Variants:** %s", "partner", "period_days", "n_variants")
     sections = {
         "Summary": F.concat_ws("\n", overview, verdict),
         "Justification": "justification",
@@ -55,9 +56,7 @@ def render_reports(analysis: Analysis, labelled: DataFrame) -> DataFrame:
         "Narrative": "narrative",
     }
     layout = "# Experiment report: %s\n" + "".join(f"\n## {title}\n\n%s\n" for title in sections)
-    return join_lookup(labelled, with_sections(analysis), ["experiment_id"]).select(
-        *labelled.columns, "recommendation", fill(layout, "experiment_name", *sections.values()).alias("markdown")
-    )
+    return fill(layout, "experiment_name", *sections.values())
 
 
 def _bullets(items: Column) -> Column:

@@ -48,7 +48,11 @@ def with_texts(results: DataFrame) -> DataFrame:
         F.col("justification"),
     )
     justified = quoted.select(*results.columns, justification.alias("justification"))
-    return justified.withColumn("narrative", F.concat_ws("\n\n", *paragraphs))
+    return justified.withColumns({
+        "narrative": F.concat_ws("\n\n", *paragraphs),
+        "narrative_source": F.lit("template"),
+        "model_error": F.lit(None).cast("string"),
+    })
 
 
 def risk_texts() -> Column:

@@ -6,18 +6,14 @@ The model only words a result. Every figure and the decision itself are settled
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from variantry.functions.numbers import percent_text
 from variantry.functions.text import fill, label_of
-from variantry.operators.analysis import Analysis
-from variantry.operators.reporting import markdown, wording
+from variantry.operators.reporting import wording
 from variantry.scaling.hot_keys import task_count
-from variantry.scaling.scratch import materialize
-
-# Called once per task. It loads a model or opens a client, and returns a function from prompt to reply.
-ModelFactory = Callable[[], Callable[[str], str]]
+from variantry.settings import ModelFactory
 
 _PROMPT = """\
 Summarise this cashback experiment for executives, in %s, in at most five short Markdown paragraphs.
@@ -37,42 +33,39 @@ Risks:
 """
 
 
-def with_prompts(analysis: Analysis, language: str = "Portuguese") -> DataFrame:
-    """The analysis' results, each with the ``prompt`` that asks for its narrative."""
-    prompt = fill(
+def prompt(language: str) -> Column:
+    """On results with their report sections, the text that asks for a narrative."""
+    return fill(
         _PROMPT, F.lit(language), label_of("recommendation", wording.RECOMMENDATIONS), "winning_variant",
         percent_text("confidence", 1), "justification", "metrics_table", "findings", "risks",
     )
-    return markdown.with_sections(analysis).select(*analysis.results.columns, prompt.alias("prompt"))
 
 
-def narrate(prompts: DataFrame, open_model: ModelFactory | None = None, n_clients: int | None = None) -> DataFrame:
-    """Replace each ``narrative`` by the model's reply to the row's ``prompt``, ``n_clients`` at a time.
+def narrate(prompts: DataFrame, narrator: ModelFactory) -> DataFrame:
+    """Replace each ``narrative`` by the model's reply to the row's ``prompt``.
 
-    Without a model, and wherever it fails or stays silent, the template narrative stands.
-    ``narrative_source`` tells which it is, and ``model_error`` what went wrong.
+    Wherever the model fails or stays silent, the template narrative stands. ``narrative_source`` tells
+    which it is, and ``model_error`` what went wrong. Replies cost time or money and differ from call to
+    call, so the result should be stored before it is read twice.
     """
-    if open_model is None:
-        return prompts.selectExpr("*", "'template' AS narrative_source", "string(NULL) AS model_error")
 
     @F.pandas_udf("text string, error string")
     def ask(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        model = open_model()
+        model = narrator()
         for batch in batches:
-            yield pd.DataFrame([_attempt(model, prompt) for prompt in batch], columns=["text", "error"])
+            yield pd.DataFrame([_attempt(model, text) for text in batch], columns=["text", "error"])
 
-    spread = prompts.repartition(n_clients or task_count(prompts.sparkSession), "experiment_id")
-    # Replies cost time or money and differ from call to call, so they are stored before anything reads them.
-    answered = materialize(spread.withColumn("reply", ask("prompt")), "model-replies")
-    return answered.withColumns({
+    spread = prompts.repartition(task_count(prompts.sparkSession), "experiment_id")
+    return spread.withColumn("reply", ask.asNondeterministic()("prompt")).withColumns({
         "narrative": F.coalesce("reply.text", "narrative"),
-        "narrative_source": F.expr("IF(reply.text IS NULL, 'template', 'model')"),
+        "narrative_source": F.when(F.isnotnull("reply.text"), "model").otherwise(F.col("narrative_source")),
         "model_error": F.col("reply.error"),
     }).drop("reply")
 
 
-def _attempt(model: Callable[[str], str], prompt: str) -> tuple[str | None, str | None]:
+def _attempt(model: Callable[[str], str], text: str) -> tuple[str | None, str | None]:
+    """The reply and the error. The model is foreign code, and no failure of it may stop an analysis."""
     try:
-        return model(prompt).strip() or None, None
+        return model(text).strip() or None, None
     except Exception as error:
         return None, f"{type(error).__name__}: {error}"

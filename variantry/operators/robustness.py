@@ -43,15 +43,15 @@ def sweep_levels(
 
 def impact_of_copies(observations: DataFrame, settings: AnalysisSettings = DEFAULT_SETTINGS) -> DataFrame:
     """For experiments with resent observations, the decision with and without the copies."""
-    distinct = materialize(observations.groupBy(observations.drop("received_at").columns).count(), "distinct")
+    sample = ["experiment_id", "user_group", f"{NET_REVENUE} AS value"]
+    counted = observations.groupBy(observations.drop("received_at").columns).count()
+    distinct = materialize(counted.selectExpr(*sample, "count"), "distinct")
     copies = distinct.where("count > 1").groupBy("experiment_id").agg(F.expr("sum(count - 1) AS n_extra"))
     affected = Lookup(copies, ["experiment_id"])
 
-    def version(rows: DataFrame, is_clean: bool) -> DataFrame:
-        values = rows.selectExpr("experiment_id", f"{is_clean} AS is_clean", "user_group", f"{NET_REVENUE} AS value")
-        return affected.join(values, "semi")
-
-    both = version(observations, False).unionByName(version(distinct, True))
+    # The two versions of an experiment go through the tests together, as if they were two experiments.
+    as_received = observations.selectExpr(*sample, "false AS is_clean")
+    both = affected.join(as_received.unionByName(distinct.drop("count").withColumn("is_clean", F.lit(True))), "semi")
     decided = decisions.decide(Inference(Samples(both, "value", ["experiment_id", "is_clean"]), settings))
     compared = decided.groupBy("experiment_id").agg(
         F.expr("max(recommendation) FILTER (WHERE NOT is_clean) AS recommendation"),

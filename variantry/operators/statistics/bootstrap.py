@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from variantry.operators.statistics.samples import Samples
-from variantry.scaling.hot_keys import join_lookup, split_hot_groups, task_count
+from variantry.scaling.hot_keys import Lookup, join_lookup, task_count
 from variantry.scaling.scratch import materialize
 
 MIN_ROWS = 8
@@ -23,10 +23,10 @@ def per_buyer_intervals(samples: Samples, confidence_level: float = 0.95, n_resa
     keys = samples.variant_keys
     tails = [(1 - confidence_level) / 2, (1 + confidence_level) / 2]
     rows = samples.rows.where("buyers > 0").selectExpr(*keys, "double(value) AS value", "double(buyers) AS buyers")
-    small, large, _ = split_hot_groups(rows, keys, CHUNK_ROWS)
-    intervals = _resample_whole(small, keys, tails, n_resamples)
-    if large is not None:
-        intervals = intervals.unionByName(_resample_in_chunks(large, keys, tails, n_resamples))
+    large = Lookup(rows.groupBy(*keys).count().where(F.col("count") > CHUNK_ROWS), keys)
+    intervals = _resample_whole(large.join(rows, "anti"), keys, tails, n_resamples)
+    if not large.table.isEmpty():
+        intervals = intervals.unionByName(_resample_in_chunks(large.join(rows, "semi"), keys, tails, n_resamples))
     return intervals.selectExpr(*keys, "n_rows", "per_buyer", "bounds[0] AS ci_lower", "bounds[1] AS ci_upper")
 
 

@@ -100,17 +100,30 @@ def _chosen(*methods: str) -> Column:
 
 
 class Inference:
-    """All tests on one set of samples. Tables that several results build on are computed once and stored."""
+    """All tests on one set of samples. Tables that several results build on are computed once and stored.
 
-    def __init__(self, samples: Samples, settings: AnalysisSettings = DEFAULT_SETTINGS) -> None:
+    Args:
+        samples: the values to compare.
+        settings: the levels of the tests.
+        only: the keys of the experiments to test, if not all of them.
+    """
+
+    def __init__(
+        self, samples: Samples, settings: AnalysisSettings = DEFAULT_SETTINGS, only: DataFrame | None = None
+    ) -> None:
         self.samples = samples
         self.settings = settings
+        self.only = only
         self.keys = samples.keys
 
+    def in_scope(self, summaries: DataFrame) -> DataFrame:
+        """Of a table with a few rows per experiment, those of the experiments to test."""
+        return summaries if self.only is None else summaries.join(self.only, self.keys, "semi")
+
     @cached_property
     def variants(self) -> DataFrame:
         """See :func:`summarize_variants`."""
-        return materialize(summarize_variants(self.samples, self.settings), "variants")
+        return materialize(self.in_scope(summarize_variants(self.samples, self.settings)), "variants")
 
     @cached_property
     def experiments(self) -> DataFrame:

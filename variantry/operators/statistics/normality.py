@@ -12,7 +12,7 @@ from variantry.functions.distributions import normal_tail, with_normal_quantile
 from variantry.functions.numbers import polynomial_sql, rounded
 from variantry.operators.statistics.ranks import order_statistics
 from variantry.operators.statistics.samples import Samples
-from variantry.scaling.ordered import join_part, reunite
+from variantry.scaling.ordered import reunite
 
 MIN_SAMPLE = 8
 MAX_CALIBRATED_SAMPLE = 5000
@@ -40,11 +40,9 @@ def with_normal_scores(ordered: DataFrame) -> DataFrame:
 
 def quantile_points(samples: Samples) -> DataFrame:
     """The points of a normal quantile plot, for each variant that is fit for the test."""
-    keys = samples.variant_keys
-    fitness = F.expr(f"count(*) >= {MIN_SAMPLE} AND min(value) < max(value) AS fit")
-    fit = samples.rows.groupBy(*keys).agg(fitness).where("fit").drop("fit")
-    ordered = reunite(order_statistics(join_part(part, fit, keys), keys) for part in samples.parts)
-    return with_normal_scores(ordered).select(*keys, "order_no", "value", "normal_score")
+    ordered = reunite(order_statistics(part, samples.variant_keys) for part in samples.parts)
+    fit = ordered.where(f"sample_size >= {MIN_SAMPLE} AND sample_min < sample_max")
+    return with_normal_scores(fit).select(*samples.variant_keys, "order_no", "value", "normal_score")
 
 
 def shapiro_aggregates() -> list[Column]:

@@ -1,4 +1,7 @@
-"""Exact ranks and order statistics of samples of any size."""
+"""Exact ranks and order statistics of samples of any size.
+
+Functions take the ``parts`` of :class:`Samples`, or one of them, so a row stands for ``n_rows`` equal values.
+"""
 
 from collections.abc import Sequence
 
@@ -6,10 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from variantry.operators.statistics.samples import Samples, variant_pairs
-from variantry.scaling.hot_keys import max_group_rows, task_count
-from variantry.scaling.ordered import is_sliced, join_part, reunite, running, smallest, total
+from variantry.scaling.hot_keys import Lookup, max_group_rows, task_count
+from variantry.scaling.ordered import SLICE, is_sliced, largest, reunite, running, smallest, total
 from variantry.scaling.scratch import materialize
 
+_ACROSS_SLICES = -1
+
 
 def with_mid_ranks(part: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rank the values of each group together, ties sharing their mean rank.
@@ -30,8 +35,8 @@ def with_mid_ranks(part: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def with_sample_positions(part: DataFrame, variant_keys: Sequence[str]) -> DataFrame:
-    """Add how many values of the variant come before the row (``n_before``), its size and its minimum."""
-    overall = {"sample_size": total("n_rows"), "sample_min": smallest("value")}
+    """Add how many values of the variant come before the row (``n_before``), its size and its range."""
+    overall = {"sample_size": total("n_rows"), "sample_min": smallest("value"), "sample_max": largest("value")}
     return running(part, variant_keys, ["value"], before={"n_before": total("n_rows")}, overall=overall)
 
 
@@ -70,34 +75,60 @@ def pooled_ranks(samples: Samples) -> DataFrame:
 
 
 def pair_ranks(parts: Sequence[DataFrame], pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rank aggregates of each given pair, from the side of ``group_a``, with no third variant ranked."""
-    pair_keys = [*keys, "group_a", "group_b"]
-    sides = pairs.selectExpr(*pair_keys, "explode(array(group_a, group_b)) AS user_group")
-    ranked = (with_mid_ranks(join_part(part, sides, [*keys, "user_group"]), pair_keys) for part in parts)
-    return reunite(part.groupBy(*pair_keys).agg(*rank_aggregates("user_group = group_a")) for part in ranked)
+    """The rank aggregates of each given pair, from the side of ``group_a``, with no third variant ranked.
+
+    Values are never paired with each other. Each is copied once per rival of its variant, and sorted.
+    """
+    variant_keys, pair_keys = [*keys, "user_group"], [*keys, "group_a", "group_b"]
+    sides = pairs.selectExpr(*keys, "stack(2, group_a, group_b, group_b, group_a) AS (user_group, rival)")
+    rivals = Lookup(sides.groupBy(*variant_keys).agg(F.collect_list("rival").alias("rivals")), variant_keys)
+
+    def copies(values: DataFrame) -> DataFrame:
+        return rivals.join(values).withColumn("rival", F.explode("rivals")).selectExpr(
+            *values.columns, "least(user_group, rival) AS group_a", "greatest(user_group, rival) AS group_b"
+        )
+
+    def ranked(part: DataFrame) -> DataFrame:
+        if not is_sliced(part):
+            return with_mid_ranks(copies(part), pair_keys)
+        in_blocks = with_mid_ranks(copies(_as_blocks(part, variant_keys)), [*pair_keys, "block"])
+        return in_blocks.withColumn("n_tied", F.when(F.col("block") != _ACROSS_SLICES, F.col("n_tied")))
+
+    return reunite(ranked(part).groupBy(*pair_keys).agg(*rank_aggregates("user_group = group_a")) for part in parts)
+
+
+def _as_blocks(sliced: DataFrame, variant_keys: Sequence[str]) -> DataFrame:
+    """The values of hot experiments in blocks that can be ranked apart.
+
+    A value's centred rank is its centred rank in its slice plus that of the slice among all slices. Like
+    sums of squares within and between groups, the rank aggregates therefore add up from one block per
+    slice and one more, in which every value is replaced by the number of its slice.
+    """
+    sizes = sliced.groupBy(*variant_keys, F.col(SLICE).alias("value")).agg(F.sum("n_rows").alias("n_rows"))
+    return sliced.withColumnRenamed(SLICE, "block").unionByName(sizes.withColumn("block", F.lit(_ACROSS_SLICES)))
 
 
 def approximate_superiority(samples: Samples, n_points: int = 256) -> DataFrame:
     """For each pair of variants, the share of value pairs in which ``group_a`` is above, ties counting half.
 
-    Every sample is first thinned to ``n_points`` evenly spaced order statistics, so the cost of a pair
-    does not depend on its size. The result is repeatable and off by at most 1 / ``n_points``; samples
-    no larger than ``n_points`` are compared exactly.
+    The samples of hot experiments are first thinned to ``n_points`` evenly spaced order statistics, so
+    the cost of their pairs does not depend on their size. The result is repeatable and off by at most
+    1 / ``n_points``. Ordinary experiments would gain nothing by that, and are compared exactly.
     """
 
-    def points_within(n_values: str) -> str:
-        return f"floor(({n_values}) * least(sample_size, {n_points}) / sample_size + 0.5D)"
+    def thinned(part: DataFrame) -> DataFrame:
+        def weight_within(n_values: str) -> str:
+            spacing = f"greatest(sample_size / {n_points}, 1)"
+            return f"round(({n_values}) / {spacing}) * {spacing}"
+
+        weight = f"{weight_within('n_before + n_rows')} - {weight_within('n_before')} AS n_rows"
+        placed = with_sample_positions(part, samples.variant_keys)
+        return placed.selectExpr(*samples.variant_keys, "value", weight).where("n_rows > 0")
 
-    weight = f"{points_within('n_before + n_rows')} - {points_within('n_before')} AS n_rows"
-    placed = reunite(with_sample_positions(part, samples.variant_keys) for part in samples.parts)
-    thinned = placed.selectExpr(*samples.variant_keys, "sample_size", "value", weight).where("n_rows > 0")
-    points = materialize(thinned, "rank-points")
-    sizes = points.groupBy(*samples.variant_keys, "sample_size").agg(F.sum("n_rows").alias("n_points"))
-    pairs = variant_pairs(sizes, samples.keys)
     pair_keys = [*samples.keys, "group_a", "group_b"]
-    return pairs.join(pair_ranks([points], pairs, samples.keys), pair_keys).selectExpr(
-        *pair_keys,
-        "a.sample_size AS n_a",
-        "b.sample_size AS n_b",
-        "0.5D + rank_excess / (a.n_points * b.n_points) AS superiority",
+    sizes = materialize(samples.rows.groupBy(*samples.variant_keys).count(), "sample-sizes")
+    pairs = variant_pairs(sizes, samples.keys).selectExpr(*pair_keys, "a.count AS n_a", "b.count AS n_b")
+    points = [thinned(part) if is_sliced(part) else part for part in samples.parts]
+    return pairs.join(pair_ranks(points, pairs, samples.keys), pair_keys).selectExpr(
+        *pairs.columns, "least(greatest(0.5D + rank_excess / n_a / n_b, 0), 1) AS superiority"
     )

@@ -2,6 +2,20 @@
 
 Checks never raise: a fault becomes a finding of its own experiment and leaves all others alone. Errors
 keep an experiment out of the analysis; warnings don't.
+
+=====================  ========  ==================================================================
+check code             severity  fails when
+=====================  ========  ==================================================================
+``empty``              error     the experiment has no rows; no other check runs then
+``missing_<column>``   error     a cell is null or only marks a missing value, like 'N/A'
+``bad_date``           error     a date is in none of the accepted forms, or does not exist
+``bad_buyers``         error     a buyer count is not a whole number of at most nine digits
+``negative_buyers``    error     a buyer count is below zero
+``bad_<money column>`` error     an amount is not unsigned whole reais, like 'R$ 12.480'
+``too_few_groups``     error     there are fewer than two variants
+``partner_count``      error     there is not exactly one partner
+``duplicate_rows``     warning   lines agree in all seven cells
+=====================  ========  ==================================================================
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,14 +25,14 @@ from variantry.functions.cells import CELLS, MONEY_CELLS, calendar_day, is_count
 
 MIN_VARIANTS = 2
 
-# Every fault that a single cell can have, with the cell it concerns.
-CELL_FAULTS = {
-    **{f"missing_{cell}": cell for cell in CELLS},
-    "bad_date": "date_text",
-    "bad_buyers": "buyers",
-    "negative_buyers": "buyers",
-    **{f"bad_{cell}": cell for cell in MONEY_CELLS},
-}
+# Every fault that a single cell can have.
+CELL_FAULTS = (
+    *(f"missing_{cell}" for cell in CELLS),
+    "bad_date",
+    "bad_buyers",
+    "negative_buyers",
+    *(f"bad_{cell}" for cell in MONEY_CELLS),
+)
 
 
 def without_markers(rows: DataFrame) -> DataFrame:
@@ -26,42 +40,44 @@ def without_markers(rows: DataFrame) -> DataFrame:
     return rows.withColumns({cell: present(cell) for cell in CELLS})
 
 
-def with_reasons(rows: DataFrame) -> DataFrame:
-    """Add ``reasons``: the code of each faulty cell, in column order. Empty for a sound row."""
-    faults = _with_faults(rows)
-    return faults.select(*rows.columns, F.array_compact(F.array(*map(_fault_column, CELLS))).alias("reasons"))
+def with_faults(rows: DataFrame) -> DataFrame:
+    """Add ``faults``: the codes of the row's faulty cells in column order, joined by commas. '' if it is sound."""
+    return rows.withColumn("faults", F.concat_ws(",", *map(_fault_of, CELLS)))
 
 
 def faulty_rows(rows: DataFrame) -> DataFrame:
-    """The rows with at least one faulty cell, unchanged, with their ``reasons``."""
-    return with_reasons(rows.where(F.coalesce(*map(_fault_of, CELLS)).isNotNull()))
+    """The rows with at least one faulty cell, unchanged, with the codes of those as ``reasons``."""
+    return with_faults(rows).where("faults != ''").select(*rows.columns, F.split("faults", ",").alias("reasons"))
 
 
 def repeated_lines(rows: DataFrame, *aggregates: Column) -> DataFrame:
     """One row per set of lines that agree in all seven cells; ``n_extra`` is its size minus one."""
-    sets = without_markers(rows).groupBy("experiment_id", *CELLS)
-    return sets.agg(F.expr("count(*) - 1 AS n_extra"), *aggregates).where("n_extra > 0").drop(*CELLS)
+    # One key hashes and shuffles faster than seven. UTF-8 text has no byte FF, so no two lines run together.
+    cells = ", X'FF', ".join(f"binary(nvl({cell}, ''))" for cell in CELLS)
+    sets = without_markers(rows).groupBy("experiment_id", F.expr(f"concat({cells}) AS line"))
+    return sets.agg((F.count("*") - 1).alias("n_extra"), *aggregates).where("n_extra > 0").drop("line")
 
 
-def check_experiments(rows: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
+def check_experiments(judged: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
     """One row per experiment with its ``n_rows`` and its ``errors``, an array of (check_code, n_found).
 
-    With a ``catalog``, its experiments that have no rows appear too, and ``in_catalog`` is added.
+    Args:
+        judged: rows with their ``faults``; see :func:`with_faults`.
+        catalog: if given, its experiments that have no rows appear too, and ``in_catalog`` is added.
     """
-    # Grouping by variant and partner first leaves the distinct counts a handful of rows per experiment.
-    tallies = without_markers(_with_faults(rows)).groupBy("experiment_id", "user_group", "partner").agg(
-        F.expr("count(*) AS n_rows"),
-        *(F.expr(f"count_if({_fault_column(cell)} = '{code}') AS {code}") for code, cell in CELL_FAULTS.items()),
-    )
+    # Tallying first leaves the distinct counts a handful of rows per experiment, however large it is.
+    names = [present(cell).alias(cell) for cell in ("user_group", "partner")]
+    tallies = judged.groupBy("experiment_id", *names, "faults").agg(F.count("*").alias("n_rows"))
     experiments = tallies.groupBy("experiment_id").agg(
-        F.expr("count(DISTINCT user_group) AS n_groups"),
-        F.expr("count(DISTINCT partner) AS n_partners"),
-        *(F.expr(f"sum({name}) AS {name}") for name in ("n_rows", *CELL_FAULTS)),
+        F.count_distinct("user_group").alias("n_groups"),
+        F.count_distinct("partner").alias("n_partners"),
+        F.sum("n_rows").alias("n_rows"),
+        *(F.expr(f"sum(IF(find_in_set('{code}', faults) > 0, n_rows, 0)) AS {code}") for code in CELL_FAULTS),
     )
     identity = ["experiment_id"]
     if catalog is not None:
         identity.append("in_catalog")
-        listed = catalog.selectExpr("experiment_id", "true AS in_catalog")
+        listed = catalog.select("experiment_id", F.lit(True).alias("in_catalog"))
         experiments = experiments.join(listed, "experiment_id", "full").fillna({"in_catalog": False})
 
     checks = [
@@ -115,22 +131,14 @@ def mixed_partners(rows: DataFrame) -> DataFrame:
     counts = rows.groupBy("experiment_id", present("partner").alias("partner")).agg(F.count("*").alias("n_rows"))
     named = "FILTER (WHERE partner IS NOT NULL)"
     experiments = counts.groupBy("experiment_id").agg(
-        F.expr("count(partner) AS n_partners"),
-        F.expr("sort_array(collect_list(partner)) AS partners"),
+        F.count("partner").alias("n_partners"),
+        F.sort_array(F.collect_list("partner")).alias("partners"),
         F.expr(f"min_by(partner, struct(-n_rows, partner)) {named} AS main_partner"),
         F.expr(f"sum(n_rows) - nvl(max(n_rows) {named}, 0) AS n_other_rows"),
     )
     return experiments.where("n_partners != 1")
 
 
-def _fault_column(cell: str) -> str:
-    return f"{cell}_fault"
-
-
-def _with_faults(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({_fault_column(cell): _fault_of(cell) for cell in CELLS})
-
-
 def _fault_of(cell: str) -> Column:
     """The code of what is wrong with the cell, or null."""
     fault = F.when(present(cell).isNull(), f"missing_{cell}")

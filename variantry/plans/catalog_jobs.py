@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from variantry.operators import preparation, validation
 from variantry.operators.catalog import rows_of
-from variantry.operators.reporting.documents import DOCUMENT_SCHEMA, render_documents
+from variantry.operators.reporting.documents import DOCUMENT_SCHEMA, document, nested_results
 from variantry.plans import publishing
 from variantry.plans.validated import ValidatedAnalysis
+from variantry.scaling.concurrency import run_together
 from variantry.scaling.scratch import materialize
 from variantry.settings import DEFAULT_SETTINGS, AnalysisSettings
 from variantry.sources.experiment_log import LOG_COLUMNS, LOG_TABLE, append_to_log, log_rows, log_time, read_log
@@ -29,8 +30,11 @@ def analyze_catalog(
     entries = publishing.as_entries(catalog)
     analysis = ValidatedAnalysis(entries, rows, settings)
     with store.new_load() as load:
-        load.write("findings", analysis.findings())
-        outcomes = load.write("outcomes", analysis.outcomes(entries))
+        outcomes, _ = run_together(
+            store.spark,
+            lambda: load.write("outcomes", analysis.outcomes(entries)),
+            lambda: load.write("findings", analysis.findings()),
+        )
         publishing.publish(store, load, analysis, outcomes, publishing.standing_reports(analysis, entries), run_time)
     return outcomes
 
@@ -52,8 +56,8 @@ def analyze_entry(
 
 def prepare_rows(rows: DataFrame, output_dir: str) -> DataFrame:
     """Store and return the typed rows of the valid experiments; store the findings of the refused ones."""
-    checked = materialize(validation.check_experiments(rows), "checked")
-    typed = preparation.typed_rows(rows.drop("received_at"), validation.valid_experiments(checked))
+    checked = materialize(validation.check_experiments(validation.with_faults(rows)), "checked")
+    typed = preparation.with_types(rows_of(rows.drop("received_at"), validation.valid_experiments(checked)))
     with Store(rows.sparkSession, output_dir).new_load() as load:
         load.write("refused_experiments", checked.selectExpr("experiment_id", "inline(errors)"))
         return load.write("prepared_rows", preparation.with_row_ratios(typed))
@@ -127,10 +131,14 @@ def export_documents(
 ) -> DataFrame:
     """Write one JSON document per valid catalogue entry, a line each, and return them as ``result_json``."""
     entries = publishing.as_entries(catalog)
-    rendered = render_documents(ValidatedAnalysis(entries, rows, settings), entries, log_time(run_time))
-    documents = materialize(rendered.selectExpr(
-        "experiment_id", "recommendation", "group_names", "nvl(array_size(pairwise), 0L) AS n_pairwise", "result_json"
-    ), "documents")
+    rendered = entries.join(nested_results(ValidatedAnalysis(entries, rows, settings)), "experiment_id").select(
+        "experiment_id",
+        "recommendation",
+        "group_names",
+        F.expr("nvl(array_size(pairwise), 0L) AS n_pairwise"),
+        document(log_time(run_time)).alias("result_json"),
+    )
+    documents = materialize(rendered, "documents")
     with Store(catalog.sparkSession, output_dir).new_load() as load:
         documents.select("result_json").write.text(load.path("documents"))
     return documents

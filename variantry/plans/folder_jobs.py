@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from variantry.operators import catalog, ingestion
-from variantry.operators.reporting.documents import render_documents
+from variantry.operators.reporting.documents import document, nested_results
 from variantry.plans import publishing
 from variantry.plans.validated import ValidatedAnalysis
+from variantry.scaling.concurrency import run_together
 from variantry.scaling.scratch import materialize
 from variantry.settings import DEFAULT_SETTINGS, AnalysisSettings
 from variantry.sources import hadoop_paths
@@ -30,14 +31,21 @@ class DeliveryAnalysis(ValidatedAnalysis):
     def record(self, load: Load) -> DataFrame:
         """Write every file's outcome, the findings, and the refused files with their reasons; return the outcomes."""
         status = F.expr("IF(file_status = 'ok', status, file_status)")
-        outcomes = load.write("file_outcomes", self.outcomes(self.entries).withColumn("status", status))
-        errors = self.checked.select("experiment_id", "errors")
-        refused = outcomes.where("status != 'analyzed'").join(errors, "experiment_id", "left").select(
-            "file_id", "folder_id", "file_name", "path", "status", "absent_columns", "errors"
+        outcomes, _ = run_together(
+            load.spark,
+            lambda: load.write("file_outcomes", self.outcomes(self.entries).withColumn("status", status)),
+            lambda: load.write_all({"findings": self.findings(), "refused_files": self.refused_files()}),
         )
-        load.write_all({"findings": self.findings(), "refused_files": refused})
         return outcomes
 
+    def refused_files(self) -> DataFrame:
+        """The files that are not analyzed, with their ``status``, the columns they lack and their ``errors``."""
+        checked = self.entries.join(self.checked, "experiment_id", "left")
+        return checked.where("file_status != 'ok' OR size(errors) > 0").selectExpr(
+            "file_id", "folder_id", "file_name", "path",
+            "IF(file_status = 'ok', 'invalid', file_status) AS status", "absent_columns", "errors",
+        )
+
 
 def newest_per_name(deliveries: DataFrame) -> DataFrame:
     """Of the deliveries of one name in one folder, the one modified last, and among equals the last delivered."""
@@ -52,13 +60,15 @@ def analyze_folder(
     significance_level: float = DEFAULT_SETTINGS.significance_level,
     confidence_level: float = DEFAULT_SETTINGS.confidence_level,
     run_time: str | None = None,
+    **further_settings: object,
 ) -> DataFrame:
     """Take the newest version of every file under ``input_dir`` from reading to report and log.
 
     Returns one outcome per file. A bad file gets a ``status`` that says why, and affects no other.
+    The two levels and any ``further_settings`` are those of :class:`AnalysisSettings`.
     """
-    deliveries = newest_per_name(list_deliveries(spark, input_dir))
-    analysis = DeliveryAnalysis(deliveries, AnalysisSettings(significance_level, confidence_level))
+    settings = AnalysisSettings(significance_level, confidence_level, **further_settings)
+    analysis = DeliveryAnalysis(newest_per_name(list_deliveries(spark, input_dir)), settings)
     return _publish(analysis, Store(spark, output_dir), run_time)
 
 
@@ -87,7 +97,8 @@ def analyze_file(
     analysis, run_time = DeliveryAnalysis(itself, settings), log_time()
     outcome = _publish(analysis, Store(spark, output_dir), run_time).first()
     if outcome.status == "analyzed":
-        return json.loads(render_documents(analysis, analysis.entries, run_time).first().result_json)
+        result = analysis.entries.join(nested_results(analysis), "experiment_id")
+        return json.loads(result.select(document(run_time)).first()[0])
     if outcome.status == "invalid":
         return {"status": outcome.status, "reasons": analysis.checked.select("errors.check_code").first()[0]}
     return {"status": outcome.status, "reasons": outcome.absent_columns}

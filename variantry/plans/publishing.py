@@ -11,7 +11,6 @@ from variantry.operators import catalog
 from variantry.operators.analysis import Analysis
 from variantry.operators.reporting import figures, markdown
 from variantry.scaling.concurrency import run_together
-from variantry.scaling.hot_keys import join_lookup
 from variantry.sources.experiment_log import append_to_log, log_rows
 from variantry.sources.store import Load, Store
 from variantry.sources.task_files import write_files
@@ -28,15 +27,20 @@ def standing_entries(entries: DataFrame, tie_break: str = "experiment_id") -> Da
     """Of the entries that would write the same report, the last added; ``n_replaced`` counts the others."""
     entry = F.struct(*entries.drop(*REPORT).columns)
     standing = entries.groupBy(*REPORT).agg(
-        F.max_by(entry, F.struct("added_at", tie_break)).alias("entry"), F.expr("count(*) - 1 AS n_replaced")
+        F.max_by(entry, F.struct("added_at", tie_break)).alias("entry"), (F.count("*") - 1).alias("n_replaced")
     )
     return standing.select(*REPORT, "entry.*", "n_replaced")
 
 
-def standing_reports(analysis: Analysis, entries: DataFrame, tie_break: str = "experiment_id") -> DataFrame:
-    """The ``markdown`` of every report that the analyzed ``entries`` give. Replaced ones are never rendered."""
-    analyzed = join_lookup(entries, analysis.results.select("experiment_id"), ["experiment_id"], "semi")
-    return markdown.render_reports(analysis, standing_entries(analyzed, tie_break))
+def render_reports(analysis: Analysis, entries: DataFrame) -> DataFrame:
+    """The analyzed ones among the ``entries``, one per experiment, with ``recommendation`` and ``markdown``."""
+    contents = entries.join(analysis.report_contents(), "experiment_id")
+    return contents.select(*entries.columns, "recommendation", markdown.report().alias("markdown"))
+
+
+def standing_reports(analysis: Analysis, entries: DataFrame) -> DataFrame:
+    """The reports that stand once all analyzed ``entries`` have written theirs. Replaced ones are never rendered."""
+    return render_reports(analysis, standing_entries(analysis.inference.in_scope(entries)))
 
 
 def write_reports(store: Store, reports: DataFrame) -> None:
@@ -47,15 +51,21 @@ def write_reports(store: Store, reports: DataFrame) -> None:
 def publish(
     store: Store, load: Load, analysis: Analysis, outcomes: DataFrame, reports: DataFrame, run_time: str | None
 ) -> None:
-    """Write the metric, test, decision and chart tables and the ``reports``; then log the analyzed ``outcomes``."""
+    """Write the metric, test, decision and chart tables, the ``reports``, and a log row per analyzed outcome.
+
+    Log rows show only once the whole load is complete, so whatever is logged has its report.
+    """
     inference = analysis.inference
-    tables = {
-        "metrics": analysis.metrics,
-        "normality_tests": inference.normality_tests(),
-        "headline_tests": inference.headline_tests(),
-        "pair_tests": inference.bonferroni_pairs(),
-        "decisions": analysis.results,
-        "chart_data": figures.chart_bars(analysis.metrics),
-    }
-    run_together(store.spark, lambda: load.write_all(tables), lambda: write_reports(store, reports))
-    append_to_log(load, log_rows(outcomes, run_time))
+    run_together(
+        store.spark,
+        lambda: write_reports(store, reports),
+        lambda: append_to_log(load, log_rows(outcomes, run_time)),
+        lambda: load.write_all({
+            "metrics": analysis.metrics,
+            "normality_tests": inference.normality_tests(),
+            "headline_tests": inference.headline_tests(),
+            "pair_tests": inference.bonferroni_pairs(),
+            "decisions": analysis.results,
+            "chart_data": figures.chart_bars(analysis.metrics),
+        }),
+    )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from variantry.functions.cells import CELLS
 from variantry.operators import ingestion, log_history
 from variantry.operators.ingestion import DELIVERY_NAME
+from variantry.scaling.concurrency import run_together
 from variantry.scaling.hot_keys import join_lookup
 from variantry.scaling.scratch import materialize
 from variantry.sources.experiment_log import LOG_COLUMNS
@@ -18,21 +19,23 @@ def merge_deliveries(parsed: DataFrame, output_dir: str) -> None:
     A newer version replaces all rows of the older one. No other file's rows are written.
     """
     store = Store(parsed.sparkSession, output_dir)
-    fresh = store.unseen(materialize(parsed, "parsed").where("status = 'ok'"), "versions", ["file_id"])
+    usable = materialize(parsed, "parsed").where("status = 'ok'")
+    versions = ingestion.file_statuses(usable).select(*DELIVERY_NAME, "file_id", "modified_at", "n_records")
     with store.new_load() as load:
-        arrived = ingestion.file_statuses(fresh).select(*DELIVERY_NAME, "file_id", "modified_at", "n_records")
-        versions = store.with_history(load.write("versions", arrived), "versions", DELIVERY_NAME)
-        names = materialize(_newest_two(versions), "names")
-
+        arrived = load.write("versions", store.unseen(versions, "versions", ["file_id"]))
+        fresh, names = run_together(
+            store.spark,
+            lambda: join_lookup(usable, arrived.select("file_id"), ["file_id"], "semi"),
+            lambda: materialize(_newest_two(store.with_history(arrived, "versions", DELIVERY_NAME)), "names"),
+        )
         incoming = ingestion.canonical_rows(fresh, *DELIVERY_NAME)
-        at_hand = store.with_history(incoming, "file_rows", DELIVERY_NAME, current_only=True)
-        entries = names.join(_differences(at_hand, names), list(DELIVERY_NAME))
         if store.has_table("file_register"):
+            entries = _with_differences(names, incoming.unionByName(store.read("file_rows").drop("load")))
             entries = _keep_known_differences(entries, store.current("file_register", DELIVERY_NAME))
-        load.write_all({
-            "file_register": entries,
-            "file_rows": join_lookup(incoming, names.select("file_id"), ["file_id"], "semi"),
-        })
+        else:
+            entries = _with_differences(names, incoming)
+        standing = join_lookup(fresh, names.select("file_id"), ["file_id"], "semi")
+        load.write_all({"file_register": entries, "file_rows": ingestion.canonical_rows(standing, *DELIVERY_NAME)})
 
 
 def file_register(store: Store) -> DataFrame:
@@ -42,7 +45,8 @@ def file_register(store: Store) -> DataFrame:
 
 def stored_rows(store: Store) -> DataFrame:
     """The canonical rows of the standing version of every merged file."""
-    return store.current("file_rows", DELIVERY_NAME)
+    standing = file_register(store).select("file_id")
+    return join_lookup(store.read("file_rows").drop("load"), standing, ["file_id"], "semi")
 
 
 def upsert_results(log: DataFrame, output_dir: str) -> None:
@@ -71,6 +75,7 @@ def latest_results(store: Store) -> DataFrame:
 
 
 def _newest_two(versions: DataFrame) -> DataFrame:
+    """Each name's standing ``file_id``, the one before it, and its counts of versions and standing rows."""
     name = ", ".join(DELIVERY_NAME)
     age = f"row_number() OVER (PARTITION BY {name} ORDER BY modified_at DESC, file_id DESC) AS age"
     newest = versions.selectExpr("*", age).where("age <= 2").groupBy(*DELIVERY_NAME).agg(
@@ -84,16 +89,17 @@ def _newest_two(versions: DataFrame) -> DataFrame:
     )
 
 
-def _differences(rows: DataFrame, names: DataFrame) -> DataFrame:
-    """``n_added`` and ``n_removed`` of each name's standing version, comparing lines as multisets."""
+def _with_differences(names: DataFrame, rows: DataFrame) -> DataFrame:
+    """Add ``n_added`` and ``n_removed`` of each name's standing version, comparing its ``rows`` as multisets."""
     redelivered = names.where("previous_file_id IS NOT NULL")
     sides = redelivered.selectExpr("stack(2, file_id, 1, previous_file_id, -1) AS (file_id, side)")
     lines = join_lookup(rows, sides, ["file_id"]).groupBy(*DELIVERY_NAME, *CELLS).agg(F.sum("side").alias("surplus"))
     compared = lines.groupBy(*DELIVERY_NAME).agg(
         F.expr("sum(greatest(surplus, 0)) AS n_added"), F.expr("sum(greatest(-surplus, 0)) AS n_removed")
     )
-    first_versions = names.where("previous_file_id IS NULL")
-    return compared.unionByName(first_versions.selectExpr(*DELIVERY_NAME, "n_rows AS n_added", "0L AS n_removed"))
+    return names.join(compared, list(DELIVERY_NAME), "left").selectExpr(
+        *names.columns, "nvl(n_added, n_rows) AS n_added", "nvl(n_removed, 0) AS n_removed"
+    )
 
 
 def _keep_known_differences(entries: DataFrame, register: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Jobs that run the analyses that people ask for, through a queue of calls or in chat sessions.
 
-An experiment is analyzed once per job, however many ask for it.
+An experiment is analyzed once per job, however many ask for it. Since a large share of the requests may be
+for one experiment, results reach them through skew-safe lookups.
 """
 
 from pyspark.sql import DataFrame
@@ -10,7 +11,8 @@ from variantry.functions.names import has_csv_suffix
 from variantry.operators.catalog import resolve_requests, rows_of
 from variantry.operators.chat.messages import MESSAGE_ORDER, SESSION
 from variantry.operators.chat.replay import replay_by_keywords
-from variantry.operators.reporting.documents import DOCUMENT_SCHEMA, render_documents
+from variantry.operators.reporting import markdown
+from variantry.operators.reporting.documents import DOCUMENT_SCHEMA, document, nested_results
 from variantry.plans import publishing
 from variantry.plans.validated import ValidatedAnalysis
 from variantry.scaling.concurrency import run_together
@@ -44,10 +46,10 @@ def serve_requests(
     wanted = entries.where("experiment_id IS NOT NULL AND is_csv")
     analysis = ValidatedAnalysis(wanted, rows_of(rows, wanted), settings)
 
-    outcomes = analysis.outcomes(entries).withColumn("status", F.expr("""
+    outcomes = join_lookup(entries, analysis.results, ["experiment_id"], "left").withColumn("status", F.expr("""
         CASE WHEN experiment_id IS NULL THEN 'not_found'
              WHEN NOT is_csv THEN 'unsupported_format'
-             WHEN status = 'invalid' THEN 'invalid'
+             WHEN recommendation IS NULL THEN 'invalid'
              ELSE 'success'
         END"""))
     answers = outcomes.selectExpr(
@@ -55,13 +57,14 @@ def serve_requests(
         *(f"CASE WHEN status = 'success' THEN {column} END AS {column}" for column in _ANSWER),
     )
     with store.new_load() as load:
-        run_together(
+        stored_answers, *_ = run_together(
             store.spark,
-            lambda: publishing.write_reports(store, publishing.standing_reports(analysis, wanted, "request_id")),
+            lambda: load.write("answers", answers),
+            lambda: publishing.write_reports(store, _requested_reports(analysis, outcomes)),
             lambda: _responses(analysis, wanted, outcomes, run_time).write.text(load.path("responses")),
+            lambda: append_to_log(load, log_rows(outcomes, run_time)),
         )
-        append_to_log(load, log_rows(outcomes, run_time))
-        return load.write("answers", answers)
+    return stored_answers
 
 
 def read_responses(store: Store) -> DataFrame:
@@ -98,14 +101,30 @@ def run_chat_sessions(
     runs = history.selectExpr(
         "message_id", "session_id", "n_before + 1 AS run_no", "experiment_id", *summary, "previous_experiment_id"
     )
-    publishing.write_reports(store, publishing.standing_reports(analysis, entries))
+    unlogged = store.unseen(outcomes, "chat_runs", ["message_id", "status"])
     with store.new_load() as load:
-        append_to_log(load, log_rows(store.unseen(outcomes, "chat_runs", ["message_id", "status"]), run_time))
-        return load.write("chat_runs", runs)
+        stored_runs, *_ = run_together(
+            store.spark,
+            lambda: load.write("chat_runs", runs),
+            lambda: publishing.write_reports(store, publishing.standing_reports(analysis, entries)),
+            lambda: append_to_log(load, log_rows(unlogged, run_time)),
+        )
+    return stored_runs
+
+
+def _requested_reports(analysis: ValidatedAnalysis, outcomes: DataFrame) -> DataFrame:
+    """One report per name that was asked for. Of several requests for a name, the last decides its content."""
+    successes = outcomes.where("status = 'success'").select(
+        *publishing.REPORT, "request_id", "added_at", "experiment_id", "experiment_name", "partner"
+    )
+    standing = publishing.standing_entries(successes, tie_break="request_id")
+    return join_lookup(standing, analysis.report_contents(), ["experiment_id"]).withColumn("markdown", markdown.report())
 
 
 def _responses(analysis: ValidatedAnalysis, wanted: DataFrame, outcomes: DataFrame, run_time: str) -> DataFrame:
-    successes = render_documents(analysis, wanted, run_time, "request_id", "dataset_path").select("result_json")
+    """One JSON text per request: the result document, or the status and reasons of a failure."""
+    results = join_lookup(wanted, nested_results(analysis), ["experiment_id"])
+    successes = results.select(document(run_time, "request_id", "dataset_path"))
     reasons = analysis.checked.where("size(errors) > 0").selectExpr("experiment_id", "errors.check_code AS reasons")
     failures = join_lookup(outcomes.where("status != 'success'"), reasons, ["experiment_id"], "left")
     return successes.union(failures.selectExpr("to_json(struct(request_id, dataset_path, status, reasons))"))

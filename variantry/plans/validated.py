@@ -1,6 +1,4 @@
-"""The path that every job on text rows takes: validate, type the valid experiments, analyze them."""
-
-from functools import cached_property
+"""The path that every job on text rows takes: validate, then analyze the valid experiments."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,14 +6,20 @@ from pyspark.sql import functions as F
 from variantry.functions.cells import MONEY_CELLS
 from variantry.operators import validation
 from variantry.operators.analysis import Analysis
-from variantry.operators.preparation import typed_rows
-from variantry.scaling.hot_keys import Lookup
+from variantry.operators.preparation import with_types
 from variantry.scaling.scratch import materialize
 from variantry.settings import DEFAULT_SETTINGS, AnalysisSettings
 
 
 class ValidatedAnalysis(Analysis):
-    """The analysis of those of the ``experiments`` whose text ``rows`` pass validation."""
+    """The analysis of those of the ``experiments`` whose text ``rows`` pass validation.
+
+    The text is parsed once, into a narrow table of each row's faults and numbers. Invalid experiments
+    drop out where rows have become summaries, so the rows are not shuffled just to leave some behind.
+
+    Attributes:
+        checked: the ``n_rows`` and ``errors`` of each of the ``experiments``.
+    """
 
     def __init__(
         self,
@@ -24,22 +28,18 @@ class ValidatedAnalysis(Analysis):
         settings: AnalysisSettings = DEFAULT_SETTINGS,
         every_pair: bool = True,
     ) -> None:
-        wanted = experiments.select("experiment_id").distinct()
+        columns = ["experiment_id", "user_group", "partner", "faults", "buyers", *MONEY_CELLS]
+        observations = materialize(with_types(validation.with_faults(rows)).select(columns), "observations")
+        checked = validation.check_experiments(observations, experiments.select("experiment_id").distinct())
         self.rows = rows
-        self.checked = materialize(validation.check_experiments(rows, wanted).where("in_catalog"), "checked")
-        typed = typed_rows(rows, validation.valid_experiments(self.checked))
-        observations = typed.select("experiment_id", "user_group", "buyers", *MONEY_CELLS)
-        super().__init__(materialize(observations, "observations"), settings, every_pair)
+        self.checked = materialize(checked.where("in_catalog"), "checked")
+        super().__init__(observations, settings, every_pair, only=validation.valid_experiments(self.checked))
 
     def findings(self) -> DataFrame:
         """Every failed check, warnings included."""
         return validation.findings(validation.with_warnings(self.checked, self.rows))
 
-    def outcomes(self, subjects: DataFrame) -> DataFrame:
-        """Add the results to rows with an ``experiment_id``, and the ``status`` 'analyzed' or 'invalid'."""
-        status = F.expr("IF(recommendation IS NULL, 'invalid', 'analyzed')")
-        return self._results_by_experiment.join(subjects, "left").withColumn("status", status)
-
-    @cached_property
-    def _results_by_experiment(self) -> Lookup:
-        return Lookup(self.results, ["experiment_id"])
+    def outcomes(self, entries: DataFrame) -> DataFrame:
+        """Add the results to ``entries``, one per experiment, and the ``status`` 'analyzed' or 'invalid'."""
+        status = F.when(F.isnull("recommendation"), "invalid").otherwise("analyzed")
+        return entries.join(self.results, "experiment_id", "left").withColumn("status", status)

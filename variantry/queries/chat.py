@@ -35,9 +35,8 @@ KEYWORD_MATCHES_SQL = f"""
 
 def match_chat_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each user message asks for, by keywords, and which of its folder's datasets it may mean."""
-    requests = materialize(messages.user_requests(_messages(spark, tables_dir)), "requests")
-    matches = keywords.substring_matches(requests, catalog_entries(spark, tables_dir))
-    return keywords.with_intent(requests, matches).select("message_id", "intent", "experiment_id", "candidates")
+    requests, candidates = keywords.match_requests(_messages(spark, tables_dir), catalog_entries(spark, tables_dir))
+    return candidates.with_intent(requests).select("message_id", "intent", "experiment_id", "candidates")
 
 
 def replay_chat_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:

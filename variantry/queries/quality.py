@@ -182,4 +182,5 @@ def approx_distinct_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _checked(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = text_rows(spark, tables_dir)
-    return validation.with_warnings(validation.check_experiments(rows, catalog_entries(spark, tables_dir)), rows)
+    checked = validation.check_experiments(validation.with_faults(rows), catalog_entries(spark, tables_dir))
+    return validation.with_warnings(checked, rows)

@@ -23,7 +23,8 @@ def winner_evidence(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def required_sample_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many rows per variant the experiments that must collect more data need for 80% power."""
-    return robustness.sample_sizes_for_power(_decided(spark, tables_dir))
+    decided = decisions.decide_two_variant_experiments(Inference(revenue_samples(spark, tables_dir)))
+    return robustness.sample_sizes_for_power(decided)
 
 
 def significance_level_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from variantry.operators.analysis import Analysis
 from variantry.operators.metrics import business_metrics
-from variantry.operators.reporting import figures, prompts
+from variantry.operators.reporting import figures
 from variantry.operators.statistics.inference import Inference
 from variantry.queries.common import observations, revenue_samples
 from variantry.queries.variants import VARIANT_METRICS_SQL
+from variantry.settings import AnalysisSettings, ModelFactory
 
 _METRIC_LINES_SQL = ", ".join(
     f"({line_no}, '{metric}', {metric}::DOUBLE)" for line_no, (metric, _, _) in enumerate(figures.METRIC_LINES, 1)
@@ -56,11 +57,9 @@ def template_narratives(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def model_narratives(
-    spark: SparkSession, tables_dir: str, open_model: prompts.ModelFactory | None = None
-) -> DataFrame:
-    """Each experiment's prompt, and the narrative that ``open_model`` writes for it, or else the template one."""
-    narrated = prompts.narrate(prompts.with_prompts(Analysis(observations(spark, tables_dir))), open_model)
-    return narrated.select(
+def model_narratives(spark: SparkSession, tables_dir: str, narrator: ModelFactory | None = None) -> DataFrame:
+    """Each experiment's prompt, and the narrative that ``narrator`` writes for it, or else the template one."""
+    analysis = Analysis(observations(spark, tables_dir), AnalysisSettings(narrator=narrator))
+    return analysis.with_prompts(analysis.results).select(
         "experiment_id", "recommendation", "winning_variant", "prompt", "narrative", "narrative_source", "model_error"
     )

@@ -1,99 +1,96 @@
 """Joins and splits that stay balanced when one key holds a large share of the rows.
 
-Two session settings tune them, and neither changes any result:
+Two session settings tune them, and neither changes any exact result:
 
 ``spark.variantry.maxGroupRows``
-    A group with more rows than this is hot and is spread over many tasks.
+    A group with more rows than this is *hot* and is spread over many tasks.
 ``spark.variantry.maxBroadcastBytes``
     A table is broadcast only after it has been measured to be no larger than this.
 """
 
-import math
 from collections.abc import Sequence
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from variantry.scaling.scratch import materialize
+from variantry.scaling.scratch import materialize_and_measure
 
 MAX_GROUP_ROWS = "spark.variantry.maxGroupRows"
 MAX_BROADCAST_BYTES = "spark.variantry.maxBroadcastBytes"
 
-# With the most frequent keys taken out, no remaining key holds over 1 / HOTTEST_KEYS of the rows.
+# Beyond this many, no key can hold more than 1 / HOTTEST_KEYS of the rows, which a plain shuffle copes with.
 HOTTEST_KEYS = 10_000
-CHUNKS_PER_TASK = 4
 
 
 def max_group_rows(spark: SparkSession) -> int:
-    """The most rows of one group that a single task is given."""
+    """The most rows of one group that a single task should be given."""
     return int(spark.conf.get(MAX_GROUP_ROWS, "100000"))
 
 
+def max_broadcast_bytes(spark: SparkSession) -> int:
+    """The most bytes that are sent to every executor for one join."""
+    return int(spark.conf.get(MAX_BROADCAST_BYTES, str(32 << 20)))
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks it takes to use the whole cluster."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[Row]:
+    """The ``key_hash`` and ``n_rows`` of the hot keys of ``rows``: the ``HOTTEST_KEYS`` most frequent, in that order.
+
+    Keys are told apart by a hash, so each takes 8 bytes and a null key is one like any other. A key that
+    shares its hash with a hot one merely takes the same route, which is as exact as the ordinary one.
+    """
+    sizes = rows.groupBy(F.xxhash64(*keys).alias("key_hash")).agg(F.count("*").alias("n_rows"))
+    hot = sizes.where(F.col("n_rows") > max_group_rows(rows.sparkSession))
+    return hot.orderBy(F.desc("n_rows"), "key_hash").take(HOTTEST_KEYS)
+
+
+def is_among(keys: Sequence[str], hot_keys: Sequence[Row]) -> Column:
+    """Whether a row's key is one of the ``hot_keys``; never null."""
+    hashes = ", ".join(f"{key.key_hash}L" for key in hot_keys)
+    return F.expr(f"xxhash64({', '.join(keys)}) IN ({hashes})")
+
+
 class Lookup:
-    """A table with at most one row per key, stored and measured so that skewed rows can be joined to it."""
+    """A table with at most one row per key, stored and measured so that skewed rows can be joined to it.
+
+    A small table is broadcast. Of a large one, only the entries of the hot keys are: their rows stay where
+    they are, and the evenly spread rest goes through a shuffle join.
+    """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]) -> None:
         self.keys = list(keys)
-        self.table = materialize(table, "lookup")
-        self.n_bytes = self.table.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0
-
-    @property
-    def is_empty(self) -> bool:
-        return self.n_bytes == 0
+        self.table, self.n_bytes = materialize_and_measure(table, "lookup")
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """``rows``, their columns in place, joined with the table; ``how`` is inner, left, semi or anti."""
-        if self.n_bytes <= int(rows.sparkSession.conf.get(MAX_BROADCAST_BYTES, str(64 << 20))):
+        if self.n_bytes <= max_broadcast_bytes(rows.sparkSession):
             joined = rows.join(F.broadcast(self.table), self.keys, how)
         else:
             joined = self._join_large(rows, how)
         return joined.selectExpr(*dict.fromkeys(rows.columns + joined.columns))
 
     def _join_large(self, rows: DataFrame, how: str) -> DataFrame:
-        """Broadcast only the entries of the hottest keys, whose rows stay put, and shuffle the even rest."""
-        by_frequency = rows.groupBy(*self.keys).count().orderBy(F.desc("count"))
-        hottest = F.broadcast(materialize(by_frequency.limit(HOTTEST_KEYS).drop("count"), "hottest-keys"))
-        hottest_entries = F.broadcast(self.table.join(hottest, self.keys, "semi"))
-        in_place = rows.join(hottest, self.keys, "semi").join(hottest_entries, self.keys, how)
-        return rows.join(hottest, self.keys, "anti").join(self.table, self.keys, how).unionByName(in_place)
+        hot_keys = find_hot_keys(rows, self.keys)
+        if not hot_keys:
+            return rows.join(self.table, self.keys, how)
+        # The hash of a key depends on its type, so the entries are picked in the types that the rows use.
+        entries = self.table.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in self.keys})
+        sizes = entries.where(is_among(self.keys, hot_keys)).selectExpr("octet_length(to_json(struct(*))) AS n_bytes")
+        n_affordable = max_broadcast_bytes(rows.sparkSession) // (sizes.agg(F.max("n_bytes")).first()[0] or 1)
+        is_hot = is_among(self.keys, hot_keys[:max(n_affordable, 1)])
+        in_place = rows.where(is_hot).join(F.broadcast(entries.where(is_hot)), self.keys, how)
+        return rows.where(~is_hot).join(self.table, self.keys, how).unionByName(in_place)
 
 
 def join_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join possibly skewed ``rows`` with a ``table`` that has at most one row per key."""
+    """Join possibly skewed ``rows`` with a ``table`` that has at most one row per key; see :class:`Lookup`."""
     return Lookup(table, keys).join(rows, how)
 
 
-class SizeSplit(NamedTuple):
-    """Rows of ordinary groups, rows of hot groups (if any), and how many chunks the hot rows deserve."""
-
-    ordinary: DataFrame
-    hot: DataFrame | None
-    n_chunks: int
-
-
-def split_hot_groups(rows: DataFrame, keys: Sequence[str], limit: int | None = None) -> SizeSplit:
-    """Set the groups with more than ``limit`` rows apart from the others. Keys must not be null."""
-    spark = rows.sparkSession
-    limit = limit or max_group_rows(spark)
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("group_rows"))
-    hot = Lookup(sizes.where(F.col("group_rows") > limit), keys)
-    if hot.is_empty:
-        return SizeSplit(rows, None, 0)
-    n_hot_rows = hot.table.agg(F.sum("group_rows")).first()[0]
-    marked = hot.join(rows, "left")
-    return SizeSplit(
-        ordinary=marked.where("group_rows IS NULL").drop("group_rows"),
-        hot=marked.where("group_rows IS NOT NULL").drop("group_rows"),
-        n_chunks=CHUNKS_PER_TASK * min(math.ceil(n_hot_rows / limit), task_count(spark)),
-    )
-
-
 def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
     """Many-to-many inner join in which no key's output is left to a single task.
 
@@ -101,13 +98,12 @@ def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], spread_b
     Here such a key's left rows are dealt out by ``spread_by``, and its right rows are copied to each share.
     """
     spark, keys = left.sparkSession, list(keys)
-    sizes = left.groupBy(*keys).agg(F.count("*").alias("n_left")).join(
-        right.groupBy(*keys).agg(F.count("*").alias("n_right")), keys
-    )
-    n_salts = f"least(ceil(double(n_left) * n_right / {max_group_rows(spark)}), {task_count(spark)}) AS n_salts"
-    hot = Lookup(sizes.selectExpr(*keys, n_salts).where("n_salts > 1"), keys)
-    if hot.is_empty:
-        return left.join(right, keys)
+    sides = left.selectExpr(*keys, "true AS is_left").unionByName(right.selectExpr(*keys, "false AS is_left"))
+    sizes = sides.groupBy(*keys).agg(F.expr("count_if(is_left) AS n_left"), F.expr("count_if(NOT is_left) AS n_right"))
+    n_salts = f"least(ceil(double(n_left) * n_right / {max_group_rows(spark)}), n_left, {task_count(spark)})"
+    hot = Lookup(sizes.selectExpr(*keys, f"{n_salts} AS n_salts").where("n_salts > 1"), keys)
+    if hot.table.isEmpty():
+        return left.repartition(task_count(spark), *keys).join(right, keys)
     dealt = hot.join(left, "left").withColumn("salt", F.expr(f"pmod(xxhash64({spread_by}), nvl(n_salts, 1))"))
     copied = hot.join(right, "left").withColumn("salt", F.expr("explode(sequence(0, nvl(n_salts, 1) - 1))"))
     spread = dealt.drop("n_salts").repartition(task_count(spark), *keys, "salt")

@@ -5,6 +5,7 @@ groups are cut into consecutive slices: each slice is scanned on its own, and st
 the slices before it. An algorithm is written once, on top of :func:`running`, and applied to both.
 """
 
+import math
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
@@ -12,11 +13,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from variantry.scaling.hot_keys import split_hot_groups
+from variantry.scaling.hot_keys import find_hot_keys, is_among, max_group_rows, task_count
 from variantry.scaling.scratch import materialize
 
 SLICE = "slice_no"
 
+# Slice bounds come from a sample, so slices differ in size. A few per task even that out.
+_SLICES_PER_TASK = 4
+
 
 class Fold(NamedTuple):
     """An aggregate of a SQL expression whose results for consecutive stretches of rows can be merged."""
@@ -38,6 +42,11 @@ def smallest(value: str) -> Fold:
     return Fold(value, "min({})", "least({earlier}, {later})")
 
 
+def largest(value: str) -> Fold:
+    """The maximum of ``value``."""
+    return Fold(value, "max({})", "greatest({earlier}, {later})")
+
+
 def latest(value: str) -> Fold:
     """The last ``value`` that is not null."""
     return Fold(value, "last({}, true)", "nvl({later}, {earlier})", needs_order=True)
@@ -59,12 +68,15 @@ def ordered_parts(
     Slice numbers rise with ``order``, and rows that tie in it share a slice. ``condense`` may
     pre-aggregate the hot rows, so that heavy ties cannot make a slice large.
     """
-    ordinary, hot, n_slices = split_hot_groups(rows, keys)
-    if hot is None:
-        return [ordinary]
-    ranges = condense(hot).repartitionByRange(n_slices, *keys, *order)
-    # Range bounds come from a sample. Storing the slices makes every later reader see the same ones.
-    return [ordinary, materialize(ranges.withColumn(SLICE, F.spark_partition_id()), "slices")]
+    hot_keys = find_hot_keys(rows, keys)
+    if not hot_keys:
+        return [rows]
+    spark, is_hot = rows.sparkSession, is_among(keys, hot_keys)
+    n_hot_rows = sum(key.n_rows for key in hot_keys)
+    n_slices = _SLICES_PER_TASK * min(math.ceil(n_hot_rows / max_group_rows(spark)), task_count(spark))
+    ranges = condense(rows.where(is_hot)).repartitionByRange(n_slices, *keys, *order)
+    # Storing the slices makes every later reader, and every retried task, see the same bounds.
+    return [rows.where(~is_hot), materialize(ranges.withColumn(SLICE, F.spark_partition_id()), "slices")]
 
 
 def reunite(parts: Iterable[DataFrame]) -> DataFrame:
@@ -72,13 +84,6 @@ def reunite(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, (part.drop(SLICE) for part in parts))
 
 
-def join_part(part: DataFrame, other: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Inner join that keeps the slices of a hot group apart, by copying ``other`` to each of them."""
-    if not is_sliced(part):
-        return part.join(other, list(on))
-    return part.join(part.select(*on, SLICE).distinct().join(other, list(on)), [*on, SLICE])
-
-
 def running(
     part: DataFrame,
     keys: Sequence[str],

@@ -41,12 +41,15 @@ def materialize(table: DataFrame, label: str) -> DataFrame:
     The copy is Parquet, so later steps read only the columns they need and Spark plans their joins
     from its true size.
     """
+    return _write(table, scratch_path(table.sparkSession, label), {})
+
+
+def materialize_and_measure(table: DataFrame, label: str) -> tuple[DataFrame, int]:
+    """:func:`materialize`, and the bytes of all values: the copy is neither compressed nor dictionary-encoded."""
     spark = table.sparkSession
     path = scratch_path(spark, label)
-    table.write.parquet(path)
-    if (made := _scoped_tables.get()) is not None:
-        made.append(path)
-    return spark.read.schema(table.schema).parquet(path)
+    stored = _write(table, path, {"compression": "none", "parquet.enable.dictionary": "false"})
+    return stored, hadoop_paths.total_bytes(spark, path)
 
 
 @contextmanager
@@ -61,3 +64,10 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         for path in made:
             file_system, location = hadoop_paths.resolve(spark, path)
             file_system.delete(location, True)
+
+
+def _write(table: DataFrame, path: str, options: dict[str, str]) -> DataFrame:
+    table.write.options(**options).parquet(path)
+    if (made := _scoped_tables.get()) is not None:
+        made.append(path)
+    return table.sparkSession.read.schema(table.schema).parquet(hadoop_paths.literal(path))

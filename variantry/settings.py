@@ -1,23 +1,31 @@
-"""The thresholds that govern an analysis."""
+"""The thresholds and options that govern an analysis."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
+# Called once per task. It loads a language model or opens a client, and returns a function from prompt to reply.
+ModelFactory = Callable[[], Callable[[str], str]]
+
 
 @dataclass(frozen=True)
 class AnalysisSettings:
-    """How strict the tests and the decision rule are.
+    """How strict the tests and the decision rule are, and who words the result.
 
     Attributes:
         significance_level: a test is significant when its p-value lies below this.
         confidence_level: coverage of the intervals around mean differences.
         normality_level: a sample passes as normal when its Shapiro-Wilk p-value lies above this.
         practical_effect: the smallest absolute Cohen's d that is worth acting on.
+        narrator: a language model to write the executive narratives. Without one they come from a template.
+        narrative_language: the language that the ``narrator`` is asked to write in.
     """
 
     significance_level: float = 0.05
     confidence_level: float = 0.95
     normality_level: float = 0.05
     practical_effect: float = 0.2
+    narrator: ModelFactory | None = None
+    narrative_language: str = "Portuguese"
 
     def __post_init__(self) -> None:
         for name in ("significance_level", "confidence_level", "normality_level"):

@@ -24,6 +24,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files under ``path``."""
+    file_system, location = resolve(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def literal(path: str) -> str:
     """``path`` as a glob pattern that matches only itself."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

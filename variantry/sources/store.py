@@ -3,7 +3,7 @@
 A run writes a *load*, ``<folder>/tables/load=<number>-<label>/<table>/``, and marks it complete last.
 Readers see complete loads only, so a run that stops half-way leaves no trace in any table and can simply
 be repeated. Nothing is ever rewritten or removed: a table is the rows of all its loads (``read``), or,
-for an upsert, each key's rows from the last load that has the key (``current``).
+for an upsert, each key's row from the last load that has the key (``current``).
 
 One job writes to a folder at a time.
 """
@@ -11,8 +11,9 @@ One job writes to a folder at a time.
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
+from posixpath import dirname
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
 from variantry.scaling.concurrency import run_together
@@ -20,6 +21,10 @@ from variantry.scaling.hot_keys import join_lookup
 from variantry.sources import hadoop_paths
 
 _COMPLETE = "_COMPLETE"
+_SNAPSHOT = "snapshot"
+
+# Tables by name, each with the key by which it is upserted, or None if it is only appended to.
+TableKeys = Mapping[str, Sequence[str] | None]
 
 
 class Load:
@@ -39,9 +44,9 @@ class Load:
         rows.write.parquet(self.path(table))
         return self.spark.read.schema(rows.schema).parquet(hadoop_paths.literal(self.path(table)))
 
-    def write_all(self, tables: Mapping[str, DataFrame]) -> None:
-        """Write independent tables side by side."""
-        run_together(self.spark, *(partial(self.write, table, rows) for table, rows in tables.items()))
+    def write_all(self, tables: Mapping[str, DataFrame]) -> list[DataFrame]:
+        """Write independent tables side by side, and return the stored copies."""
+        return run_together(self.spark, *(partial(self.write, table, rows) for table, rows in tables.items()))
 
 
 class Store:
@@ -77,7 +82,7 @@ class Store:
         return reader.option("basePath", self._tables).load([hadoop_paths.literal(path) for path in paths])
 
     def current(self, table: str, keys: Sequence[str]) -> DataFrame:
-        """The upserted view of ``table``: a load replaces all earlier rows of the keys it holds."""
+        """The upserted view of ``table``: one row per key, from the last load that has it."""
         return _from_last_load(self.read(table), keys)
 
     def unseen(self, rows: DataFrame, table: str, keys: Sequence[str]) -> DataFrame:
@@ -91,14 +96,25 @@ class Store:
         history = join_lookup(self.read(table), rows.select(*keys).distinct(), keys, "semi")
         return rows.unionByName(_from_last_load(history, keys) if current_only else history.drop("load"))
 
+    def compact(self, tables: TableKeys) -> None:
+        """Add a load that holds the ``tables`` whole, without replaced rows. Readers open no earlier load for them."""
+        with self.new_load(_SNAPSHOT) as load:
+            load.write_all({
+                table: self.current(table, keys) if keys else self.read(table).drop("load")
+                for table, keys in tables.items()
+            })
+
     def _paths(self, table: str) -> list[str]:
-        complete = {path.rpartition("/")[0] for path in self._glob(f"load=*/{_COMPLETE}")}
-        return [path for path in self._glob(f"load=*/{table}") if path.rpartition("/")[0] in complete]
+        """The folders of ``table`` in the complete loads, from its last snapshot on."""
+        complete = set(map(dirname, self._glob(f"load=*/{_COMPLETE}")))
+        paths = [path for path in self._glob(f"load=*/{table}") if dirname(path) in complete]
+        snapshots = [place for place, path in enumerate(paths) if dirname(path).endswith(f"-{_SNAPSHOT}")]
+        return paths[max(snapshots, default=0):]
 
     def _glob(self, pattern: str) -> list[str]:
         return hadoop_paths.glob(self.spark, f"{hadoop_paths.literal(self._tables)}/{pattern}")
 
 
 def _from_last_load(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    newest = rows.groupBy(*keys).agg(F.max("load").alias("load"))
-    return join_lookup(rows, newest, [*keys, "load"], "semi").drop("load")
+    newest_first = Window.partitionBy(*keys).orderBy(F.desc("load"))
+    return rows.withColumn("age", F.row_number().over(newest_first)).where("age = 1").drop("load", "age")

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from variantry.operators.ingestion import DELIVERY_NAME
-from variantry.operators.reporting.markdown import render_reports
 from variantry.plans import publishing
 from variantry.plans.folder_jobs import DeliveryAnalysis, newest_per_name
 from variantry.scaling.scratch import materialize, scratch_scope
@@ -23,12 +22,25 @@ _RESULT = ("file_id", *DELIVERY_NAME, "status", "recommendation", "winning_varia
 
 
 def watch_folder(
-    spark: SparkSession, input_dir: str, output_dir: str, settings: AnalysisSettings = DEFAULT_SETTINGS
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    settings: AnalysisSettings = DEFAULT_SETTINGS,
+    every_seconds: int | None = None,
 ) -> None:
-    """Analyze whatever has arrived or been replaced under ``input_dir`` since the last call, and nothing else."""
+    """Analyze whatever has arrived or been replaced under ``input_dir`` since the last call, and nothing else.
+
+    With ``every_seconds``, keep looking at that interval until the stream is stopped or fails.
+    """
     store = Store(spark, output_dir)
     announce_arrivals(input_dir, store)
-    track_arrivals(store, settings).awaitTermination()
+    query = track_arrivals(store, settings, f"{every_seconds} seconds" if every_seconds else None)
+    try:
+        while every_seconds and not query.awaitTermination(every_seconds):
+            announce_arrivals(input_dir, store)
+        query.awaitTermination()
+    finally:
+        query.stop()
 
 
 def announce_arrivals(input_dir: str, store: Store) -> None:
@@ -61,11 +73,11 @@ def track_arrivals(
         rivals = store.with_history(analyzed, "current_results", publishing.REPORT)
         current = load.write("current_results", newest_per_name(rivals))
         standing = publishing.standing_entries(current.withColumnRenamed("modified_at", "added_at"), "file_id")
-        reports = render_reports(analysis, analysis.entries.join(standing, "file_id", "semi"))
+        reports = publishing.render_reports(analysis, analysis.entries.join(standing, "file_id", "semi"))
         publishing.publish(store, load, analysis, outcomes, reports, run_time=None)
 
     inbox = store.spark.readStream.schema(DELIVERY_SCHEMA).parquet(hadoop_paths.literal(_inbox(store)))
-    return start_stream(inbox, store, analyze, every)
+    return start_stream(inbox, store, analyze, {"arrivals": None, "current_results": DELIVERY_NAME}, every)
 
 
 def delivery_results(store: Store) -> DataFrame:

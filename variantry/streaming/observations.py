@@ -11,7 +11,9 @@ from variantry.operators.statistics.samples import NET_REVENUE, Samples
 from variantry.scaling.scratch import materialize
 from variantry.settings import DEFAULT_SETTINGS, AnalysisSettings
 from variantry.sources.store import Load, Store
-from variantry.streaming.sink import start_stream
+from variantry.streaming.sink import start_stream, start_upserts
+
+_WEEK = (*VARIANT, "week_start")
 
 
 def track_metrics(feed: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
@@ -23,7 +25,7 @@ def track_metrics(feed: DataFrame, store: Store, every: str | None = None) -> St
             "total_net_revenue", "avg_daily_net_revenue", "std_net_revenue",
         ),
     )
-    return start_stream(metrics, store, lambda load, changed: load.write("live_metrics", changed), every)
+    return start_upserts(metrics, store, "live_metrics", VARIANT, every)
 
 
 def current_metrics(store: Store) -> DataFrame:
@@ -42,12 +44,12 @@ def track_weeks(feed: DataFrame, store: Store, every: str | None = None) -> Stre
     weeks = dated.dropDuplicates(["digest"]).groupBy(*VARIANT, F.trunc("obs_date", "week").alias("week_start")).agg(
         F.count("*").alias("n_observations"), *metric_aggregates("total_buyers", "total_net_revenue")
     )
-    return start_stream(weeks, store, lambda load, changed: load.write("weekly_totals", changed), every)
+    return start_upserts(weeks, store, "weekly_totals", _WEEK, every)
 
 
 def current_weeks(store: Store) -> DataFrame:
     """The table that :func:`track_weeks` maintains."""
-    return store.current("weekly_totals", [*VARIANT, "week_start"])
+    return store.current("weekly_totals", _WEEK)
 
 
 def track_decisions(
@@ -69,7 +71,8 @@ def track_decisions(
             "test_method", "significant", "recommendation", "winning_variant", "confidence",
         ))
 
-    return start_stream(feed.selectExpr(*VARIANT, f"{NET_REVENUE} AS value"), store, refresh, every)
+    working_tables = {"values": None, "live_decisions": ["experiment_id"]}
+    return start_stream(feed.selectExpr(*VARIANT, f"{NET_REVENUE} AS value"), store, refresh, working_tables, every)
 
 
 def current_decisions(store: Store) -> DataFrame:

@@ -1,13 +1,16 @@
 """Writing a stream into an output folder exactly once."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from variantry.scaling.scratch import scratch_scope
-from variantry.sources.store import Load, Store
+from variantry.sources.store import Load, Store, TableKeys
+
+# A session setting: after this many batches, the tables that a stream keeps reading are compacted.
+COMPACT_EVERY = "spark.variantry.compactEveryBatches"
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 
@@ -16,17 +19,20 @@ def start_stream(
     stream: DataFrame,
     store: Store,
     write_batch: Callable[[Load, DataFrame], object],
+    working_tables: TableKeys,
     every: str | None = None,
 ) -> StreamingQuery:
     """Start a query in which ``write_batch`` turns each micro-batch into one load of ``store``.
 
     Spark repeats a batch that was under way at a stop. If its load is complete it is skipped, and
     otherwise nothing of it was ever visible, so no row is lost or counted twice. The checkpoint lies next
-    to the tables, which gives each stream its own output folder.
+    to the tables, which gives each stream its own output folder. The ``working_tables`` are compacted now
+    and then, so that reading them does not get slower with every batch.
 
     With ``every`` (like '1 minute') the query runs until it is stopped. Without, it ends once it has
     caught up with its source.
     """
+    compact_every = int(store.spark.conf.get(COMPACT_EVERY, "30"))
 
     def write_once(batch: DataFrame, batch_id: int) -> None:
         label = f"batch{batch_id}"
@@ -36,6 +42,8 @@ def start_stream(
             return
         with scratch_scope(store.spark), store.new_load(label) as load:
             write_batch(load, batch)
+        if (batch_id + 1) % compact_every == 0:
+            store.compact(working_tables)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(write_once)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
@@ -43,6 +51,13 @@ def start_stream(
         return writer.option("checkpointLocation", f"{store.folder}/checkpoint").start()
 
 
+def start_upserts(
+    aggregates: DataFrame, store: Store, table: str, keys: Sequence[str], every: str | None = None
+) -> StreamingQuery:
+    """Start a query that upserts the changed rows of a streaming aggregation into ``table``."""
+    return start_stream(aggregates, store, lambda load, changed: load.write(table, changed), {table: keys}, every)
+
+
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """While a query starts, supply state settings that the session leaves open. The query keeps its own copy.

@@ -36,7 +36,7 @@ def track_validity(feed: DataFrame, store: Store, every: str | None = None) -> S
         is_valid = f"n_bad_rows = 0 AND n_groups >= {validation.MIN_VARIANTS} AND n_partners = 1 AS is_valid"
         load.write("validity", statuses.selectExpr("*", is_valid))
 
-    return start_stream(feed, store, update, every)
+    return start_stream(feed, store, update, {"tallies": None, "validity": ["experiment_id"]}, every)
 
 
 def current_validity(store: Store) -> DataFrame:
