@@ -102,6 +102,8 @@ def _experiments(rng):
         {"A": list(range(30, 330)), "B": list(range(300))},
         {"alone": bell(100, 15, 10)},
         *({"A": skewed(200, n), "B": skewed(300, n + 1)} for n in (2, 4, 5, 7, 14, 21)),
+        {"rising": [10 * day + day % 3 for day in range(12)], "<flat & low>": [5] * 12},
+        {"on a line": list(range(0, 50, 5)), "zeros": [0] * 10},
     ]
 
 

@@ -108,3 +108,26 @@ def test_named_datasets_agree_with_the_hosted_model_more_often_than_keyword_matc
     by_keyword = agreement(turn for turn in brute.replayed(sample) if turn["action"] == "analyze")
     assert sum(resolved) > sum(by_keyword)
     assert sum(resolved) / len(resolved) > sum(by_keyword) / len(by_keyword)
+
+
+def test_routing_audit(spark, tables):
+    entries, tallies = brute.entries_by_name(tables), {}
+    matches = {row["message_id"]: row for row in tables.sql(chat.KEYWORD_MATCHES_SQL)}
+    turns = (pair for messages in brute.sessions(tables).values() for pair in zip(messages, messages[1:]))
+    for request, answer in turns:
+        if request["message_id"] not in matches or answer["speaker"] != "assistant":
+            continue
+        match, reply = matches[request["message_id"]], brute.reply_fields(answer["body"])
+        entry = entries.get((answer["folder_id"], reply["dataset"]))
+        offered = bool(entry) and entry["file_name"].endswith(".csv") and entry["added_at"] <= answer["sent_at"]
+        asks_for = "analyze" if reply["dataset"] is not None else "ambiguous" if reply["ambiguous"] else "unclear"
+        readings = {"analyze": asks_for, "exit": "exit", "greeting": "greeting", "help": "greeting"}
+        tallies.setdefault(request["folder_id"], Counter(folder_id=request["folder_id"])).update({
+            "n_answered": 1,
+            "n_unparsed": not reply["parsed"],
+            "n_unknown_dataset": reply["dataset"] is not None and not offered,
+            "n_same_intent": reply["parsed"] and readings.get(reply["intent"], "unclear") == match["intent"],
+            "n_both_chose": offered and match["intent"] == "analyze",
+            "n_same_choice": offered and match["experiment_id"] == entry["experiment_id"],
+        })
+    assert_rows(chat.audit_chat_routing(spark, tables.folder), tallies.values())

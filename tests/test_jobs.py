@@ -2,7 +2,10 @@
 
 import json
 import random
+import re
 from collections import Counter
+from pathlib import Path
+from xml.etree import ElementTree
 
 import pytest
 
@@ -11,9 +14,10 @@ from tests.brute_force import files as brute
 from tests.brute_force.sessions import entries_by_name, replayed
 from tests.odd_tables import HEADER, csv_text, text_lines
 from tests.support import assert_in_order, assert_rows, collect, deliver, grouped
-from variantry.__main__ import main
+from variantry.cli import main
 from variantry.operators.ingestion import parse_files
 from variantry.operators.preparation import ROW_RATIOS
+from variantry.operators.reporting.charts import PLOT_WIDTH
 from variantry.plans import catalog_jobs, folder_jobs, register_jobs, request_jobs
 from variantry.queries import jobs
 from variantry.queries.files import LOGGED_RUNS_SQL
@@ -113,6 +117,33 @@ def test_publishing_replaces_namesakes_and_leaves_other_reports(spark, tables, t
         ])
 
 
+@both_kinds_of_tables
+def test_charts_show_every_variant_to_scale(spark, tables, tmp_path):
+    outcomes, images = brute.catalog_outcomes(tables), collect(jobs.publish_charts(spark, tables.folder, str(tmp_path)))
+    assert len(images) == len(set(map(report_path, analyzed(outcomes.values()))))
+    for image in images:
+        path = tmp_path / f"reports/folder_id={image['folder_id']}/plots/{image['chart_file']}"
+        assert path.read_text(encoding="utf-8") == image["svg"]
+        root = ElementTree.fromstring(image["svg"])
+        totals = {name: sum(sample) for name, sample in outcomes[image["experiment_id"]]["variants"].items()}
+        bars, span = root.findall("{*}g"), max(0, *totals.values()) - min(0, *totals.values())
+        assert len(bars) == 4 * len(totals)
+        for bar, (name, total) in zip(bars, totals.items()):
+            zero, tip = map(int, re.match(r"M(\S+) .*?Q(\S+)", bar.find("{*}path").get("d")).groups())
+            assert [text.text for text in bar.findall("{*}text")] == [name, f"R$ {total:,}"]
+            assert tip - zero == pytest.approx(PLOT_WIDTH * total / (span or 1), abs=1)
+        places = [(int(text.get("x")), int(text.get("y"))) for text in root.findall(".//{*}text")]
+        assert len(set(places)) == len(places)
+        assert all(0 < x < int(root.get("width")) and 0 < y < int(root.get("height")) for x, y in places)
+
+
+def test_a_job_leaves_no_scratch_tables_behind(spark, odd, store):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("variantry-*/*"))
+    outcomes = jobs.analyze_experiments(spark, odd.folder, store.folder)
+    assert set(shared.glob("variantry-*/*")) == before and not outcomes.isEmpty()
+
+
 @both_kinds_of_tables
 def test_appending_to_the_log_keeps_every_earlier_cell(spark, tables, store):
     log = collect(jobs.append_experiment_log(spark, tables.folder, store.folder))

@@ -1,6 +1,7 @@
 """Hot keys are spread out, results stay the same, and intermediate tables lie where a cluster can reach them."""
 
 import os
+from collections import Counter
 from types import SimpleNamespace
 
 import pytest
@@ -50,6 +51,16 @@ def test_a_lookup_too_large_to_broadcast_gives_the_same_rows(spark, skewed, monk
     assert collect(joined.orderBy("id")) == collect(rows.join(table, "key", how).orderBy("id"))
 
 
+@pytest.mark.parametrize("hot_key", ["0", "NULL"])
+def test_a_large_lookup_leaves_the_rows_of_a_hot_key_spread_out(spark, skewed, hot_key):
+    rows = skewed.withColumn("key", F.expr(f"int(IF(key = 0, {hot_key}, key))"))
+    with settings(spark, {MAX_BROADCAST_BYTES: "100", MAX_GROUP_ROWS: "100", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = join_lookup(rows, spark.range(300).selectExpr("id AS key", "-id AS label"), ["key"], "left")
+        placed = joined.withColumn("task", F.spark_partition_id()).collect()
+    assert len(placed) == 3000 and all(row.label == (row.key and -row.key) for row in placed)
+    assert max(Counter(row.task for row in placed if not row.key).values()) <= 300
+
+
 def test_a_salted_join_spreads_the_output_of_a_hot_key(spark, skewed):
     right = spark.range(60).selectExpr("IF(id < 50, 0, id) AS key", "id AS other")
     with settings(spark, {MAX_GROUP_ROWS: "100"}):
@@ -91,6 +102,24 @@ def test_a_load_is_visible_whole_or_not_at_all(spark, tmp_path):
     assert sorted(store.current("items", ["key"]).collect()) == [("a", 5), ("b", 3)]
 
 
+def test_after_compaction_tables_read_the_same_from_fewer_loads(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+
+    def add(*rows):
+        with store.new_load() as load:
+            load.write_all(dict.fromkeys(["appended", "upserted", "other"], spark.createDataFrame(rows, ["key", "value"])))
+
+    add(("a", 1), ("b", 2))
+    add(("a", 3))
+    store.compact({"appended": None, "upserted": ["key"]})
+    add(("c", 4), ("a", 5))
+
+    assert sorted(row.value for row in store.read("appended").collect()) == [1, 2, 3, 4, 5]
+    assert sorted(store.current("upserted", ["key"]).collect()) == [("a", 5), ("b", 2), ("c", 4)]
+    n_loads = {table: store.read(table).select("load").distinct().count() for table in ("appended", "upserted", "other")}
+    assert n_loads == {"appended": 2, "upserted": 2, "other": 3}
+
+
 def test_names_from_data_cannot_lead_out_of_the_output_folder(spark, tmp_path):
     places = [("a", "plain é.md"), ("../..", "up.md"), ("a", "../../up.md"), ("a", ".."), ("", "ç" * 400 + ".md")]
     write_files(spark.createDataFrame([(*place, "x") for place in places], ["folder", "name", "content"]), f"{tmp_path}/b/c")

@@ -2,7 +2,9 @@
 
 import os
 import random
+import time
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,7 +13,7 @@ from tests.brute_force import files as brute_files
 from tests.brute_force import sessions as brute_sessions
 from tests.brute_force.experiments import feed_decisions, net_revenue
 from tests.odd_tables import HEADER, csv_text, text_lines
-from tests.support import assert_rows, deliver, grouped, write_rows
+from tests.support import assert_rows, deliver, grouped, settings, write_rows
 from variantry.functions.cells import MISSING_MARKERS
 from variantry.queries.quality import FAULTY_ROWS_SQL
 from variantry.queries.variants import VARIANT_METRICS_SQL
@@ -20,11 +22,15 @@ from variantry.sources.experiment_log import read_log
 from variantry.sources.store import Store
 from variantry.sources.tables import read_feed, read_table
 from variantry.streaming import folder_watch, observations, sessions, text_rows
+from variantry.streaming.sink import COMPACT_EVERY
 
 
 @pytest.fixture
 def feed(spark, odd, tmp_path, monkeypatch):
-    """Feed a shuffled table to a stream in three batches, stopping it just before and just after a commit."""
+    """Feed a shuffled table to a stream in three batches, stopping it just before and just after a commit.
+
+    Tables are compacted after the first and the last batch; the stop keeps that from happening after the second.
+    """
     commit = hadoop_paths.touch
 
     def stop_before_commit(*_):
@@ -52,7 +58,8 @@ def feed(spark, odd, tmp_path, monkeypatch):
         catch_up()
         return store
 
-    return run
+    with settings(spark, {COMPACT_EVERY: "1"}):
+        yield run
 
 
 def test_live_metrics(odd, feed):
@@ -138,3 +145,26 @@ def test_a_file_replaced_in_place_is_analyzed_again_but_only_a_newer_good_one_st
     assert "**Winner:** newer" in replace("newer", 3000)
     results = folder_watch.delivery_results(Store(spark, str(tmp_path / "out"))).select("winning_variant", "is_current")
     assert sorted(results.collect()) == [("first", False), ("newer", True), ("older", False)]
+
+
+def test_a_running_watch_picks_up_a_file_that_arrives_later(spark, tmp_path):
+    def wait_for(condition):
+        deadline = time.monotonic() + 120
+        while not condition():
+            assert time.monotonic() < deadline
+            time.sleep(0.2)
+
+    (tmp_path / "in").mkdir()
+    (tmp_path / "late.csv").write_text(csv_text([HEADER, *text_lines({"A": [5], "B": [1]})]), encoding="utf-8")
+    store = Store(spark, str(tmp_path / "out"))
+    with ThreadPoolExecutor(1) as pool:
+        watching = pool.submit(folder_watch.watch_folder, spark, str(tmp_path / "in"), store.folder, every_seconds=1)
+        try:
+            wait_for(lambda: spark.streams.active)
+            os.link(tmp_path / "late.csv", tmp_path / "in/late.csv")
+            wait_for(lambda: store.has_load("batch1"))
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert watching.result() is None
+    assert [row.winning_variant for row in folder_watch.delivery_results(store).collect()] == ["A"]

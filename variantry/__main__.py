@@ -1,85 +1,8 @@
-"""The command line: ``python -m variantry {file,folder,watch,tables} INPUT OUTPUT``."""
+"""Entry point of ``python -m variantry``, and the file to hand to ``spark-submit``."""
 
-import argparse
-import json
 import sys
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession
-
-from variantry.plans import catalog_jobs, folder_jobs
-from variantry.scaling.scratch import scratch_scope
-from variantry.session import build_session
-from variantry.settings import DEFAULT_SETTINGS, AnalysisSettings
-from variantry.sources.store import Store
-from variantry.sources.tables import read_table
-from variantry.streaming import folder_watch
-
-
-def _file(spark: SparkSession, options: argparse.Namespace, settings: AnalysisSettings) -> int:
-    """Analyze one CSV file and print its result as JSON."""
-    document = folder_jobs.analyze_file(spark, options.input, options.output, options.name, options.partner, settings)
-    print(json.dumps(document, ensure_ascii=False, indent=2))
-    return int(document["status"] != "success")
-
-
-def _folder(spark: SparkSession, options: argparse.Namespace, settings: AnalysisSettings) -> int:
-    """Analyze the newest version of every file under a folder."""
-    levels = settings.significance_level, settings.confidence_level
-    return _print_tally(folder_jobs.analyze_folder(spark, options.input, options.output, *levels))
-
-
-def _watch(spark: SparkSession, options: argparse.Namespace, settings: AnalysisSettings) -> int:
-    """Analyze the files that are new or replaced under a folder since the last call."""
-    folder_watch.watch_folder(spark, options.input, options.output, settings)
-    return _print_tally(folder_watch.delivery_results(Store(spark, options.output)))
-
-
-def _tables(spark: SparkSession, options: argparse.Namespace, settings: AnalysisSettings) -> int:
-    """Analyze the experiments in a folder with the tables experiment_catalog and experiment_rows."""
-    catalog, rows = (read_table(spark, options.input, name) for name in ("experiment_catalog", "experiment_rows"))
-    if options.experiment is None:
-        return _print_tally(catalog_jobs.analyze_catalog(catalog, rows, options.output, settings))
-    return _print_tally(catalog_jobs.analyze_entry(
-        catalog, rows, options.output, options.experiment, options.name, options.partner, settings
-    ))
-
-
-def _print_tally(outcomes: DataFrame) -> int:
-    outcomes.groupBy("status", "recommendation").count().orderBy("status", "recommendation").show(truncate=False)
-    return 0
-
-
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="variantry", description="Analyze controlled experiments on Spark.")
-    commands = parser.add_subparsers(required=True)
-    for name, action in {"file": _file, "folder": _folder, "watch": _watch, "tables": _tables}.items():
-        command = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
-        command.set_defaults(action=action)
-        command.add_argument("input")
-        command.add_argument("output", help="folder for tables, reports and the experiment log")
-        command.add_argument("--alpha", type=float, default=DEFAULT_SETTINGS.significance_level, help="significance level")
-        command.add_argument("--confidence", type=float, default=DEFAULT_SETTINGS.confidence_level, help="of intervals")
-        if name == "tables":
-            command.add_argument("--experiment", type=int, help="analyze only this experiment_id")
-        if name in ("file", "tables"):
-            command.add_argument("--name", help="the single experiment's name; by default taken from its file name")
-            command.add_argument("--partner", help="the single experiment's partner; likewise")
-    return parser
-
-
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command and return its exit code."""
-    parser = _parser()
-    options = parser.parse_args(arguments)
-    try:
-        settings = AnalysisSettings(options.alpha, options.confidence)
-    except ValueError as error:
-        parser.error(str(error))
-    spark = SparkSession.getActiveSession() or build_session()
-    with scratch_scope(spark):
-        return options.action(spark, options, settings)
 
+from variantry.cli import main
 
 if __name__ == "__main__":
     sys.exit(main())

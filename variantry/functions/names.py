@@ -7,6 +7,7 @@ from variantry.functions.text import title_case
 
 PARTNER_PREFIX = "parceiro"
 REPORT_SUFFIX = "_report.md"
+CHART_SUFFIX = "_charts.svg"
 
 
 def has_csv_suffix(file_name: Column | str) -> Column:
@@ -33,4 +34,13 @@ def partner_name(file_name: Column | str) -> Column:
 
 def report_file(name: Column | str) -> Column:
     """The file name of the report about an experiment of this display name."""
-    return F.concat(F.translate(F.lower(name), " ", "_"), F.lit(REPORT_SUFFIX))
+    return _output_file(name, REPORT_SUFFIX)
+
+
+def chart_file(name: Column | str) -> Column:
+    """The file name of the charts of an experiment of this display name."""
+    return _output_file(name, CHART_SUFFIX)
+
+
+def _output_file(name: Column | str, suffix: str) -> Column:
+    return F.concat(F.translate(F.lower(name), " ", "_"), F.lit(suffix))

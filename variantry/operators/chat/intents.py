@@ -10,10 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from variantry.functions.text import WHITE_SPACE, fold_accents
-from variantry.operators.chat.messages import MESSAGE_ORDER, SESSION, request_text
+from variantry.operators.chat.messages import MESSAGE_ORDER, SESSION, reply_links, request_text
 from variantry.operators.chat.replies import with_reply_fields
 from variantry.scaling.hot_keys import join_lookup
-from variantry.scaling.ordered import latest, scan_groups
 from variantry.scaling.scratch import materialize
 
 # The first one wins ties, and so is the answer when nothing has been learnt.
@@ -39,8 +38,8 @@ def labelled_requests(messages: DataFrame) -> DataFrame:
         F.expr(f"CASE WHEN parsed AND intent IN {INTENTS} THEN intent END AS logged_intent"),
     )
     turns = materialize(fields, "turns")
-    linked = scan_groups(turns.drop("text"), SESSION, MESSAGE_ORDER, answers=latest("message_id"))
-    labels = linked.dropna(subset=["answers", "logged_intent"]).selectExpr("answers AS message_id", "logged_intent")
+    replies = turns.selectExpr("message_id AS reply_id", "logged_intent").dropna()
+    labels = reply_links(turns).join(replies, "reply_id").drop("reply_id")
     return turns.where("text IS NOT NULL").drop("logged_intent").join(labels, "message_id", "left")
 
 

@@ -1,4 +1,4 @@
-"""How far a recommendation can be trusted: under other levels, without repeats, and among many tests."""
+"""How far a recommendation can be trusted: at other levels, without repeats or outliers, and among many tests."""
 
 import math
 from collections.abc import Sequence
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from variantry.functions.distributions import student_quantile
 from variantry.operators import decisions
+from variantry.operators.statistics.diagnostics import with_outlier_flags
 from variantry.operators.statistics.inference import N_PAIRS, Inference
 from variantry.operators.statistics.samples import NET_REVENUE, Samples
 from variantry.scaling.hot_keys import Lookup, join_lookup
@@ -42,22 +43,37 @@ def sweep_levels(
 
 
 def impact_of_copies(observations: DataFrame, settings: AnalysisSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """For experiments with resent observations, the decision with and without the copies."""
+    """For experiments with resent observations, their number ``n_extra`` and the decision with and without them."""
     sample = ["experiment_id", "user_group", f"{NET_REVENUE} AS value"]
-    counted = observations.groupBy(observations.drop("received_at").columns).count()
-    distinct = materialize(counted.selectExpr(*sample, "count"), "distinct")
-    copies = distinct.where("count > 1").groupBy("experiment_id").agg(F.expr("sum(count - 1) AS n_extra"))
-    affected = Lookup(copies, ["experiment_id"])
-
-    # The two versions of an experiment go through the tests together, as if they were two experiments.
-    as_received = observations.selectExpr(*sample, "false AS is_clean")
-    both = affected.join(as_received.unionByName(distinct.drop("count").withColumn("is_clean", F.lit(True))), "semi")
-    decided = decisions.decide(Inference(Samples(both, "value", ["experiment_id", "is_clean"]), settings))
-    compared = decided.groupBy("experiment_id").agg(
-        F.expr("max(recommendation) FILTER (WHERE NOT is_clean) AS recommendation"),
-        F.expr("max(winning_variant) FILTER (WHERE NOT is_clean) AS winning_variant"),
-        F.expr("max(recommendation) FILTER (WHERE is_clean) AS clean_recommendation"),
-        F.expr("max(winning_variant) FILTER (WHERE is_clean) AS clean_winner"),
+    counted = observations.groupBy(observations.drop("received_at").columns).agg(F.count("*").alias("n_copies"))
+    distinct = materialize(counted.selectExpr(*sample, "n_copies"), "distinct")
+    copies = distinct.where("n_copies > 1").groupBy("experiment_id").agg(F.sum(F.col("n_copies") - 1).alias("n_extra"))
+    return _with_both_decisions(copies, observations.selectExpr(*sample), distinct, settings)
+
+
+def impact_of_outliers(samples: Samples, settings: AnalysisSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """For experiments with far-out values, their number ``n_outliers`` and the decision with and without them."""
+    flagged = materialize(with_outlier_flags(samples).select(*samples.variant_keys, "value", "is_outlier"), "flagged")
+    outliers = flagged.where("is_outlier").groupBy("experiment_id").agg(F.count("*").alias("n_outliers"))
+    return _with_both_decisions(outliers, flagged, flagged.where("NOT is_outlier"), settings)
+
+
+def _with_both_decisions(
+    experiments: DataFrame, all_values: DataFrame, clean_values: DataFrame, settings: AnalysisSettings
+) -> DataFrame:
+    """Add each experiment's recommendation and winner on all its values and on the clean ones, and any change.
+
+    The two versions of an experiment go through the tests together, as if they were two experiments.
+    """
+    affected = Lookup(experiments, ["experiment_id"])
+    columns = ["experiment_id", "user_group", "value"]
+    both = all_values.select(*columns, F.lit(False).alias("is_clean")).union(clean_values.select(*columns, F.lit(True)))
+    versions = Samples(affected.join(both, "semi"), "value", ["experiment_id", "is_clean"])
+    compared = decisions.decide(Inference(versions, settings)).groupBy("experiment_id").agg(
+        F.min_by("recommendation", "is_clean").alias("recommendation"),
+        F.min_by("winning_variant", "is_clean").alias("winning_variant"),
+        F.max_by("recommendation", "is_clean").alias("clean_recommendation"),
+        F.max_by("winning_variant", "is_clean").alias("clean_winner"),
     )
     changed = "recommendation != clean_recommendation OR winning_variant != clean_winner AS changed"
     return affected.table.join(compared, "experiment_id").selectExpr("*", changed)

@@ -53,6 +53,22 @@ def order_statistics(part: DataFrame, variant_keys: Sequence[str]) -> DataFrame:
     return spread.withColumn("order_no", positions).withColumn("n_rows", F.expr("1L")).drop("start")
 
 
+def exact_quantiles(samples: Samples, **shares: float) -> DataFrame:
+    """Each variant's ``n_values`` and the named quantiles, interpolated between the two nearest values."""
+
+    def value_at(position: str) -> str:
+        return f"max(double(value)) FILTER (WHERE {position} BETWEEN n_before AND n_before + n_rows - 1)"
+
+    def quantile(share: float) -> Column:
+        position = f"((sample_size - 1) * {share}D)"
+        below, above = value_at(f"floor{position}"), value_at(f"ceil{position}")
+        return F.expr(f"{below} + ({above} - {below}) * max({position} - floor{position})")
+
+    keys = samples.variant_keys
+    aggregates = [F.sum("n_rows").alias("n_values"), *(quantile(share).alias(name) for name, share in shares.items())]
+    return reunite(with_sample_positions(part, keys).groupBy(*keys).agg(*aggregates) for part in samples.parts)
+
+
 def rank_aggregates(own_rows: str = "true") -> list[Column]:
     """What the rank tests need from rows with mid-ranks.
 

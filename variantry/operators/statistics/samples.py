@@ -62,6 +62,13 @@ def moments(samples: Samples) -> DataFrame:
     return samples.rows.groupBy(*samples.variant_keys).agg(*moment_aggregates())
 
 
+def daily_sums(samples: Samples) -> DataFrame:
+    """One row per variant and ``obs_date``, null included, with the number and the sum of its values."""
+    return samples.rows.groupBy(*samples.variant_keys, "obs_date").agg(
+        F.count("*").alias("n_values"), F.sum(F.col("value").cast("double")).alias("value_sum")
+    )
+
+
 def approximate_quantiles(samples: Samples, accuracy: int = 1000) -> DataFrame:
     """Each variant's exact range and five quantiles, off by at most 1 / ``accuracy`` in rank."""
     sketched = samples.rows.groupBy(*samples.variant_keys).agg(

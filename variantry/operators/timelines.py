@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from variantry.functions.numbers import rounded
-from variantry.operators.statistics.samples import Samples, best_by, moments
+from variantry.operators.statistics.samples import Samples, best_by, daily_sums, moments
 from variantry.operators.statistics.two_sample import with_welch
 from variantry.scaling.hot_keys import join_lookup
 
@@ -39,7 +39,7 @@ def missing_stretches(observations: DataFrame) -> DataFrame:
 
 def exposure_audit(samples: Samples) -> DataFrame:
     """For experiments with unequal sample sizes, the winner by total, by mean and on the days all variants share."""
-    counted = _daily_sums(samples).selectExpr(
+    counted = daily_sums(samples).selectExpr(
         "*", "dense_rank() OVER (PARTITION BY experiment_id ORDER BY user_group) AS variant_no"
     )
     days = counted.selectExpr(
@@ -65,7 +65,7 @@ def exposure_audit(samples: Samples) -> DataFrame:
 
 def daily_leaders(samples: Samples) -> DataFrame:
     """For each day with data, the variant that would have won had the experiment stopped then."""
-    numbered = _with_day_numbers(_daily_sums(samples).where("obs_date IS NOT NULL"))
+    numbered = _with_day_numbers(daily_sums(samples).where("obs_date IS NOT NULL"))
     own_days = "OVER (PARTITION BY experiment_id, user_group ORDER BY day_no)"
     totals = numbered.selectExpr(
         "*", f"sum(value_sum) {own_days} AS total", f"nvl(lead(day_no) {own_days} - 1, n_days) AS stands_until"
@@ -119,12 +119,6 @@ def interim_looks(samples: Samples, levels: tuple[float, ...] = LOOK_LEVELS) ->
     )
 
 
-def _daily_sums(samples: Samples) -> DataFrame:
-    return samples.rows.groupBy("experiment_id", "user_group", "obs_date").agg(
-        F.expr("count(*) AS n_values"), F.expr("sum(double(value)) AS value_sum")
-    )
-
-
 def _with_day_numbers(days: DataFrame) -> DataFrame:
     """Number the distinct dates of each experiment from 1 (``day_no``) and count them (``n_days``)."""
     numbered = days.selectExpr("*", "dense_rank() OVER (PARTITION BY experiment_id ORDER BY obs_date) AS day_no")

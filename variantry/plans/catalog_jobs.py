@@ -1,18 +1,25 @@
-"""Jobs on catalogued experiments, whose text rows are already in a table."""
+"""Jobs on catalogued experiments, whose text rows are already in a table.
+
+Each job adds one load to its ``output_dir`` (see :mod:`variantry.sources.store`) and returns a stored table.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from variantry.functions import names
 from variantry.operators import preparation, validation
 from variantry.operators.catalog import rows_of
+from variantry.operators.reporting import charts, figures
 from variantry.operators.reporting.documents import DOCUMENT_SCHEMA, document, nested_results
 from variantry.plans import publishing
 from variantry.plans.validated import ValidatedAnalysis
 from variantry.scaling.concurrency import run_together
+from variantry.scaling.hot_keys import join_lookup
 from variantry.scaling.scratch import materialize
 from variantry.settings import DEFAULT_SETTINGS, AnalysisSettings
 from variantry.sources.experiment_log import LOG_COLUMNS, LOG_TABLE, append_to_log, log_rows, log_time, read_log
 from variantry.sources.store import Store
+from variantry.sources.task_files import write_files
 
 
 def analyze_catalog(
@@ -26,16 +33,16 @@ def analyze_catalog(
 
     An invalid experiment gets its findings and the status 'invalid', and holds up no other.
     """
-    store = Store(catalog.sparkSession, output_dir)
-    entries = publishing.as_entries(catalog)
-    analysis = ValidatedAnalysis(entries, rows, settings)
+    store, entries = Store(catalog.sparkSession, output_dir), publishing.as_entries(catalog)
     with store.new_load() as load:
+        analysis = ValidatedAnalysis(entries, rows, settings)
         outcomes, _ = run_together(
             store.spark,
             lambda: load.write("outcomes", analysis.outcomes(entries)),
             lambda: load.write("findings", analysis.findings()),
         )
-        publishing.publish(store, load, analysis, outcomes, publishing.standing_reports(analysis, entries), run_time)
+        reports = publishing.standing_reports(analysis, outcomes.select(entries.columns))
+        publishing.publish(store, load, analysis, outcomes, reports, run_time)
     return outcomes
 
 
@@ -56,23 +63,41 @@ def analyze_entry(
 
 def prepare_rows(rows: DataFrame, output_dir: str) -> DataFrame:
     """Store and return the typed rows of the valid experiments; store the findings of the refused ones."""
-    checked = materialize(validation.check_experiments(validation.with_faults(rows)), "checked")
-    typed = preparation.with_types(rows_of(rows.drop("received_at"), validation.valid_experiments(checked)))
     with Store(rows.sparkSession, output_dir).new_load() as load:
-        load.write("refused_experiments", checked.selectExpr("experiment_id", "inline(errors)"))
-        return load.write("prepared_rows", preparation.with_row_ratios(typed))
+        checked = materialize(validation.check_experiments(validation.with_faults(rows)), "checked")
+        typed = preparation.with_types(rows_of(rows.drop("received_at"), validation.valid_experiments(checked)))
+        prepared, _ = load.write_all({
+            "prepared_rows": preparation.with_row_ratios(typed),
+            "refused_experiments": checked.select("experiment_id", F.inline("errors")),
+        })
+    return prepared
 
 
 def publish_catalog_reports(
     catalog: DataFrame, rows: DataFrame, output_dir: str, settings: AnalysisSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Write the report of every valid catalogue entry, and return the reports that stand."""
-    entries = publishing.as_entries(catalog)
-    reports = materialize(publishing.standing_reports(ValidatedAnalysis(entries, rows, settings), entries), "reports")
-    publishing.write_reports(Store(catalog.sparkSession, output_dir), reports)
+    store, entries = Store(catalog.sparkSession, output_dir), publishing.as_entries(catalog)
+    with store.new_load() as load:
+        analysis = ValidatedAnalysis(entries, rows, settings)
+        reports = load.write("published_reports", publishing.standing_reports(analysis, entries))
+        publishing.write_reports(store, reports)
     return reports
 
 
+def publish_catalog_charts(catalog: DataFrame, rows: DataFrame, output_dir: str) -> DataFrame:
+    """Draw the charts of every valid catalogue entry, into ``plots/`` beside its report, and return those that stand."""
+    store, entries = Store(catalog.sparkSession, output_dir), publishing.as_entries(catalog)
+    with store.new_load() as load:
+        analysis = ValidatedAnalysis(entries, rows)
+        standing = publishing.standing_entries(analysis.inference.in_scope(entries))
+        drawn = standing.join(charts.draw_charts(figures.chart_bars(analysis.metrics)), "experiment_id")
+        images = load.write("published_charts", drawn.withColumn("chart_file", names.chart_file("experiment_name")))
+        files = images.selectExpr("folder || '/plots' AS folder", "chart_file AS name", "svg AS content")
+        write_files(files, publishing.reports_folder(store))
+    return images
+
+
 def log_catalog(
     catalog: DataFrame,
     rows: DataFrame,
@@ -85,13 +110,12 @@ def log_catalog(
 
     A log that does not exist yet starts with the rows of ``earlier_log``, if given.
     """
-    store = Store(catalog.sparkSession, output_dir)
+    store, entries = Store(catalog.sparkSession, output_dir), publishing.as_entries(catalog)
     if earlier_log is not None and not store.has_table(LOG_TABLE):
         with store.new_load("import") as load:
             append_to_log(load, earlier_log)
-    entries = publishing.as_entries(catalog)
-    outcomes = ValidatedAnalysis(entries, rows, settings, every_pair=False).outcomes(entries)
     with store.new_load() as load:
+        outcomes = ValidatedAnalysis(entries, rows, settings, every_pair=False).outcomes(entries)
         append_to_log(load, log_rows(outcomes, run_time))
     return read_log(store).select(*LOG_COLUMNS, (F.col("load") == load.name).alias("is_new"))
 
@@ -109,15 +133,13 @@ def resume_catalog(
     Reports are written before their log rows, so whatever is logged has its report. Names that an
     earlier attempt logged in ``output_dir`` are not logged again.
     """
-    store = Store(catalog.sparkSession, output_dir)
-    logged = log.select("experiment_name").distinct()
-    pending = materialize(publishing.as_entries(catalog).join(logged, "experiment_name", "anti"), "pending")
-    analysis = ValidatedAnalysis(pending, rows_of(rows, pending), settings)
-    outcomes = unlogged = analysis.outcomes(pending)
-    publishing.write_reports(store, publishing.standing_reports(analysis, pending))
-    if store.has_table(LOG_TABLE):
-        unlogged = outcomes.join(read_log(store).select("experiment_name").distinct(), "experiment_name", "anti")
+    store, entries = Store(catalog.sparkSession, output_dir), publishing.as_entries(catalog)
     with store.new_load() as load:
+        pending = materialize(_not_in_log(entries, log), "pending")
+        analysis = ValidatedAnalysis(pending, rows_of(rows, pending), settings)
+        outcomes = load.write("resumed_outcomes", analysis.outcomes(pending))
+        publishing.write_reports(store, publishing.standing_reports(analysis, pending))
+        unlogged = _not_in_log(outcomes, read_log(store)) if store.has_table(LOG_TABLE) else outcomes
         append_to_log(load, log_rows(unlogged, run_time))
     return outcomes
 
@@ -131,19 +153,23 @@ def export_documents(
 ) -> DataFrame:
     """Write one JSON document per valid catalogue entry, a line each, and return them as ``result_json``."""
     entries = publishing.as_entries(catalog)
-    rendered = entries.join(nested_results(ValidatedAnalysis(entries, rows, settings)), "experiment_id").select(
-        "experiment_id",
-        "recommendation",
-        "group_names",
-        F.expr("nvl(array_size(pairwise), 0L) AS n_pairwise"),
-        document(log_time(run_time)).alias("result_json"),
-    )
-    documents = materialize(rendered, "documents")
     with Store(catalog.sparkSession, output_dir).new_load() as load:
-        documents.select("result_json").write.text(load.path("documents"))
-    return documents
+        results = entries.join(nested_results(ValidatedAnalysis(entries, rows, settings)), "experiment_id")
+        exported = load.write("exported_results", results.select(
+            "experiment_id",
+            "recommendation",
+            "group_names",
+            F.expr("nvl(array_size(pairwise), 0L) AS n_pairwise"),
+            document(log_time(run_time)).alias("result_json"),
+        ))
+        exported.select("result_json").write.text(load.path("documents"))
+    return exported
 
 
 def read_documents(store: Store) -> DataFrame:
     """The exported documents as nested, typed rows."""
     return store.read("documents", store.spark.read.format("json").schema(DOCUMENT_SCHEMA))
+
+
+def _not_in_log(entries: DataFrame, log: DataFrame) -> DataFrame:
+    return join_lookup(entries, log.select("experiment_name").distinct(), ["experiment_name"], "anti")

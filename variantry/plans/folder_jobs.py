@@ -10,7 +10,7 @@ from variantry.operators.reporting.documents import document, nested_results
 from variantry.plans import publishing
 from variantry.plans.validated import ValidatedAnalysis
 from variantry.scaling.concurrency import run_together
-from variantry.scaling.scratch import materialize
+from variantry.scaling.scratch import materialize, scratch_scope
 from variantry.settings import DEFAULT_SETTINGS, AnalysisSettings
 from variantry.sources import hadoop_paths
 from variantry.sources.csv_folders import list_deliveries, read_deliveries
@@ -68,8 +68,9 @@ def analyze_folder(
     The two levels and any ``further_settings`` are those of :class:`AnalysisSettings`.
     """
     settings = AnalysisSettings(significance_level, confidence_level, **further_settings)
-    analysis = DeliveryAnalysis(newest_per_name(list_deliveries(spark, input_dir)), settings)
-    return _publish(analysis, Store(spark, output_dir), run_time)
+    with scratch_scope(spark):
+        analysis = DeliveryAnalysis(newest_per_name(list_deliveries(spark, input_dir)), settings)
+        return _publish(analysis, Store(spark, output_dir), run_time)
 
 
 def analyze_file(
@@ -85,31 +86,32 @@ def analyze_file(
     Name and partner default to what the file name says. If the file cannot be analyzed, the document
     holds only a ``status`` other than 'success' and the ``reasons``.
     """
-    try:
-        deliveries = list_deliveries(spark, path)
-    except FileNotFoundError:
+    if not hadoop_paths.exists(spark, path):
         return {"status": "not_found", "reasons": []}
-    labels = {"experiment_name": F.lit(experiment_name or ""), "partner": F.lit(partner or "")}
-    itself = deliveries.where(F.col("path") == hadoop_paths.qualified(spark, path)).withColumns(labels)
-    if itself.isEmpty():
+    if not hadoop_paths.is_file(spark, path):
         return {"status": "unsupported_format", "reasons": ["is_a_folder"]}
 
-    analysis, run_time = DeliveryAnalysis(itself, settings), log_time()
-    outcome = _publish(analysis, Store(spark, output_dir), run_time).first()
-    if outcome.status == "analyzed":
-        result = analysis.entries.join(nested_results(analysis), "experiment_id")
-        return json.loads(result.select(document(run_time)).first()[0])
-    if outcome.status == "invalid":
-        return {"status": outcome.status, "reasons": analysis.checked.select("errors.check_code").first()[0]}
-    return {"status": outcome.status, "reasons": outcome.absent_columns}
+    labels = {"experiment_name": F.lit(experiment_name or ""), "partner": F.lit(partner or "")}
+    with scratch_scope(spark):
+        analysis, run_time = DeliveryAnalysis(list_deliveries(spark, path).withColumns(labels), settings), log_time()
+        outcome = _publish(analysis, Store(spark, output_dir), run_time).first()
+        if outcome.status == "analyzed":
+            result = analysis.entries.join(nested_results(analysis), "experiment_id")
+            return json.loads(result.select(document(run_time)).first()[0])
+        if outcome.status == "invalid":
+            return {"status": outcome.status, "reasons": analysis.checked.select("errors.check_code").first()[0]}
+        return {"status": outcome.status, "reasons": outcome.absent_columns}
 
 
 def ingest_folder(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Store and return the canonical text rows of all usable files; quarantine the others with their status."""
-    parsed = materialize(read_deliveries(list_deliveries(spark, input_dir)), "parsed")
     with Store(spark, output_dir).new_load() as load:
-        load.write("quarantined_files", ingestion.file_statuses(parsed).where("status != 'ok'"))
-        return load.write("canonical_rows", ingestion.canonical_rows(parsed))
+        parsed = materialize(read_deliveries(list_deliveries(spark, input_dir)), "parsed")
+        rows, _ = load.write_all({
+            "canonical_rows": ingestion.canonical_rows(parsed),
+            "quarantined_files": ingestion.file_statuses(parsed).where("status != 'ok'"),
+        })
+    return rows
 
 
 def _publish(analysis: DeliveryAnalysis, store: Store, run_time: str | None) -> DataFrame:

@@ -43,9 +43,14 @@ def standing_reports(analysis: Analysis, entries: DataFrame) -> DataFrame:
     return render_reports(analysis, standing_entries(analysis.inference.in_scope(entries)))
 
 
+def reports_folder(store: Store) -> str:
+    """Where the files for people to read go."""
+    return f"{store.folder}/reports"
+
+
 def write_reports(store: Store, reports: DataFrame) -> None:
     """Write each report as ``reports/<folder>/<report_file>``, in place of an earlier one of that name."""
-    write_files(reports.selectExpr("folder", "report_file AS name", "markdown AS content"), f"{store.folder}/reports")
+    write_files(reports.selectExpr("folder", "report_file AS name", "markdown AS content"), reports_folder(store))
 
 
 def publish(

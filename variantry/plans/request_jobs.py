@@ -16,7 +16,7 @@ from variantry.operators.reporting.documents import DOCUMENT_SCHEMA, document, n
 from variantry.plans import publishing
 from variantry.plans.validated import ValidatedAnalysis
 from variantry.scaling.concurrency import run_together
-from variantry.scaling.hot_keys import join_lookup
+from variantry.scaling.hot_keys import Lookup, join_lookup
 from variantry.scaling.ordered import latest, scan_groups, total
 from variantry.scaling.scratch import materialize
 from variantry.settings import DEFAULT_SETTINGS, AnalysisSettings
@@ -24,6 +24,15 @@ from variantry.sources.experiment_log import append_to_log, log_rows, log_time
 from variantry.sources.store import Store
 
 _ANSWER = ("experiment_name", "partner", "report_file", "recommendation", "winning_variant", "confidence")
+_REQUEST_STATUS = """
+    CASE WHEN experiment_id IS NULL THEN 'not_found'
+         WHEN NOT is_csv THEN 'unsupported_format'
+         WHEN recommendation IS NULL THEN 'invalid'
+         ELSE 'success'
+    END AS status"""
+
+_RUN = (*SESSION, *MESSAGE_ORDER, "experiment_id")
+_RUN_SUMMARY = ("partner", "status", "n_variants", "significant", "recommendation", "winning_variant", "confidence")
 
 
 def serve_requests(
@@ -37,26 +46,22 @@ def serve_requests(
     """Answer every request that ``output_dir`` has no answer to yet, and return those answers.
 
     Each gets one JSON response, failures included; a successful one also gets its report and one log row.
-    Retries, within the queue or in a later job, add nothing.
+    Retries, within the queue or in a later job, add nothing. For a single call on a file that is not
+    catalogued, see :func:`variantry.plans.folder_jobs.analyze_file`.
     """
     store, run_time = Store(requests.sparkSession, output_dir), log_time(run_time)
-    resolved = store.unseen(resolve_requests(requests, catalog), "answers", ["request_id"])
-    labelled = publishing.as_entries(resolved).withColumn("is_csv", has_csv_suffix("file_name"))
-    entries = materialize(labelled.withColumnRenamed("requested_at", "added_at"), "requests")
-    wanted = entries.where("experiment_id IS NOT NULL AND is_csv")
-    analysis = ValidatedAnalysis(wanted, rows_of(rows, wanted), settings)
-
-    outcomes = join_lookup(entries, analysis.results, ["experiment_id"], "left").withColumn("status", F.expr("""
-        CASE WHEN experiment_id IS NULL THEN 'not_found'
-             WHEN NOT is_csv THEN 'unsupported_format'
-             WHEN recommendation IS NULL THEN 'invalid'
-             ELSE 'success'
-        END"""))
-    answers = outcomes.selectExpr(
-        "request_id", "experiment_id", "status",
-        *(f"CASE WHEN status = 'success' THEN {column} END AS {column}" for column in _ANSWER),
-    )
     with store.new_load() as load:
+        resolved = store.unseen(resolve_requests(requests, catalog), "answers", ["request_id"])
+        labelled = publishing.as_entries(resolved).withColumn("is_csv", has_csv_suffix("file_name"))
+        entries = materialize(labelled.withColumnRenamed("requested_at", "added_at"), "requests")
+        wanted = entries.where("experiment_id IS NOT NULL AND is_csv")
+        analysis = ValidatedAnalysis(wanted, rows_of(rows, wanted), settings)
+
+        outcomes = join_lookup(entries, analysis.results, ["experiment_id"], "left").selectExpr("*", _REQUEST_STATUS)
+        answers = outcomes.selectExpr(
+            "request_id", "experiment_id", "status",
+            *(f"CASE WHEN status = 'success' THEN {column} END AS {column}" for column in _ANSWER),
+        )
         stored_answers, *_ = run_together(
             store.spark,
             lambda: load.write("answers", answers),
@@ -87,29 +92,33 @@ def run_chat_sessions(
     Every analyzed experiment gets its report, and every successful run one log row, once.
     """
     store = Store(messages.sparkSession, output_dir)
-    chosen = replay_by_keywords(messages, catalog).where("action IN ('analyze', 'pick')")
-    asked = materialize(chosen.select(*SESSION, *MESSAGE_ORDER, "experiment_id"), "asked")
-    entries = materialize(publishing.as_entries(rows_of(catalog, asked)), "entries")
-    analysis = ValidatedAnalysis(entries, rows_of(rows, entries), settings)
-
-    outcomes = join_lookup(asked, analysis.outcomes(entries), ["experiment_id"])
-    summary = ["partner", "status", "n_variants", "significant", "recommendation", "winning_variant", "confidence"]
-    history = scan_groups(
-        outcomes.select(*asked.columns, *summary), SESSION, MESSAGE_ORDER,
-        n_before=total("1L"), previous_experiment_id=latest("IF(status = 'analyzed', experiment_id, NULL)"),
-    )
-    runs = history.selectExpr(
-        "message_id", "session_id", "n_before + 1 AS run_no", "experiment_id", *summary, "previous_experiment_id"
-    )
-    unlogged = store.unseen(outcomes, "chat_runs", ["message_id", "status"])
     with store.new_load() as load:
-        stored_runs, *_ = run_together(
+        chosen = replay_by_keywords(messages, catalog).where("action IN ('analyze', 'pick')")
+        asked = materialize(chosen.select(*_RUN), "asked")
+        wanted = Lookup(asked.select("experiment_id").distinct(), ["experiment_id"])
+        entries = publishing.as_entries(wanted.join(catalog, "semi"))
+        analysis = ValidatedAnalysis(wanted.table, wanted.join(rows, "semi"), settings)
+
+        outcomes = join_lookup(asked, analysis.outcomes(entries), ["experiment_id"])
+        unlogged = store.unseen(outcomes, "chat_runs", ["message_id", "status"])
+        runs, *_ = run_together(
             store.spark,
-            lambda: load.write("chat_runs", runs),
+            lambda: load.write("chat_runs", _numbered_runs(outcomes)),
             lambda: publishing.write_reports(store, publishing.standing_reports(analysis, entries)),
             lambda: append_to_log(load, log_rows(unlogged, run_time)),
         )
-    return stored_runs
+    return runs
+
+
+def _numbered_runs(outcomes: DataFrame) -> DataFrame:
+    """Each session's runs in order, with the last experiment that it had analyzed successfully before each."""
+    history = scan_groups(
+        outcomes.select(*_RUN, *_RUN_SUMMARY), SESSION, MESSAGE_ORDER,
+        n_before=total("1L"), previous_experiment_id=latest("IF(status = 'analyzed', experiment_id, NULL)"),
+    )
+    return history.selectExpr(
+        "message_id", "session_id", "n_before + 1 AS run_no", "experiment_id", *_RUN_SUMMARY, "previous_experiment_id"
+    )
 
 
 def _requested_reports(analysis: ValidatedAnalysis, outcomes: DataFrame) -> DataFrame:
@@ -118,7 +127,8 @@ def _requested_reports(analysis: ValidatedAnalysis, outcomes: DataFrame) -> Data
         *publishing.REPORT, "request_id", "added_at", "experiment_id", "experiment_name", "partner"
     )
     standing = publishing.standing_entries(successes, tie_break="request_id")
-    return join_lookup(standing, analysis.report_contents(), ["experiment_id"]).withColumn("markdown", markdown.report())
+    contents = join_lookup(standing, analysis.report_contents(), ["experiment_id"])
+    return contents.withColumn("markdown", markdown.report())
 
 
 def _responses(analysis: ValidatedAnalysis, wanted: DataFrame, outcomes: DataFrame, run_time: str) -> DataFrame:

@@ -3,6 +3,15 @@
 Each is a function of ``(spark, tables_dir)`` that returns a DataFrame. Those that write take an
 ``output_dir`` as well, and otherwise use a fresh folder under ``spark.checkpoint.dir``.
 
+These conventions hold throughout:
+
+- Names are compared as exact text and ordered by code point. Ties go to the first name.
+- A variant's *sample* is its net revenue, commission minus cashback, row by row. Rows that lack either amount
+  or the variant are left out, and repeated rows count.
+- In a pair, ``group_a`` comes before ``group_b`` by name, and differences are a minus b. No variant is a control.
+- Tests are two-sided at the 5% level. Statistics and p-values are shown to six decimals but judged unrounded.
+- What is undefined, like a ratio over zero or the variance of one value, is null and never NaN.
+
 Where plain SQL can state a result, a ``*_SQL`` constant beside the function does so, in DuckDB's dialect.
 The library never runs that SQL; the tests hold the Spark result against it.
 """

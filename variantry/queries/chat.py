@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from variantry.operators.chat import intents, keywords, messages, replay, replies, resolution
+from variantry.operators.chat import audit, intents, keywords, messages, replay, replies, resolution
 from variantry.queries.common import SPACE_SQL, catalog_entries
 from variantry.scaling.scratch import materialize
 from variantry.sources.tables import read_table
@@ -34,13 +34,23 @@ KEYWORD_MATCHES_SQL = f"""
 
 
 def match_chat_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """What each user message asks for, by keywords, and which of its folder's datasets it may mean."""
+    """What each user message asks for, by keywords, and which of its folder's datasets it may mean.
+
+    One row per non-blank user message. Unless it is just an exit word or a greeting, its ``candidates`` are the
+    datasets then on offer whose name contains one of its words. None, one or several make the ``intent``
+    'unclear', 'analyze' or 'ambiguous'.
+    """
     requests, candidates = keywords.match_requests(_messages(spark, tables_dir), catalog_entries(spark, tables_dir))
     return candidates.with_intent(requests).select("message_id", "intent", "experiment_id", "candidates")
 
 
 def replay_chat_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """What each user message does in its session, with numbered picks resolved and nothing after an exit."""
+    """What each user message does in its session, with numbered picks resolved and nothing after an exit.
+
+    An ambiguous request opens a list. A number then is a 'pick' from it or 'out_of_range', and anything else
+    closes it and acts by its intent. Messages after an exit are 'ignored'. ``n_open`` is the length of the list
+    that the message leaves open.
+    """
     replayed = replay.replay_by_keywords(_messages(spark, tables_dir), catalog_entries(spark, tables_dir))
     return replayed.select("message_id", "session_id", "action", "experiment_id", "n_open")
 
@@ -56,27 +66,54 @@ TRIMMED_HISTORY_SQL = f"""
 
 
 def trim_chat_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The last 40 messages of every session: its rolling memory."""
+    """The last 40 messages of every session: its rolling memory.
+
+    One row per kept message of either speaker, numbered oldest first by ``slot_no``. ``n_dropped`` is how many
+    of the session's messages were cut.
+    """
     return messages.last_messages(_messages(spark, tables_dir))
 
 
 def parse_model_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The hosted model's raw replies as structured intents, their datasets checked against the catalogue."""
+    """The hosted model's raw replies as structured intents, their datasets checked against the catalogue.
+
+    One row per assistant message. It is ``parsed`` if it is one JSON object, in code fences or not; otherwise
+    its intent is 'unclear'. ``experiment_id`` is null where the model named a file that the folder did not
+    offer at the time.
+    """
     return replies.checked_replies(_messages(spark, tables_dir), catalog_entries(spark, tables_dir))
 
 
 def resolve_chat_references(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The dataset that each free-form request means, be it by name, by position or as "the previous one"."""
+    """The dataset that each free-form request means, be it by name, by position or as "the previous one".
+
+    One row per non-blank user message, in English or Portuguese. :mod:`variantry.operators.chat.resolution`
+    explains the ``basis`` of each answer.
+    """
     return resolution.resolve_requests(_messages(spark, tables_dir), catalog_entries(spark, tables_dir))
 
 
 def learn_chat_intents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every user message's intent as predicted by a classifier trained on the hosted model's logged replies."""
+    """Every user message's intent as predicted by a classifier trained on the hosted model's logged replies.
+
+    One row per non-blank user message. Its ``logged_intent`` is that of the reply right after it, if any. One
+    session in five is ``held_out`` from training, so comparing the two intents there measures the classifier.
+    """
     labelled = materialize(intents.labelled_requests(_messages(spark, tables_dir)), "labelled")
     requests = labelled.withColumn("held_out", F.col("session_id") % _HOLD_OUT_EVERY == 0)
     predicted = intents.with_prediction(requests, intents.train(requests.where("NOT held_out")))
     return predicted.select("message_id", "logged_intent", "held_out", "predicted_intent")
 
 
+def audit_chat_routing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How reliable the hosted model's replies are, and how far the keyword matcher could replace it.
+
+    One row per folder, over the requests that the model answered. Of its replies, ``n_unparsed`` were no JSON
+    object and ``n_unknown_dataset`` named a file that was not on offer. ``n_same_intent`` counts those that the
+    matcher reads alike, and ``n_same_choice`` those among ``n_both_chose`` where both took the same dataset.
+    """
+    return audit.routing_agreement(_messages(spark, tables_dir), catalog_entries(spark, tables_dir))
+
+
 def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "chat_messages")

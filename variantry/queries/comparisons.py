@@ -14,26 +14,44 @@ _LEVEL = DEFAULT_SETTINGS.significance_level
 
 
 def normality_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The Shapiro-Wilk test of each variant's whole net revenue sample."""
+    """The Shapiro-Wilk test of each variant's whole net revenue sample.
+
+    One row per variant, which ``is_normal`` if p is above 0.05. A sample of fewer than eight values, or of one
+    constant, gets a ``note`` instead and counts as not normal. For a ``large_sample``, of over 5,000 values, p
+    is less reliable.
+    """
     variants = inference.summarize_variants(revenue_samples(spark, tables_dir))
     return variants.select(*VARIANT, "n_values", "normality.*")
 
 
 def choose_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The test that fits each experiment, given its number of variants and their normality."""
+    """The test that fits each experiment, given its number of variants and their normality.
+
+    One row per experiment. If ``all_normal``, two variants get 'welch' and more get 'anova'; otherwise they get
+    the rank tests 'mann_whitney' and 'kruskal_wallis'. A lone variant gets 'none'.
+    """
     samples = revenue_samples(spark, tables_dir)
     return inference.chosen_tests(inference.summarize_variants(samples), samples.keys)
 
 
 def welch_t_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Welch's t-test of mean net revenue for every pair of variants."""
+    """Welch's t-test of mean net revenue for every pair of variants.
+
+    It allows for unequal variances and is run here whether or not the samples are normal. It is undefined if a
+    sample has a single value or both are constant.
+    """
     statistic, p_value, significant = two_sample.verdict("welch", _LEVEL)
     tested = two_sample.with_welch(_pairs(revenue_samples(spark, tables_dir)))
     return tested.select(*_PAIR, statistic, "welch.df", p_value, significant)
 
 
 def mann_whitney_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The Mann-Whitney U test for every pair of variants, exact for small samples without ties."""
+    """The Mann-Whitney U test for every pair of variants, exact for small samples without ties.
+
+    The ``statistic`` counts how often a value of ``group_a`` beats one of ``group_b``, a tie counting half. The
+    p ``is_exact`` if a sample has at most eight values and none repeats; else it is the normal approximation,
+    corrected for ties and continuity.
+    """
     samples = revenue_samples(spark, tables_dir)
     pairs = materialize(_pairs(samples), "pairs")
     ranked = pairs.join(ranks.pair_ranks(samples.parts, pairs, samples.keys), list(_PAIR))
@@ -43,20 +61,31 @@ def mann_whitney_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def anova_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One-way ANOVA of mean net revenue over each experiment's variants."""
+    """One-way ANOVA of mean net revenue over each experiment's variants.
+
+    One row per experiment with two or more variants, normal or not. F is undefined if no sample varies.
+    """
     tested = omnibus.anova(revenue_samples(spark, tables_dir))
     return tested.select("experiment_id", "anova.df_between", "anova.df_within", *two_sample.verdict("anova", _LEVEL))
 
 
 def kruskal_wallis_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The Kruskal-Wallis rank test of net revenue over each experiment's variants."""
+    """The Kruskal-Wallis rank test of net revenue over each experiment's variants.
+
+    One row per experiment with two or more variants. H is corrected for ties, and undefined if all values are
+    equal.
+    """
     return omnibus.kruskal_wallis(revenue_samples(spark, tables_dir)).select(
         "experiment_id", "n_values", "kruskal_wallis.df", *two_sample.verdict("kruskal_wallis", _LEVEL)
     )
 
 
 def mean_difference_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A 95% confidence interval for the difference in mean net revenue of every pair of variants."""
+    """A 95% confidence interval for the difference in mean net revenue of every pair of variants.
+
+    The ``std_error`` allows for unequal variances, and the t quantile has n_a + n_b - 2 degrees of freedom.
+    Difference and bounds are in reais, to the cent.
+    """
     pairs = two_sample.with_interval(_pairs(revenue_samples(spark, tables_dir)), DEFAULT_SETTINGS.confidence_level)
     return pairs.select(*_PAIR, "mean_difference", "std_error", "ci_lower", "ci_upper")
 
@@ -75,29 +104,49 @@ EFFECT_SIZES_SQL = f"""
 
 
 def effect_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The practical size of the difference within every pair of variants, as Cohen's d."""
+    """The practical size of the difference within every pair of variants, as Cohen's d.
+
+    That is the mean difference in pooled standard deviations. Its ``magnitude`` is 'small' from 0.2, 'medium'
+    from 0.5 and 'large' from 0.8, and otherwise 'negligible'.
+    """
     pairs = two_sample.with_effect_size(_pairs(revenue_samples(spark, tables_dir)))
     return pairs.selectExpr(*_PAIR, "a.n_values AS n_a", "b.n_values AS n_b", "effect_d", "magnitude")
 
 
 def headline_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Whether each experiment's variants differ significantly, by the test that fits it."""
+    """Whether each experiment's variants differ significantly, by the test that fits it.
+
+    One row per experiment with two or more variants, by the method of :func:`choose_tests`. An undefined test
+    is not significant.
+    """
     return _headline(revenue_samples(spark, tables_dir)).drop("top_variant")
 
 
 def two_variant_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The full evidence on each two-variant experiment: fitting test, confidence interval and effect size."""
+    """The full evidence on each two-variant experiment: fitting test, confidence interval and effect size.
+
+    Interval and effect size are about means, also where the test goes by ranks.
+    """
     tests = inference.Inference(revenue_samples(spark, tables_dir)).headline_tests()
     return tests.where("n_variants = 2").drop("n_variants")
 
 
 def bonferroni_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Which pairs differ in the significant experiments with three or more variants, Bonferroni-corrected."""
+    """Which pairs differ in the significant experiments with three or more variants, Bonferroni-corrected.
+
+    One row per pair: Welch's test if all of the experiment's variants are normal, else Mann-Whitney. The
+    ``p_value`` is the pair's own, and is held against ``adjusted_alpha``, the level divided by the number of
+    pairs.
+    """
     return inference.Inference(revenue_samples(spark, tables_dir)).bonferroni_pairs()
 
 
 def multi_metric_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The fitting test on buyers, sales, commission, cashback and net revenue: what each experiment moves."""
+    """The fitting test on buyers, sales, commission, cashback and net revenue: what each experiment moves.
+
+    One row per experiment and ``metric``. Normality, and so the method, is settled for each metric anew.
+    ``top_variant`` has the greatest total of it.
+    """
     measured = observations(spark, tables_dir).selectExpr(
         *VARIANT, "buyers", "total_sales", "commission", "cashback", f"{NET_REVENUE} AS net_revenue"
     )
@@ -106,18 +155,30 @@ def multi_metric_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_rank_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How often one variant's row beats another's, to within 0.004, at a cost per pair that does not grow."""
+    """How often one variant's row beats another's, to within 0.004: a cheap screen for very large experiments.
+
+    One row per pair of variants. A ``superiority`` of 0.5 means that neither tends to be ahead, and 1 that
+    ``group_a`` always is.
+    """
     return ranks.approximate_superiority(revenue_samples(spark, tables_dir))
 
 
 def bootstrap_per_buyer_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A 95% bootstrap interval for each variant's net revenue per buyer."""
+    """A 95% bootstrap interval for each variant's net revenue per buyer.
+
+    One row per variant with at least eight rows that have buyers. Whole rows are resampled, so the interval
+    respects that revenue and buyers move together. The same input always gives the same bounds.
+    """
     intervals = bootstrap.per_buyer_intervals(revenue_samples(spark, tables_dir))
     return intervals.withColumnRenamed("per_buyer", "net_revenue_per_buyer")
 
 
 def probability_best_variant(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The probability that each variant has its experiment's highest true mean net revenue."""
+    """The probability that each variant has its experiment's highest true mean net revenue.
+
+    One row per variant of the experiments in which all, and at least two, have a variance. An experiment's
+    probabilities add up to 1.
+    """
     samples = revenue_samples(spark, tables_dir)
     return posterior.probability_of_being_best(moments(samples), samples.keys)
 

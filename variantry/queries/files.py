@@ -8,18 +8,30 @@ from variantry.sources.tables import read_table
 
 
 def check_csv_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Whether each delivered file can be read and has the required columns, and if not, why."""
+    """Whether each delivered file can be read and has the required columns, and if not, why.
+
+    One row per delivery, with a ``status`` from :mod:`variantry.operators.ingestion`. ``n_records`` does not
+    count the header or blank lines, and is null for a file that is not CSV or is malformed.
+    """
     statuses = ingestion.file_statuses(_parsed_files(spark, tables_dir))
     return statuses.select("file_id", "status", "absent_columns", "n_records")
 
 
 def normalize_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The canonical name of every header cell of the readable files, and whether two of a file share one."""
+    """The canonical name of every header cell of the readable files, and whether two of a file share one.
+
+    Accents, case and punctuation are dropped, and Portuguese names become the English ones, so 'Comissão' gives
+    'commission'. Use it to find the spellings that need a new synonym.
+    """
     return ingestion.header_cells(_parsed_files(spark, tables_dir))
 
 
 def profile_csv_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows, filled cells, distinct values and apparent type of every column of the files that have records."""
+    """Rows, filled cells, distinct values and apparent type of every column of the files that have records.
+
+    One row per header cell. ``apparent_type`` is 'empty', 'integer', 'money' or 'text', whichever first fits
+    every filled cell. Files with a faulty header are included, since that is where a look helps most.
+    """
     return profiling.file_profiles(_parsed_files(spark, tables_dir))
 
 
@@ -31,13 +43,21 @@ DATASET_LISTING_SQL = """
 
 
 def discover_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The datasets on offer in each folder, numbered as users see them, with their row counts."""
+    """The datasets on offer in each folder, numbered as users see them, with their row counts.
+
+    Only names that end in lower-case '.csv' are offered. ``list_no`` counts them by name from 1, and a dataset
+    without rows has ``n_rows`` 0.
+    """
     listing = catalog.numbered_listing(catalog_entries(spark, tables_dir).drop("added_at"))
     return catalog.with_row_counts(listing, text_rows(spark, tables_dir))
 
 
 def derive_experiment_names(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each catalogue entry's display name, partner and report file, and whether that report is another's too."""
+    """Each catalogue entry's display name, partner and report file, and whether that report is another's too.
+
+    'cupom_01_parceiroA.csv' gives the name 'Cupom 01 Parceiroa', the partner 'Parceiroa' and the report
+    'cupom_01_parceiroa_report.md'. Names that differ only in case, or in space against underscore, collide.
+    """
     labelled = catalog.with_collisions(catalog.with_labels(catalog_entries(spark, tables_dir)))
     return labelled.select("experiment_id", "experiment_name", "partner", "report_file", "collides")
 
@@ -63,7 +83,11 @@ DECISION_CHANGES_SQL = f"""
 
 
 def log_decision_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The logged analyses that reversed the decision or the winner of the experiment's previous one."""
+    """The logged analyses that reversed the decision or the winner of the experiment's previous one.
+
+    One row per such run, with what the run before it had said and the ``seconds_between`` them. Log rows
+    without a name or a well-formed time are no runs, and identical rows are one.
+    """
     return log_history.decision_changes(log_history.usable_runs(read_table(spark, tables_dir, "experiment_log")))
 
 

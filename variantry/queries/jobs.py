@@ -11,7 +11,12 @@ NOMINAL_RUN_TIME = "2026-01-01T00:00:00Z"
 
 
 def analyze_experiments(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Take every catalogued experiment from text rows to recommendation, report and log entry."""
+    """Take every catalogued experiment from text rows to recommendation, report and log entry.
+
+    One row per catalogue entry. Its ``status`` is 'analyzed', with the figures of ``decide_experiments``, or
+    'invalid', without them. ``period_days`` is the row count of its longest variant. Findings, metrics, tests,
+    decisions, chart data, reports and log rows go to ``output_dir``.
+    """
     outcomes = catalog_jobs.analyze_catalog(*_experiments(spark, tables_dir), output_folder(spark, output_dir))
     return outcomes.select(
         "experiment_id", "experiment_name", "partner", "status", "n_variants", "period_days", "test_method",
@@ -20,20 +25,43 @@ def analyze_experiments(spark: SparkSession, tables_dir: str, output_dir: str |
 
 
 def prepare_experiment_rows(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the rows of the valid experiments with typed dates and money, net revenue and seven ratios."""
+    """Store the rows of the valid experiments with typed dates and money, net revenue and seven ratios.
+
+    An experiment is kept whole or not at all: warnings let it through, while an error puts it into the table
+    ``refused_experiments``. Amounts per buyer have two decimals and shares four. ``cashback_pct`` is a share of
+    the commission; ``commission_pct`` and ``net_margin`` are shares of sales.
+    """
     return catalog_jobs.prepare_rows(text_rows(spark, tables_dir), output_folder(spark, output_dir))
 
 
 def publish_reports(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write one Markdown report per analyzed experiment, in place of any earlier report of that name."""
+    """Write one Markdown report per analyzed experiment, in place of any earlier report of that name.
+
+    One row per written file, with its ``markdown``. Where several experiments of a folder share a report name,
+    the last added stands and ``n_replaced`` counts the others.
+    """
     reports = catalog_jobs.publish_catalog_reports(*_experiments(spark, tables_dir), output_folder(spark, output_dir))
     return reports.select("folder_id", "report_file", "experiment_id", "n_replaced", "recommendation", "markdown")
 
 
+def publish_charts(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Draw each valid experiment's four bar charts as one SVG image, for slides and wiki pages.
+
+    One row per written file, with its ``svg``. The images go to ``plots/`` beside the folder's reports, and
+    namesakes replace each other as reports do.
+    """
+    images = catalog_jobs.publish_catalog_charts(*_experiments(spark, tables_dir), output_folder(spark, output_dir))
+    return images.select("folder_id", "chart_file", "experiment_id", "svg")
+
+
 def append_experiment_log(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None, run_time: str = NOMINAL_RUN_TIME
 ) -> DataFrame:
-    """Add one row per analyzed experiment to the existing experiment log, and return the log as read back."""
+    """Add one row per analyzed experiment to the existing experiment log, and return the log as read back.
+
+    The log is CSV with ten text columns. Earlier rows come back cell for cell, and ``is_new`` marks those of
+    this run, which are stamped with ``run_time``.
+    """
     log = read_table(spark, tables_dir, "experiment_log")
     return catalog_jobs.log_catalog(
         *_experiments(spark, tables_dir), output_folder(spark, output_dir), earlier_log=log, run_time=run_time
@@ -43,27 +71,44 @@ def append_experiment_log(
 def export_results_json(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None, run_time: str = NOMINAL_RUN_TIME
 ) -> DataFrame:
-    """Write each analyzed experiment's complete result as one nested JSON document for other tools."""
+    """Write each analyzed experiment's complete result as one nested JSON document for other tools.
+
+    One row per document. ``result_json`` holds the labels, the decision with its reasons and risks, each
+    variant's metrics, and all tests. The other columns repeat a few of its fields, for filtering.
+    """
     return catalog_jobs.export_documents(
         *_experiments(spark, tables_dir), output_folder(spark, output_dir), run_time=run_time
     )
 
 
 def resume_unlogged_analyses(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Catch up after a stop: analyze, report and log only the experiments that the log does not have yet."""
+    """Catch up after a stop: analyze, report and log only the experiments that the log does not have yet.
+
+    An entry counts as done if any log row has exactly its experiment name. One row per other entry, with its
+    outcome. The job itself can be stopped and repeated without logging anything twice.
+    """
     log = read_table(spark, tables_dir, "experiment_log")
     outcomes = catalog_jobs.resume_catalog(*_experiments(spark, tables_dir), log, output_folder(spark, output_dir))
     return outcomes.select("experiment_id", "experiment_name", "status", "recommendation", "winning_variant")
 
 
 def serve_analysis_requests(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Answer the queue of analysis calls, each with its outcome or the reason why it failed."""
+    """Answer the queue of analysis calls, each with its outcome or the reason why it failed.
+
+    One row per request, however often it was retried. The last part of its path must name a file that its
+    folder had at the time. ``status`` is 'not_found', 'unsupported_format', 'invalid' or 'success'. Labels that
+    the caller left empty come from the file name.
+    """
     requests = read_table(spark, tables_dir, "analysis_requests")
     return request_jobs.serve_requests(requests, *_experiments(spark, tables_dir), output_folder(spark, output_dir))
 
 
 def run_chat_analyses(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run each analysis that a user asks for or picks in a chat, and keep every session's record of them."""
+    """Run each analysis that a user asks for or picks in a chat, and keep every session's record of them.
+
+    One row per message that starts an analysis, numbered within its session by ``run_no``.
+    ``previous_experiment_id`` is what the session remembers at that point: its last successful run.
+    """
     messages = read_table(spark, tables_dir, "chat_messages")
     return request_jobs.run_chat_sessions(messages, *_experiments(spark, tables_dir), output_folder(spark, output_dir))
 

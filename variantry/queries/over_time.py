@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from variantry.operators import timelines
+from variantry.operators.statistics import paired
 from variantry.queries.common import SAMPLES_SQL, observations, revenue_samples
 
 CALENDAR_GAPS_SQL = """
@@ -23,7 +24,11 @@ CALENDAR_GAPS_SQL = """
 
 
 def calendar_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stretches of days within an experiment's period on which a variant has no data."""
+    """The stretches of days within an experiment's period on which a variant has no data.
+
+    The period runs from the first to the last day of any variant. One row per gap, both ends included; its
+    ``kind`` is 'late_start', 'inner' or 'early_stop'.
+    """
     return timelines.missing_stretches(observations(spark, tables_dir))
 
 
@@ -49,7 +54,11 @@ UNEQUAL_EXPOSURE_SQL = f"""
 
 
 def unequal_exposure_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The experiments with unequal sample sizes, and whether the winner may lead only by having more rows."""
+    """The experiments with unequal sample sizes, and whether the winner may lead only by having more rows.
+
+    The winner by total is ``winner_in_doubt`` if another variant has the greater mean, or the greater total on
+    the days that all variants share.
+    """
     return timelines.exposure_audit(revenue_samples(spark, tables_dir))
 
 
@@ -72,10 +81,37 @@ DAILY_LEADERS_SQL = f"""
 
 
 def daily_leader_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Day by day, which variant would have won had the experiment stopped then, and by how much."""
+    """Day by day, which variant would have won had the experiment stopped then, and by how much.
+
+    One row per experiment and day with data. Variants compete by their running total from their first day on,
+    and keep it on days they miss. Frequent ``leader_changed`` is a sign of a close race.
+    """
     return timelines.daily_leaders(revenue_samples(spark, tables_dir))
 
 
 def sequential_stopping(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Which two-variant experiments could have stopped early under five interim looks with alpha spending."""
+    """Which two-variant experiments could have stopped early under five interim looks with alpha spending.
+
+    Welch's test is run on the data so far after each fifth of an experiment's days, against a level that starts
+    strict and loosens. One row per look, up to the first that ``stops``. It takes at least five days.
+    """
     return timelines.interim_looks(revenue_samples(spark, tables_dir))
+
+
+def paired_day_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The winner against each rival on the days they share, free of the swings that move all variants alike.
+
+    One row per experiment and ``rival``, with the paired t-test of the winner's ``mean_lead`` per day and the
+    number of days it was ahead. Where variants rise and fall together, this settles with far fewer days what
+    the headline test leaves open.
+    """
+    return paired.paired_tests(revenue_samples(spark, tables_dir))
+
+
+def lead_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the winner's daily lead over each rival fades, grows or holds steady.
+
+    A new offer often does well only while it is new. One row per experiment and ``rival`` with three or more
+    shared days; ``lead_per_day`` is the change of the lead, in reais, from one day to the next.
+    """
+    return paired.trend_tests(revenue_samples(spark, tables_dir))

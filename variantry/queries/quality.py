@@ -60,7 +60,11 @@ VALIDATION_FINDINGS_SQL = f"""
 
 
 def validation_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every failed data-quality check of every experiment, with its severity and count."""
+    """Every failed data-quality check of every experiment, with its severity and count.
+
+    One row per experiment and failed check; :mod:`variantry.operators.validation` lists the checks. ``n_found``
+    counts the offending cells or rows, or else the variants or partners that were found.
+    """
     return validation.findings(_checked(spark, tables_dir))
 
 
@@ -77,7 +81,11 @@ VALIDATION_VERDICTS_SQL = f"""
 
 
 def validate_experiments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One verdict per experiment on whether it may be analyzed, with its error and warning codes."""
+    """One verdict per experiment on whether it may be analyzed, with its error and warning codes.
+
+    Experiments known from either the catalogue or their rows appear. ``is_valid`` means that there are no
+    errors, whatever the warnings.
+    """
     return validation.verdicts(_checked(spark, tables_dir))
 
 
@@ -85,7 +93,11 @@ FAULTY_ROWS_SQL = f"WITH {JUDGED_ROWS_SQL} SELECT row_id, experiment_id, reasons
 
 
 def quarantine_bad_rows(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the rows with faulty cells, unchanged, so that their owners can repair them; list why for each."""
+    """Store the rows with faulty cells, unchanged, so that their owners can repair them; list why for each.
+
+    ``reasons`` has one code per faulty cell, from left to right. What is wrong with an experiment as a whole,
+    like having a single variant, is the fault of no row.
+    """
     with Store(spark, output_folder(spark, output_dir)).new_load() as load:
         quarantined = load.write("quarantined_rows", validation.faulty_rows(text_rows(spark, tables_dir)))
     return quarantined.select("row_id", "experiment_id", "reasons")
@@ -98,7 +110,11 @@ DUPLICATE_ROWS_SQL = f"""
 
 
 def duplicate_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each set of fully repeated lines in an experiment, by its first and last row."""
+    """Each set of fully repeated lines in an experiment, by its first and last row.
+
+    Lines are the same if all seven cells are, any two missing cells being alike. ``n_extra`` is how many of the
+    set could go.
+    """
     repeated = validation.repeated_lines(
         text_rows(spark, tables_dir), F.min("row_id").alias("first_row_id"), F.max("row_id").alias("last_row_id")
     )
@@ -116,7 +132,11 @@ PARTNER_CONFLICTS_SQL = f"""
 
 
 def partner_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The experiments with several partners or none, with the main one and the count of other rows."""
+    """The experiments with several partners or none, with the main one and the count of other rows.
+
+    The ``main_partner`` is the one on most rows. A small ``n_other_rows`` points to a typing error, a large one
+    to two exports in one file.
+    """
     return validation.mixed_partners(text_rows(spark, tables_dir))
 
 
@@ -129,7 +149,11 @@ PARSED_DATES_SQL = f"""
 
 
 def parse_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each row's day, read from one of five formats, with flags for unreadable and ambiguous ones."""
+    """Each row's day, read from one of five formats, with flags for unreadable and ambiguous ones.
+
+    ``status`` is 'ok', 'missing' or 'bad'. Where day and month could be either way around, as in 03/04/2025,
+    the month is taken to come first and the row ``is_ambiguous``.
+    """
     return preparation.read_dates(text_rows(spark, tables_dir))
 
 
@@ -142,7 +166,11 @@ PARSED_MONEY_SQL = f"""
 
 
 def parse_money(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each row's three amounts as numbers, including the cents and signs that validation refuses."""
+    """Each row's three amounts as numbers, including the cents and signs that validation refuses.
+
+    Dots separate thousands and a comma starts the cents, so 'R$ 1.234,56' is 1234.56. What is no amount gives
+    null, and ``n_unreadable`` counts such cells unless they are missing anyway.
+    """
     return preparation.read_amounts(text_rows(spark, tables_dir))
 
 
@@ -155,7 +183,11 @@ UNVALIDATED_SUMS_SQL = f"""
 
 
 def raw_variant_sums(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Commission earned and cashback paid per variant, straight from the text and before validation."""
+    """Commission earned and cashback paid per variant, straight from the text and before validation.
+
+    Amounts are read as leniently as in :func:`parse_money`, and invalid experiments are included.
+    ``n_incomplete`` counts the rows that could not add to both sums.
+    """
     return metrics.unvalidated_sums(text_rows(spark, tables_dir))
 
 
@@ -171,12 +203,20 @@ COLUMN_PROFILES_SQL = " UNION ALL ".join(
 
 
 def profile_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Nulls, missing-value markers, filled cells and distinct values of each experiment's columns."""
+    """Nulls, missing-value markers, filled cells and distinct values of each experiment's columns.
+
+    Seven rows per experiment, one per cell. Markers are texts like 'N/A' that stand for a missing value. They
+    count neither as filled nor among the distinct values.
+    """
     return profiling.column_profiles(text_rows(spark, tables_dir))
 
 
 def approx_distinct_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The estimated number of distinct values of each column, per partner and over all rows."""
+    """The estimated number of distinct values of each column, per partner and over all rows.
+
+    ``coverage`` tells the rows of one 'partner' from those of 'all'. ``n_filled`` is exact, and
+    ``approx_distinct`` has a standard error of about 1%.
+    """
     return profiling.sketched_profiles(text_rows(spark, tables_dir))
 
 

@@ -10,46 +10,80 @@ from variantry.scaling.scratch import materialize
 
 
 def decide_experiments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A recommendation for each experiment from significance and effect size, with winner, confidence and risks."""
+    """A recommendation for each experiment from significance and effect size, with winner, confidence and risks.
+
+    One row per experiment with two or more variants, by the table in :mod:`variantry.operators.decisions`. A
+    difference is ``practical`` from a Cohen's d of 0.2. With two variants, p and d are those of their test;
+    with more, those of :func:`winner_evidence`.
+    """
     return _decided(spark, tables_dir).select("experiment_id", *decisions.DECISION_COLUMNS)
 
 
 def winner_evidence(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The strongest pairwise evidence about the winner of each experiment with three or more variants."""
+    """The strongest pairwise evidence about the winner of each experiment with three or more variants.
+
+    The ``rival`` is the variant that the winner differs from most surely, with that pair's p and absolute d.
+    Pairs are compared only in significant experiments; the others have no rival, a p of 1 and a d of 0.
+    """
     return _decided(spark, tables_dir).where("n_variants > 2").select(
         "experiment_id", "winning_variant", "rival", "p_value", "effect_d", "magnitude", "practical"
     )
 
 
 def required_sample_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How many rows per variant the experiments that must collect more data need for 80% power."""
+    """How many rows per variant the experiments that must collect more data need for 80% power.
+
+    The effect seen so far is taken as the true one. ``n_now`` is the smaller sample's size, and ``n_more`` what
+    it lacks of ``n_required``.
+    """
     decided = decisions.decide_two_variant_experiments(Inference(revenue_samples(spark, tables_dir)))
     return robustness.sample_sizes_for_power(decided)
 
 
 def significance_level_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How each recommendation holds up at significance levels of 1%, 5% and 10%."""
+    """How each recommendation holds up at significance levels of 1%, 5% and 10%.
+
+    Three rows per decided experiment. The level applies to the headline test and the pairs, not to the
+    normality test.
+    """
     return robustness.sweep_levels(revenue_samples(spark, tables_dir))
 
 
 def duplicate_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Whether repeated rows, which only raise a warning, change an experiment's recommendation or winner."""
+    """Whether repeated rows, which only raise a warning, change an experiment's recommendation or winner.
+
+    One row per decided experiment with rows that differ in nothing but ``received_at``. The ``clean_`` columns
+    come from a whole new analysis in which each such set counts once.
+    """
     return robustness.impact_of_copies(observations(spark, tables_dir))
 
 
 def false_discovery_control(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Benjamini-Hochberg q-values over all experiments, which limit the share of false wins to 5%."""
+    """Benjamini-Hochberg q-values over all experiments, which limit the share of false wins to 5%.
+
+    Among thousands of experiments, one in twenty of those without any effect still tests as significant. One
+    row per experiment with a p-value; it ``is_discovery`` if its ``q_value`` is below 0.05.
+    """
     p_values = materialize(headline_tests(spark, tables_dir).select("experiment_id", "p_value"), "p-values")
     return robustness.adjust_for_false_discoveries(p_values)
 
 
 def partner_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per partner: the outcomes of its experiments, their net revenue, and the lead of winners worth scaling."""
+    """Per partner: the outcomes of its experiments, their net revenue, and the lead of winners worth scaling.
+
+    An experiment belongs to the partner on most of its rows; those without any share the row of the null
+    partner. ``scaled_lead`` adds up what the winners to be rolled out earned above their runners-up.
+    """
     return partners.scorecard(observations(spark, tables_dir))
 
 
 def pooled_partner_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per partner, one random-effects estimate of what richer cashback does to net revenue."""
+    """Per partner, one random-effects estimate of what richer cashback does to net revenue.
+
+    One row per partner with at least two two-variant experiments. ``pooled_d`` is Cohen's d of the richer offer
+    against the other, so it is negative where more cashback costs more than it brings. ``tau2`` is how much the
+    true effect varies between experiments.
+    """
     return partners.pooled_offer_effects(observations(spark, tables_dir))
 
 
@@ -67,7 +101,11 @@ CASHBACK_RESPONSE_SQL = """
 
 
 def learn_cashback_response(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per partner, the growth in buyers per point of cashback rate, learnt from differences within experiments."""
+    """Per partner, the growth in buyers per point of cashback rate, learnt from differences within experiments.
+
+    ``slope`` is that of log buyers on cashback in percent of sales, and ``buyers_lift`` the same as a growth
+    rate. Both are null where the rate never varies within an experiment.
+    """
     return partners.cashback_response(observations(spark, tables_dir))
 
 

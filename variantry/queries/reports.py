@@ -26,7 +26,11 @@ METRIC_CELLS_SQL = rf"""
 
 
 def report_metric_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The fourteen lines of the report's metrics table for every variant, formatted as text."""
+    """The fourteen lines of the report's metrics table for every variant, formatted as text.
+
+    One row per variant and line. Cells read like 'R$ 1,234.50', '7.25%' or '1,305', whatever the machine's
+    locale.
+    """
     return figures.metric_cells(business_metrics(observations(spark, tables_dir)))
 
 
@@ -40,17 +44,28 @@ CHART_BARS_SQL = f"""
 
 
 def chart_data(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The bars of the four charts that compare variants: net revenue, sales, cashback and buyers."""
+    """The bars of the four charts that compare variants: net revenue, sales, cashback and buyers.
+
+    One row per variant and chart, with the bar's position by name, its ``amount`` and its label.
+    """
     return figures.chart_bars(business_metrics(observations(spark, tables_dir)))
 
 
 def report_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each experiment's statistical findings as ordered report lines, in figures and in words."""
+    """Each experiment's statistical findings as ordered report lines, in figures and in words.
+
+    The lines' ``kind`` runs from 'normality', one per variant, over 'primary' or 'omnibus', the headline test,
+    to 'pair'. ``verdict`` says whether the sample is normal or the difference significant.
+    """
     return figures.finding_lines(Inference(revenue_samples(spark, tables_dir)))
 
 
 def template_narratives(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each decision explained without a language model: a justification and a short executive narrative."""
+    """Each decision explained without a language model: a justification and a short executive narrative.
+
+    One row per decided experiment, with the figures that the texts quote. A figure that is undefined shows as
+    'n/a'.
+    """
     return Analysis(observations(spark, tables_dir), every_pair=False).results.select(
         "experiment_id", "winning_variant", "recommendation", "winner_net_revenue", "winner_buyers",
         "winner_margin", "test_method", "headline_p", "justification", "narrative",
@@ -58,7 +73,12 @@ def template_narratives(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def model_narratives(spark: SparkSession, tables_dir: str, narrator: ModelFactory | None = None) -> DataFrame:
-    """Each experiment's prompt, and the narrative that ``narrator`` writes for it, or else the template one."""
+    """Each experiment's prompt, and the narrative that ``narrator`` writes for it, or else the template one.
+
+    The prompt holds the decision, the metrics table, the findings and the risks, so the model has nothing to
+    compute. ``narrative_source`` is 'model' or 'template', and ``model_error`` says why a model was not used
+    after all.
+    """
     analysis = Analysis(observations(spark, tables_dir), AnalysisSettings(narrator=narrator))
     return analysis.with_prompts(analysis.results).select(
         "experiment_id", "recommendation", "winning_variant", "prompt", "narrative", "narrative_source", "model_error"

@@ -27,7 +27,11 @@ VARIANT_METRICS_SQL = f"""
 
 
 def variant_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The 23 business metrics of every variant: totals, daily means, spreads, per-buyer amounts and rates."""
+    """The 23 business metrics of every variant: totals, daily means, spreads, per-buyer amounts and rates.
+
+    One row per variant. Daily means are means over rows, and ``experiment_days`` counts the rows that have
+    buyers. Ratios are ratios of totals: per buyer to two decimals, and as shares of sales to four.
+    """
     return metrics.business_metrics(observations(spark, tables_dir))
 
 
@@ -40,14 +44,22 @@ SAMPLE_STATISTICS_SQL = f"""
 
 
 def variant_sample_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Size, sum, mean, variance and range of each variant's net revenue, on which all tests rest."""
+    """Size, sum, mean, variance and range of each variant's net revenue, on which all tests rest.
+
+    One row per variant that has a sample. ``variant_no`` is its position by name, and the variance divides by n
+    - 1.
+    """
     described = samples.moments(revenue_samples(spark, tables_dir))
     figures = described.drop(*metrics.VARIANT).columns
     return described.select(*metrics.VARIANT, samples.variant_number().alias("variant_no"), *figures)
 
 
 def approx_revenue_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Five approximate quantiles of each variant's net revenue, whose skew a mean hides."""
+    """Five approximate quantiles of each variant's net revenue, whose skew a mean hides.
+
+    One row per variant. Size and range are exact. Each quantile is a value of the sample, at most 0.1% of its
+    size away in rank.
+    """
     return samples.approximate_quantiles(revenue_samples(spark, tables_dir))
 
 
@@ -61,14 +73,22 @@ POOLED_MID_RANKS_SQL = f"""
 
 
 def pooled_mid_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The rank of each net revenue value within its experiment, ties sharing their mean rank."""
+    """The rank of each net revenue value within its experiment, ties sharing their mean rank.
+
+    One row per variant and distinct value. ``n_rows`` is how often the variant has that value, and ``n_tied``
+    how often the whole experiment does.
+    """
     return ranks.pooled_ranks(revenue_samples(spark, tables_dir)).selectExpr(
         *metrics.VARIANT, "value AS net_revenue", "n_rows", "n_tied", "mid_rank"
     )
 
 
 def normal_quantile_points(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each variant's ordered net revenue against its normal scores: why a normality test passes or fails."""
+    """Each variant's ordered net revenue against its normal scores: why a normality test passes or fails.
+
+    One row per value of each variant that gets a normality test. Plotted against ``normal_score``, a normal
+    sample lies on a straight line, and a skewed one bends.
+    """
     return normality.quantile_points(revenue_samples(spark, tables_dir)).withColumnRenamed("value", "net_revenue")
 
 
@@ -82,7 +102,11 @@ VARIANT_STANDINGS_SQL = f"""
 
 
 def rank_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each experiment's variants placed by total net revenue, with their gap to the winner."""
+    """Each experiment's variants placed by total net revenue, with their gap to the winner.
+
+    One row per variant, whose ``standing`` is 'winner', 'runner_up' or 'other'. Totals favour a variant that
+    ran for longer; ``unequal_exposure_audit`` finds where that matters.
+    """
     standings = decisions.variant_standings(samples.moments(revenue_samples(spark, tables_dir)), ["experiment_id"])
     return standings.withColumnRenamed("value_sum", "total_net_revenue")
 
@@ -103,5 +127,9 @@ CASHBACK_TRADEOFF_SQL = """
 
 
 def cashback_tradeoff(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Whether a richer offer pays: growth in buyers, sales and net revenue over the cheapest one."""
+    """Whether a richer offer pays: growth in buyers, sales and net revenue over the cheapest one.
+
+    The ``baseline`` is the variant that pays the least cashback per sale. One row per other variant, with the
+    relative growth of its means per row. Incomplete rows and variants without sales are left out.
+    """
     return metrics.growth_over_cheapest_offer(observations(spark, tables_dir))

@@ -24,6 +24,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path``, which must exist, is a file and not a folder."""
+    file_system, location = resolve(spark, path)
+    return file_system.getFileStatus(location).isFile()
+
+
 def total_bytes(spark: SparkSession, path: str) -> int:
     """The size of all files under ``path``."""
     file_system, location = resolve(spark, path)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from variantry.scaling.concurrency import run_together
 from variantry.scaling.hot_keys import join_lookup
+from variantry.scaling.scratch import scratch_scope
 from variantry.sources import hadoop_paths
 
 _COMPLETE = "_COMPLETE"
@@ -59,10 +60,14 @@ class Store:
 
     @contextmanager
     def new_load(self, label: str = "run") -> Iterator[Load]:
-        """Open a load. It becomes visible when the block ends without an error."""
+        """Open a load. It becomes visible when the block ends without an error.
+
+        The scratch tables that the block makes end with it, so only what it writes can be read afterwards.
+        """
         numbers = [int(path.rpartition("load=")[2].partition("-")[0]) for path in self._glob("load=*")]
         load = Load(self.spark, f"{self._tables}/load={max(numbers, default=0) + 1:08d}-{label}")
-        yield load
+        with scratch_scope(self.spark):
+            yield load
         hadoop_paths.touch(self.spark, load.path(_COMPLETE))
 
     def has_load(self, label: str) -> bool:

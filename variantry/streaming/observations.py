@@ -1,5 +1,8 @@
 """Streams over the feed of typed observations. Rows may come in any order, and none is ever too late."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -36,12 +39,11 @@ def current_metrics(store: Store) -> DataFrame:
 def track_weeks(feed: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep totals per variant and week current. A resent observation counts once; a late one revises its week.
 
-    There is deliberately no watermark, since a copy may follow its original by any length of time. To
-    keep that affordable, an observation is remembered only by a digest of its cells.
+    There is deliberately no watermark, since a copy may follow its original by any length of time.
     """
-    content = F.to_json(F.struct(*feed.drop("received_at").columns))
-    dated = feed.dropna(subset=["user_group", "obs_date"]).withColumn("digest", F.unhex(F.sha2(content, 256)))
-    weeks = dated.dropDuplicates(["digest"]).groupBy(*VARIANT, F.trunc("obs_date", "week").alias("week_start")).agg(
+    dated = feed.dropna(subset=["user_group", "obs_date"]).drop("received_at")
+    observations = dated.mapInArrow(_without_nearby_copies, dated.schema).dropDuplicates()
+    weeks = observations.groupBy(*VARIANT, F.trunc("obs_date", "week").alias("week_start")).agg(
         F.count("*").alias("n_observations"), *metric_aggregates("total_buyers", "total_net_revenue")
     )
     return start_upserts(weeks, store, "weekly_totals", _WEEK, every)
@@ -78,3 +80,10 @@ def track_decisions(
 def current_decisions(store: Store) -> DataFrame:
     """The table that :func:`track_decisions` maintains."""
     return store.current("live_decisions", ["experiment_id"])
+
+
+def _without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A stream's ``dropDuplicates`` shuffles every row, so a flood of copies of one would all meet in one task."""
+    for batch in batches:
+        distinct = pa.Table.from_batches([batch]).group_by(batch.column_names, use_threads=False).aggregate([])
+        yield from distinct.to_batches()

@@ -6,7 +6,6 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from variantry.scaling.scratch import scratch_scope
 from variantry.sources.store import Load, Store, TableKeys
 
 # A session setting: after this many batches, the tables that a stream keeps reading are compacted.
@@ -40,7 +39,7 @@ def start_stream(
             # Stateful operators save their state only when the batch is computed.
             batch.write.format("noop").mode("append").save()
             return
-        with scratch_scope(store.spark), store.new_load(label) as load:
+        with store.new_load(label) as load:
             write_batch(load, batch)
         if (batch_id + 1) % compact_every == 0:
             store.compact(working_tables)
