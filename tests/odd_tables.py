@@ -217,7 +217,7 @@ def _requests(rng, catalog):
 def _log(rng):
     times = ["2024-05-01T10:00:00Z", "2024-05-01T10:00:01Z", "2025-01-01T00:00:00Z", "1500-03-01T00:00:00Z"] * 4
     times += [None, "2024-02-30T10:00:00Z", "2024-05-01 10:00:00", "2024-05-01T24:00:00Z", "2024-05-01T10:00:00Z\n"]
-    cells = [None, "", " x ", 'a,"b"\nc', "a\r\nb", "\\", "#"]
+    cells = [None, "", " x ", 'a,"b"\nc', "a\r\nb", "\\", '#\r\0"']
     rows = [
         {**{column: rng.choice(cells) for column in LOG_COLUMNS},
          "experiment_name": rng.choice(["Cupom 01 Parceiroa"] * 5 + ["cupom 01 parceiroa", " ", "Ponto.", "", None]),

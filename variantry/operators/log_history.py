@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from variantry.scaling.ordered import latest, scan_groups, total
+from variantry.scaling.scratch import materialize
 
 _RUN_ORDER = ("logged_at", "decision", "winning_variant")
 _RUN = f"struct({', '.join(_RUN_ORDER)})"
@@ -33,17 +34,19 @@ def merge_entries(entries: DataFrame) -> DataFrame:
     """One register entry per name, from entries that cover different runs. Their order doesn't matter."""
     merged = entries.groupBy("experiment_name").agg(
         F.expr(f"max({_RUN}) AS last_run"),
-        F.expr("min(first_logged_at) AS first_logged_at"),
-        F.expr("sum(n_runs) AS n_runs"),
+        F.min("first_logged_at").alias("first_logged_at"),
+        F.sum("n_runs").alias("n_runs"),
     )
     return merged.select("experiment_name", "last_run.*", "first_logged_at", "n_runs")
 
 
 def decision_changes(runs: DataFrame) -> DataFrame:
     """The runs whose decision or winner differs from that of the same name's previous run."""
+    # Of runs with the same time and outcome only the first can be a change, so they are merely counted.
+    outcomes = runs.groupBy("experiment_name", *_RUN_ORDER).agg(F.count("*").alias("n_runs"))
     history = scan_groups(
-        runs.select("experiment_name", *_RUN_ORDER), ["experiment_name"], _RUN_ORDER,
-        n_before=total("1L"), previous=latest(_RUN),
+        materialize(outcomes, "logged-outcomes"), ["experiment_name"], _RUN_ORDER,
+        n_before=total("n_runs"), previous=latest(_RUN),
     )
     unchanged = "decision <=> previous.decision AND winning_variant <=> previous.winning_variant"
     return history.where(f"n_before > 0 AND NOT ({unchanged})").selectExpr(

@@ -26,13 +26,13 @@ def scorecard(observations: DataFrame, settings: AnalysisSettings = DEFAULT_SETT
     shares = observations.where("partner IS NOT NULL").groupBy("experiment_id", "partner").count()
     owners = shares.groupBy("experiment_id").agg(F.expr("min_by(partner, struct(-count, partner)) AS partner"))
     earnings = decisions.variant_standings(inference.variants, inference.keys).groupBy("experiment_id").agg(
-        F.expr("sum(value_sum) AS net_revenue"), F.expr("max(gap_to_winner) FILTER (WHERE place = 2) AS lead")
+        F.sum("value_sum").alias("net_revenue"), F.expr("max(gap_to_winner) FILTER (WHERE place = 2) AS lead")
     )
     experiments = decisions.decide(inference).join(earnings, "experiment_id").join(owners, "experiment_id", "left")
     return experiments.groupBy("partner").agg(
-        F.expr("count(*) AS n_experiments"),
+        F.count("*").alias("n_experiments"),
         *(F.expr(f"count_if(recommendation = '{code}') AS {name}") for name, code in _OUTCOME_COUNTS.items()),
-        F.expr("sum(net_revenue) AS total_net_revenue"),
+        F.sum("net_revenue").alias("total_net_revenue"),
         F.expr("sum(IF(recommendation = 'scale_treatment', lead, 0)) AS scaled_lead"),
     )
 
@@ -45,13 +45,13 @@ def richer_offer_effects(observations: DataFrame) -> DataFrame:
     variants = Samples(observations).rows.groupBy("experiment_id", "user_group").agg(
         *moment_aggregates(),
         F.expr("CASE WHEN count(*) >= 2 AND sum(commission) > 0 THEN sum(cashback) / sum(commission) END AS share"),
-        F.expr("min(partner) AS first_partner"),
-        F.expr("max(partner) AS last_partner"),
+        F.min("partner").alias("first_partner"),
+        F.max("partner").alias("last_partner"),
     )
     variant = "struct(share, n_values, value_mean, value_variance)"
     experiments = variants.groupBy("experiment_id").agg(
         F.expr("count(*) = 2 AND min(share) < max(share) AND min(first_partner) = max(last_partner) AS usable"),
-        F.expr("min(first_partner) AS partner"),
+        F.min("first_partner").alias("partner"),
         F.expr(f"max({variant}) AS a"),
         F.expr(f"min({variant}) AS b"),
     )
@@ -77,11 +77,11 @@ def cashback_response(observations: DataFrame) -> DataFrame:
         "partner IS NOT NULL AND cashback IS NOT NULL AND buyers > 0 AND total_sales > 0"
     ).selectExpr("partner", "experiment_id", "cashback / total_sales * 100 AS x", "ln(buyers) AS y")
     experiments = points.groupBy("partner", "experiment_id").agg(
-        F.expr("count(*) AS n_rows"), F.expr("regr_sxx(y, x) AS sxx"), F.expr("regr_sxy(y, x) AS sxy")
+        F.count("*").alias("n_rows"), F.regr_sxx("y", "x").alias("sxx"), F.regr_sxy("y", "x").alias("sxy")
     )
     fitted = experiments.groupBy("partner").agg(
-        F.expr("sum(n_rows) AS n_rows"),
-        F.expr("count(*) AS n_experiments"),
+        F.sum("n_rows").alias("n_rows"),
+        F.count("*").alias("n_experiments"),
         F.expr(f"CASE WHEN sum(sxx) >= {_MIN_RATE_SPREAD} THEN sum(sxy) / sum(sxx) END AS slope"),
     )
     return fitted.selectExpr("*", f"CASE WHEN slope <= {_MAX_SLOPE} THEN expm1(slope) END AS buyers_lift")

@@ -18,7 +18,7 @@ def column_profiles(rows: DataFrame) -> DataFrame:
         F.expr("sum(IF(cell IS NULL, n, 0)) AS n_null"),
         F.expr("sum(IF(cell IS NOT NULL AND filled IS NULL, n, 0)) AS n_markers"),
         F.expr("sum(IF(filled IS NOT NULL, n, 0)) AS n_filled"),
-        F.expr("count(filled) AS n_distinct"),
+        F.count("filled").alias("n_distinct"),
     )
 
 

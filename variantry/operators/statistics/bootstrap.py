@@ -4,6 +4,9 @@ Random numbers are seeded from the data's own keys and drawn for rows in sorted
 retried task nor another partitioning changes a result.
 """
 
+from collections.abc import Iterator
+from itertools import groupby
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -21,38 +24,46 @@ CHUNK_ROWS = 2000
 def per_buyer_intervals(samples: Samples, confidence_level: float = 0.95, n_resamples: int = 600) -> DataFrame:
     """Each variant's sum of values over its sum of buyers, with an interval. Needs ``MIN_ROWS`` rows."""
     keys = samples.variant_keys
-    tails = [(1 - confidence_level) / 2, (1 + confidence_level) / 2]
+    # Where the two bounds lie among the sorted resamples.
+    positions = [round((1 + side * confidence_level) / 2 * (n_resamples - 1)) for side in (-1, 1)]
     rows = samples.rows.where("buyers > 0").selectExpr(*keys, "double(value) AS value", "double(buyers) AS buyers")
     large = Lookup(rows.groupBy(*keys).count().where(F.col("count") > CHUNK_ROWS), keys)
-    intervals = _resample_whole(large.join(rows, "anti"), keys, tails, n_resamples)
+    intervals = _resample_whole(large.join(rows, "anti"), keys, positions, n_resamples)
     if not large.table.isEmpty():
-        intervals = intervals.unionByName(_resample_in_chunks(large.join(rows, "semi"), keys, tails, n_resamples))
+        intervals = intervals.unionByName(_resample_in_chunks(large.join(rows, "semi"), keys, positions, n_resamples))
     return intervals.selectExpr(*keys, "n_rows", "per_buyer", "bounds[0] AS ci_lower", "bounds[1] AS ci_upper")
 
 
-def _resample_whole(rows: DataFrame, keys: list[str], tails: list[float], n_resamples: int) -> DataFrame:
-    """The textbook bootstrap, for variants known to have at most ``CHUNK_ROWS`` rows."""
+def _resample_whole(rows: DataFrame, keys: list[str], positions: list[int], n_resamples: int) -> DataFrame:
+    """The textbook bootstrap, for variants known to have at most ``CHUNK_ROWS`` rows.
+
+    Drawing is the costly part. So variants of one size share how often each position is drawn, and each
+    shuffles its own rows into those positions, which keeps one unlucky draw from affecting them all alike.
+    """
 
-    def bounds(values: np.ndarray, buyers: np.ndarray, seed: int) -> np.ndarray:
-        drawn = _generator(seed).integers(len(values), size=(len(values), n_resamples))
-        return np.quantile(values[drawn].sum(axis=0) / buyers[drawn].sum(axis=0), tails, method="nearest")
+    def bounds(values: pd.Series, buyers: pd.Series, seeds: pd.Series) -> Iterator[np.ndarray]:
+        for size, variants in groupby(zip(values, buyers, seeds), key=lambda variant: len(variant[0])):
+            times = _generator(size).multinomial(size, np.full(size, 1 / size), n_resamples).astype(float)
+            for own_values, own_buyers, seed in variants:
+                order = _generator(seed).permutation(size)
+                yield np.sort((times @ own_values[order]) / (times @ own_buyers[order]))[positions]
 
     @F.pandas_udf("array<double>")
     def all_bounds(values: pd.Series, buyers: pd.Series, seeds: pd.Series) -> pd.Series:
-        return pd.Series(map(bounds, values, buyers, seeds))
+        return pd.Series(bounds(values, buyers, seeds))
 
     # A fixed task count: the work per row is far greater than its size suggests.
     variants = rows.repartition(task_count(rows.sparkSession), *keys).groupBy(*keys).agg(
-        F.expr("count(*) AS n_rows"),
+        F.count("*").alias("n_rows"),
         F.expr("sum(value) / sum(buyers) AS per_buyer"),
         F.expr("sort_array(collect_list(struct(value, buyers))) AS sample"),
     )
-    return variants.where(f"n_rows >= {MIN_ROWS}").select(
+    return variants.where(F.col("n_rows") >= MIN_ROWS).sortWithinPartitions("n_rows").select(
         *keys, "n_rows", "per_buyer", all_bounds("sample.value", "sample.buyers", F.xxhash64(*keys)).alias("bounds")
     )
 
 
-def _resample_in_chunks(rows: DataFrame, keys: list[str], tails: list[float], n_resamples: int) -> DataFrame:
+def _resample_in_chunks(rows: DataFrame, keys: list[str], positions: list[int], n_resamples: int) -> DataFrame:
     """The Poisson bootstrap, for larger variants.
 
     Each row enters a resample a Poisson(1) number of times, independently of all others. Chunks can
@@ -69,7 +80,7 @@ def _resample_in_chunks(rows: DataFrame, keys: list[str], tails: list[float], n_
 
     distinct = materialize(rows.groupBy(*keys, "value", "buyers").count(), "distinct-rows")
     variants = distinct.groupBy(*keys).agg(
-        F.expr("sum(count) AS n_rows"),
+        F.sum("count").alias("n_rows"),
         F.expr("sum(count * value) / sum(count * buyers) AS per_buyer"),
         F.expr(f"ceil(count(*) / {CHUNK_ROWS}) AS n_chunks"),
     )
@@ -83,7 +94,6 @@ def _resample_in_chunks(rows: DataFrame, keys: list[str], tails: list[float], n_
     )
     shares = drawn.selectExpr(*variant, "posexplode(arrays_zip(sums.value, sums.buyers)) AS (resample, share)")
     ratios = shares.groupBy(*variant, "resample").agg(F.expr("sum(share.value) / sum(share.buyers) AS ratio"))
-    positions = [round(tail * (n_resamples - 1)) for tail in tails]
     ranked = ratios.groupBy(*variant).agg(F.sort_array(F.collect_list("ratio")).alias("ratios"))
     return ranked.select(*variant, F.array(*(F.get("ratios", position) for position in positions)).alias("bounds"))
 

@@ -32,8 +32,8 @@ def _newton_step(weighed: DataFrame, key: str) -> DataFrame:
     terms = weighed.selectExpr(key, "tau2", "centre", "1 / (variance + tau2) AS w", "effect - centre AS x")
     shift = "(sum(w * x) / sum(w))"
     sums = terms.groupBy(key, "tau2", "centre").agg(
-        F.expr("count(*) AS n_effects"),
-        F.expr("sum(w) AS weight"),
+        F.count("*").alias("n_effects"),
+        F.sum("w").alias("weight"),
         F.expr(f"{shift} AS shift"),
         F.expr(f"sum(w * x * x) - {shift} * sum(w * x) AS q"),
         F.expr(f"sum(w * w * x * x) - 2 * {shift} * sum(w * w * x) + pow({shift}, 2) * sum(w * w) AS q_decline"),

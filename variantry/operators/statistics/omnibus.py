@@ -65,7 +65,7 @@ def kruskal_wallis_aggregates() -> list[Column]:
     """The sums of squared centred ranks, between variants and in all."""
     return [
         F.expr("sum(rank_excess * rank_excess / n_values) AS rank_spread_between"),
-        F.expr("sum(rank_spread) AS rank_spread"),
+        F.sum("rank_spread").alias("rank_spread"),
     ]
 
 

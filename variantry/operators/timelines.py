@@ -46,9 +46,9 @@ def exposure_audit(samples: Samples) -> DataFrame:
         "*", f"max(variant_no) {_EXPERIMENT} = count(obs_date) OVER (PARTITION BY experiment_id, obs_date) AS shared"
     )
     variants = days.groupBy("experiment_id", "user_group").agg(
-        F.expr("sum(n_values) AS n_values"),
-        F.expr("sum(value_sum) AS value_sum"),
-        F.expr("count_if(shared) AS n_shared_days"),
+        F.sum("n_values").alias("n_values"),
+        F.sum("value_sum").alias("value_sum"),
+        F.count_if("shared").alias("n_shared_days"),
         F.expr("sum(value_sum) FILTER (WHERE shared) AS shared_sum"),
     )
     experiments = variants.groupBy("experiment_id").agg(
@@ -76,9 +76,9 @@ def daily_leaders(samples: Samples) -> DataFrame:
         "*", "row_number() OVER (PARTITION BY experiment_id, on_day ORDER BY total DESC, user_group) AS place"
     )
     days = placed.groupBy("experiment_id", "on_day").agg(
-        F.expr("max(obs_date) AS obs_date"),
-        F.expr("min_by(user_group, place) AS leader"),
-        F.expr("max(total) AS leader_total"),
+        F.max("obs_date").alias("obs_date"),
+        F.min_by("user_group", "place").alias("leader"),
+        F.max("total").alias("leader_total"),
         F.expr("max(total) - max(total) FILTER (WHERE place = 2) AS lead_margin"),
     )
     changed = "(leader != lag(leader) OVER (PARTITION BY experiment_id ORDER BY on_day)) IS TRUE"
@@ -105,7 +105,7 @@ def interim_looks(samples: Samples, levels: tuple[float, ...] = LOOK_LEVELS) ->
     seen = moments(Samples(per_look.where("obs_date <= look_date"), "value", look))
     variant = "struct(n_values, value_mean, value_variance)"
     pairs = seen.groupBy(*look).agg(
-        F.expr("sum(n_values) AS n_values"),
+        F.sum("n_values").alias("n_values"),
         F.expr(f"min_by({variant}, user_group) AS a"),
         F.expr(f"CASE WHEN count(*) = 2 THEN max_by({variant}, user_group) END AS b"),
     )

@@ -79,8 +79,8 @@ def _newest_two(versions: DataFrame) -> DataFrame:
     name = ", ".join(DELIVERY_NAME)
     age = f"row_number() OVER (PARTITION BY {name} ORDER BY modified_at DESC, file_id DESC) AS age"
     newest = versions.selectExpr("*", age).where("age <= 2").groupBy(*DELIVERY_NAME).agg(
-        F.expr("min_by(file_id, age) AS file_id"),
-        F.expr("min_by(n_records, age) AS n_rows"),
+        F.min_by("file_id", "age").alias("file_id"),
+        F.min_by("n_records", "age").alias("n_rows"),
         F.expr("max(file_id) FILTER (WHERE age = 2) AS previous_file_id"),
     )
     counts = versions.groupBy(*DELIVERY_NAME).agg(F.count("*").alias("n_versions"))

@@ -8,7 +8,9 @@ Two session settings tune them, and neither changes any exact result:
     A table is broadcast only after it has been measured to be no larger than this.
 """
 
+from bisect import bisect_right
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -79,12 +81,19 @@ class Lookup:
             return rows.join(self.table, self.keys, how)
         # The hash of a key depends on its type, so the entries are picked in the types that the rows use.
         entries = self.table.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in self.keys})
-        sizes = entries.where(is_among(self.keys, hot_keys)).selectExpr("octet_length(to_json(struct(*))) AS n_bytes")
-        n_affordable = max_broadcast_bytes(rows.sparkSession) // (sizes.agg(F.max("n_bytes")).first()[0] or 1)
-        is_hot = is_among(self.keys, hot_keys[:max(n_affordable, 1)])
+        is_hot = is_among(self.keys, self._affordable(entries, hot_keys))
         in_place = rows.where(is_hot).join(F.broadcast(entries.where(is_hot)), self.keys, how)
         return rows.where(~is_hot).join(self.table, self.keys, how).unionByName(in_place)
 
+    def _affordable(self, entries: DataFrame, hot_keys: Sequence[Row]) -> list[Row]:
+        """The hottest keys whose entries together are small enough to broadcast; at least the very hottest."""
+        measured = entries.where(is_among(self.keys, hot_keys)).select(
+            F.xxhash64(*self.keys), F.octet_length(F.to_json(F.struct("*")))
+        )
+        n_bytes = dict(measured.collect())
+        totals = list(accumulate(n_bytes.get(key.key_hash, 0) for key in hot_keys))
+        return hot_keys[:max(bisect_right(totals, max_broadcast_bytes(entries.sparkSession)), 1)]
+
 
 def join_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join possibly skewed ``rows`` with a ``table`` that has at most one row per key; see :class:`Lookup`."""
@@ -99,7 +108,7 @@ def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], spread_b
     """
     spark, keys = left.sparkSession, list(keys)
     sides = left.selectExpr(*keys, "true AS is_left").unionByName(right.selectExpr(*keys, "false AS is_left"))
-    sizes = sides.groupBy(*keys).agg(F.expr("count_if(is_left) AS n_left"), F.expr("count_if(NOT is_left) AS n_right"))
+    sizes = sides.groupBy(*keys).agg(F.count_if("is_left").alias("n_left"), F.expr("count_if(NOT is_left) AS n_right"))
     n_salts = f"least(ceil(double(n_left) * n_right / {max_group_rows(spark)}), n_left, {task_count(spark)})"
     hot = Lookup(sizes.selectExpr(*keys, f"{n_salts} AS n_salts").where("n_salts > 1"), keys)
     if hot.table.isEmpty():

@@ -7,10 +7,10 @@ the slices before it. An algorithm is written once, on top of :func:`running`, a
 
 import math
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from variantry.scaling.hot_keys import find_hot_keys, is_among, max_group_rows, task_count
@@ -23,33 +23,33 @@ _SLICES_PER_TASK = 4
 
 
 class Fold(NamedTuple):
-    """An aggregate of a SQL expression whose results for consecutive stretches of rows can be merged."""
+    """An ``aggregate`` of ``value`` whose results for an earlier and a later stretch of rows can ``merge``."""
 
-    value: str
-    aggregate: str
-    merge: str
-    of_no_rows: str = "NULL"
+    value: Column
+    aggregate: Callable[[Column], Column]
+    merge: Callable[[Column, Column], Column]
     needs_order: bool = False
 
 
 def total(value: str) -> Fold:
-    """The sum of ``value``; 0 over no rows."""
-    return Fold(value, "sum({})", "nvl({earlier}, 0) + nvl({later}, 0)", of_no_rows="0")
+    """The sum of the SQL expression ``value``; 0 over no rows."""
+    return Fold(F.expr(value), F.sum, lambda earlier, later: F.zeroifnull(earlier) + F.zeroifnull(later))
 
 
 def smallest(value: str) -> Fold:
     """The minimum of ``value``."""
-    return Fold(value, "min({})", "least({earlier}, {later})")
+    return Fold(F.expr(value), F.min, F.least)
 
 
 def largest(value: str) -> Fold:
     """The maximum of ``value``."""
-    return Fold(value, "max({})", "greatest({earlier}, {later})")
+    return Fold(F.expr(value), F.max, F.greatest)
 
 
 def latest(value: str) -> Fold:
     """The last ``value`` that is not null."""
-    return Fold(value, "last({}, true)", "nvl({later}, {earlier})", needs_order=True)
+    last = partial(F.last, ignorenulls=True)
+    return Fold(F.expr(value), last, lambda earlier, later: F.coalesce(later, earlier), needs_order=True)
 
 
 def is_sliced(part: DataFrame) -> bool:
@@ -93,34 +93,24 @@ def running(
 ) -> DataFrame:
     """Add the ``before`` folds over each row's predecessors in its group, and ``overall`` ones over the group."""
     overall = overall or {}
-    folds = {**before, **overall}
-
-    def over(name: str, value: str, partition: Sequence[str], ordering: Sequence[str]) -> str:
-        end = "UNBOUNDED FOLLOWING" if name in overall else "1 PRECEDING"
-        return (
-            f"{folds[name].aggregate.format(value)} OVER (PARTITION BY {', '.join(partition)} "
-            f"ORDER BY {', '.join(ordering)} ROWS BETWEEN UNBOUNDED PRECEDING AND {end})"
+    if not is_sliced(part):
+        earlier_rows, all_rows = _frames(keys, order)
+        return part.withColumns(
+            {name: _continued(fold, F.lit(None), earlier_rows) for name, fold in before.items()}
+            | {name: fold.aggregate(fold.value).over(all_rows) for name, fold in overall.items()}
         )
 
-    if not is_sliced(part):
-        return part.withColumns({
-            name: F.expr(f"coalesce({over(name, fold.value, keys, order)}, {fold.of_no_rows})")
-            for name, fold in folds.items()
-        })
-
-    slice_keys = [*keys, SLICE]
-    summaries = part.groupBy(*slice_keys).agg(
-        *(F.expr(_of_whole_slice(fold, order)).alias(name) for name, fold in folds.items())
-    )
-    carried = summaries.selectExpr(
-        *slice_keys,
-        *(f"{over(name, name, keys, [SLICE])} AS carried_{name}" for name in before),
-        *(f"{over(name, name, keys, [SLICE])} AS {name}" for name in overall),
-    )
-    scanned = part.join(materialize(carried, "carried"), slice_keys).withColumns({
-        name: F.expr(fold.merge.format(earlier=f"carried_{name}", later=over(name, fold.value, slice_keys, order)))
-        for name, fold in before.items()
+    slice_keys, folds = [*keys, SLICE], {**before, **overall}
+    summaries = part.groupBy(*slice_keys).agg(*(_of_slice(fold, order).alias(name) for name, fold in folds.items()))
+    earlier_slices, all_slices = _frames(keys, [SLICE])
+    carried = summaries.withColumns({
+        name: fold.aggregate(F.col(name)).over(earlier_slices if name in before else all_slices)
+        for name, fold in folds.items()
     })
+    earlier_rows, _ = _frames(slice_keys, order)
+    scanned = part.join(materialize(carried, "carried"), slice_keys).withColumns(
+        {name: _continued(fold, F.col(name), earlier_rows) for name, fold in before.items()}
+    )
     return scanned.select(*part.columns, *folds)
 
 
@@ -129,7 +119,17 @@ def scan_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **be
     return reunite(running(part, keys, order, before) for part in ordered_parts(rows, keys, order))
 
 
-def _of_whole_slice(fold: Fold, order: Sequence[str]) -> str:
+def _frames(keys: Sequence[str], order: Sequence[str]) -> tuple[WindowSpec, WindowSpec]:
+    """The rows before the current one, and all rows. Both have the same order, so one sort serves them."""
+    window, start = Window.partitionBy(*keys).orderBy(*order), Window.unboundedPreceding
+    return window.rowsBetween(start, -1), window.rowsBetween(start, Window.unboundedFollowing)
+
+
+def _continued(fold: Fold, carried: Column, rows: WindowSpec) -> Column:
+    return fold.merge(carried, fold.aggregate(fold.value).over(rows))
+
+
+def _of_slice(fold: Fold, order: Sequence[str]) -> Column:
     if fold.needs_order:
-        return f"max_by({fold.value}, struct({', '.join(order)})) FILTER (WHERE ({fold.value}) IS NOT NULL)"
-    return fold.aggregate.format(fold.value)
+        return F.max_by(fold.value, F.when(fold.value.isNotNull(), F.struct(*order)))
+    return fold.aggregate(fold.value)

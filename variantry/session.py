@@ -13,6 +13,8 @@ def build_session(master: str | None = None, config: dict[str, str] | None = Non
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         # One analysis compiles more than the default 100 classes, and streams repeat it every batch.
         "spark.sql.codegen.cache.maxEntries": "2000",
+        # Recording the Python call site of every column expression takes longer than building it.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     builder = SparkSession.builder.appName("variantry").config(map=defaults | (config or {}))
     return (builder.master(master) if master else builder).getOrCreate()

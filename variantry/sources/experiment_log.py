@@ -21,13 +21,14 @@ DECISION_LABELS = {
     "inconclusive": "Inconclusive",
 }
 
+# Quotes are doubled, as spreadsheets expect, and nothing else in a cell is treated specially.
 _DIALECT = {
-    "header": True, "escape": '"', "lineSep": "\n",
+    "header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
 }
 # Null is written as nothing and the empty string as "". The reader keeps the two apart only if its
 # null marker is not the empty string, so it gets a Unicode noncharacter.
-_NEVER_A_CELL = "￿"
+_NEVER_A_CELL = "\uffff"
 
 
 def log_time(run_time: str | None = None) -> str:

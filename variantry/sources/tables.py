@@ -41,8 +41,8 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def read_feed(spark: SparkSession, feed_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """A stream of the Parquet files that arrive in ``feed_dir``, with the schema of the table ``name``."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    """A stream of the Parquet files that arrive under ``feed_dir``, with the schema of the table ``name``."""
+    reader = spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(feed_dir)

@@ -19,19 +19,19 @@ def track_validity(feed: DataFrame, store: Store, every: str | None = None) -> S
     def update(load: Load, batch: DataFrame) -> None:
         faulty = load.write("quarantined_rows", validation.faulty_rows(batch))
         faults = faulty.groupBy("experiment_id").agg(
-            F.expr("count(*) AS n_bad_rows"), F.expr("min(struct(received_at, row_id)) AS first_bad")
+            F.count("*").alias("n_bad_rows"), F.expr("min(struct(received_at, row_id)) AS first_bad")
         )
         sizes = validation.without_markers(batch).groupBy("experiment_id", "user_group", "partner").agg(
-            F.expr("count(*) AS n_rows")
+            F.count("*").alias("n_rows")
         )
         tallies = faults.unionByName(sizes, allowMissingColumns=True)
         touched = store.with_history(load.write("tallies", tallies), "tallies", ["experiment_id"])
         statuses = touched.groupBy("experiment_id").agg(
-            F.expr("sum(n_rows) AS n_rows"),
+            F.sum("n_rows").alias("n_rows"),
             F.expr("nvl(sum(n_bad_rows), 0) AS n_bad_rows"),
             F.expr("min(first_bad).row_id AS first_bad_row_id"),
-            F.expr("count(DISTINCT user_group) AS n_groups"),
-            F.expr("count(DISTINCT partner) AS n_partners"),
+            F.count_distinct("user_group").alias("n_groups"),
+            F.count_distinct("partner").alias("n_partners"),
         )
         is_valid = f"n_bad_rows = 0 AND n_groups >= {validation.MIN_VARIANTS} AND n_partners = 1 AS is_valid"
         load.write("validity", statuses.selectExpr("*", is_valid))
