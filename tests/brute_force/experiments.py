@@ -142,7 +142,8 @@ def interval(a, b, level=0.95):
     if min(len(a), len(b)) > 1:
         error = math.sqrt(variance(a) / len(a) + variance(b) / len(b))
         margin = error * student_quantile((1 + level) / 2, len(a) + len(b) - 2)
-        row |= {"std_error": error, "ci_lower": round(difference - margin, 2), "ci_upper": round(difference + margin, 2)}
+        low, high = round(difference - margin, 2), round(difference + margin, 2)
+        row |= {"std_error": error, "ci_lower": low, "ci_upper": high}
     return row
 
 

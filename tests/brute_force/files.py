@@ -20,7 +20,7 @@ _DATE_FORMS = {
 
 def records_of(text):
     """The records of a CSV text, read character by character; None if a quote stays open."""
-    text = text.removeprefix("﻿") + "\r\n"
+    text = text.removeprefix("\ufeff") + "\r\n"
     records, cells, state, line_start = [], [""], "start", 0
     for position, character in enumerate(text):
         if state == "quoted":
@@ -55,9 +55,10 @@ def check(file):
     header, *data = records or [[]]
     names = [canonical_name(cell) for cell in header]
     absent = [name for name in REQUIRED_COLUMNS if name not in names]
-    faults = {"empty": not data, "duplicate_column": len(set(names)) < len(names), "missing_columns": absent, "ok": True}
-    status = next(name for name, applies in faults.items() if applies)
-    padded = [[None if cell in MISSING_MARKERS else cell for cell in (row + [""] * len(header))[:len(header)]] for row in data]
+    faults = {"empty": not data, "duplicate_column": len(set(names)) < len(names), "missing_columns": absent}
+    status = next((name for name, applies in faults.items() if applies), "ok")
+    full_width = (row + [""] * (len(header) - len(row)) for row in data)
+    padded = [[None if cell in MISSING_MARKERS else cell for cell in row] for row in full_width]
     return file | {
         "status": status, "absent_columns": absent if status == "missing_columns" else [], "n_records": len(data),
         "header": header, "names": names, "records": padded,

@@ -27,8 +27,8 @@ ODD_CELLS = {
     "partner": [None, "#N/A N/A", "loja", "Loja "],
     "buyers": [None, "-1", "-0", "0", "007", "+5", "5.0", "1234567890", "999999999", "dez", " 5", "5\n", "٥"],
     "commission": [
-        None, "nan", "R$ 1.234,56", "R$ -5", "1.234", " R$ 5", "r$ 5", "R$ ...", "R$", "R$ .5.", "R$\t5", "R$ 5",
-        "R$ 5", "R$ 5 ", "R$ 5\n", "R$ +5", "R$ 5,", "R$ ,5", "R$ 1,2,3", "R$R$ 5", "R$ 1e3", "R.$ 5", "R$ 0",
+        None, "nan", "R$ 1.234,56", "R$ -5", "1.234", " R$ 5", "r$ 5", "R$ ...", "R$", "R$ .5.", "R$\t5", "R$\u00a05",
+        "R$\u20035", "R$ 5 ", "R$ 5\n", "R$ +5", "R$ 5,", "R$ ,5", "R$ 1,2,3", "R$R$ 5", "R$ 1e3", "R.$ 5", "R$ 0",
         "Infinity", "5d",
     ],
     "cashback": ["<NA>", "R$ 0,50"],
@@ -169,8 +169,9 @@ def _catalog(experiment_ids):
 
 def _csv_files(rng, experiments):
     texts = [
-        None, "", "﻿", "\n  \r\n", HEADER_LINE, f"﻿\n \n{HEADER_LINE}\r\n\r\n{LINE}",
-        "\n" * 300 + f"{HEADER_LINE}\n{LINE}\n", f"{HEADER_LINE}\n{LINE},", f'{HEADER_LINE}\n"{LINE}\n' + f"{LINE}\n" * 9,
+        None, "", "\ufeff", "\n  \r\n", HEADER_LINE, f"\ufeff\n \n{HEADER_LINE}\r\n\r\n{LINE}",
+        "\n" * 300 + f"{HEADER_LINE}\n{LINE}\n", f"{HEADER_LINE}\n{LINE},",
+        f'{HEADER_LINE}\n"{LINE}\n' + f"{LINE}\n" * 9,
         f'{HEADER_LINE}\n{LINE}\n"', f'{HEADER_LINE}\n""\n,\n\t\nx', f"{HEADER_LINE}\n{LINE}".replace(",", ";"),
         f"{HEADER_LINE},Comissao.\n{LINE}", f"{HEADER_LINE},,?\n{LINE}", f"{HEADER_LINE},\n{LINE},-7",
         f'{HEADER_LINE},Nº ﬁnal,ｎota\n{LINE},5" tela,"a"b"\n{LINE},"NA", "x\n{LINE},"\n\n","""",',
@@ -231,9 +232,9 @@ def _log(rng):
 def _messages(rng, catalog):
     numbers = ["1", "2", " 3\t", "0", "01", "02", "00", "12", "7", "25", "9" * 30, "0" * 30 + "2"]
     requests = [
-        None, "", " \t", "OLÁ", " help ", "cupom", "CSV", "frete-x", "água", "agua", "x y", "٢", "parceirob 00",
-        "100%s", "[x]*", ".c", "umnomemuitocompridoquenuncamaisacabade", "umnomemuitocompridoquenuncamaisacabaXX",
-        "nada " * 400 + "frete",
+        None, "", "\u00a0\t", "OLÁ", " help ", "cupom", "CSV", "frete-x", "água", "agua", "x y", "٢",
+        "parceirob 00", "100%s", "[x]*", ".c", "umnomemuitocompridoquenuncamaisacabade",
+        "umnomemuitocompridoquenuncamaisacabaXX", "nada " * 400 + "frete",
     ]
     reply = {"intent": "analyze", "dataset": catalog[1]["file_name"], "ambiguous": None, "message": "é já"}
     changes = [
@@ -244,7 +245,7 @@ def _messages(rng, catalog):
     plain = json.dumps(reply)
     replies = [json.dumps(reply | change) for change in changes] + [
         None, "", "{}", "null", "[{}]", '"x"', "{}]", "{},{}", plain[:-3], f"Segue: {plain}", f"{plain} ok",
-        f"```json\n{plain}\n```", f" ```\r\n{plain}\r\n \t``` fim\n", f"{plain}\n```", f"```{plain}```",
+        f"```json\n{plain}\n```", f"\u00a0```\r\n{plain}\r\n \t``` fim\n", f"{plain}\n```", f"```{plain}```",
         "{'intent': 'exit'}", '{"a": NaN}', '{"a": 1,}', '{"Intent": "exit"}', '{"intent": "help", "intent": "exit"}',
     ]
     message_ids = iter(rng.sample(range(1, 10_000), 9_999))
@@ -255,7 +256,7 @@ def _messages(rng, catalog):
             pool = numbers if session_id == 0 or rng.random() < 0.5 else requests + ["Sair "] * (session_id > 1)
             rows.append({
                 "message_id": next(message_ids), "session_id": session_id, "folder_id": rng.choice([1] * 8 + [2, 99]),
-                "sent_at": START + timedelta(minutes=rng.randint(0, 60)), "speaker": "assistant" if is_reply else "user",
-                "body": rng.choice(replies if is_reply else pool),
+                "sent_at": START + timedelta(minutes=rng.randint(0, 60)),
+                "speaker": "assistant" if is_reply else "user", "body": rng.choice(replies if is_reply else pool),
             })
     return rows + rng.sample(rows, 50)

@@ -15,7 +15,9 @@ from variantry.sources.tables import SCHEMAS
 
 TINY_LIMITS = {MAX_GROUP_ROWS: "12", MAX_BROADCAST_BYTES: "0", CSV_BLOCK_BYTES: "97"}
 
-_ARROW_TYPES = {"bigint": pa.int64(), "string": pa.string(), "date": pa.date32(), "timestamp": pa.timestamp("us", "UTC")}
+_ARROW_TYPES = {
+    "bigint": pa.int64(), "string": pa.string(), "date": pa.date32(), "timestamp": pa.timestamp("us", "UTC"),
+}
 
 
 class Tables:

@@ -3,7 +3,17 @@
 import pytest
 
 from tests.support import assert_rows
-from variantry.queries import chat, comparisons, files, over_time, quality, recommendations, reports, variants
+from variantry.queries import (
+    chat,
+    comparisons,
+    diagnostics,
+    files,
+    over_time,
+    quality,
+    recommendations,
+    reports,
+    variants,
+)
 
 STATED = {
     files.discover_datasets: files.DATASET_LISTING_SQL,
@@ -24,6 +34,7 @@ STATED = {
     variants.cashback_tradeoff: variants.CASHBACK_TRADEOFF_SQL,
     comparisons.effect_sizes: comparisons.EFFECT_SIZES_SQL,
     recommendations.learn_cashback_response: recommendations.CASHBACK_RESPONSE_SQL,
+    diagnostics.outlier_rows: diagnostics.OUTLIER_ROWS_SQL,
     over_time.calendar_gaps: over_time.CALENDAR_GAPS_SQL,
     over_time.unequal_exposure_audit: over_time.UNEQUAL_EXPOSURE_SQL,
     over_time.daily_leader_history: over_time.DAILY_LEADERS_SQL,

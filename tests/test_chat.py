@@ -68,7 +68,7 @@ def test_only_sessions_that_are_not_held_out_teach_the_classifier(spark, tmp_pat
 
 
 def test_free_form_requests(spark, tiny_limits, tmp_path):
-    names = ["dataset_01_parceiroA.csv", "dataset_02_parceiroB.csv", "promoção_07_Sul.csv", "promoção_08_Norte.csv"]
+    names = ["frete_01_parceiroA.csv", "inverno_02_parceiroB.csv", "promoção_07_Sul.csv", "promoção_08_Norte.csv"]
     catalog = [
         {"experiment_id": n, "folder_id": 1, "file_name": name, "added_at": START} for n, name in enumerate(names, 1)
     ]

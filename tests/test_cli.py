@@ -1,5 +1,6 @@
 """The command line."""
 
+import json
 import re
 from pathlib import Path
 
@@ -63,6 +64,12 @@ def test_one_catalogued_experiment(odd, store):
     assert [row.partner for row in read_log(store).collect()] == ["Mine"]
 
 
+def test_one_request_by_path(odd, store, capsys):
+    assert main(["request", odd.folder, store.folder, "1", "input/cupom_01_parceiroA.csv", "--name", "My Test"]) == 0
+    answer = json.loads(capsys.readouterr().out)
+    assert (answer["experiment_id"], answer["partner"], answer["report_file"]) == (1, "Parceiroa", "my_test_report.md")
+
+
 def test_running_a_query_stores_its_result_and_what_it_writes(odd, store):
     assert main(["run", "quarantine_bad_rows", odd.folder, store.folder]) == 0
     assert store.read("quarantine_bad_rows").count() == store.read("quarantined_rows").count() > 0

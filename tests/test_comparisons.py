@@ -94,7 +94,8 @@ def test_every_metric_gets_its_own_test(spark, tables):
 
 
 def test_approximate_quantiles_are_sample_values_near_their_rank(spark, tables):
-    experiments, result = brute.feed_experiments(tables), collect(variants.approx_revenue_quantiles(spark, tables.folder))
+    experiments = brute.feed_experiments(tables)
+    result = collect(variants.approx_revenue_quantiles(spark, tables.folder))
     assert len(result) == sum(map(len, experiments.values()))
     for row in result:
         sample = sorted(experiments[row["experiment_id"]][row["user_group"]])

@@ -37,7 +37,7 @@ def test_file_profiles(spark, tables):
     for file in (file for file in brute.checked_files(tables) if file["n_records"]):
         for column_no, (raw, *cells) in enumerate(zip(file["header"], *file["records"]), 1):
             filled = [cell for cell in cells if cell is not None]
-            fitting = [kind for kind, pattern in patterns.items() if all(re.fullmatch(pattern, cell) for cell in filled)]
+            fitting = [kind for kind, form in patterns.items() if all(re.fullmatch(form, cell) for cell in filled)]
             expected.append({
                 "file_id": file["file_id"], "column_no": column_no, "raw_header": raw, "n_rows": len(cells),
                 "n_filled": len(filled), "n_distinct": len(set(filled)), "apparent_type": fitting[0],

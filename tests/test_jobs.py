@@ -147,7 +147,8 @@ def test_a_job_leaves_no_scratch_tables_behind(spark, odd, store):
 @both_kinds_of_tables
 def test_appending_to_the_log_keeps_every_earlier_cell(spark, tables, store):
     log = collect(jobs.append_experiment_log(spark, tables.folder, store.folder))
-    assert_rows([row for row in log if not row["is_new"]], [row | {"is_new": False} for row in tables.rows("experiment_log")])
+    earlier = [row | {"is_new": False} for row in tables.rows("experiment_log")]
+    assert_rows([row for row in log if not row["is_new"]], earlier)
 
     new = [row for row in log if row["is_new"]]
     assert all("\n\n" in row.pop("description") for row in new)
@@ -172,7 +173,8 @@ def test_exported_documents(spark, tables, store):
         outcome, tests = outcomes[experiment_id], document["statistics"]
         shared = ("experiment_name", "partner", "n_variants", "recommendation", "winning_variant", "confidence")
         assert_rows([{key: document[key] for key in shared}], [outcome])
-        assert (document["period"], len(document["risks"])) == (f"{outcome['period_days']} dias", len(outcome["risk_codes"]))
+        assert document["period"] == f"{outcome['period_days']} dias"
+        assert len(document["risks"]) == len(outcome["risk_codes"])
         assert document["output_files"] == {"report": report_path(outcome)}
         for name, sample in outcome["variants"].items():
             assert (len(document["metrics"][name]), document["metrics"][name]["total_net_revenue"]) == (23, sum(sample))
@@ -210,7 +212,9 @@ def test_resuming_after_a_stop_logs_each_missing_experiment_once(spark, odd, tmp
 
 def expected_answers(tables):
     entries, outcomes = entries_by_name(tables), brute.catalog_outcomes(tables)
-    nothing = dict.fromkeys(["experiment_name", "partner", "report_file", "recommendation", "winning_variant", "confidence"])
+    nothing = dict.fromkeys(
+        ["experiment_name", "partner", "report_file", "recommendation", "winning_variant", "confidence"]
+    )
     for request_id, [request, *_] in grouped(tables.rows("analysis_requests"), "request_id").items():
         path = request["dataset_path"]
         entry = entries.get((request["folder_id"], path and path.split("/")[-1]))
@@ -264,8 +268,8 @@ def test_analyzing_a_folder(spark, tables, tmp_path, store):
         "recommendation", "winning_variant", "confidence",
     ), expected)
 
-    refused = store.read("refused_files")
-    assert_rows(refused.select("file_id", "status", "absent_columns"), [f for f in expected if f["status"] != "analyzed"])
+    refused, unusable = store.read("refused_files"), [file for file in expected if file["status"] != "analyzed"]
+    assert_rows(refused.select("file_id", "status", "absent_columns"), unusable)
     assert refused.where("status = 'invalid' AND nvl(array_size(errors), 0) = 0").isEmpty()
     assert written_reports(tmp_path).keys() == set(map(report_path, analyzed(expected)))
     assert logged_names(store) == Counter(file["experiment_name"] for file in analyzed(expected))
@@ -302,14 +306,16 @@ def test_merging_deliveries_in_any_order(spark, tables, store):
         register_jobs.merge_deliveries(parse_files(files), store.folder)
     expected = list(brute.merged_register(tables))
     assert_rows(register_jobs.file_register(store), expected)
-    assert_rows(register_jobs.stored_rows(store), [file | row for file in expected for row in brute.canonical_rows(file)])
+    standing_rows = [file | row for file in expected for row in brute.canonical_rows(file)]
+    assert_rows(register_jobs.stored_rows(store), standing_rows)
 
 
 @both_kinds_of_tables
 def test_upserting_the_log_in_any_order(spark, tables, store):
     for log in overlapping_loads(spark, tables, "experiment_log"):
         register_jobs.upsert_results(log, store.folder)
-    runs = tables.sql(f"WITH {LOGGED_RUNS_SQL} FROM runs ORDER BY logged_at, decision NULLS FIRST, winning_variant NULLS FIRST")
+    order = "logged_at, decision NULLS FIRST, winning_variant NULLS FIRST"
+    runs = tables.sql(f"WITH {LOGGED_RUNS_SQL} FROM runs ORDER BY {order}")
     assert_rows(register_jobs.latest_results(store), [
         own[-1] | {"first_logged_at": own[0]["logged_at"], "n_runs": len(own)}
         for own in grouped(runs, "experiment_name").values()

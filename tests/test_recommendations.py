@@ -93,7 +93,8 @@ def test_impact_of_copies(spark, tables):
 
 
 def test_false_discovery_control(spark, tables):
-    p_values = {row["experiment_id"]: row["headline_p"] for row in feed_decisions(tables) if row["headline_p"] is not None}
+    tested = [row for row in feed_decisions(tables) if row["headline_p"] is not None]
+    p_values = {row["experiment_id"]: row["headline_p"] for row in tested}
     rank = {p: sum(other <= p for other in p_values.values()) for p in p_values.values()}
     q = {p: min(len(p_values) * other / rank[other] for other in rank if other >= p) for p in rank}
     expected = [
@@ -104,8 +105,8 @@ def test_false_discovery_control(spark, tables):
 
 
 def test_interim_looks(spark, tables):
-    expected = []
-    for experiment_id, rows in grouped((row for row in sample_rows(tables) if row["obs_date"]), "experiment_id").items():
+    dated, expected = [row for row in sample_rows(tables) if row["obs_date"]], []
+    for experiment_id, rows in grouped(dated, "experiment_id").items():
         days, names = sorted(grouped(rows, "obs_date")), sorted(grouped(rows, "user_group"))
         for look_no, level in enumerate(LOOK_LEVELS if len(names) == 2 and len(days) >= 5 else [], 1):
             day = days[math.ceil(look_no * len(days) / 5) - 1]
@@ -150,7 +151,8 @@ def paule_mandel(effects):
         weights = [1 / (effect["v"] + tau2) for effect in effects]
         pooled = sum(weight * effect["d"] for weight, effect in zip(weights, effects)) / sum(weights)
         q = sum(weight * (effect["d"] - pooled) ** 2 for weight, effect in zip(weights, effects))
-        return {"n_experiments": len(effects), "tau2": tau2, "pooled_d": pooled, "std_error": sum(weights)**-0.5, "q": q}
+        error = sum(weights) ** -0.5
+        return {"n_experiments": len(effects), "tau2": tau2, "pooled_d": pooled, "std_error": error, "q": q}
 
     return fit(bisect(lambda tau2: fit(tau2)["q"] > len(effects) - 1, 0, 1e9))
 

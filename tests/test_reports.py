@@ -27,8 +27,9 @@ def test_findings(spark, tables):
     shown = {"group_a": "", "group_b": "", "p_value": ".6f", "effect_d": "z.4f", "adjusted_alpha": ".4f"}
     for line in expected:
         bounds = {"ci_lower": "z.2f", "ci_upper": "z.2f"} if line["kind"] == "primary" else {}
+        text = texts[line["experiment_id"], line["line_no"]]
         for column, form in (shown | bounds).items():
-            assert line.get(column) is None or format(line[column], form) in texts[line["experiment_id"], line["line_no"]]
+            assert line.get(column) is None or format(line[column], form) in text
 
 
 def test_template_narratives(spark, tables):

@@ -54,7 +54,8 @@ def test_a_lookup_too_large_to_broadcast_gives_the_same_rows(spark, skewed, monk
 @pytest.mark.parametrize("hot_key", ["0", "NULL"])
 def test_a_large_lookup_leaves_the_rows_of_a_hot_key_spread_out(spark, skewed, hot_key):
     rows = skewed.withColumn("key", F.expr(f"int(IF(key = 0, {hot_key}, key))"))
-    with settings(spark, {MAX_BROADCAST_BYTES: "100", MAX_GROUP_ROWS: "100", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    limits = {MAX_BROADCAST_BYTES: "100", MAX_GROUP_ROWS: "100", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, limits):
         joined = join_lookup(rows, spark.range(300).selectExpr("id AS key", "-id AS label"), ["key"], "left")
         placed = joined.withColumn("task", F.spark_partition_id()).collect()
     assert len(placed) == 3000 and all(row.label == (row.key and -row.key) for row in placed)
@@ -103,11 +104,11 @@ def test_a_load_is_visible_whole_or_not_at_all(spark, tmp_path):
 
 
 def test_after_compaction_tables_read_the_same_from_fewer_loads(spark, tmp_path):
-    store = Store(spark, str(tmp_path))
+    store, tables = Store(spark, str(tmp_path)), ["appended", "upserted", "other"]
 
     def add(*rows):
         with store.new_load() as load:
-            load.write_all(dict.fromkeys(["appended", "upserted", "other"], spark.createDataFrame(rows, ["key", "value"])))
+            load.write_all(dict.fromkeys(tables, spark.createDataFrame(rows, ["key", "value"])))
 
     add(("a", 1), ("b", 2))
     add(("a", 3))
@@ -116,13 +117,14 @@ def test_after_compaction_tables_read_the_same_from_fewer_loads(spark, tmp_path)
 
     assert sorted(row.value for row in store.read("appended").collect()) == [1, 2, 3, 4, 5]
     assert sorted(store.current("upserted", ["key"]).collect()) == [("a", 5), ("b", 2), ("c", 4)]
-    n_loads = {table: store.read(table).select("load").distinct().count() for table in ("appended", "upserted", "other")}
+    n_loads = {table: store.read(table).select("load").distinct().count() for table in tables}
     assert n_loads == {"appended": 2, "upserted": 2, "other": 3}
 
 
 def test_names_from_data_cannot_lead_out_of_the_output_folder(spark, tmp_path):
     places = [("a", "plain é.md"), ("../..", "up.md"), ("a", "../../up.md"), ("a", ".."), ("", "ç" * 400 + ".md")]
-    write_files(spark.createDataFrame([(*place, "x") for place in places], ["folder", "name", "content"]), f"{tmp_path}/b/c")
+    files = spark.createDataFrame([(*place, "x") for place in places], ["folder", "name", "content"])
+    write_files(files, f"{tmp_path}/b/c")
     written = [path for path in tmp_path.rglob("*") if path.is_file()]
     assert len(written) == len(places) and all(path.is_relative_to(tmp_path / "b/c") for path in written)
     assert (tmp_path / "b/c/a/plain é.md").read_text() == "x"

@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from variantry.plans import catalog_jobs, folder_jobs, register_jobs
+from variantry.plans import catalog_jobs, folder_jobs, register_jobs, request_jobs
 from variantry.queries import (
     chat,
     comparisons,
@@ -25,6 +25,7 @@ from variantry.scaling.scratch import scratch_scope
 from variantry.session import build_session
 from variantry.settings import DEFAULT_SETTINGS, AnalysisSettings
 from variantry.sources.csv_folders import list_deliveries, read_deliveries
+from variantry.sources.experiment_log import log_time
 from variantry.sources.store import Store
 from variantry.sources.tables import read_feed, read_table
 from variantry.streaming import folder_watch, observations, sessions, text_rows
@@ -70,9 +71,7 @@ def ready_made_queries() -> dict[str, Callable[..., DataFrame]]:
 def _file(spark: SparkSession, options: argparse.Namespace) -> int:
     """Analyze one CSV file and print its result as JSON."""
     labels = options.name, options.partner
-    document = folder_jobs.analyze_file(spark, options.input, options.output, *labels, _settings(options))
-    print(json.dumps(document, ensure_ascii=False, indent=2))
-    return int(document["status"] != "success")
+    return _print_answer(folder_jobs.analyze_file(spark, options.input, options.output, *labels, _settings(options)))
 
 
 def _folder(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -88,7 +87,7 @@ def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _tables(spark: SparkSession, options: argparse.Namespace) -> None:
     """Analyze the experiments in a folder with the tables experiment_catalog and experiment_rows."""
-    catalog, rows = (read_table(spark, options.input, name) for name in ("experiment_catalog", "experiment_rows"))
+    catalog, rows = _catalog_and_rows(spark, options)
     if options.experiment is None:
         _print_tally(catalog_jobs.analyze_catalog(catalog, rows, options.output, _settings(options)))
     else:
@@ -96,6 +95,13 @@ def _tables(spark: SparkSession, options: argparse.Namespace) -> None:
         _print_tally(catalog_jobs.analyze_entry(catalog, rows, options.output, *entry, _settings(options)))
 
 
+def _request(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Analyze the catalogued experiment that a path names, and print the answer as JSON."""
+    call = options.folder_id, options.path, options.name, options.partner
+    answer = request_jobs.serve_path(*_catalog_and_rows(spark, options), options.output, *call, _settings(options))
+    return _print_answer(answer.asDict())
+
+
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load all usable files under a folder into one table of text rows, and set the others aside."""
     print(f"Loaded {folder_jobs.ingest_folder(spark, options.input, options.output).count()} rows.")
@@ -127,8 +133,8 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made query on a folder of tables, and store its result under the query's name."""
     query = ready_made_queries()[options.query]
-    arguments = {"output_dir": options.output} if "output_dir" in inspect.signature(query).parameters else {}
-    result = query(spark, options.input, **arguments)
+    offered, accepted = {"output_dir": options.output, "run_time": log_time()}, inspect.signature(query).parameters
+    result = query(spark, options.input, **{name: value for name, value in offered.items() if name in accepted})
     with Store(spark, options.output).new_load() as load:
         load.write(options.query, result).show()
     print(f"Stored in {load.path(options.query)}")
@@ -141,6 +147,15 @@ def _list() -> int:
     return 0
 
 
+def _catalog_and_rows(spark: SparkSession, options: argparse.Namespace) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, options.input, "experiment_catalog"), read_table(spark, options.input, "experiment_rows")
+
+
+def _print_answer(answer: dict) -> int:
+    print(json.dumps(answer, ensure_ascii=False, indent=2))
+    return int(answer["status"] != "success")
+
+
 def _print_tally(outcomes: DataFrame) -> None:
     outcomes.groupBy("status", "recommendation").count().orderBy("status", "recommendation").show(truncate=False)
 
@@ -161,6 +176,8 @@ def _parser() -> argparse.ArgumentParser:
         "stream": {"choices": _STREAMS, "help": "what to keep current"},
         "input": {"help": "where to read from"},
         "output": {"help": "folder for tables, reports and the experiment log"},
+        "folder_id": {"type": int, "help": "the catalogue folder to look in"},
+        "path": {"help": "of the experiment's file; only its last part counts"},
         "--alpha": {"type": _probability, "default": DEFAULT_SETTINGS.significance_level, "help": "significance level"},
         "--confidence": {"type": _probability, "default": DEFAULT_SETTINGS.confidence_level, "help": "of intervals"},
         "--narrator": {"type": pkgutil.resolve_name, "metavar": "MODULE:FUNCTION", "help": "opens a language model"},
@@ -177,6 +194,7 @@ def _parser() -> argparse.ArgumentParser:
         "folder": (_folder, *paths, *levels),
         "watch": (_watch, *paths, *levels, "--every"),
         "tables": (_tables, *paths, *levels, "--experiment", *labels),
+        "request": (_request, *paths, "folder_id", "path", *levels, *labels),
         "ingest": (_ingest, *paths),
         "merge": (_merge, *paths),
         "register": (_register, *paths),

@@ -46,7 +46,7 @@ def draw_charts(bars: DataFrame) -> DataFrame:
 
 
 def _with_layout(bars: DataFrame) -> DataFrame:
-    """Add each bar's middle line ``y``, and the x of the plot's ``left`` edge, its ``zero`` line and the bar's ``tip``."""
+    """Add each bar's middle ``y``, and the x of the plot's ``left`` edge, the ``zero`` line and the bar's ``tip``."""
     image, chart = Window.partitionBy("experiment_id"), Window.partitionBy("experiment_id", "chart")
     measured = bars.withColumns({
         "n_bars": F.max("bar_no").over(image),
@@ -67,8 +67,8 @@ def _with_layout(bars: DataFrame) -> DataFrame:
 def _marks() -> Column:
     """The elements of one bar: name, zero line, bar and amount, under the chart's title if it is the first."""
     y, name = F.col("y"), _as_xml("user_group")
-    captions = {metric: f"{caption} by variant" for metric, caption, _ in CHARTS}
-    title = fill(f'<text x="{_MARGIN}" y="%s" font-weight="bold">%s</text>', y - _ROW_HEIGHT, label_of("chart", captions))
+    caption = label_of("chart", {metric: f"{measure} by variant" for metric, measure, _ in CHARTS})
+    title = fill(f'<text x="{_MARGIN}" y="%s" font-weight="bold">%s</text>', y - _ROW_HEIGHT, caption)
     return F.concat_ws(
         "\n",
         F.when(F.col("bar_no") == 1, title),
@@ -92,7 +92,7 @@ def _bar() -> Column:
 
 def _as_xml(text: str) -> Column:
     """The column ``text`` as the content of an XML element."""
-    printable = F.regexp_replace(text, r"[\p{Cntrl}￾￿]", " ")
+    printable = F.regexp_replace(text, r"[\p{Cntrl}\ufffe\uffff]", " ")
     for character, entity in {"&": "&amp;", "<": "&lt;", ">": "&gt;"}.items():
         printable = F.replace(printable, F.lit(character), F.lit(entity))
     return printable

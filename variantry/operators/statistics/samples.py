@@ -24,6 +24,7 @@ class Samples:
     def __init__(
         self, observations: DataFrame, metric: str = NET_REVENUE, keys: Sequence[str] = ("experiment_id",)
     ) -> None:
+        self.observations = observations
         self.keys = list(keys)
         self.variant_keys = [*keys, "user_group"]
         self.rows = observations.withColumn("value", F.expr(metric)).where(
@@ -42,6 +43,7 @@ class Samples:
             self.keys,
             ["value"],
             condense=lambda hot: hot.groupBy(*columns).agg(F.count("*").alias("n_rows")),
+            sized_by=self.observations,
         )
 
 

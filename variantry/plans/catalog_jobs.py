@@ -86,7 +86,7 @@ def publish_catalog_reports(
 
 
 def publish_catalog_charts(catalog: DataFrame, rows: DataFrame, output_dir: str) -> DataFrame:
-    """Draw the charts of every valid catalogue entry, into ``plots/`` beside its report, and return those that stand."""
+    """Draw every valid catalogue entry's charts into ``plots/`` beside its report, and return those that stand."""
     store, entries = Store(catalog.sparkSession, output_dir), publishing.as_entries(catalog)
     with store.new_load() as load:
         analysis = ValidatedAnalysis(entries, rows)

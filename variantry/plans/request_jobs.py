@@ -4,7 +4,9 @@ An experiment is analyzed once per job, however many ask for it. Since a large s
 for one experiment, results reach them through skew-safe lookups.
 """
 
-from pyspark.sql import DataFrame
+import secrets
+
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from variantry.functions.names import has_csv_suffix
@@ -46,8 +48,7 @@ def serve_requests(
     """Answer every request that ``output_dir`` has no answer to yet, and return those answers.
 
     Each gets one JSON response, failures included; a successful one also gets its report and one log row.
-    Retries, within the queue or in a later job, add nothing. For a single call on a file that is not
-    catalogued, see :func:`variantry.plans.folder_jobs.analyze_file`.
+    Retries, within the queue or in a later job, add nothing.
     """
     store, run_time = Store(requests.sparkSession, output_dir), log_time(run_time)
     with store.new_load() as load:
@@ -72,6 +73,23 @@ def serve_requests(
     return stored_answers
 
 
+def serve_path(
+    catalog: DataFrame,
+    rows: DataFrame,
+    output_dir: str,
+    folder_id: int,
+    dataset_path: str,
+    experiment_name: str | None = None,
+    partner: str | None = None,
+    settings: AnalysisSettings = DEFAULT_SETTINGS,
+) -> Row:
+    """:func:`serve_requests` for one call, made now. Its ``request_id`` is negative, to stay clear of a queue's."""
+    call = (-1 - secrets.randbits(62), folder_id, dataset_path, experiment_name, partner)
+    schema = "request_id bigint, folder_id bigint, dataset_path string, experiment_name string, partner string"
+    request = catalog.sparkSession.createDataFrame([call], schema).withColumn("requested_at", F.current_timestamp())
+    return serve_requests(request, catalog, rows, output_dir, settings).first()
+
+
 def read_responses(store: Store) -> DataFrame:
     """The JSON responses as nested, typed rows."""
     schema = f"request_id bigint, dataset_path string, reasons array<string>, {DOCUMENT_SCHEMA}"

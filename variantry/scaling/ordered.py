@@ -62,13 +62,15 @@ def ordered_parts(
     keys: Sequence[str],
     order: Sequence[str],
     condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    sized_by: DataFrame | None = None,
 ) -> list[DataFrame]:
     """The rows of ordinary groups and, if there are hot groups, their rows with a slice number.
 
     Slice numbers rise with ``order``, and rows that tie in it share a slice. ``condense`` may
-    pre-aggregate the hot rows, so that heavy ties cannot make a slice large.
+    pre-aggregate the hot rows, so that heavy ties cannot make a slice large. Groups are measured on
+    ``sized_by`` if that is given: a table that has at least their rows and is cheaper to read.
     """
-    hot_keys = find_hot_keys(rows, keys)
+    hot_keys = find_hot_keys(rows if sized_by is None else sized_by, keys)
     if not hot_keys:
         return [rows]
     spark, is_hot = rows.sparkSession, is_among(keys, hot_keys)

@@ -6,7 +6,8 @@ state these instead, and the file's own time in microseconds, as folder names::
 
     input/folder_id=12/file_id=3051/modified_at=1710290327000000/cupom_0042_parceiroA.csv
 
-Executors do the listing too: Spark's own file index is kept on one machine, and overlooks empty files.
+Tasks list and read the files themselves, because every delivery must get a status. Spark's file sources pass
+over empty files and names that start with '_' or '.', fail on a ':' in a name, and hold the listing on one machine.
 """
 
 from collections.abc import Iterator, Mapping
