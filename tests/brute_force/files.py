@@ -103,7 +103,7 @@ def typed(row):
     return row | amounts | {"obs_date": day_of(row["date_text"]), "buyers": int(row["buyers"])}
 
 
-def judge(rows):
+def outcome_of(rows):
     """The status of an experiment's text rows and, if they are valid, its variants and decision."""
     if not is_valid(rows):
         return defaultdict(lambda: None, status="invalid")
@@ -114,7 +114,7 @@ def judge(rows):
 @cache
 def file_outcomes(tables):
     return [
-        file | judge(list(canonical_rows(file))) | ({} if file["status"] == "ok" else {"status": file["status"]})
+        file | outcome_of(list(canonical_rows(file))) | ({} if file["status"] == "ok" else {"status": file["status"]})
         for file in checked_files(tables)
     ]
 
@@ -157,6 +157,6 @@ def catalog_outcomes(tables):
     """Every catalogue entry with its labels and judgement, by id."""
     rows = grouped(tables.rows("experiment_rows"), "experiment_id")
     return {
-        entry["experiment_id"]: judge(rows[entry["experiment_id"]]) | entry | labels(entry["file_name"])
+        entry["experiment_id"]: outcome_of(rows[entry["experiment_id"]]) | entry | labels(entry["file_name"])
         for entry in tables.rows("experiment_catalog")
     }

@@ -136,7 +136,7 @@ def _with_records(texts: DataFrame) -> DataFrame:
 
 
 def _with_status(split: DataFrame, synonyms: Mapping[str, str]) -> DataFrame:
-    """Name the columns after the file's ``first_record``, and judge the file."""
+    """Name the columns after the file's ``first_record``, and give the file its status."""
     named = split.withColumn("raw_headers", csv_text.split_cells(F.col("first_record"))).withColumns(
         {"column_names": canonical_names("raw_headers", synonyms), "is_csv": has_csv_suffix("file_name")}
     )

@@ -10,7 +10,7 @@ from variantry.operators.reporting.documents import document, nested_results
 from variantry.plans import publishing
 from variantry.plans.validated import ValidatedAnalysis
 from variantry.scaling.concurrency import run_together
-from variantry.scaling.scratch import materialize, scratch_scope
+from variantry.scaling.scratch import materialize
 from variantry.settings import DEFAULT_SETTINGS, AnalysisSettings
 from variantry.sources import hadoop_paths
 from variantry.sources.csv_folders import list_deliveries, read_deliveries
@@ -68,9 +68,10 @@ def analyze_folder(
     The two levels and any ``further_settings`` are those of :class:`AnalysisSettings`.
     """
     settings = AnalysisSettings(significance_level, confidence_level, **further_settings)
-    with scratch_scope(spark):
+    store = Store(spark, output_dir)
+    with store.new_load() as load:
         analysis = DeliveryAnalysis(newest_per_name(list_deliveries(spark, input_dir)), settings)
-        return _publish(analysis, Store(spark, output_dir), run_time)
+        return _publish(analysis, store, load, run_time)
 
 
 def analyze_file(
@@ -92,9 +93,10 @@ def analyze_file(
         return {"status": "unsupported_format", "reasons": ["is_a_folder"]}
 
     labels = {"experiment_name": F.lit(experiment_name or ""), "partner": F.lit(partner or "")}
-    with scratch_scope(spark):
-        analysis, run_time = DeliveryAnalysis(list_deliveries(spark, path).withColumns(labels), settings), log_time()
-        outcome = _publish(analysis, Store(spark, output_dir), run_time).first()
+    store, run_time = Store(spark, output_dir), log_time()
+    with store.new_load() as load:
+        analysis = DeliveryAnalysis(list_deliveries(spark, path).withColumns(labels), settings)
+        outcome = _publish(analysis, store, load, run_time).first()
         if outcome.status == "analyzed":
             result = analysis.entries.join(nested_results(analysis), "experiment_id")
             return json.loads(result.select(document(run_time)).first()[0])
@@ -114,9 +116,8 @@ def ingest_folder(spark: SparkSession, input_dir: str, output_dir: str) -> DataF
     return rows
 
 
-def _publish(analysis: DeliveryAnalysis, store: Store, run_time: str | None) -> DataFrame:
-    with store.new_load() as load:
-        outcomes = analysis.record(load)
-        reports = publishing.standing_reports(analysis, analysis.entries)
-        publishing.publish(store, load, analysis, outcomes, reports, run_time)
+def _publish(analysis: DeliveryAnalysis, store: Store, load: Load, run_time: str | None) -> DataFrame:
+    outcomes = analysis.record(load)
+    reports = publishing.standing_reports(analysis, outcomes.select(analysis.entries.columns))
+    publishing.publish(store, load, analysis, outcomes, reports, run_time)
     return outcomes

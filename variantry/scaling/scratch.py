@@ -56,11 +56,15 @@ def materialize_and_measure(table: DataFrame, label: str) -> tuple[DataFrame, in
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove, on leaving, the tables that :func:`materialize` wrote inside the block, and nothing else."""
     made: list[str] = []
-    token = _scoped_tables.set(made)
+    token, tag = _scoped_tables.set(made), f"variantry-{uuid.uuid4().hex}"
+    spark.sparkContext.addJobTag(tag)
     try:
         yield
     finally:
         _scoped_tables.reset(token)
+        spark.sparkContext.removeJobTag(tag)
+        # Adaptive execution lets a stage run on once it has no more use for it, and that stage may read these tables.
+        spark.sparkContext.cancelJobsWithTag(tag)
         for path in made:
             file_system, location = hadoop_paths.resolve(spark, path)
             file_system.delete(location, True)
