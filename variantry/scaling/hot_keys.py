@@ -19,6 +19,7 @@ from variantry.scaling.scratch import materialize_and_measure
 
 MAX_GROUP_ROWS = "spark.variantry.maxGroupRows"
 MAX_BROADCAST_BYTES = "spark.variantry.maxBroadcastBytes"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 # Beyond this many, no key can hold more than 1 / HOTTEST_KEYS of the rows, which a plain shuffle copes with.
 HOTTEST_KEYS = 10_000
@@ -35,8 +36,13 @@ def max_broadcast_bytes(spark: SparkSession) -> int:
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many tasks it takes to use the whole cluster."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    """How many tasks it takes to use the whole cluster: its cores, or the shuffle partitions if more were asked for.
+
+    Spark's default number of partitions says nothing about the cluster, so it counts only if that can still grow.
+    """
+    can_grow = spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true"
+    partitions = spark.conf.get(SHUFFLE_PARTITIONS) if can_grow else spark.conf.get(SHUFFLE_PARTITIONS, None)
+    return max(int(partitions or 1), spark.sparkContext.defaultParallelism)
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[Row]:

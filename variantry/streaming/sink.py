@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from variantry.scaling.hot_keys import SHUFFLE_PARTITIONS, task_count
 from variantry.sources.store import Load, Store, TableKeys
 
 # A session setting: after this many batches, the tables that a stream keeps reading are compacted.
@@ -64,6 +65,7 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
     No row is ever too late for these streams, so state is never evicted, and belongs on disk, not on the heap.
     """
     defaults = {
+        SHUFFLE_PARTITIONS: str(task_count(spark)),
         f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
         f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
