@@ -121,6 +121,18 @@ def test_after_compaction_tables_read_the_same_from_fewer_loads(spark, tmp_path)
     assert n_loads == {"appended": 2, "upserted": 2, "other": 3}
 
 
+def test_history_is_read_only_around_the_ids_in_use(spark, tmp_path, capsys):
+    store = Store(spark, str(tmp_path))
+    with store.new_load() as load:
+        load.write("items", spark.range(-10, 10_000))
+    ids = [-7, 0, 2, 9_000, 9_005]
+    history = store.with_history(spark.createDataFrame([(each,) for each in ids], "id long"), "items", ["id"])
+    assert sorted(row.id for row in history.collect()) == sorted(ids * 2)
+    history.explain("formatted")
+    assert "And(GreaterThanOrEqual(id,9000),LessThanOrEqual(id,9005))" in capsys.readouterr().out
+    assert store.with_history(spark.range(0), "items", ["id"]).isEmpty()
+
+
 def test_names_from_data_cannot_lead_out_of_the_output_folder(spark, tmp_path):
     places = [("a", "plain é.md"), ("../..", "up.md"), ("a", "../../up.md"), ("a", ".."), ("", "ç" * 400 + ".md")]
     files = spark.createDataFrame([(*place, "x") for place in places], ["folder", "name", "content"])

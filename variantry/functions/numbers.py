@@ -1,5 +1,6 @@
 """Rounding and formatting of doubles. Arguments are column names or short SQL expressions."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -33,13 +34,18 @@ def ratio(numerator: str, denominator: str, digits: int) -> Column:
 
 
 def grouped_text(value: str, digits: int) -> Column:
-    """The number with thousands commas, like '1,234.50', whatever the machine's locale."""
-    return F.format_number(rounded(value, digits), digits)
+    """The number, :func:`rounded`, with thousands commas, like '1,234.50', whatever the machine's locale."""
+    # Java's formatter rounds alike, except below the last shown digit: there it can err, or print a negative zero.
+    unit, half = float(f"1e-{digits}"), float(f"5e-{digits + 1}")
+    least_shown = half if round(half, digits) else math.nextafter(half, 1)
+    x = f"double({value})"
+    safe = f"IF(abs({x}) < {least_shown!r}D, 0D, signum({x}) * greatest(abs({x}), {unit!r}D))"
+    return F.expr(f"format_number({safe}, {digits})")
 
 
 def plain_text(value: str, digits: int) -> Column:
     """The number with a fixed count of decimals and no commas."""
-    return F.translate(grouped_text(value, digits), ",", "")
+    return F.replace(grouped_text(value, digits), F.lit(","))
 
 
 def money_text(value: str, digits: int = 2) -> Column:

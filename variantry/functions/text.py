@@ -18,7 +18,7 @@ def strip(text: Column | str) -> Column:
 
 def title_case(text: Column | str) -> Column:
     """Capitalise every run of letters, also after digits and punctuation: 'app-2x oLÁ' gives 'App-2X Olá'."""
-    runs = F.regexp_extract_all(text, F.lit(f"[{_CASED}]+|[^{_CASED}]+"), 0)
+    runs = F.regexp_extract_all(text, F.lit(f"[{_CASED}]+[^{_CASED}]*|[^{_CASED}]+"), 0)
     return F.array_join(F.transform(runs, lambda run: F.initcap(run)), "")
 
 

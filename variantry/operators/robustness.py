@@ -80,22 +80,24 @@ def _with_both_decisions(
 
 
 def adjust_for_false_discoveries(tests: DataFrame, rate: float = 0.05) -> DataFrame:
-    """Add the Benjamini-Hochberg ``q_value`` to the rows with a ``p_value``, taking them all as one family."""
+    """Add the Benjamini-Hochberg ``q_value`` to the rows with a ``p_value``, within each ``family`` of tests.
+
+    Only distinct p-values are scanned, from the greatest down, and a family with very many of them in slices.
+    """
     tested = tests.where("p_value IS NOT NULL")
-    levels = tested.groupBy("p_value").agg(F.count("*").alias("n_tests"))
-    falling = levels.selectExpr("*", "0 AS family", "-p_value AS falling_p")
+    levels = tested.groupBy("family", "p_value").agg(F.count("*").alias("n_tests"))
+    keys, order = ["family"], ["falling_p"]
 
     def adjust(part: DataFrame) -> DataFrame:
-        counted = running(part, ["family"], ["falling_p"], {"n_above": total("n_tests")}, {"m": total("n_tests")})
+        counted = running(part, keys, order, before={"n_above": total("n_tests")}, overall={"m": total("n_tests")})
         ranked = counted.selectExpr("*", "m - n_above AS p_rank", "m * p_value / (m - n_above) AS bound")
-        return running(ranked, ["family"], ["falling_p"], {"bound_above": smallest("bound")})
+        return running(ranked, keys, order, before={"bound_above": smallest("bound")})
 
-    adjusted = reunite(map(adjust, ordered_parts(falling, ["family"], ["falling_p"])))
+    adjusted = reunite(map(adjust, ordered_parts(levels.withColumn("falling_p", -F.col("p_value")), keys, order)))
     # m * p / m can come out one bit under p.
-    q_values = adjusted.selectExpr("p_value", "p_rank", "greatest(least(bound, bound_above), p_value) AS q_value")
-    return join_lookup(tested, q_values, ["p_value"]).selectExpr(
-        *tests.columns, "p_rank", "q_value", f"q_value < {rate}D AS is_discovery"
-    )
+    q_value = F.greatest(F.least("bound", "bound_above"), "p_value").alias("q_value")
+    q_values = adjusted.select("family", "p_value", "p_rank", q_value)
+    return join_lookup(tested, q_values, ["family", "p_value"]).withColumn("is_discovery", F.col("q_value") < rate)
 
 
 def sample_sizes_for_power(
@@ -113,7 +115,6 @@ def sample_sizes_for_power(
         f"explode(sequence({lower_bound}, {lower_bound} + {math.ceil(z_level**2 + z_power**2) + 2})) AS n",
     )
     quantiles = student_quantile(upper, "2 * n - 2") + student_quantile(power, "2 * n - 2")
-    sizes = tried.withColumn("quantiles", quantiles).groupBy("experiment_id", "effect_d", "n_now").agg(
-        F.expr("min(n) FILTER (WHERE n >= 2 * pow(quantiles, 2) / pow(effect_d, 2)) AS n_required")
-    )
+    enough = tried.where(F.col("n") >= 2 * quantiles**2 / F.col("effect_d") ** 2)
+    sizes = enough.groupBy("experiment_id", "effect_d", "n_now").agg(F.min("n").alias("n_required"))
     return sizes.selectExpr("*", "greatest(n_required - n_now, 0) AS n_more")

@@ -11,7 +11,7 @@ One shuffle of the values yields moments, normality and pooled ranks, which sett
 are shuffled again only for the pairs of significant Kruskal-Wallis experiments.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -27,7 +27,7 @@ from variantry.operators.statistics.samples import (
     packed,
     variant_pairs,
 )
-from variantry.scaling.ordered import reunite
+from variantry.scaling.ordered import is_sliced, reunite
 from variantry.scaling.scratch import materialize
 from variantry.settings import DEFAULT_SETTINGS, AnalysisSettings
 
@@ -41,8 +41,16 @@ _TEST_METHOD = """
     END"""
 
 
-def summarize_variants(samples: Samples, settings: AnalysisSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """One row per variant with its moments, its pooled rank aggregates and its ``normality``."""
+def summarize_variants(
+    samples: Samples,
+    settings: AnalysisSettings = DEFAULT_SETTINGS,
+    in_scope: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
+    """One row per variant with its moments, its pooled rank aggregates and its ``normality``.
+
+    ``in_scope`` may leave experiments out by a join. Ordinary ones drop out in the shuffle that ranks
+    them, and hot ones once they are summaries.
+    """
 
     def summarize(part: DataFrame) -> DataFrame:
         ordered = ranks.order_statistics(ranks.with_mid_ranks(part, samples.keys), samples.variant_keys)
@@ -50,7 +58,8 @@ def summarize_variants(samples: Samples, settings: AnalysisSettings = DEFAULT_SE
             *moment_aggregates(), *ranks.rank_aggregates(), *normality.shapiro_aggregates()
         )
 
-    return normality.with_normality(reunite(map(summarize, samples.parts)), settings.normality_level)
+    summaries = (in_scope(summarize(part)) if is_sliced(part) else summarize(in_scope(part)) for part in samples.parts)
+    return normality.with_normality(reunite(summaries), settings.normality_level)
 
 
 def chosen_tests(variants: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -116,14 +125,14 @@ class Inference:
         self.only = only
         self.keys = samples.keys
 
-    def in_scope(self, summaries: DataFrame) -> DataFrame:
-        """Of a table with a few rows per experiment, those of the experiments to test."""
-        return summaries if self.only is None else summaries.join(self.only, self.keys, "semi")
+    def in_scope(self, rows: DataFrame) -> DataFrame:
+        """Those ``rows`` that belong to the experiments to test. No experiment may be hot in them."""
+        return rows if self.only is None else rows.join(self.only, self.keys, "semi")
 
     @cached_property
     def variants(self) -> DataFrame:
         """See :func:`summarize_variants`."""
-        return materialize(self.in_scope(summarize_variants(self.samples, self.settings)), "variants")
+        return materialize(summarize_variants(self.samples, self.settings, self.in_scope), "variants")
 
     @cached_property
     def experiments(self) -> DataFrame:

@@ -1,7 +1,7 @@
 """Experiments over time: gaps, unequal exposure, changes of leader and early stopping.
 
-Everything here starts from one row per variant and day. However many observations an experiment has,
-its windows therefore hold no more than its variants times the days of the calendar.
+Windows here run on one row per variant and day. However many observations an experiment has, they
+therefore hold no more than its variants times the days of the calendar.
 """
 
 from pyspark.sql import DataFrame, Window

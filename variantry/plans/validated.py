@@ -15,7 +15,7 @@ class ValidatedAnalysis(Analysis):
     """The analysis of those of the ``experiments`` whose text ``rows`` pass validation.
 
     The text is parsed once, into a narrow table of each row's faults and numbers. Invalid experiments
-    drop out where rows have become summaries, so the rows are not shuffled just to leave some behind.
+    drop out in shuffles that the analysis needs anyway, so no rows are moved just to leave some behind.
 
     Attributes:
         checked: the ``n_rows`` and ``errors`` of each of the ``experiments``.

@@ -64,8 +64,8 @@ def false_discovery_control(spark: SparkSession, tables_dir: str) -> DataFrame:
     Among thousands of experiments, one in twenty of those without any effect still tests as significant. One
     row per experiment with a p-value; it ``is_discovery`` if its ``q_value`` is below 0.05.
     """
-    p_values = materialize(headline_tests(spark, tables_dir).select("experiment_id", "p_value"), "p-values")
-    return robustness.adjust_for_false_discoveries(p_values)
+    tests = headline_tests(spark, tables_dir).selectExpr("experiment_id", "p_value", "'all experiments' AS family")
+    return robustness.adjust_for_false_discoveries(materialize(tests, "p-values")).drop("family")
 
 
 def partner_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:

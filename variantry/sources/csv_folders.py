@@ -58,7 +58,7 @@ def list_deliveries(spark: SparkSession, input_path: str) -> DataFrame:
         "file_name": F.substring_index("path", "/", -1),
         "directory": F.regexp_replace(F.substr("path", F.lit(len(root.rstrip("/")) + 2)), r"[^/]+\z", ""),
     })
-    placed = files.withColumn("folder", F.rtrim(F.regexp_replace("directory", _LABEL, ""), F.lit("/")))
+    placed = files.withColumn("folder", F.btrim(F.regexp_replace("directory", _LABEL, ""), F.lit("/")))
     deliveries = placed.select(
         F.coalesce(_stated("file_id"), F.xxhash64("path", "size", "modified_micros")).alias("file_id"),
         F.coalesce(_stated("folder_id"), F.xxhash64("folder")).alias("folder_id"),

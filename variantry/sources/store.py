@@ -13,11 +13,12 @@ from contextlib import contextmanager
 from functools import partial
 from posixpath import dirname
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from variantry.scaling.concurrency import run_together
-from variantry.scaling.hot_keys import join_lookup
+from variantry.scaling.hot_keys import Lookup
 from variantry.scaling.scratch import scratch_scope
 from variantry.sources import hadoop_paths
 
@@ -95,10 +96,16 @@ class Store:
         return rows.join(self.read(table).select(*keys), list(keys), "anti") if self.has_table(table) else rows
 
     def with_history(self, rows: DataFrame, table: str, keys: Sequence[str], current_only: bool = False) -> DataFrame:
-        """``rows`` together with the stored rows that share a key with them: all, or only the current ones."""
+        """``rows`` together with the stored rows that share a key with them: all, or only the current ones.
+
+        If the first key is an id and the table was written sorted by it, the rows of far-off ids are not read.
+        """
         if not self.has_table(table):
             return rows
-        history = join_lookup(self.read(table), rows.select(*keys).distinct(), keys, "semi")
+        touched, stored = Lookup(rows.select(*keys).distinct(), keys), self.read(table)
+        if isinstance(stored.schema[keys[0]].dataType, IntegralType):
+            stored = stored.where(_in_ranges_of(touched.table, keys[0]))
+        history = touched.join(stored, "semi")
         return rows.unionByName(_from_last_load(history, keys) if current_only else history.drop("load"))
 
     def compact(self, tables: TableKeys) -> None:
@@ -123,3 +130,14 @@ class Store:
 def _from_last_load(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     newest_first = Window.partitionBy(*keys).orderBy(F.desc("load"))
     return rows.withColumn("age", F.row_number().over(newest_first)).where("age = 1").drop("load", "age")
+
+
+def _in_ranges_of(rows: DataFrame, key: str) -> Column:
+    """A filter that covers every ``key`` of ``rows`` and that Parquet can check against its statistics.
+
+    Ids grow with time, so those in use are mostly recent, with a few long-lived ones far below. One range
+    per power of two keeps these apart, and makes at most 128 ranges.
+    """
+    magnitude = F.floor(F.signum(key) * F.log2(F.abs(F.col(key).cast("double")) + 1))
+    ranges = rows.dropna(subset=key).groupBy(magnitude).agg(F.min(key), F.max(key)).collect()
+    return F.expr(" OR ".join(f"({key} >= {low}L AND {key} <= {high}L)" for _, low, high in ranges) or "false")

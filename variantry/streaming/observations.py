@@ -64,8 +64,8 @@ def track_decisions(
     """
 
     def refresh(load: Load, batch: DataFrame) -> None:
-        touched = store.with_history(load.write("values", batch), "values", ["experiment_id"])
-        values = materialize(touched, "values")
+        arrived = load.write("values", batch.sortWithinPartitions("experiment_id"))
+        values = materialize(store.with_history(arrived, "values", ["experiment_id"]), "values")
         decided = decide(Inference(Samples(values, "value"), settings))
         sizes = values.groupBy("experiment_id").agg(F.count("*").alias("n_rows"))
         load.write("live_decisions", sizes.join(decided, "experiment_id", "left").selectExpr(

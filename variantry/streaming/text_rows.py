@@ -24,7 +24,7 @@ def track_validity(feed: DataFrame, store: Store, every: str | None = None) -> S
         sizes = validation.without_markers(batch).groupBy("experiment_id", "user_group", "partner").agg(
             F.count("*").alias("n_rows")
         )
-        tallies = faults.unionByName(sizes, allowMissingColumns=True)
+        tallies = faults.unionByName(sizes, allowMissingColumns=True).sortWithinPartitions("experiment_id")
         touched = store.with_history(load.write("tallies", tallies), "tallies", ["experiment_id"])
         statuses = touched.groupBy("experiment_id").agg(
             F.sum("n_rows").alias("n_rows"),
