@@ -15,6 +15,8 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "6g",
         "spark.default.parallelism": "4",
         "spark.sql.shuffle.partitions": "4",
+        # Generated code that fails to compile would otherwise only make a query slow.
+        "spark.sql.codegen.fallback": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     })
     session.sparkContext.setLogLevel("ERROR")

@@ -93,6 +93,17 @@ def test_free_form_requests(spark, tiny_limits, tmp_path):
     assert [(row.basis, row.experiment_id) for row in result] == [turn[1:] for turn in script] + [("none", None)]
 
 
+def test_a_request_means_the_best_fit_among_the_datasets_of_its_time(spark, tmp_path):
+    names = ["frete_norte.csv", "frete_leste.csv", "frete_sul.csv", "frete_oeste.csv"]
+    catalog = [
+        {"experiment_id": n, "folder_id": 1, "file_name": name, "added_at": START + timedelta(minutes=n)}
+        for n, name in enumerate(names, 1)
+    ]
+    tables = Tables.write(tmp_path, chat_messages=conversation(*["frete do sul"] * 5), experiment_catalog=catalog)
+    result = sorted(chat.resolve_chat_references(spark, tables.folder).collect())
+    assert [row[2:] for row in result] == [("none", None), ("name", 1), ("ambiguous", None), ("name", 3), ("name", 3)]
+
+
 def test_named_datasets_agree_with_the_hosted_model_more_often_than_keyword_matches_do(spark, sample):
     # The logged replies are noisy: one in five names another file even when the user typed the exact name.
     entries, logged = brute.entries_by_name(sample), {}

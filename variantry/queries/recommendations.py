@@ -37,7 +37,7 @@ def required_sample_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     it lacks of ``n_required``.
     """
     decided = decisions.decide_two_variant_experiments(Inference(revenue_samples(spark, tables_dir)))
-    return robustness.sample_sizes_for_power(decided)
+    return robustness.sample_sizes_for_power(materialize(decided, "decisions"))
 
 
 def significance_level_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:

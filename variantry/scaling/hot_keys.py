@@ -96,6 +96,7 @@ class Lookup:
         measured = entries.where(is_among(self.keys, hot_keys)).select(
             F.xxhash64(*self.keys), F.octet_length(F.to_json(F.struct("*")))
         )
+        # Two numbers for each of at most HOTTEST_KEYS entries.
         n_bytes = dict(measured.collect())
         totals = list(accumulate(n_bytes.get(key.key_hash, 0) for key in hot_keys))
         return hot_keys[:max(bisect_right(totals, max_broadcast_bytes(entries.sparkSession)), 1)]
