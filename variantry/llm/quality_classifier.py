@@ -47,9 +47,9 @@ class ClassifierSettings:
     epochs: int = 3
     #: A small shard is gone through again until it has made so many updates in an epoch.
     min_updates: int = 2_000
-    learning_rate: float = 1.0
-    smoothing: float = 0.1
-    l1: float = 0.01
+    learning_rate: float = 8.0
+    smoothing: float = 1.0
+    l1: float = 0.3
     l2: float = 0.01
 
 
@@ -112,8 +112,8 @@ def train_classifier(
 def ngram_features(texts: pa.Array, settings: ClassifierSettings) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The sparse unit vectors of UTF-8 ``texts``, as the text, hash bucket and value of each entry, in that order.
 
-    A word is a run of letters and digits, or of punctuation, with its case. One that repeats the word before it
-    becomes a ditto mark, so that stutter looks alike whatever the word. A value is the root of a bucket's share.
+    A word is a run of letters and digits, or of punctuation, with its case. A run of letters that repeats the
+    last becomes a ditto mark, so stutter looks alike whatever the word. A value is the root of a bucket's share.
     """
     data, bounds = byte_view(texts)
     kinds = _BYTE_KINDS[data]
@@ -125,7 +125,8 @@ def ngram_features(texts: pa.Array, settings: ClassifierSettings) -> tuple[np.nd
     starts = edges[:-1][is_word]
     words = hash_spans(data, starts, edges[1:][is_word])
     owners = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(starts, bounds)))
-    words[1:][(words[1:] == words[:-1]) & (owners[1:] == owners[:-1])] = _DITTO
+    spelt = np.flatnonzero(kinds[starts] == 1)
+    words[spelt[1:][(np.diff(words[spelt]) == 0) & (np.diff(owners[spelt]) == 0)]] = _DITTO
 
     entries = []
     for length in range(1, settings.max_ngram + 1):
