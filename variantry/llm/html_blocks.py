@@ -33,6 +33,7 @@ _FURNITURE_NAME = re.compile(
 _ARTICLE_NAME = re.compile(r"\b(?:article|main|content|post|entry|story)\b")
 # Names like "has-sidebar" or "tag-social" say what an element comes with, not what it is.
 _MODIFIER = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S+")
+_MARKUP_START = re.compile(r"<[a-zA-Z/!?]")
 _WORD_JOINT = re.compile(r"[_\d]|(?<=[a-z])(?=[A-Z])")
 
 
@@ -54,7 +55,7 @@ def text_blocks(html: str) -> list[Block]:
     Any input will do: tags may be unclosed, stray or cut off.
     """
     flattener = _Flattener()
-    flattener.feed(html.removeprefix("﻿"))
+    flattener.feed(html.removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}"))
     flattener.close()
     return flattener.blocks
 
@@ -129,6 +130,9 @@ class _Flattener(HTMLParser):
         return self.parse_bogus_comment(i, report)
 
     def close(self) -> None:
+        # Like a browser, drop a tag or comment that the end of the page cuts off.
+        if _MARKUP_START.match(self.rawdata):
+            self.rawdata = ""
         super().close()
         while len(self._open) > 1:
             self.handle_endtag(self._open[-1].tag)
