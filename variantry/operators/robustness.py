@@ -26,7 +26,7 @@ def sweep_levels(
 
     A p-value does not depend on the level, so all tests run once, for the loosest one.
     """
-    inference = Inference(samples, replace(settings, significance_level=max(percents) / 100))
+    inference = Inference(samples.histogram(), replace(settings, significance_level=max(percents) / 100))
     each_level = F.explode(F.lit(list(percents)).cast("array<bigint>"))
     level, keys = "alpha_percent / 100", [*samples.keys, "alpha_percent"]
 
@@ -69,7 +69,7 @@ def _with_both_decisions(
     columns = ["experiment_id", "user_group", "value"]
     both = all_values.select(*columns, F.lit(False).alias("is_clean")).union(clean_values.select(*columns, F.lit(True)))
     versions = Samples(affected.join(both, "semi"), "value", ["experiment_id", "is_clean"])
-    compared = decisions.decide(Inference(versions, settings)).groupBy("experiment_id").agg(
+    compared = decisions.decide(Inference(versions.histogram(), settings)).groupBy("experiment_id").agg(
         F.min_by("recommendation", "is_clean").alias("recommendation"),
         F.min_by("winning_variant", "is_clean").alias("winning_variant"),
         F.max_by("recommendation", "is_clean").alias("clean_recommendation"),

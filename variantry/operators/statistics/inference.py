@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from variantry.functions.numbers import rounded
 from variantry.operators.statistics import normality, omnibus, ranks, two_sample
 from variantry.operators.statistics.samples import (
+    Histogram,
     Samples,
     best_by,
     moment_aggregates,
@@ -42,7 +43,7 @@ _TEST_METHOD = """
 
 
 def summarize_variants(
-    samples: Samples,
+    samples: Samples | Histogram,
     settings: AnalysisSettings = DEFAULT_SETTINGS,
     in_scope: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
@@ -112,13 +113,13 @@ class Inference:
     """All tests on one set of samples. Tables that several results build on are computed once and stored.
 
     Args:
-        samples: the values to compare.
+        samples: the values to compare. They are read several times, so pass a histogram unless they are stored.
         settings: the levels of the tests.
         only: the keys of the experiments to test, if not all of them.
     """
 
     def __init__(
-        self, samples: Samples, settings: AnalysisSettings = DEFAULT_SETTINGS, only: DataFrame | None = None
+        self, samples: Samples | Histogram, settings: AnalysisSettings = DEFAULT_SETTINGS, only: DataFrame | None = None
     ) -> None:
         self.samples = samples
         self.settings = settings

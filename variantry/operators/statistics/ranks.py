@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from variantry.operators.statistics.samples import Samples, variant_pairs
+from variantry.operators.statistics.samples import Histogram, Samples, variant_pairs
 from variantry.scaling.hot_keys import Lookup, max_group_rows, task_count
 from variantry.scaling.ordered import SLICE, is_sliced, largest, reunite, running, smallest, total
 from variantry.scaling.scratch import materialize
@@ -42,15 +42,15 @@ def with_sample_positions(part: DataFrame, variant_keys: Sequence[str]) -> DataF
 
 def order_statistics(part: DataFrame, variant_keys: Sequence[str]) -> DataFrame:
     """One row per single value, with its position ``order_no`` in its variant's sorted sample."""
-    placed = with_sample_positions(part, variant_keys)
-    if not is_sliced(part):
-        return placed.withColumn("order_no", F.expr("n_before + 1"))
-    # A row of a hot experiment can stand for billions of equal values: cut it up and spread it first.
-    step = max_group_rows(part.sparkSession)
-    stretches = placed.withColumn("start", F.expr(f"explode(sequence(n_before + 1, n_before + n_rows, {step}))"))
-    spread = stretches.repartition(task_count(part.sparkSession), *variant_keys, "start")
-    positions = F.expr(f"explode(sequence(start, least(start + {step - 1}, n_before + n_rows)))")
-    return spread.withColumn("order_no", positions).withColumn("n_rows", F.expr("1L")).drop("start")
+    placed, first, last = with_sample_positions(part, variant_keys), "n_before + 1", "n_before + n_rows"
+    if is_sliced(part):
+        # A row of a hot experiment can stand for billions of equal values: cut it up and spread it first.
+        step = max_group_rows(part.sparkSession)
+        stretches = placed.withColumn("start", F.expr(f"explode(sequence({first}, {last}, {step}))"))
+        placed = stretches.repartition(task_count(part.sparkSession), *variant_keys, "start")
+        first, last = "start", f"least(start + {step - 1}, {last})"
+    positions = F.expr(f"explode(sequence({first}, {last}))")
+    return placed.withColumn("order_no", positions).withColumn("n_rows", F.expr("1L")).drop("start")
 
 
 def exact_quantiles(samples: Samples, **shares: float) -> DataFrame:
@@ -99,15 +99,15 @@ def pair_ranks(parts: Sequence[DataFrame], pairs: DataFrame, keys: Sequence[str]
     sides = pairs.selectExpr(*keys, "stack(2, group_a, group_b, group_b, group_a) AS (user_group, rival)")
     rivals = Lookup(sides.groupBy(*variant_keys).agg(F.collect_list("rival").alias("rivals")), variant_keys)
 
-    def copies(values: DataFrame) -> DataFrame:
-        return rivals.join(values).withColumn("rival", F.explode("rivals")).selectExpr(
+    def copies(values: DataFrame, is_hot: bool) -> DataFrame:
+        return rivals.join(values, is_skewed=is_hot).withColumn("rival", F.explode("rivals")).selectExpr(
             *values.columns, "least(user_group, rival) AS group_a", "greatest(user_group, rival) AS group_b"
         )
 
     def ranked(part: DataFrame) -> DataFrame:
         if not is_sliced(part):
-            return with_mid_ranks(copies(part), pair_keys)
-        in_blocks = with_mid_ranks(copies(_as_blocks(part, variant_keys)), [*pair_keys, "block"])
+            return with_mid_ranks(copies(part, is_hot=False), pair_keys)
+        in_blocks = with_mid_ranks(copies(_as_blocks(part, variant_keys), is_hot=True), [*pair_keys, "block"])
         return in_blocks.withColumn("n_tied", F.when(F.col("block") != _ACROSS_SLICES, F.col("n_tied")))
 
     return reunite(ranked(part).groupBy(*pair_keys).agg(*rank_aggregates("user_group = group_a")) for part in parts)
@@ -124,27 +124,14 @@ def _as_blocks(sliced: DataFrame, variant_keys: Sequence[str]) -> DataFrame:
     return sliced.withColumnRenamed(SLICE, "block").unionByName(sizes.withColumn("block", F.lit(_ACROSS_SLICES)))
 
 
-def approximate_superiority(samples: Samples, n_points: int = 256) -> DataFrame:
+def superiority(histogram: Histogram) -> DataFrame:
     """For each pair of variants, the share of value pairs in which ``group_a`` is above, ties counting half.
 
-    The samples of hot experiments are first thinned to ``n_points`` evenly spaced order statistics, so
-    the cost of their pairs does not depend on their size. The result is repeatable and off by at most
-    1 / ``n_points``. Ordinary experiments would gain nothing by that, and are compared exactly.
+    Only distinct values are ranked, by one exact method whatever the size of an experiment.
     """
-
-    def thinned(part: DataFrame) -> DataFrame:
-        def weight_within(n_values: str) -> str:
-            spacing = f"greatest(sample_size / {n_points}, 1)"
-            return f"round(({n_values}) / {spacing}) * {spacing}"
-
-        weight = f"{weight_within('n_before + n_rows')} - {weight_within('n_before')} AS n_rows"
-        placed = with_sample_positions(part, samples.variant_keys)
-        return placed.selectExpr(*samples.variant_keys, "value", weight).where("n_rows > 0")
-
-    pair_keys = [*samples.keys, "group_a", "group_b"]
-    sizes = materialize(samples.rows.groupBy(*samples.variant_keys).count(), "sample-sizes")
-    pairs = variant_pairs(sizes, samples.keys).selectExpr(*pair_keys, "a.count AS n_a", "b.count AS n_b")
-    points = [thinned(part) if is_sliced(part) else part for part in samples.parts]
-    return pairs.join(pair_ranks(points, pairs, samples.keys), pair_keys).selectExpr(
+    pair_keys = [*histogram.keys, "group_a", "group_b"]
+    sizes = histogram.counts.groupBy(*histogram.variant_keys).agg(F.sum("n_rows").alias("n"))
+    pairs = materialize(variant_pairs(sizes, histogram.keys).selectExpr(*pair_keys, "a.n n_a", "b.n n_b"), "pairs")
+    return pairs.join(pair_ranks(histogram.parts, pairs, histogram.keys), pair_keys).selectExpr(
         *pairs.columns, "least(greatest(0.5D + rank_excess / n_a / n_b, 0), 1) AS superiority"
     )

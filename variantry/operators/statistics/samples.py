@@ -6,10 +6,14 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from variantry.scaling.hot_keys import find_hot_keys, join_lookup
 from variantry.scaling.ordered import ordered_parts
+from variantry.scaling.scratch import materialize
 
 NET_REVENUE = "commission - cashback"
 QUANTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
+# Variants are paired block by block, so that the pairs of one experiment can spread over tasks.
+PAIR_BLOCK = 128
 
 
 class Samples:
@@ -19,14 +23,20 @@ class Samples:
         observations: typed rows with the ``keys`` and ``user_group``.
         metric: a column name or SQL expression. Rows where it or the variant is null are left out.
         keys: the columns that identify an experiment.
+        sizes: the experiments' keys and ``n_rows``, if they are known. That saves a pass over the observations.
     """
 
     def __init__(
-        self, observations: DataFrame, metric: str = NET_REVENUE, keys: Sequence[str] = ("experiment_id",)
+        self,
+        observations: DataFrame,
+        metric: str = NET_REVENUE,
+        keys: Sequence[str] = ("experiment_id",),
+        sizes: DataFrame | None = None,
     ) -> None:
         self.observations = observations
         self.keys = list(keys)
         self.variant_keys = [*keys, "user_group"]
+        self.sizes = sizes
         self.rows = observations.withColumn("value", F.expr(metric)).where(
             "user_group IS NOT NULL AND value IS NOT NULL"
         )
@@ -37,14 +47,40 @@ class Samples:
 
         Hot experiments are reduced to one row per variant and distinct value before they are sliced.
         """
-        columns = [*self.variant_keys, "value"]
-        return ordered_parts(
-            self.rows.selectExpr(*columns, "1L AS n_rows"),
-            self.keys,
-            ["value"],
-            condense=lambda hot: hot.groupBy(*columns).agg(F.count("*").alias("n_rows")),
-            sized_by=self.observations,
-        )
+        values = self.rows.selectExpr(*self.variant_keys, "value", "1L AS n_rows")
+        hot_keys = find_hot_keys(self.observations, self.keys, self.sizes)
+        return ordered_parts(values, self.keys, ["value"], self._tallied, hot_keys)
+
+    def histogram(self) -> "Histogram":
+        """The same values, read once and stored, for work that goes over them several times."""
+        return Histogram(materialize(self._tallied(self.rows), "histogram"), self.keys)
+
+    def _tallied(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.variant_keys, "value").agg(F.count("*").alias("n_rows"))
+
+
+class Histogram:
+    """Samples as stored ``counts``: the ``n_rows`` of each variant and ``value``, none of them null.
+
+    Sizes, moments and all ranks follow from it, so nothing that starts here reads the observations again.
+    """
+
+    def __init__(self, counts: DataFrame, keys: Sequence[str] = ("experiment_id",)) -> None:
+        self.counts = counts
+        self.keys = list(keys)
+        self.variant_keys = [*keys, "user_group"]
+
+    @cached_property
+    def parts(self) -> list[DataFrame]:
+        """See :attr:`Samples.parts`."""
+        hot_keys = find_hot_keys(self.counts, self.keys, sizes=self.counts)
+        return ordered_parts(self.counts, self.keys, ["value"], hot_keys=hot_keys)
+
+    def having(self, condition: str) -> "Histogram":
+        """Only the experiments whose ``n_variants`` meets the SQL ``condition``, so that no others get sorted."""
+        experiments = self.counts.groupBy(*self.keys).agg(F.count_distinct("user_group").alias("n_variants"))
+        kept = join_lookup(self.counts, experiments.where(condition), self.keys, "semi")
+        return Histogram(materialize(kept, "histogram"), self.keys)
 
 
 def moment_aggregates() -> list[Column]:
@@ -104,7 +140,15 @@ def variant_pairs(variants: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     Only the one-row summaries of the variants are paired, never their observations.
     """
-    pairs = packed(variants, keys, "a").join(packed(variants, keys, "b"), list(keys))
+    experiment = f"PARTITION BY {', '.join(keys)}"
+    blocks = packed(variants, keys, "variant").selectExpr(
+        "*",
+        f"(row_number() OVER ({experiment} ORDER BY variant.user_group) - 1) DIV {PAIR_BLOCK} AS block",
+        f"(count(*) OVER ({experiment}) - 1) DIV {PAIR_BLOCK} AS last",
+    )
+    firsts = blocks.selectExpr(*keys, "variant AS a", "block AS block_a", "explode(sequence(block, last)) AS block_b")
+    seconds = blocks.selectExpr(*keys, "variant AS b", "explode(sequence(0, block)) AS block_a", "block AS block_b")
+    pairs = firsts.join(seconds, [*keys, "block_a", "block_b"]).drop("block_a", "block_b")
     return name_sides(pairs.where("a.user_group < b.user_group"))
 
 

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from variantry.functions.cells import CELLS, MONEY_CELLS, calendar_day, is_count, is_whole_money, present
 
 MIN_VARIANTS = 2
+LINE_DIGEST = ("line_high", "line_low")
 
 # Every fault that a single cell can have.
 CELL_FAULTS = (
@@ -50,12 +51,17 @@ def faulty_rows(rows: DataFrame) -> DataFrame:
     return with_faults(rows).where("faults != ''").select(*rows.columns, F.split("faults", ",").alias("reasons"))
 
 
+def with_line_digest(rows: DataFrame) -> DataFrame:
+    """Add ``LINE_DIGEST``: 128 bits that are equal for lines which agree in all seven cells, missing ones alike."""
+    cells = [F.coalesce(present(cell), F.lit("")) for cell in CELLS]
+    return rows.withColumns({half: F.xxhash64(F.lit(seed), *cells) for seed, half in enumerate(LINE_DIGEST)})
+
+
 def repeated_lines(rows: DataFrame, *aggregates: Column) -> DataFrame:
-    """One row per set of lines that agree in all seven cells; ``n_extra`` is its size minus one."""
-    # One key hashes and shuffles faster than seven. UTF-8 text has no byte FF, so no two lines run together.
-    cells = ", X'FF', ".join(f"binary(nvl({cell}, ''))" for cell in CELLS)
-    sets = without_markers(rows).groupBy("experiment_id", F.expr(f"concat({cells}) AS line"))
-    return sets.agg((F.count("*") - 1).alias("n_extra"), *aggregates).where("n_extra > 0").drop("line")
+    """One row per set of equal lines, given as cells or as their digest; ``n_extra`` is its size minus one."""
+    digested = rows if set(LINE_DIGEST) <= set(rows.columns) else with_line_digest(rows)
+    sets = digested.groupBy("experiment_id", *LINE_DIGEST)
+    return sets.agg((F.count("*") - 1).alias("n_extra"), *aggregates).where("n_extra > 0").drop(*LINE_DIGEST)
 
 
 def check_experiments(judged: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
@@ -94,7 +100,7 @@ def check_experiments(judged: DataFrame, catalog: DataFrame | None = None) -> Da
 
 
 def with_warnings(checked: DataFrame, rows: DataFrame) -> DataFrame:
-    """Add ``warnings`` to :func:`check_experiments`. Kept apart because only they need whole lines shuffled."""
+    """Add ``warnings`` to :func:`check_experiments`. Kept apart because only they shuffle a digest of every line."""
     repeats = repeated_lines(rows).groupBy("experiment_id").agg(F.sum("n_extra").alias("n_extra"))
     warning = "struct('duplicate_rows' AS check_code, n_extra AS n_found)"
     return checked.join(repeats, "experiment_id", "left").selectExpr(

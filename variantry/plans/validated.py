@@ -14,8 +14,8 @@ from variantry.settings import DEFAULT_SETTINGS, AnalysisSettings
 class ValidatedAnalysis(Analysis):
     """The analysis of those of the ``experiments`` whose text ``rows`` pass validation.
 
-    The text is parsed once, into a narrow table of each row's faults and numbers. Invalid experiments
-    drop out in shuffles that the analysis needs anyway, so no rows are moved just to leave some behind.
+    The text is parsed once, into a narrow table of each row's faults, numbers and digest. Invalid
+    experiments drop out in shuffles that the analysis needs anyway, so no rows are moved just to leave some behind.
 
     Attributes:
         checked: the ``n_rows`` and ``errors`` of each of the ``experiments``.
@@ -28,16 +28,17 @@ class ValidatedAnalysis(Analysis):
         settings: AnalysisSettings = DEFAULT_SETTINGS,
         every_pair: bool = True,
     ) -> None:
-        columns = ["experiment_id", "user_group", "partner", "faults", "buyers", *MONEY_CELLS]
-        observations = materialize(with_types(validation.with_faults(rows)).select(columns), "observations")
-        checked = validation.check_experiments(observations, experiments.select("experiment_id").distinct())
-        self.rows = rows
-        self.checked = materialize(checked.where("in_catalog"), "checked")
-        super().__init__(observations, settings, every_pair, only=validation.valid_experiments(self.checked))
+        columns = ["experiment_id", "user_group", "partner", "faults", "buyers", *MONEY_CELLS, *validation.LINE_DIGEST]
+        judged = validation.with_faults(validation.with_line_digest(rows))
+        observations = materialize(with_types(judged).select(columns), "observations")
+        wanted = experiments.select("experiment_id").distinct()
+        checked = materialize(validation.check_experiments(observations, wanted), "checked")
+        self.checked = checked.where("in_catalog")
+        super().__init__(observations, settings, every_pair, validation.valid_experiments(self.checked), sizes=checked)
 
     def findings(self) -> DataFrame:
         """Every failed check, warnings included."""
-        return validation.findings(validation.with_warnings(self.checked, self.rows))
+        return validation.findings(validation.with_warnings(self.checked, self.observations))
 
     def outcomes(self, entries: DataFrame) -> DataFrame:
         """Add the results to ``entries``, one per experiment, and the ``status`` 'analyzed' or 'invalid'."""

@@ -2,18 +2,23 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from variantry.functions.cells import CELLS, MISSING_MARKERS
-from variantry.operators.statistics.samples import Samples
+from variantry.operators.statistics.samples import Histogram, Samples
 from variantry.scaling.scratch import scratch_path
 from variantry.sources.tables import read_table
 
 # Unicode white space, as a character class of DuckDB's regular expressions.
 SPACE_SQL = r"[\t-\r\x{85}\p{Z}]"
 
+MISSING_SQL = """(
+    '', 'NA', 'N/A', 'n/a', 'NaN', 'nan', '-NaN', '-nan', 'null', 'NULL', 'None', '<NA>',
+    '#NA', '#N/A', '#N/A N/A', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN')"""
+MONEY_COLUMNS = ("commission", "cashback", "total_sales")
+CELL_COLUMNS = ("date_text", "user_group", "partner", "buyers", *MONEY_COLUMNS)
+
 CELLS_SQL = f"""
     cells AS (
         SELECT row_id, experiment_id, received_at,
-               {", ".join(f"CASE WHEN {cell} NOT IN {MISSING_MARKERS} THEN {cell} END AS {cell}" for cell in CELLS)}
+               {", ".join(f"CASE WHEN {cell} NOT IN {MISSING_SQL} THEN {cell} END AS {cell}" for cell in CELL_COLUMNS)}
         FROM experiment_rows)"""
 
 SAMPLES_SQL = """
@@ -36,6 +41,11 @@ def revenue_samples(spark: SparkSession, tables_dir: str) -> Samples:
     return Samples(observations(spark, tables_dir))
 
 
+def revenue_histogram(spark: SparkSession, tables_dir: str) -> Histogram:
+    """:func:`revenue_samples`, counted by value in one scan of the feed."""
+    return revenue_samples(spark, tables_dir).histogram()
+
+
 def text_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The lines of the catalogued files, cells still text."""
     return read_table(spark, tables_dir, "experiment_rows")

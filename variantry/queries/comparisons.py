@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from variantry.operators.metrics import VARIANT
 from variantry.operators.statistics import bootstrap, inference, omnibus, posterior, ranks, two_sample
 from variantry.operators.statistics.samples import NET_REVENUE, Samples, moments, variant_pairs
-from variantry.queries.common import SAMPLES_SQL, observations, revenue_samples
+from variantry.queries.common import SAMPLES_SQL, observations, revenue_histogram, revenue_samples
 from variantry.scaling.scratch import materialize
 from variantry.settings import DEFAULT_SETTINGS
 
@@ -127,8 +127,8 @@ def two_variant_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Interval and effect size are about means, also where the test goes by ranks.
     """
-    tests = inference.Inference(revenue_samples(spark, tables_dir)).headline_tests()
-    return tests.where("n_variants = 2").drop("n_variants")
+    two_variants = revenue_histogram(spark, tables_dir).having("n_variants = 2")
+    return inference.Inference(two_variants).headline_tests().drop("n_variants")
 
 
 def bonferroni_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -138,7 +138,7 @@ def bonferroni_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     ``p_value`` is the pair's own, and is held against ``adjusted_alpha``, the level divided by the number of
     pairs.
     """
-    return inference.Inference(revenue_samples(spark, tables_dir)).bonferroni_pairs()
+    return inference.Inference(revenue_histogram(spark, tables_dir)).bonferroni_pairs()
 
 
 def multi_metric_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -155,12 +155,12 @@ def multi_metric_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_rank_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How often one variant's row beats another's, to within 0.004: a cheap screen for very large experiments.
+    """How often one variant's row beats another's: a screen for very large experiments that runs no test.
 
     One row per pair of variants. A ``superiority`` of 0.5 means that neither tends to be ahead, and 1 that
-    ``group_a`` always is.
+    ``group_a`` always is. It is worked out from counts of the distinct values, and so is in fact exact.
     """
-    return ranks.approximate_superiority(revenue_samples(spark, tables_dir))
+    return ranks.superiority(revenue_histogram(spark, tables_dir))
 
 
 def bootstrap_per_buyer_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from variantry.operators import decisions, partners, robustness
 from variantry.operators.statistics.inference import Inference
-from variantry.queries.common import observations, revenue_samples
+from variantry.queries.common import observations, revenue_histogram, revenue_samples
 from variantry.queries.comparisons import headline_tests
 from variantry.scaling.scratch import materialize
 
@@ -16,7 +16,8 @@ def decide_experiments(spark: SparkSession, tables_dir: str) -> DataFrame:
     difference is ``practical`` from a Cohen's d of 0.2. With two variants, p and d are those of their test;
     with more, those of :func:`winner_evidence`.
     """
-    return _decided(spark, tables_dir).select("experiment_id", *decisions.DECISION_COLUMNS)
+    decided = decisions.decide(Inference(revenue_histogram(spark, tables_dir)))
+    return decided.select("experiment_id", *decisions.DECISION_COLUMNS)
 
 
 def winner_evidence(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -25,7 +26,7 @@ def winner_evidence(spark: SparkSession, tables_dir: str) -> DataFrame:
     The ``rival`` is the variant that the winner differs from most surely, with that pair's p and absolute d.
     Pairs are compared only in significant experiments; the others have no rival, a p of 1 and a d of 0.
     """
-    return _decided(spark, tables_dir).where("n_variants > 2").select(
+    return decisions.decide(Inference(revenue_histogram(spark, tables_dir).having("n_variants > 2"))).select(
         "experiment_id", "winning_variant", "rival", "p_value", "effect_d", "magnitude", "practical"
     )
 
@@ -36,7 +37,8 @@ def required_sample_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     The effect seen so far is taken as the true one. ``n_now`` is the smaller sample's size, and ``n_more`` what
     it lacks of ``n_required``.
     """
-    decided = decisions.decide_two_variant_experiments(Inference(revenue_samples(spark, tables_dir)))
+    two_variants = Inference(revenue_histogram(spark, tables_dir).having("n_variants = 2"))
+    decided = decisions.decide_two_variant_experiments(two_variants)
     return robustness.sample_sizes_for_power(materialize(decided, "decisions"))
 
 
@@ -107,7 +109,3 @@ def learn_cashback_response(spark: SparkSession, tables_dir: str) -> DataFrame:
     rate. Both are null where the rate never varies within an experiment.
     """
     return partners.cashback_response(observations(spark, tables_dir))
-
-
-def _decided(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return decisions.decide(Inference(revenue_samples(spark, tables_dir)))

@@ -1,6 +1,6 @@
 """Joins and splits that stay balanced when one key holds a large share of the rows.
 
-Two session settings tune them, and neither changes any exact result:
+Two session settings tune them, and neither changes any result:
 
 ``spark.variantry.maxGroupRows``
     A group with more rows than this is *hot* and is spread over many tasks.
@@ -10,10 +10,12 @@ Two session settings tune them, and neither changes any exact result:
 
 from bisect import bisect_right
 from collections.abc import Sequence
-from itertools import accumulate
+from itertools import accumulate, islice
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from variantry.scaling.scratch import materialize_and_measure
 
@@ -45,21 +47,32 @@ def task_count(spark: SparkSession) -> int:
     return max(int(partitions or 1), spark.sparkContext.defaultParallelism)
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[Row]:
-    """The ``key_hash`` and ``n_rows`` of the hot keys of ``rows``: the ``HOTTEST_KEYS`` most frequent, in that order.
+class HotKeys(NamedTuple):
+    """The hot keys of a table, hottest first: their ``sizes`` by the value of the SQL expression ``code``."""
 
-    Keys are told apart by a hash, so each takes 8 bytes and a null key is one like any other. A key that
-    shares its hash with a hot one merely takes the same route, which is as exact as the ordinary one.
-    """
-    sizes = rows.groupBy(F.xxhash64(*keys).alias("key_hash")).agg(F.count("*").alias("n_rows"))
-    hot = sizes.where(F.col("n_rows") > max_group_rows(rows.sparkSession))
-    return hot.orderBy(F.desc("n_rows"), "key_hash").take(HOTTEST_KEYS)
+    code: str
+    sizes: dict[int | None, int]
+
+    @property
+    def condition(self) -> Column:
+        """Whether a row has one of these keys; never null. For an integer key, Parquet can check it in the scan."""
+        values = ", ".join(f"{value}L" for value in self.sizes if value is not None)
+        listed = f"{self.code} IS NOT NULL AND {self.code} IN ({values})" if values else "false"
+        return F.expr(f"{self.code} IS NULL OR {listed}" if None in self.sizes else listed)
 
 
-def is_among(keys: Sequence[str], hot_keys: Sequence[Row]) -> Column:
-    """Whether a row's key is one of the ``hot_keys``; never null."""
-    hashes = ", ".join(f"{key.key_hash}L" for key in hot_keys)
-    return F.expr(f"xxhash64({', '.join(keys)}) IN ({hashes})")
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], sizes: DataFrame | None = None) -> HotKeys:
+    """The hot keys of ``rows``, up to ``HOTTEST_KEYS``. Given their ``sizes``, the rows themselves are not read.
+
+    ``sizes`` has the keys and ``n_rows``, in one or more rows per key. Any key but a single integer is told apart
+    by a hash, so each takes 8 bytes. One that shares a hot key's hash merely takes the same, equally exact route.
+    """
+    is_integer = len(keys) == 1 and isinstance(rows.schema[keys[0]].dataType, IntegralType)
+    code = keys[0] if is_integer else f"xxhash64({', '.join(keys)})"
+    counted = rows.selectExpr(*keys, "1L AS n_rows") if sizes is None else sizes
+    totals = counted.groupBy(F.expr(code).alias("code")).agg(F.sum("n_rows").alias("n_rows"))
+    hot = totals.where(F.col("n_rows") > max_group_rows(rows.sparkSession))
+    return HotKeys(code, dict(hot.orderBy(F.desc("n_rows"), "code").take(HOTTEST_KEYS)))
 
 
 class Lookup:
@@ -73,33 +86,53 @@ class Lookup:
         self.keys = list(keys)
         self.table, self.n_bytes = materialize_and_measure(table, "lookup")
 
-    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """``rows``, their columns in place, joined with the table; ``how`` is inner, left, semi or anti."""
-        if self.n_bytes <= max_broadcast_bytes(rows.sparkSession):
+    def join(self, rows: DataFrame, how: str = "inner", is_skewed: bool = True) -> DataFrame:
+        """``rows``, their columns in place, joined with the table; ``how`` is inner, left, semi or anti.
+
+        A caller who knows that no key of ``rows`` is hot can say so, which saves looking for one.
+        """
+        if self._is_small():
             joined = rows.join(F.broadcast(self.table), self.keys, how)
+        elif is_skewed and (hot_keys := find_hot_keys(rows, self.keys)).sizes:
+            joined = self._join_around(hot_keys, rows, how)
         else:
-            joined = self._join_large(rows, how)
+            joined = rows.join(self.table, self.keys, how)
         return joined.selectExpr(*dict.fromkeys(rows.columns + joined.columns))
 
-    def _join_large(self, rows: DataFrame, how: str) -> DataFrame:
-        hot_keys = find_hot_keys(rows, self.keys)
-        if not hot_keys:
-            return rows.join(self.table, self.keys, how)
-        # The hash of a key depends on its type, so the entries are picked in the types that the rows use.
-        entries = self.table.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in self.keys})
-        is_hot = is_among(self.keys, self._affordable(entries, hot_keys))
+    def rows_of(self, rows: DataFrame, sizes: DataFrame, spread_by: str) -> DataFrame:
+        """Those ``rows`` whose key is in the table, in one pass; for ``sizes``, see :func:`find_hot_keys`.
+
+        If the table is large, the rows of a hot key are dealt over all tasks by the column ``spread_by``.
+        """
+        if self._is_small():
+            return self.join(rows, "semi")
+        n_salts = F.when(find_hot_keys(rows, self.keys, sizes).condition, task_count(rows.sparkSession)).otherwise(1)
+        dealt = rows.withColumn("salt", F.pmod(F.hash(spread_by), n_salts))
+        copied = self._in_types_of(rows).withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+        return dealt.join(copied, [*self.keys, "salt"], "semi").select(rows.columns)
+
+    def _is_small(self) -> bool:
+        return self.n_bytes <= max_broadcast_bytes(self.table.sparkSession)
+
+    def _in_types_of(self, rows: DataFrame) -> DataFrame:
+        """The hash of a key depends on its type, so hot entries are picked in the types that the rows use."""
+        return self.table.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in self.keys})
+
+    def _join_around(self, hot_keys: HotKeys, rows: DataFrame, how: str) -> DataFrame:
+        entries = self._in_types_of(rows)
+        is_hot = _affordable(entries, hot_keys).condition
         in_place = rows.where(is_hot).join(F.broadcast(entries.where(is_hot)), self.keys, how)
         return rows.where(~is_hot).join(self.table, self.keys, how).unionByName(in_place)
 
-    def _affordable(self, entries: DataFrame, hot_keys: Sequence[Row]) -> list[Row]:
-        """The hottest keys whose entries together are small enough to broadcast; at least the very hottest."""
-        measured = entries.where(is_among(self.keys, hot_keys)).select(
-            F.xxhash64(*self.keys), F.octet_length(F.to_json(F.struct("*")))
-        )
-        # Two numbers for each of at most HOTTEST_KEYS entries.
-        n_bytes = dict(measured.collect())
-        totals = list(accumulate(n_bytes.get(key.key_hash, 0) for key in hot_keys))
-        return hot_keys[:max(bisect_right(totals, max_broadcast_bytes(entries.sparkSession)), 1)]
+
+def _affordable(entries: DataFrame, hot_keys: HotKeys) -> HotKeys:
+    """The hottest keys whose entries together are small enough to broadcast; at least the very hottest."""
+    measured = entries.where(hot_keys.condition).selectExpr(hot_keys.code, "octet_length(to_json(struct(*)))")
+    # Two numbers for each of at most HOTTEST_KEYS entries.
+    n_bytes = dict(measured.collect())
+    totals = list(accumulate(n_bytes.get(code, 0) for code in hot_keys.sizes))
+    n_keys = max(bisect_right(totals, max_broadcast_bytes(entries.sparkSession)), 1)
+    return hot_keys._replace(sizes=dict(islice(hot_keys.sizes.items(), n_keys)))
 
 
 def join_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

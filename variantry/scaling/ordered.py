@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from variantry.scaling.hot_keys import find_hot_keys, is_among, max_group_rows, task_count
+from variantry.scaling.hot_keys import HotKeys, find_hot_keys, max_group_rows, task_count
 from variantry.scaling.scratch import materialize
 
 SLICE = "slice_no"
@@ -62,19 +62,18 @@ def ordered_parts(
     keys: Sequence[str],
     order: Sequence[str],
     condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-    sized_by: DataFrame | None = None,
+    hot_keys: HotKeys | None = None,
 ) -> list[DataFrame]:
     """The rows of ordinary groups and, if there are hot groups, their rows with a slice number.
 
     Slice numbers rise with ``order``, and rows that tie in it share a slice. ``condense`` may
-    pre-aggregate the hot rows, so that heavy ties cannot make a slice large. Groups are measured on
-    ``sized_by`` if that is given: a table that has at least their rows and is cheaper to read.
+    pre-aggregate the hot rows, so that heavy ties cannot make a slice large. Unless the ``hot_keys``
+    are given, one pass over the rows finds them.
     """
-    hot_keys = find_hot_keys(rows if sized_by is None else sized_by, keys)
-    if not hot_keys:
+    hot_keys = hot_keys or find_hot_keys(rows, keys)
+    if not hot_keys.sizes:
         return [rows]
-    spark, is_hot = rows.sparkSession, is_among(keys, hot_keys)
-    n_hot_rows = sum(key.n_rows for key in hot_keys)
+    spark, is_hot, n_hot_rows = rows.sparkSession, hot_keys.condition, sum(hot_keys.sizes.values())
     n_slices = _SLICES_PER_TASK * min(math.ceil(n_hot_rows / max_group_rows(spark)), task_count(spark))
     ranges = condense(rows.where(is_hot)).repartitionByRange(n_slices, *keys, *order)
     # Storing the slices makes every later reader, and every retried task, see the same bounds.

@@ -39,7 +39,7 @@ def materialize(table: DataFrame, label: str) -> DataFrame:
     """Compute ``table`` once, into the shared folder, and return it with its lineage cut.
 
     The copy is Parquet, so later steps read only the columns they need and Spark plans their joins
-    from its true size.
+    from its true size. It lasts to the end of the :func:`scratch_scope`, or without one, of the application.
     """
     return _write(table, scratch_path(table.sparkSession, label), {})
 
@@ -74,4 +74,7 @@ def _write(table: DataFrame, path: str, options: dict[str, str]) -> DataFrame:
     table.write.options(**options).parquet(path)
     if (made := _scoped_tables.get()) is not None:
         made.append(path)
+    else:
+        file_system, location = hadoop_paths.resolve(table.sparkSession, path)
+        file_system.deleteOnExit(location)
     return table.sparkSession.read.schema(table.schema).parquet(hadoop_paths.literal(path))
