@@ -1,102 +1,94 @@
 """Percentile bootstrap intervals for net revenue per buyer, which make no assumption about its distribution.
 
+A resample is exactly as many whole rows as the variant has, drawn with replacement. The variant's distinct rows
+are cut into chunks, the draws are first split over the chunks and then made within each, and the chunks' sums are
+added. A small variant is simply one chunk.
+
 Random numbers are seeded from the data's own keys and drawn for rows in sorted order, so neither a
 retried task nor another partitioning changes a result.
 """
 
-from collections.abc import Iterator
-from itertools import groupby
-
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from variantry.operators.statistics.samples import Samples
-from variantry.scaling.hot_keys import Lookup, join_lookup, task_count
+from variantry.scaling.hot_keys import join_lookup, task_count
 from variantry.scaling.scratch import materialize
 
 MIN_ROWS = 8
-# The most rows that are resampled in one piece.
+# About so many distinct rows are resampled in one piece.
 CHUNK_ROWS = 2000
 
 
 def per_buyer_intervals(samples: Samples, confidence_level: float = 0.95, n_resamples: int = 600) -> DataFrame:
     """Each variant's sum of values over its sum of buyers, with an interval. Needs ``MIN_ROWS`` rows."""
     keys = samples.variant_keys
-    # Where the two bounds lie among the sorted resamples.
-    positions = [round((1 + side * confidence_level) / 2 * (n_resamples - 1)) for side in (-1, 1)]
-    rows = samples.rows.where("buyers > 0").selectExpr(*keys, "double(value) AS value", "double(buyers) AS buyers")
-    large = Lookup(rows.groupBy(*keys).count().where(F.col("count") > CHUNK_ROWS), keys)
-    intervals = _resample_whole(large.join(rows, "anti"), keys, positions, n_resamples)
-    if not large.table.isEmpty():
-        intervals = intervals.unionByName(_resample_in_chunks(large.join(rows, "semi"), keys, positions, n_resamples))
-    return intervals.selectExpr(*keys, "n_rows", "per_buyer", "bounds[0] AS ci_lower", "bounds[1] AS ci_upper")
-
-
-def _resample_whole(rows: DataFrame, keys: list[str], positions: list[int], n_resamples: int) -> DataFrame:
-    """The textbook bootstrap, for variants known to have at most ``CHUNK_ROWS`` rows.
-
-    Drawing is the costly part. So variants of one size share how often each position is drawn, and each
-    shuffles its own rows into those positions, which keeps one unlucky draw from affecting them all alike.
-    """
-
-    def bounds(values: pd.Series, buyers: pd.Series, seeds: pd.Series) -> Iterator[np.ndarray]:
-        for size, variants in groupby(zip(values, buyers, seeds), key=lambda variant: len(variant[0])):
-            times = _generator(size).multinomial(size, np.full(size, 1 / size), n_resamples).astype(float)
-            for own_values, own_buyers, seed in variants:
-                order = _generator(seed).permutation(size)
-                yield np.sort((times @ own_values[order]) / (times @ own_buyers[order]))[positions]
+    variant = [*keys, "n_rows", "per_buyer"]
 
-    @F.pandas_udf("array<double>")
-    def all_bounds(values: pd.Series, buyers: pd.Series, seeds: pd.Series) -> pd.Series:
-        return pd.Series(bounds(values, buyers, seeds))
+    @F.pandas_udf("value array<double>, buyers array<double>")
+    def resampled_sums(chunks: pd.DataFrame) -> pd.DataFrame:
+        sums = [_resample(*chunk, n_resamples) for chunk in chunks.itertuples(index=False)]
+        return pd.DataFrame(sums, columns=["value", "buyers"])
 
     # A fixed task count: the work per row is far greater than its size suggests.
-    variants = rows.repartition(task_count(rows.sparkSession), *keys).groupBy(*keys).agg(
-        F.count("*").alias("n_rows"),
-        F.expr("sum(value) / sum(buyers) AS per_buyer"),
-        F.expr("sort_array(collect_list(struct(value, buyers))) AS sample"),
-    )
-    return variants.where(F.col("n_rows") >= MIN_ROWS).sortWithinPartitions("n_rows").select(
-        *keys, "n_rows", "per_buyer", all_bounds("sample.value", "sample.buyers", F.xxhash64(*keys)).alias("bounds")
+    chunks = _chunks(samples).repartition(task_count(samples.rows.sparkSession), *keys, "chunk")
+    chunk = F.struct("sample.value", "sample.buyers", "sample.count", "n_before", "n_rows", F.xxhash64(*keys))
+    drawn = chunks.withColumn("own", resampled_sums(chunk)).withColumn("sums", F.arrays_zip("own.value", "own.buyers"))
+
+    # The sums of a lone chunk need no adding, and so no shuffle.
+    whole = drawn.where("n_chunks = 1").selectExpr(*variant, "transform(sums, one -> one.value / one.buyers) AS ratios")
+    shares = drawn.where("n_chunks > 1").selectExpr(*variant, "posexplode_outer(sums) AS (resample, share)")
+    added = shares.groupBy(*variant, "resample").agg(F.expr("sum(share.value) / sum(share.buyers) AS ratio"))
+    resamples = whole.union(added.groupBy(*variant).agg(F.collect_list("ratio")))
+    lower, upper = (round((1 + side * confidence_level) / 2 * (n_resamples - 1)) for side in (-1, 1))
+    return resamples.withColumn("ratios", F.sort_array("ratios")).selectExpr(
+        *variant, f"ratios[{lower}] AS ci_lower", f"ratios[{upper}] AS ci_upper"
     )
 
 
-def _resample_in_chunks(rows: DataFrame, keys: list[str], positions: list[int], n_resamples: int) -> DataFrame:
-    """The Poisson bootstrap, for larger variants.
+def draws_before(position: int, n_rows: int, seed: int, n_resamples: int) -> np.ndarray:
+    """How many of each resample's ``n_rows`` draws hit the rows before ``position``.
 
-    Each row enters a resample a Poisson(1) number of times, independently of all others. Chunks can
-    therefore be resampled apart and their sums added, and k equal rows need only one Poisson(k) draw.
+    The rows are halved again and again, and each half gets a binomial share of the draws, seeded by its place.
+    So all chunks arrive at one and the same multinomial split without hearing from each other.
     """
-
-    def sums(values: np.ndarray, buyers: np.ndarray, counts: np.ndarray, seed: int) -> tuple:
-        times = _generator(seed).poisson(counts, size=(n_resamples, len(counts)))
-        return (times * values).sum(axis=1), (times * buyers).sum(axis=1)
-
-    @F.pandas_udf("value array<double>, buyers array<double>")
-    def all_sums(values: pd.Series, buyers: pd.Series, counts: pd.Series, seeds: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(sums, values, buyers, counts, seeds), columns=["value", "buyers"])
-
+    low, high = 0, n_rows
+    below, within = np.zeros(n_resamples, np.int64), np.full(n_resamples, n_rows)
+    while low < position < high:
+        middle = (low + high) // 2
+        first_half = np.random.default_rng([seed, 0, low, high]).binomial(within, (middle - low) / (high - low))
+        if position < middle:
+            high, within = middle, first_half
+        else:
+            low, below, within = middle, below + first_half, within - first_half
+    return below + within * (position == high)
+
+
+def _resample(
+    values: np.ndarray, buyers: np.ndarray, counts: np.ndarray, n_before: int, n_rows: int, seed: int, n_resamples: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """One chunk's sums of values and of buyers in every resample."""
+    seed, size = int(seed) % 2**64, int(counts.sum())
+    first, last = (draws_before(position, n_rows, seed, n_resamples) for position in (n_before, n_before + size))
+    times = np.random.default_rng([seed, 1, n_before]).multinomial(last - first, counts / size)
+    return (times * values).sum(axis=1), (times * buyers).sum(axis=1)
+
+
+def _chunks(samples: Samples) -> DataFrame:
+    """One row per chunk: its ``sample`` of distinct rows, the variant's rows before it, and the variant's totals."""
+    keys = samples.variant_keys
+    rows = samples.rows.where("buyers > 0").selectExpr(*keys, "double(value) AS value", "double(buyers) AS buyers")
     distinct = materialize(rows.groupBy(*keys, "value", "buyers").count(), "distinct-rows")
     variants = distinct.groupBy(*keys).agg(
         F.sum("count").alias("n_rows"),
         F.expr("sum(count * value) / sum(count * buyers) AS per_buyer"),
         F.expr(f"ceil(count(*) / {CHUNK_ROWS}) AS n_chunks"),
     )
-    variant = [*keys, "n_rows", "per_buyer"]
-    dealt = join_lookup(distinct, variants, keys).selectExpr("*", "pmod(xxhash64(value, buyers), n_chunks) AS chunk")
-    chunks = dealt.repartition(task_count(rows.sparkSession), *keys, "chunk").groupBy(*variant, "chunk").agg(
-        F.expr("sort_array(collect_list(struct(value, buyers, count))) AS sample")
-    )
-    drawn = chunks.withColumn(
-        "sums", all_sums("sample.value", "sample.buyers", "sample.count", F.xxhash64(*keys, "chunk"))
-    )
-    shares = drawn.selectExpr(*variant, "posexplode(arrays_zip(sums.value, sums.buyers)) AS (resample, share)")
-    ratios = shares.groupBy(*variant, "resample").agg(F.expr("sum(share.value) / sum(share.buyers) AS ratio"))
-    ranked = ratios.groupBy(*variant).agg(F.sort_array(F.collect_list("ratio")).alias("ratios"))
-    return ranked.select(*variant, F.array(*(F.get("ratios", position) for position in positions)).alias("bounds"))
-
-
-def _generator(seed: int) -> np.random.Generator:
-    return np.random.default_rng(int(seed) % 2**64)
+    dealt = join_lookup(distinct, variants.where(F.col("n_rows") >= MIN_ROWS), keys)
+    chunks = materialize(dealt.groupBy(*variants.columns, F.expr("pmod(xxhash64(value, buyers), n_chunks) chunk")).agg(
+        F.sum("count").alias("size"), F.expr("sort_array(collect_list(struct(value, buyers, count))) AS sample")
+    ), "chunks")
+    n_before = F.sum("size").over(Window.partitionBy(*keys).orderBy("chunk")) - F.col("size")
+    return chunks.join(chunks.select(*keys, "chunk", n_before.alias("n_before")), [*keys, "chunk"])
