@@ -20,6 +20,7 @@ _RECORD = rf'(?:[^"\r\n]++|{_QUOTED}|"|\r(?!\n))++'
 _CELL_AND_COMMA = f"((?:{_QUOTED})?+[^,]*+),"
 _QUOTED_CELL = rf'(?s)\A"({_QUOTED_TEXT})"?(.*)'
 _UP_TO_UNCLOSED_QUOTE = rf'\A(?:[^"]++|{_QUOTED}|(?<=[^,\n])")*+"'
+_FIRST_RECORD = rf'\A(?:[^"\n]++|{_QUOTED}|(?<=[^,\n])")*+\n'
 
 
 def without_byte_order_mark(text: Column) -> Column:
@@ -32,6 +33,12 @@ def has_unclosed_quote(text: Column) -> Column:
     return text.contains('"') & text.rlike(_UP_TO_UNCLOSED_QUOTE)
 
 
+def rest_of_record(text: Column) -> Column:
+    """Of a ``text`` that starts inside a quoted cell, all up to and with the line break that ends its record."""
+    closed = F.regexp_extract(F.concat(F.lit('"'), text), _FIRST_RECORD, 0)
+    return F.when(closed == "", text).otherwise(F.substr(closed, F.lit(2)))
+
+
 def split_records(text: Column) -> Column:
     """The records of ``text``, each still one string. Blank lines are skipped."""
     plain = F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")

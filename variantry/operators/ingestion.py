@@ -4,7 +4,7 @@ Every file gets the first ``status`` that applies:
 
 ======================  ======================================================================
 ``unsupported_format``  its name does not end in '.csv', in any case
-``malformed``           a quote never closes, or a record has more cells than the header
+``malformed``           a quote never closes, or a record has too many cells or bytes
 ``empty``               it cannot be read, or has no data record
 ``duplicate_column``    two of its headers stand for the same canonical name
 ``missing_columns``     a required column is absent
@@ -12,14 +12,14 @@ Every file gets the first ``status`` that applies:
 ======================  ======================================================================
 
 A *parsed* row holds a run of one file's data ``records`` together with everything that is known about
-the whole file: ``raw_headers``, canonical ``column_names``, ``n_records``, ``status`` and
-``absent_columns``. An ordinary file is one such row and is never shuffled. A large file is several,
-numbered by ``piece_no`` from 0, each with the number of ``records_before`` it.
+the whole file: ``raw_headers``, canonical ``column_names``, ``n_records``, ``status``,
+``absent_columns`` and the ``problem`` behind 'malformed' or 'empty'. An ordinary file is one such row and is never
+shuffled. A large file is several, numbered by ``piece_no`` from 0, each with the number of ``records_before`` it.
 """
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from variantry.functions import csv_text
@@ -31,14 +31,17 @@ from variantry.scaling.scratch import materialize
 
 DELIVERY_NAME = ("folder_id", "file_name")
 
+# A session setting. One task must hold a record, and two stray quotes can make one of most of a file.
+MAX_RECORD_BYTES = "spark.variantry.maxRecordBytes"
+
 _REQUIRED = f"array{REQUIRED_COLUMNS}"
 
 
 def parse_files(files: DataFrame, synonyms: Mapping[str, str] = SYNONYMS) -> DataFrame:
     """Parse rows with a ``file_name`` and the whole ``file_text``. Other columns are kept."""
-    kept = files.drop("file_text").columns
+    kept = files.drop("file_text", "problem").columns
     text = F.when(has_csv_suffix("file_name"), csv_text.without_byte_order_mark(F.col("file_text")))
-    whole = _with_records(files.withColumn("text", text))
+    whole = _with_records(files.withColumns({"text": text, "overlong": F.lit(False)}))
     judged = _with_status(whole.withColumnRenamed("n_here", "n_all_records"), synonyms)
 
     piece_size = max_group_rows(files.sparkSession)
@@ -68,6 +71,7 @@ def parse_blocks(blocks: DataFrame, synonyms: Mapping[str, str] = SYNONYMS) -> D
         "n_all_records": F.sum("n_here"),
         "widest": F.max("widest"),
         "unclosed": F.bool_or("unclosed"),
+        "overlong": F.bool_or("overlong"),
     }
     summaries = pieces.select(
         "file_id",
@@ -76,7 +80,8 @@ def parse_blocks(blocks: DataFrame, synonyms: Mapping[str, str] = SYNONYMS) -> D
         *(F.when(is_readable, value.over(file)).alias(name) for name, value in of_whole_file.items()),
     )
     placed = join_lookup(pieces.select(*kept, "piece_no", "records"), summaries, ["file_id", "piece_no"])
-    return _as_parsed(_with_status(placed, synonyms), [*kept, "n_earlier"]).selectExpr(
+    own_columns = [column for column in kept if column != "problem"]
+    return _as_parsed(_with_status(placed, synonyms), [*own_columns, "n_earlier"]).selectExpr(
         "* EXCEPT (records, n_earlier)",
         "IF(n_earlier = 0, slice(records, 2, array_size(records)), records) AS records",
         "greatest(n_earlier - 1, 0) AS records_before",
@@ -128,7 +133,9 @@ def _with_records(texts: DataFrame) -> DataFrame:
     """Replace ``text`` by its ``records``, their number, the first of them and what could make them malformed."""
     text = F.col("text")
     split = texts.withColumns({"records": csv_text.split_records(text), "unclosed": csv_text.has_unclosed_quote(text)})
+    longest = F.array_max(F.transform("records", lambda record: F.octet_length(record)))
     return split.drop("text").withColumns({
+        "overlong": F.col("overlong") | (longest > _max_record_bytes(texts.sparkSession)),
         "n_here": F.array_size("records").cast("long"),
         "first_record": F.get("records", 0),
         "widest": F.array_max(F.transform("records", csv_text.count_cells)),
@@ -141,9 +148,15 @@ def _with_status(split: DataFrame, synonyms: Mapping[str, str]) -> DataFrame:
         {"column_names": canonical_names("raw_headers", synonyms), "is_csv": has_csv_suffix("file_name")}
     )
     absent = f"array_except({_REQUIRED}, column_names)"
-    judged = named.withColumn("status", F.expr(f"""
+    flawed = named.withColumn("flaw", F.expr("""
+        CASE WHEN overlong THEN 'record_too_long'
+             WHEN unclosed THEN 'unclosed_quote'
+             WHEN widest > array_size(raw_headers) THEN 'too_many_cells'
+        END"""))
+    problem = F.coalesce("problem", "flaw") if "problem" in split.columns else F.col("flaw")
+    judged = flawed.withColumn("problem", problem).withColumn("status", F.expr(f"""
         CASE WHEN NOT is_csv THEN 'unsupported_format'
-             WHEN unclosed OR widest > array_size(raw_headers) THEN 'malformed'
+             WHEN flaw IS NOT NULL THEN 'malformed'
              WHEN nvl(n_all_records, 0) < 2 THEN 'empty'
              WHEN size(array_distinct(column_names)) < size(column_names) THEN 'duplicate_column'
              WHEN size({absent}) > 0 THEN 'missing_columns'
@@ -158,12 +171,12 @@ def _with_status(split: DataFrame, synonyms: Mapping[str, str]) -> DataFrame:
 
 def _as_parsed(pieces: DataFrame, kept: list[str]) -> DataFrame:
     return pieces.select(
-        *kept, "piece_no", "raw_headers", "column_names", "status", "absent_columns", "n_records", "records"
+        *kept, "piece_no", "raw_headers", "column_names", "status", "problem", "absent_columns", "n_records", "records"
     )
 
 
 def _cut_at_records(blocks: DataFrame, kept: list[str]) -> DataFrame:
-    """Join each block that starts inside a quoted cell to the one before it, and number the pieces.
+    """Move the rest of a record that runs on into a block to the piece where it began. Then each piece is whole.
 
     Whether a block ends inside a quoted cell depends on whether it starts in one, so both cases are worked
     out. If they agree, the block settles the state by itself; otherwise it either keeps or flips it. One
@@ -179,12 +192,24 @@ def _cut_at_records(blocks: DataFrame, kept: list[str]) -> DataFrame:
     flips = cases.selectExpr("*", f"count_if(opens AND NOT stays_open) {so_far} % 2 = 1 AS flipped")
     settled = f"last(CASE WHEN opens = stays_open THEN opens != flipped END, true) {so_far}"
     states = flips.selectExpr("file_id", "block_no", f"nvl({settled}, false) != flipped AS ends_open")
-    starts = states.selectExpr("*", f"NOT lag(ends_open, 1, false) {so_far} AS starts_piece")
-    numbered = starts.selectExpr(
-        "file_id", "block_no", f"count_if(starts_piece) {so_far} - 1 AS piece_no",
-        # A quote that never closes swallows the rest of the file. Its first block is enough to refuse it.
-        "starts_piece OR block_no <= max(IF(ends_open, NULL, block_no)) OVER (PARTITION BY file_id) AS needed",
+    entered = states.selectExpr("file_id", "block_no", f"lag(ends_open, 1, false) {so_far} AS starts_open")
+    head = F.when(F.col("starts_open"), csv_text.rest_of_record(F.col("text"))).otherwise(F.lit(""))
+    split = join_lookup(blocks, entered, ["file_id", "block_no"]).withColumn("head", head)
+    split = materialize(split.withColumn("text", F.substr("text", F.length("head") + 1)), "csv-heads")
+    # A head belongs to the last block with text of its own. Heads too long for one record are not gathered.
+    owner = """max(IF(text <=> '', NULL, block_no))
+               OVER (PARTITION BY file_id ORDER BY block_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+    owners = split.selectExpr("file_id", "block_no", "octet_length(head) AS n_bytes", f"{owner} AS owner").selectExpr(
+        "* EXCEPT (n_bytes)",
+        f"sum(n_bytes) OVER (PARTITION BY file_id, owner) > {_max_record_bytes(blocks.sparkSession) + 2} AS overlong",
     )
-    placed = join_lookup(blocks, numbered.where("needed"), ["file_id", "block_no"])
+    parts = join_lookup(split, owners, ["file_id", "block_no"]).selectExpr(*kept, "block_no", """stack(2,
+        block_no, text, false, nvl(owner, 0), IF(overlong, '', head), overlong) AS (piece_no, text, overlong)""")
     joined = "array_join(sort_array(collect_list(struct(block_no, text))).text, '')"
-    return placed.groupBy(*kept, "piece_no").agg(F.expr(f"IF(count(text) = count(*), {joined}, NULL) AS text"))
+    return parts.groupBy(*kept, "piece_no").agg(
+        F.expr(f"IF(count(text) = count(*), {joined}, NULL) AS text"), F.bool_or("overlong").alias("overlong")
+    )
+
+
+def _max_record_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(MAX_RECORD_BYTES, str(32 << 20)))

@@ -6,41 +6,50 @@ state these instead, and the file's own time in microseconds, as folder names::
 
     input/folder_id=12/file_id=3051/modified_at=1710290327000000/cupom_0042_parceiroA.csv
 
-Tasks list and read the files themselves, because every delivery must get a status. Spark's file sources pass
-over empty files and names that start with '_' or '.', fail on a ':' in a name, and hold the listing on one machine.
+Every delivery must get a status, but Spark's file sources pass over empty files and names that start with '_' or
+'.', fail on a ':', and hold their listing on one machine. So tasks list the folders and fetch the small files.
+Large files are split by Spark's text source.
+
+A file is read exactly as it was listed or not at all. If not, its ``problem`` says why, and no other is affected.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from functools import partial, reduce
+from itertools import islice
 
 import pyarrow as pa
-from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from variantry.functions.headers import SYNONYMS
 from variantry.functions.names import has_csv_suffix
 from variantry.operators import ingestion
-from variantry.scaling.hot_keys import task_count
+from variantry.scaling.hot_keys import join_lookup, task_count
 from variantry.scaling.scratch import materialize
-from variantry.sources import hadoop_paths
-from variantry.sources.task_files import file_system_of, path_of
+from variantry.sources import hadoop_paths, listed_files
 
-# A file larger than this session setting is read in blocks of that size, by as many tasks.
+# A file larger than this session setting is read in blocks, by many tasks.
 CSV_BLOCK_BYTES = "spark.variantry.csvBlockBytes"
 
 DELIVERY_SCHEMA = (
     "file_id bigint, folder_id bigint, folder string, file_name string, modified_at timestamp, "
-    "path string, size bigint"
+    "path string, size bigint, modified_nanos bigint, problem string"
 )
+# A delivery that was listed again after it had changed differs in one of these.
+DELIVERY_VERSION = ("file_id", "modified_nanos", "size")
 
 _BATCH_BYTES = 16 << 20
-_PROBE_BYTES = 16 << 10
-_ENTRY_SCHEMA = "path string, is_folder boolean, size bigint, modified_micros bigint"
+_PATHS_PER_SCAN = 10_000
+_TYPICAL_LINE_BYTES = 48
+_ENTRY_SCHEMA = "path string, is_folder boolean, size bigint, modified_nanos bigint, problem string"
 _LABEL = r"(?<![^/])(?:file_id|modified_at)=-?[0-9]+/"
+_SKIPPED_BY_SPARK = r"/[_.][^/]*\z|/.*:"
 
 
 def list_deliveries(spark: SparkSession, input_path: str) -> DataFrame:
-    """One row per file at or under ``input_path``, in ``DELIVERY_SCHEMA``.
+    """One row per file at or under ``input_path``, in ``DELIVERY_SCHEMA``; also per folder that cannot be opened.
 
     Raises:
         FileNotFoundError: if nothing is at ``input_path``.
@@ -48,25 +57,25 @@ def list_deliveries(spark: SparkSession, input_path: str) -> DataFrame:
     if not hadoop_paths.exists(spark, input_path):
         raise FileNotFoundError(f"No such file or folder: {input_path}")
     root = hadoop_paths.qualified(spark, input_path)
-    entries = spark.range(1, numPartitions=1).select(F.lit(root).alias("path"), F.lit(True).alias("is_folder"))
+    is_folder = F.lit(not hadoop_paths.is_file(spark, root))
+    entries = spark.range(1, numPartitions=1).select(F.lit(root).alias("path"), is_folder.alias("is_folder"))
     # The two top levels are dealt out anew, so that no team's folder is walked by a single task.
     for depth in range(3):
         spread = entries.repartition(task_count(spark), "path") if depth else entries
-        entries = _open_folders(spread, recursive=depth == 2)
+        entries = _flat_map(spread, partial(listed_files.expand, recursive=depth == 2), _ENTRY_SCHEMA)
 
-    files = entries.where("NOT is_folder").withColumns({
+    files = entries.withColumns({
         "file_name": F.substring_index("path", "/", -1),
         "directory": F.regexp_replace(F.substr("path", F.lit(len(root.rstrip("/")) + 2)), r"[^/]+\z", ""),
     })
     placed = files.withColumn("folder", F.btrim(F.regexp_replace("directory", _LABEL, ""), F.lit("/")))
     deliveries = placed.select(
-        F.coalesce(_stated("file_id"), F.xxhash64("path", "size", "modified_micros")).alias("file_id"),
+        F.coalesce(_stated("file_id"), F.expr("xxhash64(path, size, modified_nanos DIV 1000)")).alias("file_id"),
         F.coalesce(_stated("folder_id"), F.xxhash64("folder")).alias("folder_id"),
         "folder",
         "file_name",
-        F.timestamp_micros(F.coalesce(_stated("modified_at"), "modified_micros")).alias("modified_at"),
-        "path",
-        "size",
+        F.timestamp_micros(F.coalesce(_stated("modified_at"), F.expr("modified_nanos DIV 1000"))).alias("modified_at"),
+        "path", "size", "modified_nanos", "problem",
     )
     return materialize(deliveries, "deliveries")
 
@@ -74,86 +83,108 @@ def list_deliveries(spark: SparkSession, input_path: str) -> DataFrame:
 def read_deliveries(deliveries: DataFrame, synonyms: Mapping[str, str] = SYNONYMS) -> DataFrame:
     """Read and parse listed files; see :mod:`variantry.operators.ingestion` for the result.
 
-    A file that has vanished or is not UTF-8 has no text, and files of another format are not opened.
+    Files of another format are not opened. One that cannot be read is 'empty', with two exceptions: a name that
+    is not UTF-8 has the status 'bad_name', and a file that has 'changed' since its listing waits for the next.
     """
-    spark = deliveries.sparkSession
-    block_bytes = int(spark.conf.get(CSV_BLOCK_BYTES, str(8 << 20)))
-    sized = deliveries.withColumn("size", F.when(has_csv_suffix("file_name"), F.col("size")).otherwise(0))
+    block_bytes = int(deliveries.sparkSession.conf.get(CSV_BLOCK_BYTES, str(8 << 20)))
+    is_wanted = has_csv_suffix("file_name") & F.isnull("problem")
+    is_large = is_wanted & (F.col("size") > block_bytes)
 
-    small = sized.where(f"size <= {block_bytes}").selectExpr("*", "0L AS block_no")
-    texts = _read_blocks(small, block_bytes).drop("block_no").withColumnRenamed("text", "file_text")
+    small = deliveries.where(~is_large).withColumn("is_wanted", is_wanted)
+    texts = _flat_map(_spread(small), _with_text, f"{DELIVERY_SCHEMA}, file_text string")
     parsed = ingestion.parse_files(texts, synonyms)
-
-    large = sized.where(f"size > {block_bytes}")
-    if large.isEmpty():
-        return parsed
-    blocks = large.selectExpr("*", f"explode(sequence(0, (size - 1) DIV {block_bytes})) AS block_no")
-    return parsed.unionByName(ingestion.parse_blocks(_read_blocks(blocks, block_bytes), synonyms))
+    if not (large := deliveries.where(is_large)).isEmpty():
+        parsed = parsed.unionByName(ingestion.parse_blocks(_read_blocks(large, block_bytes), synonyms))
+    own_status = F.col("problem").isin(listed_files.BAD_NAME, listed_files.CHANGED)
+    return parsed.withColumn("status", F.when(own_status, F.col("problem")).otherwise(F.col("status")))
 
 
 def _stated(label: str) -> Column:
     return F.regexp_extract("directory", f"(?<![^/]){label}=(-?[0-9]+)/", 1).try_cast("long")
 
 
-def _open_folders(entries: DataFrame, recursive: bool) -> DataFrame:
-    """Replace each folder among the ``entries`` by what it holds."""
-
-    def contents(uri: str) -> Iterator[dict]:
-        file_system, path = file_system_of(uri), path_of(uri)
-        own = file_system.get_file_info(path)
-        selector = fs.FileSelector(path, allow_not_found=True, recursive=recursive)
-        for info in [own] if own.is_file else file_system.get_file_info(selector):
-            yield {
-                "path": uri + info.path[len(path):],
-                "is_folder": not info.is_file,
-                "size": info.size or 0,
-                "modified_micros": (info.mtime_ns or 0) // 1000,
-            }
-
-    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [
-                inner for entry in batch.to_pylist()
-                for inner in (contents(entry["path"]) if entry["is_folder"] else [entry])
-            ]
-            if found:
-                yield pa.RecordBatch.from_pylist(found)
-
-    return entries.mapInArrow(expand, _ENTRY_SCHEMA)
-
-
-def _read_blocks(blocks: DataFrame, block_bytes: int) -> DataFrame:
-    """Add the ``text`` of each row's block: the lines of ``path`` that start within it."""
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts, n_bytes = [], 0
-            for done, block in enumerate(batch.select(["path", "size", "block_no"]).to_pylist(), start=1):
-                start = block["block_no"] * block_bytes
-                texts.append(_read_lines(block["path"], start, start + block_bytes) if block["size"] else "")
-                n_bytes += min(block["size"], block_bytes)
-                if n_bytes >= _BATCH_BYTES or done == batch.num_rows:
-                    yield batch[done - len(texts):done].append_column("text", pa.array(texts, pa.string()))
-                    texts, n_bytes = [], 0
-
-    spread = blocks.repartition(task_count(blocks.sparkSession), "path", "block_no")
-    return spread.mapInArrow(read, f"{blocks.schema.toDDL()}, text string").drop("size")
-
-
-def _read_lines(uri: str, start: int, end: int) -> str | None:
-    try:
-        with file_system_of(uri).open_input_file(path_of(uri)) as file:
-            first = _next_line_start(file, start)
-            return file.read_at(_next_line_start(file, end) - first, first).decode()
-    except (FileNotFoundError, UnicodeDecodeError):
-        return None
-
-
-def _next_line_start(file: pa.NativeFile, offset: int) -> int:
-    """The first position from ``offset`` on at which a line starts, or the end of the file."""
-    if offset == 0:
-        return 0
-    for position in range(offset - 1, file.size(), _PROBE_BYTES):
-        if (found := file.read_at(_PROBE_BYTES, position).find(b"\n")) >= 0:
-            return position + found + 1
-    return file.size()
+def _with_text(file: dict) -> Iterator[dict]:
+    text, problem = listed_files.read_text(file) if file["is_wanted"] else (None, file["problem"])
+    yield file | {"file_text": text, "problem": problem}
+
+
+def _read_blocks(files: DataFrame, block_bytes: int) -> DataFrame:
+    """One row per ``block_no`` of each file, with a ``text`` of whole lines; null if the file has a ``problem``."""
+    blocks = materialize(_unchecked_blocks(files, block_bytes), "csv-text")
+    file = Window.partitionBy("file_id")
+    numbers = blocks.select(
+        "file_id", "place",
+        (F.row_number().over(file.orderBy("place")) - 1).cast("long").alias("block_no"),
+        (F.col("place") == F.max("place").over(file)).alias("is_last"),
+        F.sum(F.length("content")).over(file).alias("n_read"),
+        F.bool_and(F.is_valid_utf8(F.col("content").cast("string"))).over(file).alias("is_text"),
+    )
+    # The text source drops a byte-order mark, and a line break was added where a file does not end in one.
+    verdict = f"""
+        CASE WHEN problem IS NOT NULL THEN problem
+             WHEN size - nvl(n_read, 0) NOT IN (-1, 0, 2, 3) THEN '{listed_files.CHANGED}'
+             WHEN NOT is_text THEN '{listed_files.NOT_UTF8}'
+        END"""
+    judged = _inspected(files).join(numbers, "file_id", "left").withColumn("problem", F.expr(verdict))
+    judged = materialize(judged.fillna({"block_no": 0}), "csv-block-numbers")
+    text = "string(left(content, length(content) - int(is_last AND size - n_read IN (-1, 2)))) AS text"
+    sound = join_lookup(blocks, judged.where("problem IS NULL"), ["file_id", "place"])
+    refused = judged.where("problem IS NOT NULL AND block_no = 0").selectExpr(*files.columns, "block_no", "NULL")
+    return sound.selectExpr(*files.columns, "block_no", text).union(refused)
+
+
+def _unchecked_blocks(files: DataFrame, block_bytes: int) -> DataFrame:
+    """The ``content`` of runs of lines, and their ``place`` in their file. A file that fails just ends early."""
+    spark, files = files.sparkSession, materialize(_inspected(files).where("problem IS NULL"), "large-files")
+
+    def in_one_task(file: dict) -> Iterator[dict]:
+        for number, content in enumerate(listed_files.read_runs_of_lines(file, block_bytes)):
+            yield {"file_id": file["file_id"], "place": [0, number], "content": content}
+
+    is_skipped, schema = F.col("path").rlike(_SKIPPED_BY_SPARK), "file_id long, place array<long>, content binary"
+    scans = [_flat_map(_spread(files.where(is_skipped)), in_one_task, schema)]
+    waiting = files.where(~is_skipped).select("file_id", "path").toLocalIterator()
+    reader = spark.read.options(lineSep="\n", ignoreMissingFiles=True, ignoreCorruptFiles=True)
+    while some_files := list(islice(waiting, _PATHS_PER_SCAN)):
+        lines = reader.text([hadoop_paths.literal(file.path) for file in some_files]).selectExpr(
+            "_metadata.file_path", "_metadata.file_block_start", "value", "monotonically_increasing_id() AS line_id"
+        )
+        place = F.expr(f"array(file_block_start, line_id DIV {max(block_bytes // _TYPICAL_LINE_BYTES, 1)}) AS place")
+        runs = lines.groupBy("file_path", place).agg(F.expr(
+            r"binary(array_join(sort_array(collect_list(struct(line_id, value))).value, '\n') || '\n') AS content"
+        ))
+        decoded = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
+        ids = F.broadcast(spark.createDataFrame(some_files, "file_id long, path string"))
+        named = runs.join(ids, _without_scheme(decoded) == _without_scheme(F.col("path")))
+        scans.append(named.select("file_id", "place", "content"))
+    return reduce(DataFrame.union, scans)
+
+
+def _without_scheme(path: Column) -> Column:
+    return F.regexp_replace(path, r"\A[^:]+:/+", "")
+
+
+def _inspected(files: DataFrame) -> DataFrame:
+    """``files`` with the ``problem`` that each has now."""
+    return _flat_map(_spread(files), lambda file: [file | {"problem": listed_files.problem_of(file)}], DELIVERY_SCHEMA)
+
+
+def _spread(files: DataFrame) -> DataFrame:
+    return files.repartition(task_count(files.sparkSession), "path")
+
+
+def _flat_map(rows: DataFrame, function: Callable[[dict], Iterable[dict]], schema: str) -> DataFrame:
+    """Replace each row by those that ``function`` yields for it, passing them on in batches of bounded size."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, n_bytes = [], 0
+        for made in (made for batch in batches for row in batch.to_pylist() for made in function(row)):
+            held.append(made)
+            n_bytes += sum(len(value) if isinstance(value, str | bytes) else 64 for value in made.values())
+            if n_bytes >= _BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(held, arrow_schema)
+                held, n_bytes = [], 0
+        yield pa.RecordBatch.from_pylist(held, arrow_schema)
+
+    return rows.mapInArrow(run, schema)
