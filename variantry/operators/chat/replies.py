@@ -9,6 +9,8 @@ from variantry.operators.catalog import on_offer, with_entry
 _FENCE = "```"
 _FENCE_LINE = rf"(?<![^\n])[{WHITE_SPACE}&&[^\n]]*+{_FENCE}[^\n]*+\n?"
 _FIELDS = "intent: variant, dataset: variant, ambiguous: variant, message: variant, end_mark: variant"
+# Spark's parser refuses very long numbers. No field that is read is a number, so their digits are cut to two.
+_STRING_OR_DIGITS = r'(?s)("(?:[^"\\]++|\\.)*+"?)|([0-9]{2})[0-9]++'
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -19,9 +21,10 @@ def with_reply_fields(messages: DataFrame) -> DataFrame:
     """
     body = F.when(F.col("speaker") == "assistant", strip("body"))
     unfenced = F.when(body.startswith(_FENCE), F.regexp_replace(body, _FENCE_LINE, "")).otherwise(body)
+    shortened = F.regexp_replace(unfenced, _STRING_OR_DIGITS, "$1$2")
     # Spark's parser ignores whatever follows the first value. So the reply is read as the first item of
     # a list, whose second item is reached only if the reply ends where it should.
-    wrapped = F.concat(F.lit("["), unfenced, F.lit(', {"end_mark": "'), F.md5("body"), F.lit('"}]'))
+    wrapped = F.concat(F.lit("["), shortened, F.lit(', {"end_mark": "'), F.md5("body"), F.lit('"}]'))
     items = messages.withColumn("items", F.from_json(wrapped, f"array<struct<{_FIELDS}>>", _STANDARD_JSON))
     whole = "array_size(items) = 2 AND try_cast(get(items, 1).end_mark AS STRING) = md5(body)"
     return items.selectExpr("*", f"CASE WHEN {whole} THEN items[0] END AS reply").select(

@@ -3,15 +3,15 @@
 The first of these that applies gives the ``basis`` of the answer:
 
 ``pick``
-    A number or an ordinal ("the second one") while a list of candidates is open.
-``position``
-    An ordinal with no list open and no dataset named: that entry of the folder's listing.
+    A bare number while a list of candidates is open, or a place ("the second one") with no dataset named.
 ``name``
     One dataset's name shares more words with the request than any other.
-``history``
-    The request points back ("the previous one", "aquele último"): the session's last dataset.
 ``ambiguous``
     Several names fit equally well. They become the open list.
+``history``
+    The request points back ("the previous one", "aquele último"): the session's last dataset.
+``position``
+    A place with no list open: that entry of the folder's listing as it stood when the request was sent.
 ``none``
     Nothing fits, or the session has ended.
 """
@@ -20,8 +20,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from variantry.functions.names import PARTNER_PREFIX, stem
-from variantry.functions.text import fold_accents
-from variantry.operators.chat import keywords, replay
+from variantry.functions.text import WHITE_SPACE, fold_accents
+from variantry.operators.chat import cues, keywords, replay
 from variantry.operators.chat.candidates import Candidates, distinct_searches, paged_listing
 from variantry.operators.chat.messages import MESSAGE_ORDER, SESSION, user_requests
 from variantry.scaling.concurrency import run_together
@@ -29,44 +29,40 @@ from variantry.scaling.hot_keys import join_lookup, salted_join
 from variantry.scaling.ordered import latest, scan_groups
 from variantry.scaling.scratch import materialize
 
-# Patterns on lower-case text without accents: the ordinals from 1, and words that point back.
-_ORDINALS = (
-    "first|1st|primeir[oa]", "second|2nd|segund[oa]", "third|3rd|terceir[oa]", "fourth|4th|quart[oa]",
-    "fifth|5th|quint[oa]", "sixth|6th|sext[oa]", "seventh|7th|setim[oa]", "eighth|8th|oitav[oa]",
-    "ninth|9th|non[oa]", "tenth|10th|decim[oa]",
-)
-_POINTS_BACK = (
-    "previous|last|same|again|redo|rerun|(?:that|this) (?:one|dataset|experiment|file|test)"
-    "|anterior|ultim[oa]|mesm[oa]|aquel[ea]|ess[ea]|de novo|novamente|refaca|repita"
-)
 _WORD = r"[\p{L}0-9]{2,}+|[0-9]"
 _IS_NUMBER = "token RLIKE '^[0-9]+$'"
+_PARTNER = rf"(?<![a-z])(?:partner|{PARTNER_PREFIX})[ _-]*+"
 # Words that users say of any dataset, and that therefore single none out.
-_GENERIC_WORDS = ("dataset", "experiment", "experimento", "test", "teste", "the", "of", "da", "de", "do")
+_GENERIC_WORDS = (
+    "dataset", "experiment", "experimento", "test", "teste", "trial", "ensaio", "csv", "the", "of", "da", "de", "do",
+)
 
 
-def resolve_requests(messages: DataFrame, catalog: DataFrame) -> DataFrame:
-    """One row per non-blank user message, with the ``experiment_id`` it means and the ``basis`` for that."""
-    requests, listing = run_together(
-        messages.sparkSession,
-        lambda: materialize(_with_cues(user_requests(messages)), "requests"),
-        lambda: paged_listing(catalog),
-    )
-    replayed = replay.replay(requests, Candidates(listing, best_matches(distinct_searches(requests), listing)))
+def resolve_requests(messages: DataFrame, catalog: DataFrame, ends_at_exit: bool = True) -> DataFrame:
+    """One row per non-blank user message, with the ``experiment_id`` it means and the ``basis`` for that.
 
-    first_entries = listing.where(F.col("list_no") <= len(_ORDINALS)).selectExpr(
-        "folder_id", "list_no", "added_at", "experiment_id AS listed"
+    Without ``ends_at_exit``, an exit word is mere small talk.
+    """
+    spark, read = messages.sparkSession, _with_cues(user_requests(messages))
+    read = read if ends_at_exit else read.replace("exit", "greeting", "command")
+    requests, listing = run_together(spark, lambda: materialize(read, "requests"), lambda: paged_listing(catalog))
+    named, listed = run_together(
+        spark,
+        lambda: Candidates(listing, best_matches(distinct_searches(requests), listing)),
+        lambda: Candidates.of_whole_folders(listing),
     )
-    placed = join_lookup(replayed, first_entries, ["folder_id", "list_no"], "left")
-    by_position = "action IN ('unclear', 'ambiguous') AND added_at <= sent_at"
-    direct = placed.selectExpr(
-        "session_id", *MESSAGE_ORDER,
-        f"IF({by_position}, listed, experiment_id) AS named",
-        f"""CASE WHEN action = 'pick' THEN 'pick'
-                 WHEN {by_position} THEN 'position'
+    number = F.coalesce("number", F.when(F.col("intent") == "unclear", F.col("place")))
+    replayed = materialize(replay.replay(named.with_intent(requests).withColumn("number", number), named), "replayed")
+
+    from_history = f"action = 'unclear' AND points_back AND nvl(number, {cues.LAST}) = {cues.LAST}"
+    places = replayed.where(f"action = 'unclear' AND number IS NOT NULL AND NOT ({from_history})")
+    placed = listed.entries_at(places.withColumn("search", F.col("folder_id"))).toDF("message_id", "placed")
+    direct = replayed.join(placed, "message_id", "left").selectExpr(
+        "session_id", *MESSAGE_ORDER, "nvl(experiment_id, placed) AS named",
+        f"""CASE WHEN action IN ('pick', 'ambiguous') THEN action
                  WHEN action = 'analyze' THEN 'name'
-                 WHEN action IN ('unclear', 'ambiguous') AND points_back THEN 'history'
-                 WHEN action = 'ambiguous' THEN 'ambiguous'
+                 WHEN {from_history} THEN 'history'
+                 WHEN placed IS NOT NULL THEN 'position'
                  ELSE 'none'
             END AS basis""",
     )
@@ -81,22 +77,28 @@ def resolve_requests(messages: DataFrame, catalog: DataFrame) -> DataFrame:
 def best_matches(searches: DataFrame, listing: DataFrame) -> DataFrame:
     """For each search, the datasets of its folder whose names share the most whole words with it.
 
-    A match is ``beaten_at`` the time when a better one is added. A number identifies a dataset, so a
-    search that gives any fits only names that have one of them.
+    A match is ``beaten_at`` the time when a better one is added. A search may give numbers, partners and other
+    words of its folder's names, and fits only names that have one of each kind that it gives. A word is known to
+    be a partner if any name in the listing announces it as one.
     """
-    sought = searches.withColumn("words", _words(F.col("text"))).selectExpr(
-        "search", "folder_id", "words", f"exists(words, token -> {_IS_NUMBER}) AS gives_number"
-    )
-    named = listing.withColumn("words", _words(fold_accents(stem("file_name"))))
+    plain_name = fold_accents(stem("file_name"))
+    announced = _words(F.regexp_substr(plain_name, F.lit(f"{_PARTNER}[a-z]+")))
+    partners = listing.select(F.explode(announced).alias("token"), F.lit(True).alias("is_partner")).distinct()
+    # A short number in the middle of a sentence counts something, unless it follows a word for a dataset.
+    counts = r"(?<= )(?<!dataset |number |numero )[1-9][0-9]{0,2}(?= [a-z])"
+    sought = searches.withColumn("token", F.explode(_words(F.regexp_replace("text", counts, "")))).drop("text")
     tokens, offers = run_together(
         listing.sparkSession,
-        lambda: materialize(sought.selectExpr("* EXCEPT (words)", "explode_outer(words) AS token"), "tokens"),
-        lambda: materialize(named.selectExpr("* EXCEPT (words)", "explode_outer(words) AS token"), "offers"),
+        lambda: materialize(join_lookup(sought, partners, ["token"], "left"), "tokens"),
+        lambda: materialize(listing.withColumn("token", F.explode(_words(plain_name))), "offers"),
     )
+    is_partner = "is_partner IS NOT NULL"
+    kinds = F.expr(f"struct(bool_or({_IS_NUMBER}), bool_or({is_partner}), bool_or(NOT ({_IS_NUMBER} OR {is_partner})))")
+    vocabulary = offers.select("folder_id", "token", F.lit(True).alias("is_known")).distinct()
+    telling = tokens.join(vocabulary, ["folder_id", "token"], "left").where(f"is_known OR {_IS_NUMBER} OR {is_partner}")
+    needed = telling.groupBy("search").agg(kinds.alias("kinds"))
     shared = salted_join(tokens, offers, ["folder_id", "token"], spread_by="search").groupBy("search", *listing.columns)
-    fitting = shared.agg(
-        F.count("*").alias("n_shared"), F.expr(f"bool_or(NOT gives_number OR {_IS_NUMBER}) AS fits")
-    ).where("fits")
+    fitting = shared.agg(F.count("*").alias("n_shared"), kinds.alias("kinds")).join(needed, ["search", "kinds"], "semi")
     scored = materialize(fitting, "scored")
 
     better = Window.partitionBy("search").orderBy(F.desc("n_shared")).rowsBetween(Window.unboundedPreceding, -1)
@@ -106,17 +108,18 @@ def best_matches(searches: DataFrame, listing: DataFrame) -> DataFrame:
 
 
 def _with_cues(requests: DataFrame) -> DataFrame:
-    """Read the requests without accents, and add the ordinal in each (``list_no``) and whether it ``points_back``."""
-    ordinal = " ".join(rf"WHEN text RLIKE r'\b(?:{words})\b' THEN {n}L" for n, words in enumerate(_ORDINALS, 1))
-    cues = keywords.with_reading(requests.withColumn("text", fold_accents("text"))).selectExpr(
-        "*", f"CASE {ordinal} END AS list_no", rf"text RLIKE r'\b(?:{_POINTS_BACK})\b' AS points_back"
-    )
-    return cues.withColumn("number", F.coalesce("number", "list_no"))
+    """Read the requests without accents, and add the ``place`` that each names and whether it ``points_back``."""
+    text = F.col("text")
+    plain = F.rtrim(F.regexp_replace(fold_accents(text), f"{WHITE_SPACE}++", " "), F.lit(".!? "))
+    read = keywords.with_reading(requests.withColumn("text", plain))
+    return read.withColumns({"place": cues.place_in_list(text), "points_back": cues.points_back(text)})
 
 
 def _words(plain: Column) -> Column:
-    """The distinct telling words. 'partner A' and 'parceiroA' give the same ones, and so do '1' and '01'."""
-    partner = rf"(?<![a-z])(?:partner|{PARTNER_PREFIX})[ _-]*+([a-z]+)"
-    spelt_out = F.regexp_replace(plain, partner, f"{PARTNER_PREFIX}$1 $1")
-    words = F.regexp_extract_all(F.regexp_replace(spelt_out, r"(?<![0-9])0+(?=[0-9])", ""), F.lit(_WORD), 0)
-    return F.array_except(words, F.lit(list(_GENERIC_WORDS)))
+    """The distinct telling words. 'partner Sul', 'parceiroSul' and 'Sul' give the same, and so do '1' and '01'.
+
+    A serial number, of four digits or more, keeps its zeros, so that it is not taken for a place in the list.
+    """
+    lettered = F.regexp_replace(F.regexp_replace(plain, rf"{_PARTNER}(?=[a-z]{{2}})", ""), _PARTNER, PARTNER_PREFIX)
+    unpadded = F.regexp_replace(lettered, r"(?<![0-9])(?![0-9]{4})0+(?=[0-9])", "")
+    return F.array_except(F.regexp_extract_all(unpadded, F.lit(_WORD), 0), F.lit(list(_GENERIC_WORDS)))

@@ -11,6 +11,9 @@ from variantry.sources.tables import read_table
 # One session in this many is kept out of training, so that the classifier can be judged on it.
 _HOLD_OUT_EVERY = 5
 
+_EXITS_SQL = "('exit', 'quit', 'bye', 'sair', 'q', 'tchau', 'adeus')"
+_GREETINGS_SQL = "('hi', 'hello', 'hey', 'oi', 'olá', 'ola', 'help', 'ajuda')"
+
 KEYWORD_MATCHES_SQL = f"""
     WITH requests AS (
         SELECT DISTINCT message_id, folder_id, sent_at,
@@ -18,7 +21,7 @@ KEYWORD_MATCHES_SQL = f"""
         FROM chat_messages WHERE speaker = 'user' AND request != ''),
     tokens AS (
         SELECT *, unnest(regexp_split_to_array(request, '{SPACE_SQL}|[_-]')) AS token FROM requests
-        WHERE request NOT IN {keywords.EXIT_WORDS + keywords.GREETING_WORDS}),
+        WHERE request NOT IN {_EXITS_SQL} AND request NOT IN {_GREETINGS_SQL}),
     matches AS (
         SELECT message_id, list_sort(list(DISTINCT file_name)) AS files, min(experiment_id) AS only_match
         FROM tokens JOIN experiment_catalog USING (folder_id)
@@ -26,8 +29,8 @@ KEYWORD_MATCHES_SQL = f"""
           AND contains(lower(file_name), token)
         GROUP BY 1)
     SELECT message_id,
-           CASE WHEN request IN {keywords.EXIT_WORDS} THEN 'exit'
-                WHEN request IN {keywords.GREETING_WORDS} THEN 'greeting'
+           CASE WHEN request IN {_EXITS_SQL} THEN 'exit'
+                WHEN request IN {_GREETINGS_SQL} THEN 'greeting'
                 WHEN files IS NULL THEN 'unclear' WHEN len(files) = 1 THEN 'analyze' ELSE 'ambiguous' END AS intent,
            IF(len(files) = 1, only_match, NULL) AS experiment_id, coalesce(files, []) AS candidates
     FROM requests LEFT JOIN matches USING (message_id)"""
@@ -55,12 +58,12 @@ def replay_chat_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return replayed.select("message_id", "session_id", "action", "experiment_id", "n_open")
 
 
-TRIMMED_HISTORY_SQL = f"""
+TRIMMED_HISTORY_SQL = """
     SELECT message_id, session_id,
            row_number() OVER (PARTITION BY session_id ORDER BY sent_at, message_id) - n_dropped AS slot_no,
            speaker, body, n_dropped
     FROM (
-        SELECT *, greatest(count(*) OVER (PARTITION BY session_id) - {messages.HISTORY_LENGTH}, 0) AS n_dropped
+        SELECT *, greatest(count(*) OVER (PARTITION BY session_id) - 40, 0) AS n_dropped
         FROM (SELECT DISTINCT * FROM chat_messages))
     QUALIFY slot_no >= 1"""
 
@@ -93,6 +96,16 @@ def resolve_chat_references(spark: SparkSession, tables_dir: str) -> DataFrame:
     return resolution.resolve_requests(_messages(spark, tables_dir), catalog_entries(spark, tables_dir))
 
 
+def resolve_freeform_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dataset that each line of the free-form sessions means, if any: many are small talk.
+
+    One row per non-blank line, by the rules of :func:`resolve_chat_references`, except that these sessions go on
+    after a goodbye.
+    """
+    lines = read_table(spark, tables_dir, "freeform_messages").withColumn("speaker", F.lit("user"))
+    return resolution.resolve_requests(lines, catalog_entries(spark, tables_dir), ends_at_exit=False)
+
+
 def learn_chat_intents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every user message's intent as predicted by a classifier trained on the hosted model's logged replies.
 

@@ -32,6 +32,8 @@ SCHEMAS = {
     "chat_messages": (
         "message_id bigint, session_id bigint, folder_id bigint, sent_at timestamp, speaker string, body string"
     ),
+    # One line typed by a user who talks freely to the assistant. These sessions have no replies.
+    "freeform_messages": "message_id bigint, session_id bigint, folder_id bigint, sent_at timestamp, body string",
 }
 
 
