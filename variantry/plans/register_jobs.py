@@ -16,7 +16,8 @@ from variantry.sources.store import Store
 def merge_deliveries(parsed: DataFrame, output_dir: str) -> None:
     """Merge ``parsed`` files into :func:`stored_rows`, where each name keeps its newest usable version only.
 
-    A newer version replaces all rows of the older one. No other file's rows are written.
+    A newer version replaces all rows of the older one. No other file's rows are written, and only the loads that
+    hold a redelivered name are read.
     """
     store = Store(parsed.sparkSession, output_dir)
     with store.new_load() as load:
@@ -30,17 +31,20 @@ def merge_deliveries(parsed: DataFrame, output_dir: str) -> None:
         )
         incoming = ingestion.canonical_rows(fresh, *DELIVERY_NAME)
         if store.has_table("file_register"):
-            entries = _with_differences(names, incoming.unionByName(store.read("file_rows").drop("load")))
-            entries = _keep_known_differences(entries, store.current("file_register", DELIVERY_NAME))
+            known = materialize(store.history(names, "file_register", DELIVERY_NAME, current_only=True), "known")
+            entries = _keep_known(_with_differences(names, _with_stored_versions(incoming, store, known)), known)
         else:
-            entries = _with_differences(names, incoming)
-        standing = join_lookup(fresh, names.select("file_id"), ["file_id"], "semi")
-        load.write_all({"file_register": entries, "file_rows": ingestion.canonical_rows(standing, *DELIVERY_NAME)})
+            entries = _with_differences(names, incoming).withColumn("rows_load", F.lit(None))
+        standing = join_lookup(fresh, names.select("file_id"), ["file_id"], "semi").sortWithinPartitions("file_id")
+        load.write_all({
+            "file_register": entries.withColumn("rows_load", F.coalesce("rows_load", F.lit(load.name))),
+            "file_rows": ingestion.canonical_rows(standing, *DELIVERY_NAME),
+        })
 
 
 def file_register(store: Store) -> DataFrame:
     """Each merged name's standing ``file_id``, its versions and rows, and the rows changed since the one before."""
-    return store.current("file_register", DELIVERY_NAME).drop("previous_file_id")
+    return store.current("file_register", DELIVERY_NAME).drop("previous_file_id", "rows_load")
 
 
 def stored_rows(store: Store) -> DataFrame:
@@ -102,13 +106,20 @@ def _with_differences(names: DataFrame, rows: DataFrame) -> DataFrame:
     )
 
 
-def _keep_known_differences(entries: DataFrame, register: DataFrame) -> DataFrame:
-    """Where only an older version has arrived, the newest two are the same as before, and so is their difference.
+def _with_stored_versions(rows: DataFrame, store: Store, register: DataFrame) -> DataFrame:
+    """``rows`` and those of the files in ``register``. One name per load is collected, as any listing of them is."""
+    loads = {name for name, in register.select("rows_load").distinct().collect()}
+    return rows.unionByName(store.history(register, "file_rows", ["file_id"], loads).drop("load")) if loads else rows
+
+
+def _keep_known(entries: DataFrame, register: DataFrame) -> DataFrame:
+    """Take over from the ``register`` where a standing version's rows lie, and how it differs from the one before.
 
+    Where only an older version has arrived, the newest two are the same as before, and so is their difference.
     That is the one case in which the rows of the second newest version are no longer at hand.
     """
-    pair = ["file_id", "previous_file_id"]
-    known = register.selectExpr(*pair, "n_added AS known_added", "n_removed AS known_removed")
-    return entries.join(known, pair, "left").withColumns({
-        "n_added": F.coalesce("known_added", "n_added"), "n_removed": F.coalesce("known_removed", "n_removed"),
-    }).select(*entries.columns)
+    known = register.select("file_id", "rows_load", F.struct("previous_file_id", "n_added", "n_removed").alias("known"))
+    return entries.join(known, "file_id", "left").withColumns({
+        count: F.expr(f"IF(known.previous_file_id = previous_file_id, known.{count}, {count})")
+        for count in ("n_added", "n_removed")
+    }).select(*entries.columns, "rows_load")

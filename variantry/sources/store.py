@@ -8,7 +8,7 @@ for an upsert, each key's row from the last load that has the key (``current``).
 One job writes to a folder at a time.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
 from posixpath import dirname
@@ -25,8 +25,8 @@ from variantry.sources import hadoop_paths
 _COMPLETE = "_COMPLETE"
 _SNAPSHOT = "snapshot"
 
-# Tables by name, each with the key by which it is upserted, or None if it is only appended to.
-TableKeys = Mapping[str, Sequence[str] | None]
+# Tables by name, each with the key by which it is upserted, a function that merges its rows, or None to keep all.
+TableKeys = Mapping[str, Sequence[str] | Callable[[DataFrame], DataFrame] | None]
 
 
 class Load:
@@ -79,9 +79,11 @@ class Store:
         """Whether any complete load has ``table``."""
         return bool(self._paths(table))
 
-    def read(self, table: str, reader: DataFrameReader | None = None) -> DataFrame:
-        """The rows of ``table`` in all complete loads, with the name of their ``load``."""
-        paths = self._paths(table)
+    def read(
+        self, table: str, reader: DataFrameReader | None = None, loads: Collection[str] | None = None
+    ) -> DataFrame:
+        """The rows of ``table`` in all complete loads, or only the named ``loads``, with the name of their ``load``."""
+        paths = [path for path in self._paths(table) if loads is None or dirname(path).rpartition("load=")[2] in loads]
         if not paths:
             raise FileNotFoundError(f"No complete load in {self.folder} has the table {table!r}.")
         reader = reader or self.spark.read.format("parquet")
@@ -96,25 +98,49 @@ class Store:
         return rows.join(self.read(table).select(*keys), list(keys), "anti") if self.has_table(table) else rows
 
     def with_history(self, rows: DataFrame, table: str, keys: Sequence[str], current_only: bool = False) -> DataFrame:
-        """``rows`` together with the stored rows that share a key with them: all, or only the current ones.
+        """``rows`` together with their :meth:`history`."""
+        if not self.has_table(table):
+            return rows
+        return rows.unionByName(self.history(rows, table, keys, current_only=current_only).drop("load"))
+
+    def history(
+        self,
+        rows: DataFrame,
+        table: str,
+        keys: Sequence[str],
+        loads: Collection[str] | None = None,
+        current_only: bool = False,
+    ) -> DataFrame:
+        """The stored rows that share a key with ``rows``, as :meth:`read` or else as :meth:`current` gives them.
 
         If the first key is an id and the table was written sorted by it, the rows of far-off ids are not read.
         """
-        if not self.has_table(table):
-            return rows
-        touched, stored = Lookup(rows.select(*keys).distinct(), keys), self.read(table)
+        touched, stored = Lookup(rows.select(*keys).distinct(), keys), self.read(table, loads=loads)
         if isinstance(stored.schema[keys[0]].dataType, IntegralType):
             stored = stored.where(_in_ranges_of(touched.table, keys[0]))
         history = touched.join(stored, "semi")
-        return rows.unionByName(_from_last_load(history, keys) if current_only else history.drop("load"))
+        return _from_last_load(history, keys) if current_only else history
 
     def compact(self, tables: TableKeys) -> None:
-        """Add a load that holds the ``tables`` whole, without replaced rows. Readers open no earlier load for them."""
-        with self.new_load(_SNAPSHOT) as load:
-            load.write_all({
-                table: self.current(table, keys) if keys else self.read(table).drop("load")
-                for table, keys in tables.items()
-            })
+        """Add a load that holds the ``tables`` whole, without replaced rows. Readers open no earlier load for them.
+
+        A table is left alone until as many bytes have been added as its last snapshot holds. So however often this
+        is called, all snapshots together take about twice what the other loads do, at most.
+        """
+
+        def compacted(table: str) -> DataFrame:
+            rule, rows = tables[table], self.read(table)
+            if callable(rule):
+                return rule(rows.drop("load"))
+            return _from_last_load(rows, rule) if rule else rows.drop("load")
+
+        if due := [table for table in tables if self._has_doubled(table)]:
+            with self.new_load(_SNAPSHOT) as load:
+                load.write_all({table: compacted(table) for table in due})
+
+    def _has_doubled(self, table: str) -> bool:
+        first, *later = (hadoop_paths.total_bytes(self.spark, path) for path in self._paths(table))
+        return sum(later) >= first
 
     def _paths(self, table: str) -> list[str]:
         """The folders of ``table`` in the complete loads, from its last snapshot on."""

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from variantry.operators.decisions import decide
 from variantry.operators.metrics import VARIANT, metric_aggregates
 from variantry.operators.statistics.inference import Inference
-from variantry.operators.statistics.samples import NET_REVENUE, Samples
+from variantry.operators.statistics.samples import NET_REVENUE, Histogram
 from variantry.scaling.scratch import materialize
 from variantry.settings import DEFAULT_SETTINGS, AnalysisSettings
 from variantry.sources.store import Load, Store
@@ -39,10 +39,13 @@ def current_metrics(store: Store) -> DataFrame:
 def track_weeks(feed: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep totals per variant and week current. A resent observation counts once; a late one revises its week.
 
-    There is deliberately no watermark, since a copy may follow its original by any length of time.
+    There is deliberately no watermark, since a copy may follow its original by any length of time. The state
+    holds a 16-byte digest of each observation.
     """
     dated = feed.dropna(subset=["user_group", "obs_date"]).drop("received_at")
-    observations = dated.mapInArrow(_without_nearby_copies, dated.schema).dropDuplicates()
+    digest = F.unhex(F.md5(F.to_json(F.struct("*"))))
+    thinned = dated.mapInArrow(_without_nearby_copies, dated.schema)
+    observations = thinned.withColumn("digest", digest).dropDuplicates(["digest"])
     weeks = observations.groupBy(*VARIANT, F.trunc("obs_date", "week").alias("week_start")).agg(
         F.count("*").alias("n_observations"), *metric_aggregates("total_buyers", "total_net_revenue")
     )
@@ -59,22 +62,24 @@ def track_decisions(
 ) -> StreamingQuery:
     """Decide anew on every experiment that gets rows, over all its rows so far; leave the others untouched.
 
-    Ranks cannot be updated from a summary, so the values are kept, in a table rather than in stream
-    state: there, one large experiment would be the burden of one task.
+    Ranks cannot be updated from a few moments, so each batch leaves a histogram of its values, and a decision
+    merges those of its experiment. They lie in a table rather than in stream state: there, one large experiment
+    would be the burden of one task. The observations themselves are not kept.
     """
 
     def refresh(load: Load, batch: DataFrame) -> None:
-        arrived = load.write("values", batch.sortWithinPartitions("experiment_id"))
-        values = materialize(store.with_history(arrived, "values", ["experiment_id"]), "values")
-        decided = decide(Inference(Samples(values, "value"), settings))
-        sizes = values.groupBy("experiment_id").agg(F.count("*").alias("n_rows"))
+        arrived = load.write("value_counts", _merged_counts(batch))
+        counts = materialize(_merged_counts(store.with_history(arrived, "value_counts", ["experiment_id"])), "counts")
+        decided = decide(Inference(Histogram(counts.dropna()), settings))
+        sizes = counts.groupBy("experiment_id").agg(F.sum("n_rows").alias("n_rows"))
         load.write("live_decisions", sizes.join(decided, "experiment_id", "left").selectExpr(
             "experiment_id", "n_rows", "IF(recommendation IS NULL, 'waiting', 'decided') AS status",
             "test_method", "significant", "recommendation", "winning_variant", "confidence",
         ))
 
-    working_tables = {"values": None, "live_decisions": ["experiment_id"]}
-    return start_stream(feed.selectExpr(*VARIANT, f"{NET_REVENUE} AS value"), store, refresh, working_tables, every)
+    values = feed.selectExpr(*VARIANT, f"{NET_REVENUE} AS value", "1L AS n_rows")
+    working_tables = {"value_counts": _merged_counts, "live_decisions": ["experiment_id"]}
+    return start_stream(values, store, refresh, working_tables, every)
 
 
 def current_decisions(store: Store) -> DataFrame:
@@ -82,6 +87,11 @@ def current_decisions(store: Store) -> DataFrame:
     return store.current("live_decisions", ["experiment_id"])
 
 
+def _merged_counts(counts: DataFrame) -> DataFrame:
+    merged = counts.groupBy(*VARIANT, "value").agg(F.sum("n_rows").alias("n_rows"))
+    return merged.sortWithinPartitions("experiment_id")
+
+
 def _without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A stream's ``dropDuplicates`` shuffles every row, so a flood of copies of one would all meet in one task."""
     for batch in batches:
