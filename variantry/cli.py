@@ -23,7 +23,7 @@ from variantry.queries import (
 )
 from variantry.scaling.scratch import scratch_scope
 from variantry.session import build_session
-from variantry.settings import DEFAULT_SETTINGS, AnalysisSettings
+from variantry.settings import DEFAULT_SETTINGS, LANGUAGES, AnalysisSettings
 from variantry.sources.csv_folders import list_deliveries, read_deliveries
 from variantry.sources.experiment_log import log_time
 from variantry.sources.store import Store
@@ -161,7 +161,7 @@ def _print_tally(outcomes: DataFrame) -> None:
 
 
 def _settings(options: argparse.Namespace) -> AnalysisSettings:
-    return AnalysisSettings(options.alpha, options.confidence, narrator=options.narrator)
+    return AnalysisSettings(options.alpha, options.confidence, narrator=options.narrator, language=options.language)
 
 
 def _probability(text: str) -> float:
@@ -181,6 +181,7 @@ def _parser() -> argparse.ArgumentParser:
         "--alpha": {"type": _probability, "default": DEFAULT_SETTINGS.significance_level, "help": "significance level"},
         "--confidence": {"type": _probability, "default": DEFAULT_SETTINGS.confidence_level, "help": "of intervals"},
         "--narrator": {"type": pkgutil.resolve_name, "metavar": "MODULE:FUNCTION", "help": "opens a language model"},
+        "--language": {"choices": LANGUAGES, "default": DEFAULT_SETTINGS.language, "help": "of reports and charts"},
         "--experiment": {"type": int, "help": "analyze only this experiment_id"},
         "--name": {"help": "the single experiment's name; by default taken from its file name"},
         "--partner": {"help": "the single experiment's partner; likewise"},
@@ -188,7 +189,8 @@ def _parser() -> argparse.ArgumentParser:
         "--files-per-batch": {"type": int, "metavar": "N", "help": "work a backlog off in batches of this size"},
         "--tables": {"help": "for sessions: the folder with the table experiment_catalog"},
     }
-    paths, levels, labels = ["input", "output"], ["--alpha", "--confidence", "--narrator"], ["--name", "--partner"]
+    paths, labels = ["input", "output"], ["--name", "--partner"]
+    levels = ["--alpha", "--confidence", "--narrator", "--language"]
     commands = {
         "file": (_file, *paths, *levels, *labels),
         "folder": (_folder, *paths, *levels),
@@ -203,7 +205,7 @@ def _parser() -> argparse.ArgumentParser:
         "list": (_list,),
     }
     parser = argparse.ArgumentParser(prog="variantry", description="Analyze controlled experiments on Spark.")
-    parser.set_defaults(confidence=DEFAULT_SETTINGS.confidence_level, narrator=None)
+    parser.set_defaults(confidence=DEFAULT_SETTINGS.confidence_level, narrator=None, language=DEFAULT_SETTINGS.language)
     subparsers = parser.add_subparsers(required=True)
     for name, (action, *arguments) in commands.items():
         command = subparsers.add_parser(name, help=action.__doc__, description=action.__doc__)

@@ -1,4 +1,4 @@
-"""What a file's name says about its experiment."""
+"""What a file's name says about its experiment, and what the files written about it are called."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,6 +8,11 @@ from variantry.functions.text import title_case
 PARTNER_PREFIX = "parceiro"
 REPORT_SUFFIX = "_report.md"
 CHART_SUFFIX = "_charts.svg"
+REPORTS_FOLDER = "reports"
+PLOTS_FOLDER = "plots"
+
+_MAX_NAME_BYTES = 255
+_DIGEST_LENGTH = 16
 
 
 def has_csv_suffix(file_name: Column | str) -> Column:
@@ -42,5 +47,32 @@ def chart_file(name: Column | str) -> Column:
     return _output_file(name, CHART_SUFFIX)
 
 
+def beside_report(report: Column | str, suffix: str) -> Column:
+    """The name of a file that goes with a report: the same, but for its ``suffix``."""
+    return F.concat(F.left(report, F.length(report) - len(REPORT_SUFFIX)), F.lit(suffix))
+
+
+def stored_name(name: Column) -> Column:
+    """``name``, or where it is too long or could lead out of its folder, its digest and its harmless end."""
+    is_usable = ~name.rlike(r"[/\\\x00]|\A\.*\z") & (F.octet_length(name) <= _MAX_NAME_BYTES)
+    end = F.right(F.regexp_replace(name, r"[/\\\x00]", "_"), F.lit((_MAX_NAME_BYTES - _DIGEST_LENGTH - 1) // 4))
+    return F.when(is_usable, name).otherwise(F.concat_ws("-", F.substring(F.sha2(name, 256), 1, _DIGEST_LENGTH), end))
+
+
+def stored_path(path: Column) -> Column:
+    """A relative ``path`` with the :func:`stored_name` of each of its parts."""
+    return F.array_join(F.transform(F.array_remove(F.split(path, "/"), ""), stored_name), "/")
+
+
+def as_link(name: Column) -> Column:
+    """A file name as the target of a Markdown link: what has a meaning there or in a URL is percent-encoded."""
+    special = r"\x00-\x20\"#%&()<>?\[\]`|"
+    runs = F.regexp_extract_all(name, F.lit(f"[{special}]|[^{special}]+"), 0)
+    encoded = F.transform(runs, lambda run: (
+        F.when(run.rlike(f"[{special}]"), F.format_string("%%%02X", F.ascii(run))).otherwise(run)
+    ))
+    return F.array_join(encoded, "")
+
+
 def _output_file(name: Column | str, suffix: str) -> Column:
     return F.concat(F.translate(F.lower(name), " ", "_"), F.lit(suffix))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from variantry.operators import decisions
 from variantry.operators.metrics import business_metrics
-from variantry.operators.reporting import markdown, narratives, prompts
+from variantry.operators.reporting import markdown, narratives, prompts, wording
 from variantry.operators.statistics.inference import Inference
 from variantry.operators.statistics.samples import Samples, best_by
 from variantry.scaling.concurrency import run_together
@@ -23,6 +23,7 @@ class Analysis:
         settings: the thresholds of tests and decisions.
         every_pair: whether all pairs of variants will be reported. If not, only the winner's are tested.
         only: the ``experiment_id`` of the experiments to analyze, if not all of them.
+        sizes: the ``n_rows`` of each ``experiment_id`` of the observations, if that is known.
     """
 
     def __init__(
@@ -31,11 +32,13 @@ class Analysis:
         settings: AnalysisSettings = DEFAULT_SETTINGS,
         every_pair: bool = True,
         only: DataFrame | None = None,
+        sizes: DataFrame | None = None,
     ) -> None:
         self.observations = observations
         self.settings = settings
+        self.say = wording.Voice(settings.language)
         self.every_pair = every_pair
-        self.inference = Inference(Samples(observations), settings, only)
+        self.inference = Inference(Samples(observations, sizes=sizes), settings, only)
 
     @cached_property
     def metrics(self) -> DataFrame:
@@ -58,7 +61,7 @@ class Analysis:
             best_by("total_net_revenue", "net_margin").alias("winner_margin"),
         )
         flat = decided.select("experiment_id", *decisions.DECISION_COLUMNS, "test_method", "headline_p")
-        results = narratives.with_texts(flat.join(overview, "experiment_id"))
+        results = narratives.with_texts(flat.join(overview, "experiment_id"), self.say)
         if self.settings.narrator is not None:
             results = prompts.narrate(self.with_prompts(results), self.settings.narrator).drop("prompt")
         return materialize(results, "results")
@@ -70,4 +73,4 @@ class Analysis:
     def with_prompts(self, results: DataFrame) -> DataFrame:
         """Add to ``results`` the ``prompt`` that asks a language model for each one's narrative."""
         sections = markdown.with_sections(results, self.metrics, self.inference)
-        return sections.select(*results.columns, prompts.prompt(self.settings.narrative_language).alias("prompt"))
+        return sections.select(*results.columns, prompts.prompt(self.settings.language).alias("prompt"))

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from variantry.functions import names
 from variantry.operators.analysis import Analysis
 from variantry.operators.metrics import METRICS
 from variantry.operators.reporting import wording
@@ -18,7 +19,7 @@ _TEST = {"test_method": "string", "statistic": "double", "p_value": "double", "s
 _OMNIBUS = {"n_variants": "bigint", **_TEST}
 _PRIMARY = {
     "group_a": "string", "group_b": "string", **_TEST,
-    "mean_difference": "double", "ci_lower": "double", "ci_upper": "double",
+    "mean_difference": "double", "ci_lower": "double", "ci_upper": "double", "confidence_level": "double",
     "effect_d": "double", "magnitude": "string",
 }
 _PAIR = {**_PRIMARY, "adjusted_alpha": "double"}
@@ -39,24 +40,26 @@ DOCUMENT_SCHEMA = f"""
         primary_test: {_struct_type(_PRIMARY)},
         omnibus_test: {_struct_type(_OMNIBUS)},
         pairwise: array<{_struct_type(_PAIR)}>>,
-    narrative string, timestamp string, output_files struct<report: string>"""
+    narrative string, timestamp string, output_files struct<report: string, plots_dir: string>"""
 
 
 def document(timestamp: str, *leading: str) -> Column:
     """The JSON text, on a row of :func:`nested_results` that also has the labels of its entry.
 
     The columns named in ``leading`` open the document. Undefined numbers are written as null, while a
-    test that does not apply is left out.
+    test that does not apply is left out. The paths in ``output_files`` are relative to the output folder.
     """
     head = [
         *leading, F.lit("success").alias("status"), "experiment_name", "partner",
         F.format_string(wording.PERIOD, "period_days").alias("period"), "n_variants",
         F.col("significant").alias("statistical_significance"), "recommendation", "winning_variant",
-        "confidence", "justification", risk_texts().alias("risks"), "metrics",
+        "confidence", "justification", "risks", "metrics",
     ]
+    folder = names.stored_path(F.concat(F.lit(f"{names.REPORTS_FOLDER}/"), "folder"))
+    files = {"report": names.stored_name(F.col("report_file")), "plots_dir": F.lit(names.PLOTS_FOLDER)}
     tail = [
         "narrative", F.lit(timestamp).alias("timestamp"),
-        F.expr("struct(concat_ws('/', 'reports', nullif(folder, ''), report_file) AS report) AS output_files"),
+        F.struct(*(F.concat_ws("/", folder, name).alias(key) for key, name in files.items())).alias("output_files"),
     ]
 
     def with_tests(tests: str) -> Column:
@@ -73,7 +76,7 @@ def document(timestamp: str, *leading: str) -> Column:
 
 def nested_results(analysis: Analysis) -> DataFrame:
     """The results, with each experiment's per-variant and per-pair tables folded into its row."""
-    inference = analysis.inference
+    inference, level = analysis.inference, {"confidence_level": F.lit(analysis.settings.confidence_level)}
 
     def by_variant(fields: dict[str, str], name: str) -> Column:
         entries = f"collect_list(struct(user_group, struct({', '.join(fields)})))"
@@ -81,14 +84,15 @@ def nested_results(analysis: Analysis) -> DataFrame:
 
     variants = analysis.metrics.join(inference.normality_tests(), ["experiment_id", "user_group"])
     maps = variants.groupBy("experiment_id").agg(by_variant(_METRICS, "metrics"), by_variant(_NORMALITY, "normality"))
-    headline = inference.headline_tests().select(
+    headline = inference.headline_tests().withColumns(level).select(
         "experiment_id", F.struct(*_PRIMARY).alias("primary_test"), F.struct(*_OMNIBUS).alias("omnibus_test")
     )
-    pairs = inference.bonferroni_pairs().groupBy("experiment_id").agg(
+    pairs = inference.bonferroni_pairs().withColumns(level).groupBy("experiment_id").agg(
         F.sort_array(F.collect_list(F.struct(*_PAIR))).alias("pairwise")
     )
     return (
-        analysis.results.join(maps, "experiment_id")
+        analysis.results.withColumn("risks", risk_texts(analysis.say))
+        .join(maps, "experiment_id")
         .join(headline, "experiment_id")
         .join(pairs, "experiment_id", "left")
     )

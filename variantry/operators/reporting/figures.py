@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from variantry.functions.numbers import grouped_text, money_text, percent_text, plain_text
-from variantry.functions.text import fill, label_of
+from variantry.functions.text import fill
 from variantry.operators.reporting import wording
+from variantry.operators.reporting.wording import Voice
 from variantry.operators.statistics.inference import Inference
 from variantry.operators.statistics.samples import variant_number
 
@@ -64,10 +65,11 @@ def chart_bars(metrics: DataFrame) -> DataFrame:
 
 def finding_lines(inference: Inference) -> DataFrame:
     """The findings of each tested experiment in reading order: normality, the headline test, then pairs."""
+    say = Voice(inference.settings.language)
     lines = (
-        _normality_lines(inference)
-        .unionByName(_headline_lines(inference), allowMissingColumns=True)
-        .unionByName(_pair_lines(inference), allowMissingColumns=True)
+        _normality_lines(inference, say)
+        .unionByName(_headline_lines(inference, say), allowMissingColumns=True)
+        .unionByName(_pair_lines(inference, say), allowMissingColumns=True)
     )
     return lines.selectExpr(
         "experiment_id",
@@ -76,32 +78,33 @@ def finding_lines(inference: Inference) -> DataFrame:
     )
 
 
-def _normality_lines(inference: Inference) -> DataFrame:
+def _normality_lines(inference: Inference, say: Voice) -> DataFrame:
     outcome = F.when(
         F.col("note").isNull(),
-        fill("p = %s, %s", plain_text("p_value", 6), F.expr("IF(is_normal, 'normal', 'not normal')")),
-    ).otherwise(fill("not run because %s, taken as not normal", label_of("note", wording.NORMALITY_NOTES)))
+        fill("p = %s, %s", plain_text("p_value", 6), say.either("is_normal", "normal", "not normal")),
+    ).otherwise(say.fill("not run because %s, taken as not normal", say.label("note", wording.NORMALITY_NOTES)))
     tested = inference.normality_tests().join(inference.experiments, "experiment_id", "semi")
-    return tested.withColumn("line_text", fill("Shapiro-Wilk test of %s: %s.", "user_group", outcome)).selectExpr(
+    return tested.withColumn("line_text", say.fill("Shapiro-Wilk test of %s: %s.", "user_group", outcome)).selectExpr(
         "experiment_id", "1 AS section", "'normality' AS kind", "user_group AS group_a",
         "'shapiro_wilk' AS test_method", "p_value", "is_normal AS verdict", "line_text",
     )
 
 
-def _headline_lines(inference: Inference) -> DataFrame:
-    primary = fill(
-        f"%s vs %s: %s. Mean difference %s, {100 * inference.settings.confidence_level:g}%% interval [%s, %s]. %s.",
-        "group_a", "group_b", _test_text(),
-        plain_text("mean_difference", 2), plain_text("ci_lower", 2), plain_text("ci_upper", 2), _effect_text(),
+def _headline_lines(inference: Inference, say: Voice) -> DataFrame:
+    primary = say.fill(
+        "%s vs %s: %s. Mean difference %s, %s interval [%s, %s]. %s.",
+        "group_a", "group_b", _test_text(say), plain_text("mean_difference", 2),
+        F.lit(f"{100 * inference.settings.confidence_level:g}%"), plain_text("ci_lower", 2), plain_text("ci_upper", 2),
+        _effect_text(say),
     )
-    text = F.when(F.col("n_variants") == 2, primary).otherwise(fill("All variants: %s.", _test_text()))
+    text = F.when(F.col("n_variants") == 2, primary).otherwise(say.fill("All variants: %s.", _test_text(say)))
     return _test_lines(inference.headline_tests(), 2, "IF(n_variants = 2, 'primary', 'omnibus')", text)
 
 
-def _pair_lines(inference: Inference) -> DataFrame:
-    text = fill(
+def _pair_lines(inference: Inference, say: Voice) -> DataFrame:
+    text = say.fill(
         "%s vs %s: %s at the Bonferroni level %s. %s.",
-        "group_a", "group_b", _test_text(), plain_text("adjusted_alpha", 4), _effect_text(),
+        "group_a", "group_b", _test_text(say), plain_text("adjusted_alpha", 4), _effect_text(say),
     )
     return _test_lines(inference.bonferroni_pairs(), 3, "'pair'", text)
 
@@ -113,13 +116,13 @@ def _test_lines(tests: DataFrame, section: int, kind: str, text: Column) -> Data
     )
 
 
-def _test_text() -> Column:
-    return fill(
+def _test_text(say: Voice) -> Column:
+    return say.fill(
         "%s, statistic %s, p = %s, %s",
-        label_of("test_method", wording.TEST_METHODS), plain_text("statistic", 6), plain_text("p_value", 6),
-        F.expr("IF(significant, 'significant', 'not significant')"),
+        say.label("test_method", wording.TEST_METHODS), plain_text("statistic", 6), plain_text("p_value", 6),
+        say.either("significant", "significant", "not significant"),
     )
 
 
-def _effect_text() -> Column:
-    return fill("Cohen's d = %s (%s)", plain_text("effect_d", 4), "magnitude")
+def _effect_text(say: Voice) -> Column:
+    return say.fill("Cohen's d = %s (%s)", plain_text("effect_d", 4), say.label("magnitude", wording.MAGNITUDES))

@@ -3,17 +3,23 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from variantry.functions import names
 from variantry.functions.numbers import percent_text
-from variantry.functions.text import fill, label_of
+from variantry.functions.text import fill
 from variantry.operators.reporting import figures, wording
 from variantry.operators.reporting.narratives import risk_texts
+from variantry.operators.reporting.wording import Voice
 from variantry.operators.statistics.inference import Inference
 
 _BAR_WIDTH = 30
 
 
 def with_sections(results: DataFrame, metrics: DataFrame, inference: Inference) -> DataFrame:
-    """Add to each of the ``results`` its ``metrics_table``, ``findings``, ``risks`` and ``charts`` as Markdown."""
+    """Add to each of the ``results`` its ``metrics_table``, ``findings``, ``risks`` and ``chart_tables`` as Markdown.
+
+    ``variants`` lists each variant's ``caption``, and its ``amounts`` and ``bar_labels`` in the four charts.
+    """
+    say = Voice(inference.settings.language)
     variant = F.struct(
         "user_group",
         F.regexp_replace(F.translate("user_group", "\r\n", "  "), r"\|", r"\\|").alias("caption"),
@@ -29,22 +35,31 @@ def with_sections(results: DataFrame, metrics: DataFrame, inference: Inference)
     )
     return results.join(variants, "experiment_id").join(findings, "experiment_id").select(
         *results.columns,
-        _metrics_table().alias("metrics_table"),
+        "variants",
+        _metrics_table(say).alias("metrics_table"),
         _bullets(F.col("lines")).alias("findings"),
-        F.when(F.size("risk_codes") > 0, _bullets(risk_texts())).otherwise("None identified.").alias("risks"),
-        F.concat_ws("\n\n", *map(_chart, range(len(figures.CHARTS)))).alias("charts"),
+        F.when(F.size("risk_codes") > 0, _bullets(risk_texts(say))).otherwise(say("None identified.")).alias("risks"),
+        F.array(*(_chart_table(position, say) for position in range(len(figures.CHARTS)))).alias("chart_tables"),
     )
 
 
-def report() -> Column:
-    """The whole text, on a row of :func:`with_sections` that also has an ``experiment_name`` and a ``partner``."""
-    overview = fill(
-        "- **Partner:** %s\n- **Period:** %s days\n- **Variants:** %s", "partner", "period_days", "n_variants"
-    )
-    verdict = fill(
-        "- **Winner:** %s\n- **Recommendation:** %s\n- **Confidence:** %s",
-        "winning_variant", label_of("recommendation", wording.RECOMMENDATIONS), percent_text("confidence", 1),
+def report(say: Voice) -> Column:
+    """The whole text, on a row of :func:`with_sections` that also has the labels of its entry."""
+
+    def facts(**values: Column | str) -> Column:
+        return fill("\n".join(f"- **{say(label)}:** %s" for label in values), *values.values())
+
+    overview = facts(Partner="partner", Period=say.fill("%s days", "period_days"), Variants="n_variants")
+    verdict = facts(
+        Winner="winning_variant",
+        Recommendation=say.label("recommendation", wording.RECOMMENDATIONS),
+        Confidence=percent_text("confidence", 1),
     )
+    links = F.transform(chart_images(), lambda image: names.as_link(names.stored_name(image)))
+    titles = F.lit(chart_titles(say))
+    charts = F.transform(links, lambda link, i: fill(
+        f"![%s]({names.PLOTS_FOLDER}/%s)\n\n%s", titles[i], link, F.col("chart_tables")[i]
+    ))
     sections = {
         "Summary": F.concat_ws("\n", overview, verdict),
         "Justification": "justification",
@@ -52,33 +67,44 @@ def report() -> Column:
         "Statistical findings on net revenue": "findings",
         "Final recommendation": verdict,
         "Risks": "risks",
-        "Charts": "charts",
+        "Charts": F.array_join(charts, "\n\n"),
         "Narrative": "narrative",
     }
-    layout = "# Experiment report: %s\n" + "".join(f"\n## {title}\n\n%s\n" for title in sections)
+    layout = f"# {say('Experiment report')}: %s\n" + "".join(f"\n## {say(title)}\n\n%s\n" for title in sections)
     return fill(layout, "experiment_name", *sections.values())
 
 
+def chart_titles(say: Voice) -> list[str]:
+    """The titles of the four charts."""
+    return [say("%s by variant") % say(caption) for _, caption, _ in figures.CHARTS]
+
+
+def chart_images() -> Column:
+    """The file names of the four images that belong to a row's ``report_file``."""
+    return F.array(*(names.beside_report("report_file", f"_{metric}.png") for metric, _, _ in figures.CHARTS))
+
+
 def _bullets(items: Column) -> Column:
     return F.concat(F.lit("- "), F.array_join(items, "\n- "))
 
 
-def _metrics_table() -> Column:
+def _metrics_table(say: Voice) -> Column:
     """One column per variant, one line per metric."""
 
     def line(caption: str, cell: str) -> str:
         return f"'| {caption} | ' || array_join(transform(variants, v -> {cell}), ' | ', 'n/a') || ' |'"
 
-    body = (line(caption, f"v.cells[{i}]") for i, (_, caption, _) in enumerate(figures.METRIC_LINES))
-    return F.expr(rf"concat_ws('\n', {line('Metric', 'v.caption')}, {line('---', repr('---:'))}, {', '.join(body)})")
+    body = (line(say(caption), f"v.cells[{i}]") for i, (_, caption, _) in enumerate(figures.METRIC_LINES))
+    head = line(say("Metric"), "v.caption"), line("---", "'---:'")
+    return F.expr(rf"concat_ws('\n', {', '.join([*head, *body])})")
 
 
-def _chart(position: int) -> Column:
-    """A horizontal bar chart drawn in block characters, which needs no image file. Losses are shaded."""
+def _chart_table(position: int, say: Voice) -> Column:
+    """A chart's figures, with bars of block characters for readers who see no images. Losses are shaded."""
     amount = f"v.amounts[{position}]"
     longest = f"array_max(transform(variants, other -> abs(other.amounts[{position}])))"
     length = f"nvl(try_cast(round(try_divide({_BAR_WIDTH} * abs({amount}), {longest})) AS INT), 0)"
     bar = f"repeat(IF({amount} < 0, '░', '█'), {length})"
     lines = f"transform(variants, v -> concat('| ', v.caption, ' | ', v.bar_labels[{position}], ' | ', {bar}, ' |'))"
-    head = f"| Variant | {figures.CHARTS[position][1]} | |\n| --- | ---: | --- |"
+    head = f"| {say('Variant')} | {say(figures.CHARTS[position][1])} | |\n| --- | ---: | --- |"
     return F.concat_ws("\n", F.lit(head), F.expr(lines))

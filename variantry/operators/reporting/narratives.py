@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from variantry.functions.numbers import grouped_text, money_text, percent_text, plain_text
-from variantry.functions.text import fill, label_of
+from variantry.functions.text import fill
 from variantry.operators.reporting import wording
+from variantry.operators.reporting.wording import Voice
 
 # Arguments: 1 the winner, 2 the p-value, 3 Cohen's d, 4 its magnitude.
 _JUSTIFICATIONS = {
@@ -25,26 +26,30 @@ _JUSTIFICATIONS = {
 }
 
 
-def with_texts(results: DataFrame) -> DataFrame:
+def with_texts(results: DataFrame, say: Voice) -> DataFrame:
     """Add the ``justification`` of each decision and a short executive ``narrative`` that ends with it."""
-    quoted = results.withColumns({"p_text": plain_text("p_value", 4), "d_text": plain_text("effect_d", 3)})
+    quoted = results.withColumns({
+        "p_text": plain_text("p_value", 4),
+        "d_text": plain_text("effect_d", 3),
+        "size_text": say.label("magnitude", wording.MAGNITUDES),
+    })
     justification = F.coalesce(*(
-        F.when(F.col("recommendation") == code, fill(template, "winning_variant", "p_text", "d_text", "magnitude"))
+        F.when(F.col("recommendation") == code, say.fill(template, "winning_variant", "p_text", "d_text", "size_text"))
         for code, template in _JUSTIFICATIONS.items()
     ))
     paragraphs = (
-        fill("The experiment compared %s variants: %s.", "n_variants", F.array_join("group_names", ", ")),
-        fill(
+        say.fill("The experiment compared %s variants: %s.", "n_variants", F.array_join("group_names", ", ")),
+        say.fill(
             "**%s** came first, with %s of net revenue from %s buyers, at a net margin of %s.",
             "winning_variant", money_text("winner_net_revenue"), grouped_text("winner_buyers", 0),
             percent_text("winner_margin"),
         ),
-        fill(
-            "Method: %s, p = %s. The difference is %s.",
-            label_of("test_method", wording.TEST_METHODS), plain_text("headline_p", 6),
-            F.expr("IF(significant, 'statistically significant', 'not statistically significant')"),
+        say.fill(
+            "Method: %s, p = %s. The difference %s statistically significant.",
+            say.label("test_method", wording.TEST_METHODS), plain_text("headline_p", 6),
+            say.either("significant", "is", "is not"),
         ),
-        fill("**Recommendation:** %s.", label_of("recommendation", wording.RECOMMENDATIONS)),
+        fill(f"**{say('Recommendation')}:** %s.", say.label("recommendation", wording.RECOMMENDATIONS)),
         F.col("justification"),
     )
     justified = quoted.select(*results.columns, justification.alias("justification"))
@@ -55,6 +60,6 @@ def with_texts(results: DataFrame) -> DataFrame:
     })
 
 
-def risk_texts() -> Column:
+def risk_texts(say: Voice) -> Column:
     """The sentences for a decision's ``risk_codes``."""
-    return F.transform("risk_codes", lambda code: label_of(code, wording.RISKS))
+    return F.transform("risk_codes", lambda code: say.label(code, wording.RISKS))

@@ -4,6 +4,7 @@ The model only words a result. Every figure and the decision itself are settled
 """
 
 from collections.abc import Callable, Iterator
+from typing import Any
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -44,16 +45,17 @@ def prompt(language: str) -> Column:
 def narrate(prompts: DataFrame, narrator: ModelFactory) -> DataFrame:
     """Replace each ``narrative`` by the model's reply to the row's ``prompt``.
 
-    Wherever the model fails or stays silent, the template narrative stands. ``narrative_source`` tells
+    Wherever the model fails to open or to answer, the template narrative stands. ``narrative_source`` tells
     which it is, and ``model_error`` what went wrong. Replies cost time or money and differ from call to
     call, so the result should be stored before it is read twice.
     """
 
     @F.pandas_udf("text string, error string")
     def ask(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        model = narrator()
+        model, failure = _attempt(narrator)
         for batch in batches:
-            yield pd.DataFrame([_attempt(model, text) for text in batch], columns=["text", "error"])
+            replies = [_attempt(_reply, model, text) if failure is None else (None, failure) for text in batch]
+            yield pd.DataFrame(replies, columns=["text", "error"])
 
     spread = prompts.repartition(task_count(prompts.sparkSession), "experiment_id")
     return spread.withColumn("reply", ask.asNondeterministic()("prompt")).withColumns({
@@ -63,9 +65,13 @@ def narrate(prompts: DataFrame, narrator: ModelFactory) -> DataFrame:
     }).drop("reply")
 
 
-def _attempt(model: Callable[[str], str], text: str) -> tuple[str | None, str | None]:
-    """The reply and the error. The model is foreign code, and no failure of it may stop an analysis."""
+def _reply(model: Callable[[str], str], text: str) -> str | None:
+    return model(text).strip() or None
+
+
+def _attempt(action: Callable[..., Any], *arguments: object) -> tuple[Any, str | None]:
+    """The result and the error. The model is foreign code, and no failure of it may stop an analysis."""
     try:
-        return model(text).strip() or None, None
+        return action(*arguments), None
     except Exception as error:
         return None, f"{type(error).__name__}: {error}"

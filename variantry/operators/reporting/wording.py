@@ -1,4 +1,13 @@
-"""The words that reports use for the codes in the result tables."""
+"""The words that reports use for the codes in the result tables, and their translation."""
+
+from collections.abc import Mapping
+from typing import NamedTuple
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from variantry.functions.text import fill, label_of
+from variantry.operators.reporting.portuguese import PORTUGUESE
 
 RECOMMENDATIONS = {
     "scale_treatment": "Roll the winning variant out to all users",
@@ -26,5 +35,28 @@ NORMALITY_NOTES = {
     "zero_variance": "the sample has zero variance",
 }
 
+MAGNITUDES = {name: name for name in ("negligible", "small", "medium", "large")}
+
 # How the experiment log and the JSON documents state an experiment's length in days.
 PERIOD = "%s dias"
+
+
+class Voice(NamedTuple):
+    """Says English phrases in a report's ``language``. Names and number formats are the same in all."""
+
+    language: str = "English"
+
+    def __call__(self, phrase: str) -> str:
+        return PORTUGUESE[phrase] if self.language == "Portuguese" else phrase
+
+    def fill(self, template: str, *values: Column | str) -> Column:
+        """The translated ``template`` with its ``values``."""
+        return fill(self(template), *values)
+
+    def label(self, code: Column | str, labels: Mapping[str, str]) -> Column:
+        """The translated label of ``code``."""
+        return label_of(code, {key: self(label) for key, label in labels.items()})
+
+    def either(self, condition: str, if_true: str, otherwise: str) -> Column:
+        """One of two phrases, by a boolean column."""
+        return F.when(F.col(condition), self(if_true)).otherwise(self(otherwise))

@@ -7,14 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from variantry.functions import names
+from variantry.functions.text import fill
 from variantry.operators import preparation, validation
 from variantry.operators.catalog import rows_of
-from variantry.operators.reporting import charts, figures
+from variantry.operators.reporting import charts, figures, markdown
 from variantry.operators.reporting.documents import DOCUMENT_SCHEMA, document, nested_results
 from variantry.plans import publishing
 from variantry.plans.validated import ValidatedAnalysis
 from variantry.scaling.concurrency import run_together
-from variantry.scaling.hot_keys import join_lookup
+from variantry.scaling.hot_keys import Lookup, join_lookup
 from variantry.scaling.scratch import materialize
 from variantry.settings import DEFAULT_SETTINGS, AnalysisSettings
 from variantry.sources.experiment_log import LOG_COLUMNS, LOG_TABLE, append_to_log, log_rows, log_time, read_log
@@ -41,8 +42,7 @@ def analyze_catalog(
             lambda: load.write("outcomes", analysis.outcomes(entries)),
             lambda: load.write("findings", analysis.findings()),
         )
-        reports = publishing.standing_reports(analysis, outcomes.select(entries.columns))
-        publishing.publish(store, load, analysis, outcomes, reports, run_time)
+        publishing.publish(store, load, analysis, outcomes, outcomes.select(entries.columns), run_time)
     return outcomes
 
 
@@ -65,7 +65,8 @@ def prepare_rows(rows: DataFrame, output_dir: str) -> DataFrame:
     """Store and return the typed rows of the valid experiments; store the findings of the refused ones."""
     with Store(rows.sparkSession, output_dir).new_load() as load:
         checked = materialize(validation.check_experiments(validation.with_faults(rows)), "checked")
-        typed = preparation.with_types(rows_of(rows.drop("received_at"), validation.valid_experiments(checked)))
+        valid = Lookup(validation.valid_experiments(checked), ["experiment_id"])
+        typed = preparation.with_types(valid.rows_of(rows.drop("received_at"), checked, spread_by="row_id"))
         prepared, _ = load.write_all({
             "prepared_rows": preparation.with_row_ratios(typed),
             "refused_experiments": checked.select("experiment_id", F.inline("errors")),
@@ -80,11 +81,34 @@ def publish_catalog_reports(
     store, entries = Store(catalog.sparkSession, output_dir), publishing.as_entries(catalog)
     with store.new_load() as load:
         analysis = ValidatedAnalysis(entries, rows, settings)
-        reports = load.write("published_reports", publishing.standing_reports(analysis, entries))
-        publishing.write_reports(store, reports)
+        reports = load.write("published_reports", publishing.write_standing_reports(store, analysis, entries))
     return reports
 
 
+def publish_packages(
+    catalog: DataFrame,
+    rows: DataFrame,
+    output_dir: str,
+    settings: AnalysisSettings = DEFAULT_SETTINGS,
+    run_time: str | None = None,
+) -> DataFrame:
+    """:func:`publish_catalog_reports`, with each report's result document beside it as ``<name>_result.json``."""
+    store, entries = Store(catalog.sparkSession, output_dir), publishing.as_entries(catalog)
+    with store.new_load() as load:
+        analysis = ValidatedAnalysis(entries, rows, settings)
+        reports = publishing.write_standing_reports(store, analysis, entries).drop("recommendation")
+        chart_files = F.transform(markdown.chart_images(), lambda name: fill(f"{names.PLOTS_FOLDER}/%s", name))
+        packages = load.write("published_packages", reports.join(nested_results(analysis), "experiment_id").select(
+            "folder", "folder_id", "report_file", "experiment_id", "recommendation",
+            chart_files.alias("chart_files"),
+            F.expr("IF(n_variants = 2, 1L, nvl(array_size(pairwise), 0)) AS n_intervals"),
+            "markdown", document(log_time(run_time)).alias("result_json"),
+        ))
+        files = {"name": names.beside_report("report_file", "_result.json"), "content": F.col("result_json")}
+        write_files(packages.withColumns(files), publishing.reports_folder(store))
+    return packages.drop("folder")
+
+
 def publish_catalog_charts(catalog: DataFrame, rows: DataFrame, output_dir: str) -> DataFrame:
     """Draw every valid catalogue entry's charts into ``plots/`` beside its report, and return those that stand."""
     store, entries = Store(catalog.sparkSession, output_dir), publishing.as_entries(catalog)
@@ -93,7 +117,7 @@ def publish_catalog_charts(catalog: DataFrame, rows: DataFrame, output_dir: str)
         standing = publishing.standing_entries(analysis.inference.in_scope(entries))
         drawn = standing.join(charts.draw_charts(figures.chart_bars(analysis.metrics)), "experiment_id")
         images = load.write("published_charts", drawn.withColumn("chart_file", names.chart_file("experiment_name")))
-        files = images.selectExpr("folder || '/plots' AS folder", "chart_file AS name", "svg AS content")
+        files = images.selectExpr(f"folder || '/{names.PLOTS_FOLDER}' AS folder", "chart_file AS name", "svg AS content")
         write_files(files, publishing.reports_folder(store))
     return images
 
@@ -138,7 +162,7 @@ def resume_catalog(
         pending = materialize(_not_in_log(entries, log), "pending")
         analysis = ValidatedAnalysis(pending, rows_of(rows, pending), settings)
         outcomes = load.write("resumed_outcomes", analysis.outcomes(pending))
-        publishing.write_reports(store, publishing.standing_reports(analysis, pending))
+        publishing.write_standing_reports(store, analysis, pending)
         unlogged = _not_in_log(outcomes, read_log(store)) if store.has_table(LOG_TABLE) else outcomes
         append_to_log(load, log_rows(unlogged, run_time))
     return outcomes
@@ -151,10 +175,15 @@ def export_documents(
     settings: AnalysisSettings = DEFAULT_SETTINGS,
     run_time: str | None = None,
 ) -> DataFrame:
-    """Write one JSON document per valid catalogue entry, a line each, and return them as ``result_json``."""
-    entries = publishing.as_entries(catalog)
-    with Store(catalog.sparkSession, output_dir).new_load() as load:
-        results = entries.join(nested_results(ValidatedAnalysis(entries, rows, settings)), "experiment_id")
+    """Write one JSON document per valid catalogue entry, a line each, and return them as ``result_json``.
+
+    The reports and charts that the documents point to are written first.
+    """
+    store, entries = Store(catalog.sparkSession, output_dir), publishing.as_entries(catalog)
+    with store.new_load() as load:
+        analysis = ValidatedAnalysis(entries, rows, settings)
+        publishing.write_standing_reports(store, analysis, entries)
+        results = entries.join(nested_results(analysis), "experiment_id")
         exported = load.write("exported_results", results.select(
             "experiment_id",
             "recommendation",

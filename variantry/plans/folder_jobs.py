@@ -19,10 +19,9 @@ from variantry.sources.store import Load, Store
 
 
 class DeliveryAnalysis(ValidatedAnalysis):
-    """The analysis of listed files. A file's ``file_id`` serves as its ``experiment_id``."""
+    """The analysis of parsed and stored files. A file's ``file_id`` serves as its ``experiment_id``."""
 
-    def __init__(self, deliveries: DataFrame, settings: AnalysisSettings = DEFAULT_SETTINGS) -> None:
-        parsed = materialize(read_deliveries(deliveries), "parsed")
+    def __init__(self, parsed: DataFrame, settings: AnalysisSettings = DEFAULT_SETTINGS) -> None:
         files = ingestion.file_statuses(parsed).withColumnRenamed("status", "file_status")
         self.entries = catalog.with_labels(files).selectExpr("*", "file_id AS experiment_id", "modified_at AS added_at")
         rows = ingestion.canonical_rows(parsed).withColumnRenamed("file_id", "experiment_id")
@@ -39,14 +38,19 @@ class DeliveryAnalysis(ValidatedAnalysis):
         return outcomes
 
     def refused_files(self) -> DataFrame:
-        """The files that are not analyzed, with their ``status``, the columns they lack and their ``errors``."""
+        """The files that are not analyzed, with ``status``, ``problem``, the columns they lack and ``errors``."""
         checked = self.entries.join(self.checked, "experiment_id", "left")
         return checked.where("file_status != 'ok' OR size(errors) > 0").selectExpr(
             "file_id", "folder_id", "file_name", "path",
-            "IF(file_status = 'ok', 'invalid', file_status) AS status", "absent_columns", "errors",
+            "IF(file_status = 'ok', 'invalid', file_status) AS status", "problem", "absent_columns", "errors",
         )
 
 
+def read_once(deliveries: DataFrame) -> DataFrame:
+    """The listed files, parsed and stored, so that all later steps see the same text."""
+    return materialize(read_deliveries(deliveries), "parsed")
+
+
 def newest_per_name(deliveries: DataFrame) -> DataFrame:
     """Of the deliveries of one name in one folder, the one modified last, and among equals the last delivered."""
     newest = F.max_by(F.struct(*deliveries.columns), F.struct("modified_at", "file_id"))
@@ -70,7 +74,7 @@ def analyze_folder(
     settings = AnalysisSettings(significance_level, confidence_level, **further_settings)
     store = Store(spark, output_dir)
     with store.new_load() as load:
-        analysis = DeliveryAnalysis(newest_per_name(list_deliveries(spark, input_dir)), settings)
+        analysis = DeliveryAnalysis(read_once(newest_per_name(list_deliveries(spark, input_dir))), settings)
         return _publish(analysis, store, load, run_time)
 
 
@@ -95,20 +99,20 @@ def analyze_file(
     labels = {"experiment_name": F.lit(experiment_name or ""), "partner": F.lit(partner or "")}
     store, run_time = Store(spark, output_dir), log_time()
     with store.new_load() as load:
-        analysis = DeliveryAnalysis(list_deliveries(spark, path).withColumns(labels), settings)
+        analysis = DeliveryAnalysis(read_once(list_deliveries(spark, path)).withColumns(labels), settings)
         outcome = _publish(analysis, store, load, run_time).first()
         if outcome.status == "analyzed":
             result = analysis.entries.join(nested_results(analysis), "experiment_id")
             return json.loads(result.select(document(run_time)).first()[0])
         if outcome.status == "invalid":
             return {"status": outcome.status, "reasons": analysis.checked.select("errors.check_code").first()[0]}
-        return {"status": outcome.status, "reasons": outcome.absent_columns}
+        return {"status": outcome.status, "reasons": [outcome.problem] if outcome.problem else outcome.absent_columns}
 
 
 def ingest_folder(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Store and return the canonical text rows of all usable files; quarantine the others with their status."""
     with Store(spark, output_dir).new_load() as load:
-        parsed = materialize(read_deliveries(list_deliveries(spark, input_dir)), "parsed")
+        parsed = read_once(list_deliveries(spark, input_dir))
         rows, _ = load.write_all({
             "canonical_rows": ingestion.canonical_rows(parsed),
             "quarantined_files": ingestion.file_statuses(parsed).where("status != 'ok'"),
@@ -118,6 +122,5 @@ def ingest_folder(spark: SparkSession, input_dir: str, output_dir: str) -> DataF
 
 def _publish(analysis: DeliveryAnalysis, store: Store, load: Load, run_time: str | None) -> DataFrame:
     outcomes = analysis.record(load)
-    reports = publishing.standing_reports(analysis, outcomes.select(analysis.entries.columns))
-    publishing.publish(store, load, analysis, outcomes, reports, run_time)
+    publishing.publish(store, load, analysis, outcomes, outcomes.select(analysis.entries.columns), run_time)
     return outcomes

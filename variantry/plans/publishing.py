@@ -7,10 +7,14 @@ Experiments arrive here as *entries*: an ``experiment_id`` with the labels of ``
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from variantry.functions import names
 from variantry.operators import catalog
 from variantry.operators.analysis import Analysis
 from variantry.operators.reporting import figures, markdown
+from variantry.operators.reporting.images import bar_chart_image
 from variantry.scaling.concurrency import run_together
+from variantry.scaling.hot_keys import join_lookup, task_count
+from variantry.scaling.scratch import materialize
 from variantry.sources.experiment_log import append_to_log, log_rows
 from variantry.sources.store import Load, Store
 from variantry.sources.task_files import write_files
@@ -32,38 +36,43 @@ def standing_entries(entries: DataFrame, tie_break: str = "experiment_id") -> Da
     return standing.select(*REPORT, "entry.*", "n_replaced")
 
 
-def render_reports(analysis: Analysis, entries: DataFrame) -> DataFrame:
-    """The analyzed ones among the ``entries``, one per experiment, with ``recommendation`` and ``markdown``."""
-    contents = entries.join(analysis.report_contents(), "experiment_id")
-    return contents.select(*entries.columns, "recommendation", markdown.report().alias("markdown"))
+def write_reports(store: Store, analysis: Analysis, entries: DataFrame, many_per_experiment: bool = False) -> DataFrame:
+    """Write the report of each analyzed entry, and return those entries with ``recommendation`` and ``markdown``.
+
+    It goes to ``reports/<folder>/<report_file>``, in place of an earlier one of that name. The four charts that it
+    embeds go to ``plots/`` beside it, and are written first.
+    """
+    contents, key = analysis.report_contents(), ["experiment_id"]
+    joined = join_lookup(entries, contents, key) if many_per_experiment else entries.join(contents, key)
+    bars = F.expr("transform(variants, v -> struct(v.caption, v.amounts, v.bar_labels)) AS bars")
+    text = markdown.report(analysis.say).alias("markdown")
+    reports = materialize(joined.select(*entries.columns, "recommendation", text, bars), "reports")
+    write_files(_chart_files(reports, analysis), reports_folder(store), spread=False)
+    write_files(reports.selectExpr("folder", "report_file AS name", "markdown AS content"), reports_folder(store))
+    return reports.drop("bars")
 
 
-def standing_reports(analysis: Analysis, entries: DataFrame) -> DataFrame:
-    """The reports that stand once all analyzed ``entries`` have written theirs. Replaced ones are never rendered."""
-    return render_reports(analysis, standing_entries(analysis.inference.in_scope(entries)))
+def write_standing_reports(store: Store, analysis: Analysis, entries: DataFrame) -> DataFrame:
+    """:func:`write_reports` for the last added of each set of analyzed namesakes. The others are never rendered."""
+    return write_reports(store, analysis, standing_entries(analysis.inference.in_scope(entries)))
 
 
 def reports_folder(store: Store) -> str:
     """Where the files for people to read go."""
-    return f"{store.folder}/reports"
-
-
-def write_reports(store: Store, reports: DataFrame) -> None:
-    """Write each report as ``reports/<folder>/<report_file>``, in place of an earlier one of that name."""
-    write_files(reports.selectExpr("folder", "report_file AS name", "markdown AS content"), reports_folder(store))
+    return f"{store.folder}/{names.REPORTS_FOLDER}"
 
 
 def publish(
-    store: Store, load: Load, analysis: Analysis, outcomes: DataFrame, reports: DataFrame, run_time: str | None
+    store: Store, load: Load, analysis: Analysis, outcomes: DataFrame, entries: DataFrame, run_time: str | None
 ) -> None:
-    """Write the metric, test, decision and chart tables, the ``reports``, and a log row per analyzed outcome.
+    """Write the metric, test, decision and chart tables, the ``entries``' reports, and a log row per analysis.
 
     Log rows show only once the whole load is complete, so whatever is logged has its report.
     """
     inference = analysis.inference
     run_together(
         store.spark,
-        lambda: write_reports(store, reports),
+        lambda: write_standing_reports(store, analysis, entries),
         lambda: append_to_log(load, log_rows(outcomes, run_time)),
         lambda: load.write_all({
             "metrics": analysis.metrics,
@@ -74,3 +83,16 @@ def publish(
             "chart_data": figures.chart_bars(analysis.metrics),
         }),
     )
+
+
+def _chart_files(reports: DataFrame, analysis: Analysis) -> DataFrame:
+    spread = reports.select(*REPORT, "bars").repartition(task_count(reports.sparkSession), *REPORT)
+    charts = spread.select("*", F.posexplode(markdown.chart_images()).alias("chart_no", "name"))
+    image = bar_chart_image(
+        F.lit(markdown.chart_titles(analysis.say))[F.col("chart_no")],
+        F.col("bars.caption"),
+        F.expr("transform(bars, bar -> bar.amounts[chart_no])"),
+        F.expr("transform(bars, bar -> bar.bar_labels[chart_no])"),
+    )
+    folder = F.concat("folder", F.lit(f"/{names.PLOTS_FOLDER}"))
+    return charts.select(folder.alias("folder"), "name", image.alias("content"))

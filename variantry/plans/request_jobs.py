@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from variantry.functions.names import has_csv_suffix
 from variantry.operators.catalog import resolve_requests, rows_of
 from variantry.operators.chat.messages import MESSAGE_ORDER, SESSION
+from variantry.operators.chat.model_sessions import follow_replies, turn_contexts
 from variantry.operators.chat.replay import replay_by_keywords
-from variantry.operators.reporting import markdown
 from variantry.operators.reporting.documents import DOCUMENT_SCHEMA, document, nested_results
 from variantry.plans import publishing
 from variantry.plans.validated import ValidatedAnalysis
@@ -35,6 +35,8 @@ _REQUEST_STATUS = """
 
 _RUN = (*SESSION, *MESSAGE_ORDER, "experiment_id")
 _RUN_SUMMARY = ("partner", "status", "n_variants", "significant", "recommendation", "winning_variant", "confidence")
+_MODEL_TURN = ("message_id", *SESSION, "action", "experiment_id", "n_open")
+_TURN_OUTCOME = ("status", "recommendation", "winning_variant")
 
 
 def serve_requests(
@@ -66,7 +68,7 @@ def serve_requests(
         stored_answers, *_ = run_together(
             store.spark,
             lambda: load.write("answers", answers),
-            lambda: publishing.write_reports(store, _requested_reports(analysis, outcomes)),
+            lambda: publishing.write_reports(store, analysis, _standing_requests(outcomes), many_per_experiment=True),
             lambda: _responses(analysis, wanted, outcomes, run_time).write.text(load.path("responses")),
             lambda: append_to_log(load, log_rows(outcomes, run_time)),
         )
@@ -113,21 +115,64 @@ def run_chat_sessions(
     with store.new_load() as load:
         chosen = replay_by_keywords(messages, catalog).where("action IN ('analyze', 'pick')")
         asked = materialize(chosen.select(*_RUN), "asked")
-        wanted = Lookup(asked.select("experiment_id").distinct(), ["experiment_id"])
-        entries = publishing.as_entries(wanted.join(catalog, "semi"))
-        analysis = ValidatedAnalysis(wanted.table, wanted.join(rows, "semi"), settings)
-
+        analysis, entries = _analysis_of(asked, catalog, rows, settings)
         outcomes = join_lookup(asked, analysis.outcomes(entries), ["experiment_id"])
         unlogged = store.unseen(outcomes, "chat_runs", ["message_id", "status"])
         runs, *_ = run_together(
             store.spark,
             lambda: load.write("chat_runs", _numbered_runs(outcomes)),
-            lambda: publishing.write_reports(store, publishing.standing_reports(analysis, entries)),
+            lambda: publishing.write_standing_reports(store, analysis, entries),
             lambda: append_to_log(load, log_rows(unlogged, run_time)),
         )
     return runs
 
 
+def run_model_sessions(
+    messages: DataFrame,
+    catalog: DataFrame,
+    rows: DataFrame,
+    output_dir: str,
+    settings: AnalysisSettings = DEFAULT_SETTINGS,
+    run_time: str | None = None,
+) -> DataFrame:
+    """Follow sessions by the hosted model's logged replies, and return every turn with the outcome of its analysis.
+
+    Every analyzed experiment gets its report, and every successful run one log row, once.
+    """
+    store = Store(messages.sparkSession, output_dir)
+    with store.new_load() as load:
+        followed = materialize(follow_replies(messages, catalog), "followed")
+        analysis, entries = _analysis_of(followed, catalog, rows, settings)
+        outcomes = join_lookup(followed.drop("file_name"), analysis.outcomes(entries), ["experiment_id"], "left")
+        unlogged = store.unseen(outcomes, "model_turns", ["message_id", "status"])
+        turns, *_ = run_together(
+            store.spark,
+            lambda: load.write("model_turns", outcomes.select(*_MODEL_TURN, *_TURN_OUTCOME)),
+            lambda: publishing.write_standing_reports(store, analysis, entries),
+            lambda: append_to_log(load, log_rows(unlogged, run_time)),
+        )
+    return turns
+
+
+def model_contexts(
+    messages: DataFrame, catalog: DataFrame, rows: DataFrame, settings: AnalysisSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """What the model is told at each turn of :func:`run_model_sessions`. Analyses are run, but nothing is published."""
+    followed = materialize(follow_replies(messages, catalog), "followed")
+    analysis, entries = _analysis_of(followed, catalog, rows, settings, every_pair=False)
+    outcomes = analysis.outcomes(entries).select("experiment_id", *_TURN_OUTCOME)
+    return turn_contexts(join_lookup(followed, outcomes, ["experiment_id"], "left"), messages, catalog)
+
+
+def _analysis_of(
+    turns: DataFrame, catalog: DataFrame, rows: DataFrame, settings: AnalysisSettings, every_pair: bool = True
+) -> tuple[ValidatedAnalysis, DataFrame]:
+    """The analysis and the entries of just the experiments that ``turns`` name."""
+    wanted = Lookup(turns.select("experiment_id").dropna().distinct(), ["experiment_id"])
+    analysis = ValidatedAnalysis(wanted.table, wanted.join(rows, "semi"), settings, every_pair)
+    return analysis, publishing.as_entries(wanted.join(catalog, "semi", is_skewed=False))
+
+
 def _numbered_runs(outcomes: DataFrame) -> DataFrame:
     """Each session's runs in order, with the last experiment that it had analyzed successfully before each."""
     history = scan_groups(
@@ -139,14 +184,12 @@ def _numbered_runs(outcomes: DataFrame) -> DataFrame:
     )
 
 
-def _requested_reports(analysis: ValidatedAnalysis, outcomes: DataFrame) -> DataFrame:
-    """One report per name that was asked for. Of several requests for a name, the last decides its content."""
+def _standing_requests(outcomes: DataFrame) -> DataFrame:
+    """One entry per report that was asked for. Of several requests for a name, the last decides its content."""
     successes = outcomes.where("status = 'success'").select(
         *publishing.REPORT, "request_id", "added_at", "experiment_id", "experiment_name", "partner"
     )
-    standing = publishing.standing_entries(successes, tie_break="request_id")
-    contents = join_lookup(standing, analysis.report_contents(), ["experiment_id"])
-    return contents.withColumn("markdown", markdown.report())
+    return publishing.standing_entries(successes, tie_break="request_id")
 
 
 def _responses(analysis: ValidatedAnalysis, wanted: DataFrame, outcomes: DataFrame, run_time: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from variantry.plans import catalog_jobs, request_jobs
 from variantry.queries.common import catalog_entries, output_folder, text_rows
+from variantry.settings import AnalysisSettings
 from variantry.sources.tables import read_table
 
 # Stamped where a job returns its run time and is given none, so that equal input gives an equal result.
@@ -15,7 +16,7 @@ def analyze_experiments(spark: SparkSession, tables_dir: str, output_dir: str |
 
     One row per catalogue entry. Its ``status`` is 'analyzed', with the figures of ``decide_experiments``, or
     'invalid', without them. ``period_days`` is the row count of its longest variant. Findings, metrics, tests,
-    decisions, chart data, reports and log rows go to ``output_dir``.
+    decisions, chart data, reports with their charts, and log rows go to ``output_dir``.
     """
     outcomes = catalog_jobs.analyze_catalog(*_experiments(spark, tables_dir), output_folder(spark, output_dir))
     return outcomes.select(
@@ -44,6 +45,25 @@ def publish_reports(spark: SparkSession, tables_dir: str, output_dir: str | None
     return reports.select("folder_id", "report_file", "experiment_id", "n_replaced", "recommendation", "markdown")
 
 
+def publish_report_packages(
+    spark: SparkSession,
+    tables_dir: str,
+    output_dir: str | None = None,
+    run_time: str = NOMINAL_RUN_TIME,
+    confidence_level: float = 0.95,
+) -> DataFrame:
+    """Deliver each analysis as its readers get it: a Portuguese report, its four charts and its result document.
+
+    One row per report of ``publish_reports``. ``chart_files`` names the PNG images that ``markdown`` embeds, and
+    ``n_intervals`` counts the confidence intervals in ``result_json``. A package replaces an earlier one of its
+    name. Where storage forces another file name, links and ``output_files`` lead to that one.
+    """
+    settings = AnalysisSettings(confidence_level=confidence_level, language="Portuguese")
+    return catalog_jobs.publish_packages(
+        *_experiments(spark, tables_dir), output_folder(spark, output_dir), settings, run_time
+    )
+
+
 def publish_charts(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Draw each valid experiment's four bar charts as one SVG image, for slides and wiki pages.
 
@@ -113,5 +133,25 @@ def run_chat_analyses(spark: SparkSession, tables_dir: str, output_dir: str | No
     return request_jobs.run_chat_sessions(messages, *_experiments(spark, tables_dir), output_folder(spark, output_dir))
 
 
+def run_model_sessions(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Follow chat sessions by the hosted model's logged replies, and run the analyses that they lead to.
+
+    One row per non-blank user message of a session with replies. Its ``action`` is what the next reply asks for,
+    or a 'pick' or 'out_of_range' on the model's own list, whose remaining length is ``n_open``. An unusable reply
+    is 'unclear' and an unknown file 'not_found'; neither ends the session, nor does an 'invalid' experiment.
+    """
+    messages = read_table(spark, tables_dir, "chat_messages")
+    return request_jobs.run_model_sessions(messages, *_experiments(spark, tables_dir), output_folder(spark, output_dir))
+
+
+def chat_turn_contexts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the hosted model is told at each turn: the datasets on offer, earlier results and the user's message.
+
+    One row per message of ``run_model_sessions`` that reaches the model. Both lists are whole, and as they stood
+    when it was sent. ``n_remembered`` is the number of history entries that go with the ``prompt``, at most 40.
+    """
+    return request_jobs.model_contexts(read_table(spark, tables_dir, "chat_messages"), *_experiments(spark, tables_dir))
+
+
 def _experiments(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     return catalog_entries(spark, tables_dir), text_rows(spark, tables_dir)

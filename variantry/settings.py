@@ -6,6 +6,8 @@ from dataclasses import dataclass
 # Called once per task. It loads a language model or opens a client, and returns a function from prompt to reply.
 ModelFactory = Callable[[], Callable[[str], str]]
 
+LANGUAGES = ("English", "Portuguese")
+
 
 @dataclass(frozen=True)
 class AnalysisSettings:
@@ -17,7 +19,7 @@ class AnalysisSettings:
         normality_level: a sample passes as normal when its Shapiro-Wilk p-value lies above this.
         practical_effect: the smallest absolute Cohen's d that is worth acting on.
         narrator: a language model to write the executive narratives. Without one they come from a template.
-        narrative_language: the language that the ``narrator`` is asked to write in.
+        language: one of ``LANGUAGES``, for reports, charts and narratives, whoever writes them.
     """
 
     significance_level: float = 0.05
@@ -25,7 +27,7 @@ class AnalysisSettings:
     normality_level: float = 0.05
     practical_effect: float = 0.2
     narrator: ModelFactory | None = None
-    narrative_language: str = "Portuguese"
+    language: str = "English"
 
     def __post_init__(self) -> None:
         for name in ("significance_level", "confidence_level", "normality_level"):
@@ -33,6 +35,8 @@ class AnalysisSettings:
                 raise ValueError(f"{name} must lie strictly between 0 and 1, got {getattr(self, name)}")
         if not self.practical_effect > 0:
             raise ValueError(f"practical_effect must be positive, got {self.practical_effect}")
+        if self.language not in LANGUAGES:
+            raise ValueError(f"language must be one of {LANGUAGES}, got {self.language!r}")
 
 
 DEFAULT_SETTINGS = AnalysisSettings()

@@ -1,6 +1,5 @@
 """Reading and writing single named files from inside tasks, on any file system that PyArrow reaches."""
 
-import hashlib
 import posixpath
 import re
 from collections.abc import Iterator
@@ -8,12 +7,12 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from variantry.functions import names
 from variantry.scaling.hot_keys import task_count
 from variantry.sources import hadoop_paths
 
-_MAX_NAME_BYTES = 255
-
 
 def file_system_of(uri: str) -> fs.FileSystem:
     """The file system of a fully qualified Hadoop path."""
@@ -29,19 +28,11 @@ def path_of(uri: str) -> str:
     return path if scheme in ("file", "hdfs", "viewfs") else authority.partition("@")[0] + path
 
 
-def safe_name(name: str) -> str:
-    """``name`` as one path segment. Names come from data, so they must not lead out of their folder."""
-    escaped = re.sub(r"[/\\\x00]", lambda match: f"%{ord(match[0]):02X}", name)
-    if escaped == name and name.strip(".") and len(name.encode()) <= _MAX_NAME_BYTES:
-        return name
-    digest = hashlib.sha256(name.encode()).hexdigest()[:16]
-    return f"{digest}-{escaped.encode()[-(_MAX_NAME_BYTES - len(digest) - 1):].decode(errors='ignore')}"
-
-
-def write_files(files: DataFrame, root: str) -> None:
+def write_files(files: DataFrame, root: str, spread: bool = True) -> None:
     """Write each row's ``content`` to ``<root>/<folder>/<name>``. Text is written as UTF-8.
 
-    A file of that name gets the new content and all others stay, so a repeated task does no harm.
+    Names come from data, so each is stored as :func:`names.stored_name` has it. A file of that name gets the new
+    content and all others stay, so a repeated task does no harm. With ``spread``, rows are first dealt over tasks.
     """
     spark = files.sparkSession
     uri = hadoop_paths.qualified(spark, root)
@@ -50,16 +41,21 @@ def write_files(files: DataFrame, root: str) -> None:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system = file_system_of(uri)
         for batch in batches:
+            for folder in batch["folder"].unique().to_pylist():
+                file_system.create_dir(posixpath.join(path_of(uri), folder))
             for file in batch.to_pylist():
-                folder = posixpath.join(path_of(uri), *map(safe_name, filter(None, file["folder"].split("/"))))
-                file_system.create_dir(folder)
-                with file_system.open_output_stream(f"{folder}/{safe_name(file['name'])}", compression=None) as out:
+                path = posixpath.join(path_of(uri), file["folder"], file["name"])
+                with file_system.open_output_stream(path, compression=None) as out:
                     out.write(file["content"])
             yield pa.record_batch({"n_files": [batch.num_rows]})
 
-    contents = files.selectExpr("folder", "name", "binary(content) AS content")
-    spread = contents.repartition(task_count(spark), "folder", "name")
-    spread.mapInArrow(write, "n_files long").write.format("noop").mode("append").save()
+    contents = files.select(
+        names.stored_path(F.col("folder")).alias("folder"),
+        names.stored_name(F.col("name")).alias("name"),
+        F.col("content").cast("binary"),
+    )
+    dealt = contents.repartition(task_count(spark), "folder", "name") if spread else contents
+    dealt.mapInArrow(write, "n_files long").write.format("noop").mode("append").save()
 
 
 def _split(uri: str) -> tuple[str, str, str]:

@@ -6,15 +6,16 @@ in the folder in an inbox, and :func:`track_arrivals` streams that inbox and rea
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from variantry.operators.ingestion import DELIVERY_NAME
 from variantry.plans import publishing
-from variantry.plans.folder_jobs import DeliveryAnalysis, newest_per_name
+from variantry.plans.folder_jobs import DeliveryAnalysis, newest_per_name, read_once
 from variantry.scaling.scratch import materialize, scratch_scope
 from variantry.settings import DEFAULT_SETTINGS, AnalysisSettings
-from variantry.sources import hadoop_paths
-from variantry.sources.csv_folders import DELIVERY_SCHEMA, list_deliveries
+from variantry.sources import hadoop_paths, listed_files
+from variantry.sources.csv_folders import DELIVERY_SCHEMA, DELIVERY_VERSION, list_deliveries
 from variantry.sources.store import Load, Store
 from variantry.streaming.sink import start_stream
 
@@ -50,7 +51,7 @@ def announce_arrivals(input_dir: str, store: Store) -> None:
         arrivals = list_deliveries(spark, input_dir)
         if hadoop_paths.exists(spark, inbox):
             announced = spark.read.schema(DELIVERY_SCHEMA).parquet(hadoop_paths.literal(inbox))
-            arrivals = materialize(arrivals.join(announced, "file_id", "anti"), "arrivals")
+            arrivals = materialize(arrivals.join(announced, list(DELIVERY_VERSION), "anti"), "arrivals")
             if arrivals.isEmpty():
                 return
         arrivals.write.mode("append").parquet(inbox)
@@ -61,20 +62,23 @@ def track_arrivals(
 ) -> StreamingQuery:
     """Analyze and log each announced delivery once, and keep the newest good result of every file name.
 
-    Neither a late older version nor a broken newer one displaces a good result or its report.
+    Neither a late older version nor a broken newer one displaces a good result or its report. A file that has
+    changed since it was announced is put off without a trace, and the next look at the folder announces it anew.
     """
 
     def analyze(load: Load, batch: DataFrame) -> None:
-        arrivals = load.write("arrivals", store.unseen(batch.distinct(), "arrivals", ["file_id"]))
-        analysis = DeliveryAnalysis(arrivals, settings)
+        latest = batch.groupBy("file_id").agg(F.max_by(F.struct("*"), F.struct(*DELIVERY_VERSION)).alias("notice"))
+        parsed = read_once(materialize(store.unseen(latest.select("notice.*"), "arrivals", ["file_id"]), "arrivals"))
+        analysis = DeliveryAnalysis(parsed.where(F.col("status") != listed_files.CHANGED), settings)
+        load.write("arrivals", analysis.entries.select(batch.columns))
         outcomes = analysis.record(load)
 
         analyzed = outcomes.where("status = 'analyzed'").select(*_RESULT, *publishing.REPORT, "modified_at")
         rivals = store.with_history(analyzed, "current_results", publishing.REPORT)
         current = load.write("current_results", newest_per_name(rivals))
         standing = publishing.standing_entries(current.withColumnRenamed("modified_at", "added_at"), "file_id")
-        reports = publishing.render_reports(analysis, analysis.entries.join(standing, "file_id", "semi"))
-        publishing.publish(store, load, analysis, outcomes, reports, run_time=None)
+        reported = analysis.entries.join(standing, "file_id", "semi")
+        publishing.publish(store, load, analysis, outcomes, reported, run_time=None)
 
     inbox = store.spark.readStream.schema(DELIVERY_SCHEMA).parquet(hadoop_paths.literal(_inbox(store)))
     return start_stream(inbox, store, analyze, {"arrivals": None, "current_results": DELIVERY_NAME}, every)
