@@ -26,9 +26,6 @@ _DIALECT = {
     "header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
 }
-# Null is written as nothing and the empty string as "". The reader keeps the two apart only if its
-# null marker is not the empty string, so it gets a Unicode noncharacter.
-_NEVER_A_CELL = "\uffff"
 
 
 def log_time(run_time: str | None = None) -> str:
@@ -58,4 +55,5 @@ def append_to_log(load: Load, rows: DataFrame) -> None:
 def read_log(store: Store) -> DataFrame:
     """Every row of the log, cell for cell as it was written, with the name of its ``load``."""
     reader = store.spark.read.format("csv").schema(SCHEMAS[LOG_TABLE])
-    return store.read(LOG_TABLE, reader.options(**_DIALECT, multiLine=True, nullValue=_NEVER_A_CELL))
+    # Null is written as nothing and the empty string as "". With no null marker at all, only the quotes decide.
+    return store.read(LOG_TABLE, reader.options(**_DIALECT, multiLine=True, nullValue=None))
