@@ -1,4 +1,4 @@
-"""Experiments over time: gaps, unequal exposure, changes of leader and early stopping.
+"""Experiments over time: gaps, overlaps, unequal exposure, changes of leader and early stopping.
 
 Windows here run on one row per variant and day. However many observations an experiment has, they
 therefore hold no more than its variants times the days of the calendar.
@@ -11,11 +11,13 @@ from variantry.functions.numbers import rounded
 from variantry.operators.statistics.samples import Samples, best_by, daily_sums, moments
 from variantry.operators.statistics.two_sample import with_welch
 from variantry.scaling.hot_keys import join_lookup
+from variantry.scaling.scratch import materialize
 
 # Significance levels of five equally spaced looks under O'Brien-Fleming spending of 0.05.
 LOOK_LEVELS = (0.0000011, 0.00079, 0.00736, 0.02203, 0.04225)
 
 _EXPERIMENT = "OVER (PARTITION BY experiment_id)"
+_BLOCK_DAYS = 64
 
 
 def missing_stretches(observations: DataFrame) -> DataFrame:
@@ -119,6 +121,48 @@ def interim_looks(samples: Samples, levels: tuple[float, ...] = LOOK_LEVELS) ->
     )
 
 
+def partner_overlaps(observations: DataFrame) -> DataFrame:
+    """For each experiment at a partner, how far it ran alongside the partner's other experiments.
+
+    Experiments are never paired. A sweep over each partner's calendar counts how many have started and ended by
+    every day on which that changes, and each distinct period reads its figures off the days within it.
+    """
+    periods = observations.dropna(subset=["partner", "obs_date"]).groupBy("partner", "experiment_id").agg(
+        F.min("obs_date").alias("first_day"), F.max("obs_date").alias("last_day")
+    )
+    periods, period = materialize(periods, "periods"), ["partner", "first_day", "last_day"]
+    blocks = f"explode(sequence({_block_of('first_day')}, {_block_of('last_day')})) AS block"
+    spans = periods.select(period).distinct().selectExpr("*", blocks)
+    seen = join_lookup(spans, _calendar_blocks(periods), ["partner", "block"]).selectExpr(
+        *period, "inline(filter(changes, change -> change.day BETWEEN first_day AND last_day))"
+    )
+    figures = seen.groupBy(period).agg(
+        F.expr("max(n_started) - min(n_ended) - 1 AS n_overlapping"),
+        F.expr("sum(IF(n_started - n_ended = 1, n_days, 0)) AS n_days_alone"),
+        F.expr("max(n_started - n_ended) AS peak_running"),
+        F.expr("min(struct(n_ended - n_started, day)).day AS peak_day"),
+    )
+    return join_lookup(periods, figures, period)
+
+
+def _calendar_blocks(periods: DataFrame) -> DataFrame:
+    """Per partner and block of days, its ``changes``: the experiments started and ended so far, and for how long."""
+    events = periods.selectExpr("partner", "stack(2, first_day, 1, 0, last_day + 1, 0, 1) AS (day, starts, ends)")
+    so_far = "OVER (PARTITION BY partner ORDER BY day)"
+    days = events.groupBy("partner", "day").agg(F.sum("starts").alias("starts"), F.sum("ends").alias("ends"))
+    changes = days.selectExpr(
+        "partner", "day", f"sum(starts) {so_far} AS n_started", f"sum(ends) {so_far} AS n_ended",
+        f"datediff(lead(day) {so_far}, day) AS n_days",
+    )
+    return changes.groupBy("partner", F.expr(f"{_block_of('day')} AS block")).agg(
+        F.collect_list(F.struct("day", "n_started", "n_ended", "n_days")).alias("changes")
+    )
+
+
+def _block_of(day: str) -> str:
+    return f"floor(unix_date({day}) / {_BLOCK_DAYS})"
+
+
 def _with_day_numbers(days: DataFrame) -> DataFrame:
     """Number the distinct dates of each experiment from 1 (``day_no``) and count them (``n_days``)."""
     numbered = days.selectExpr("*", "dense_rank() OVER (PARTITION BY experiment_id ORDER BY obs_date) AS day_no")

@@ -115,3 +115,28 @@ def lead_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
     shared days; ``lead_per_day`` is the change of the lead, in reais, from one day to the next.
     """
     return paired.trend_tests(revenue_samples(spark, tables_dir))
+
+
+PARTNER_OVERLAPS_SQL = """
+    WITH periods AS (
+        SELECT partner, experiment_id, min(obs_date) AS first_day, max(obs_date) AS last_day FROM variant_days
+        WHERE partner IS NOT NULL AND obs_date IS NOT NULL GROUP BY 1, 2),
+    days AS (
+        SELECT *, count(*) OVER (PARTITION BY partner, day) AS n_running
+        FROM (SELECT *, first_day + unnest(range(last_day - first_day + 1))::INT AS day FROM periods))
+    SELECT partner, experiment_id, first_day, last_day,
+           (SELECT count(*) - 1 FROM periods other WHERE other.partner = days.partner
+            AND other.first_day <= days.last_day AND other.last_day >= days.first_day) AS n_overlapping,
+           count(*) FILTER (n_running = 1) AS n_days_alone, max(n_running) AS peak_running,
+           first(day ORDER BY n_running DESC, day) AS peak_day
+    FROM days GROUP BY 1, 2, 3, 4"""
+
+
+def overlapping_experiments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each experiment ran alongside others at the same partner, whose offers may have disturbed it.
+
+    One row per partner and experiment, which counts as running from its first to its last day with data there.
+    ``n_overlapping`` other experiments share a day with it, and on ``n_days_alone`` days none does. At most
+    ``peak_running`` ran at once, itself included, for the first time on ``peak_day``.
+    """
+    return timelines.partner_overlaps(observations(spark, tables_dir))
