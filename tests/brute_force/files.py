@@ -7,9 +7,8 @@ from datetime import datetime
 from functools import cache
 
 from tests.brute_force.experiments import decision, samples_of
+from tests.facts import CELLS, MISSING_MARKERS, MONEY_CELLS, REQUIRED_COLUMNS, SYNONYMS
 from tests.support import grouped
-from variantry.functions.cells import CELLS, MISSING_MARKERS, MONEY_CELLS
-from variantry.functions.headers import REQUIRED_COLUMNS, SYNONYMS
 
 MONEY = r"R\$\s*[0-9.]*[0-9][0-9.]*"
 _DATE_FORMS = {

@@ -53,6 +53,45 @@ def session_states(tables):
         }
 
 
+@cache
+def followed(tables):
+    """The turns of the sessions that have replies, each acting as the reply after it says."""
+    entries, turns = entries_by_name(tables), []
+    for messages in sessions(tables).values():
+        if "assistant" not in grouped(messages, "speaker"):
+            continue
+        listed, source, ended = [], None, False
+        for message, following in zip(messages, [*messages[1:], {"speaker": None}]):
+            text, name, experiment_id = (message["body"] or "").strip(), None, None
+            if message["speaker"] != "user" or not text:
+                continue
+            reply = reply_fields(following["body"] if following["speaker"] == "assistant" else None)
+            answers_list = bool(listed and re.fullmatch("[0-9]+", text))
+            if ended:
+                action = "ignored"
+            elif answers_list and int(text) - 1 in range(len(listed)):
+                action, name, listed = "pick", listed[int(text) - 1], []
+            elif answers_list:
+                action = "out_of_range"
+            elif reply["intent"] != "analyze":
+                action = reply["intent"] if reply["intent"] in ("exit", "greeting", "help") else "unclear"
+                listed, ended = [], action == "exit"
+            elif reply["dataset"]:
+                action, name, listed, source = "analyze", reply["dataset"], [], following
+            else:
+                listed, source = reply["ambiguous"] or [], following
+                action = "ambiguous" if listed else "no_match"
+            if name is not None:
+                entry = entries.get((source["folder_id"], name))
+                is_offered = entry and name.endswith(".csv") and entry["added_at"] <= source["sent_at"]
+                action, experiment_id = (action, entry["experiment_id"]) if is_offered else ("not_found", None)
+            turns.append(message | {
+                "action": action, "experiment_id": experiment_id, "n_open": len(listed), "parsed": reply["parsed"],
+                "reaches_model": action != "ignored" and not answers_list,
+            })
+    return turns
+
+
 def reply_fields(body):
     text = (body or "").strip()
     try:

@@ -12,7 +12,7 @@ from variantry.session import build_session
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session("local[*]", {
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "2g",
         "spark.default.parallelism": "4",
         "spark.sql.shuffle.partitions": "4",
         # Generated code that fails to compile would otherwise only make a query slow.

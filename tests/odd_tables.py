@@ -226,7 +226,8 @@ def _log(rng):
          "winning_variant": rng.choice([None, "A", "B"]), "logged_at": rng.choice(times)}
         for _ in range(120)
     ]
-    return [*rows, *rows[:15], dict.fromkeys(LOG_COLUMNS), dict(zip(LOG_COLUMNS, LOG_COLUMNS))]
+    uniform = [dict.fromkeys(LOG_COLUMNS, cell) for cell in (None, "\uffff", "null")]
+    return [*rows, *rows[:15], *uniform, dict(zip(LOG_COLUMNS, LOG_COLUMNS))]
 
 
 def _messages(rng, catalog):
@@ -259,4 +260,28 @@ def _messages(rng, catalog):
                 "sent_at": START + timedelta(minutes=rng.randint(0, 60)),
                 "speaker": "assistant" if is_reply else "user", "body": rng.choice(replies if is_reply else pool),
             })
-    return rows + rng.sample(rows, 50)
+    return rows + rng.sample(rows, 50) + _model_sessions(rng, catalog, message_ids)
+
+
+def _model_sessions(rng, catalog, message_ids):
+    """Sessions in which nearly every request has a reply, many of them lists that numbers then pick from."""
+    names = [entry["file_name"] for entry in catalog[:24]] + ["absent.csv", ""]
+    fixed = [
+        '{"intent": "analyze"}', '{"intent": "greeting"}', '{"intent": "help", "n": -0.' + "7" * 1200 + "e123}",
+        '{"intent": "help", "n": ' + "9" * 1200 + r', "message": "12345 \" 67890"}', '{"n": 0' + "1" * 1200 + "}",
+    ]
+    rows = []
+    for session_id, n_turns in enumerate([150, 30, 30, 30, 30], 100):
+        for turn in range(n_turns):
+            asked = {"intent": "analyze", "dataset": rng.choice([None, "", rng.choice(names)])}
+            replies = [json.dumps(asked | {"ambiguous": rng.choices(names, k=3)})] * 12 + fixed
+            bodies = {
+                "user": rng.choice(["1", " 02 ", "3", "4", "0", " qual? "]),
+                "assistant": rng.choice(replies + ['{"intent": "exit"}'] * (session_id > 100)),
+            }
+            rows += [
+                {"message_id": next(message_ids), "session_id": session_id, "folder_id": 1, "speaker": speaker,
+                 "sent_at": START + timedelta(minutes=2 * turn + delay), "body": body}
+                for delay, (speaker, body) in enumerate(bodies.items(), 1) if rng.random() < 0.95
+            ]
+    return rows

@@ -1,11 +1,15 @@
 """Building inputs and comparing results."""
 
 import math
+import struct
+import zlib
 from collections import defaultdict
 from contextlib import contextmanager
 from functools import cache
+from itertools import groupby
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
@@ -117,3 +121,13 @@ def assert_in_order(text, pieces):
     for piece in pieces:
         assert piece in text
         text = text[text.index(piece) + len(piece):]
+
+
+def bar_heights(image):
+    """The heights of the visible bars in a chart's PNG, from left to right; negative below the zero line."""
+    _, height = struct.unpack(">II", image[16:24])
+    rows = np.frombuffer(zlib.decompress(image[image.index(b"IDAT") + 4:]), np.uint8).reshape(height, -1)[:, 1:]
+    pixels = (rows[:, :, None] >> np.uint8([6, 4, 2, 0]) & 3).reshape(height, -1)
+    zero = (pixels == 3).any(axis=1).argmax()
+    columns = (pixels[:zero] == 2).sum(axis=0) - (pixels[zero:] == 2).sum(axis=0)
+    return [size for size, _ in groupby(columns.tolist()) if size]

@@ -37,6 +37,7 @@ STATED = {
     diagnostics.outlier_rows: diagnostics.OUTLIER_ROWS_SQL,
     over_time.calendar_gaps: over_time.CALENDAR_GAPS_SQL,
     over_time.unequal_exposure_audit: over_time.UNEQUAL_EXPOSURE_SQL,
+    over_time.overlapping_experiments: over_time.PARTNER_OVERLAPS_SQL,
     over_time.daily_leader_history: over_time.DAILY_LEADERS_SQL,
     reports.report_metric_cells: reports.METRIC_CELLS_SQL,
     reports.chart_data: reports.CHART_BARS_SQL,

@@ -1,14 +1,16 @@
 """Chat sessions. All chat turns written out here are made up for the tests."""
 
+import re
 from collections import Counter
 from datetime import timedelta
 
 import pytest
 
 from tests.brute_force import sessions as brute
+from tests.facts import INTENTS
 from tests.odd_tables import START
-from tests.support import Tables, assert_rows, collect
-from variantry.operators.chat.intents import INTENTS
+from tests.support import Tables, assert_rows, collect, grouped
+from variantry.operators.chat import cues, pick_lists
 from variantry.queries import chat
 
 
@@ -93,6 +95,66 @@ def test_free_form_requests(spark, tiny_limits, tmp_path):
     assert [(row.basis, row.experiment_id) for row in result] == [turn[1:] for turn in script] + [("none", None)]
 
 
+def resolved(spark, folder, names, bodies, added_at=()):
+    catalog = [
+        {"experiment_id": n, "folder_id": 1, "file_name": name, "added_at": dict(added_at).get(name, START)}
+        for n, name in enumerate(names, 1)
+    ]
+    tables = Tables.write(folder, freeform_messages=conversation(*bodies), experiment_catalog=catalog)
+    return [row[2:] for row in sorted(chat.resolve_freeform_messages(spark, tables.folder).collect())]
+
+
+def test_places_names_and_small_talk(spark, tmp_path):
+    names = [f"cupom_{n:04}_parceiroSul.csv" for n in range(3, 25)]
+    names += ["frete_0100_parceiroB.csv", "frete_0101_Norte.csv", "frete_0102_parceiroNorte.csv", "aaa.csv"]
+    script = [
+        ("the first one", "position", 1), ("the 11th", "position", 11), ("o décimo segundo", "position", 12),
+        ("the twenty-first one", "position", 21), ("dataset 4", "position", 4), ("número 7 da lista", "position", 7),
+        ("the last one listed", "position", 25), ("the 26th", "none", None), ("open serial number 0004", "name", 2),
+        ("frete", "ambiguous", None), ("first analyze partner B", "name", 23),
+        ("frete", "ambiguous", None), ("the last one", "pick", 25),
+        ("partner Norte", "ambiguous", None), ("o 1º", "pick", 24), ("the last one", "history", 24),
+        ("volto na segunda-feira", "none", None), ("give me a second", "none", None),
+        ("I was away last week", "none", None), ("somos 4 na equipe", "none", None),
+        ("o cupom da Norte", "none", None), ("Esse, de novo!", "history", 24), ("5", "position", 5),
+    ]
+    answers = resolved(spark, tmp_path, names, [turn[0] for turn in script], {"aaa.csv": START + timedelta(days=9)})
+    assert list(zip((turn[0] for turn in script), *zip(*answers))) == script
+
+
+def test_any_place_can_be_named_in_both_languages(spark):
+    places = {
+        "the nineteenth file": 19, "fortieth": 40, "the ninety ninth one": 99, "the hundredth": 100,
+        "now the hundred and fifty-third dataset": 153, "the two thousand three hundred and first": 2301,
+        "take the 1042nd on the list": 1042, "abra a centesima trigesima quarta planilha": 134, "o milesimo nono": 1009,
+        "a 12ª": 12, "o ultimo da lista": -1, "this is my first time here": None, "so um segundo": None,
+        "a reuniao ficou para quinta": None, "a quinta-feira": None, "one second, do it": None,
+    }
+    texts = spark.createDataFrame(zip(places), "text string")
+    assert dict(texts.select("text", cues.place_in_list(texts.text)).collect()) == places
+
+
+def test_free_form_lines_find_the_files_whose_serial_number_they_give(spark, sample):
+    answers = {row.message_id: row for row in chat.resolve_freeform_messages(spark, sample.folder).collect()}
+    assert {row.basis for row in answers.values()} == {"pick", "name", "ambiguous", "history", "position", "none"}
+    folders, right = grouped(sample.rows("experiment_catalog"), "folder_id"), []
+    for line in sample.rows("freeform_messages"):
+        if serial := re.search("[0-9]{4,}", line["body"] or ""):
+            meant = [
+                entry["experiment_id"] for entry in folders[line["folder_id"]] if entry["added_at"] <= line["sent_at"]
+                and serial[0] in entry["file_name"] and entry["file_name"].endswith(".csv")
+            ]
+            right += [answers[line["message_id"]].experiment_id in (meant or [None])] * (len(meant) < 2)
+    assert sum(right) >= 0.97 * len(right) > 0
+
+
+def test_only_runs_of_numbers_leave_the_jvm(spark, sample, monkeypatch):
+    n_walked, walk = [], pick_lists._with_open_list
+    monkeypatch.setattr(pick_lists, "_with_open_list", lambda part: n_walked.append(part.count()) or walk(part))
+    n_turns = chat.replay_chat_sessions(spark, sample.folder).count()
+    assert 0 < sum(n_walked) < 0.25 * n_turns
+
+
 def test_a_request_means_the_best_fit_among_the_datasets_of_its_time(spark, tmp_path):
     names = ["frete_norte.csv", "frete_leste.csv", "frete_sul.csv", "frete_oeste.csv"]
     catalog = [

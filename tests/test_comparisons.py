@@ -9,10 +9,11 @@ import pytest
 
 from tests.brute_force import experiments as brute
 from tests.brute_force.experiments import each_pair, for_each
-from tests.support import assert_rows, collect, grouped
+from tests.facts import QUANTILES
+from tests.support import TINY_LIMITS, assert_rows, collect, grouped, settings
 from variantry.operators.statistics import bootstrap
 from variantry.operators.statistics.inference import Inference
-from variantry.operators.statistics.samples import QUANTILES, Samples
+from variantry.operators.statistics.samples import Samples
 from variantry.queries import comparisons, variants
 
 
@@ -163,3 +164,20 @@ def test_bootstrap_does_not_depend_on_partitioning(spark, odd, monkeypatch):
     observations = spark.read.parquet(f"{odd.folder}/variant_days.parquet")
     first, second = (bootstrap.per_buyer_intervals(Samples(observations.repartition(n))).collect() for n in (1, 7))
     assert first and sorted(first) == sorted(second)
+
+
+def test_chunks_agree_on_one_multinomial_split_of_the_draws():
+    bounds = [0, 10, 11, 700, 1000]
+    draws = np.diff([bootstrap.draws_before(bound, 1000, seed=5, n_resamples=20_000) for bound in bounds], axis=0)
+    shares = np.diff(bounds) / 1000
+    assert (draws.sum(axis=0) == 1000).all() and draws.min() >= 0
+    assert draws.mean(axis=1) == pytest.approx(1000 * shares, rel=0.03)
+    assert draws.var(axis=1) == pytest.approx(1000 * shares * (1 - shares), rel=0.05)
+
+
+@pytest.mark.parametrize("query", [comparisons.approx_rank_effects, comparisons.bootstrap_per_buyer_intervals])
+def test_tuning_changes_no_estimate(spark, odd, monkeypatch, query):
+    by_default = sorted(query(spark, odd.folder).collect())
+    monkeypatch.setattr("variantry.operators.statistics.samples.PAIR_BLOCK", 2)
+    with settings(spark, TINY_LIMITS):
+        assert sorted(query(spark, odd.folder).collect()) == by_default

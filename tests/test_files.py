@@ -2,19 +2,21 @@
 
 import os
 import re
+import tracemalloc
 from collections import Counter
+from unittest.mock import Mock
 
 import pytest
 
 from tests.brute_force import files as brute
+from tests.facts import CELLS, MISSING_MARKERS, SYNONYMS
 from tests.odd_tables import HEADER_LINE, LINE
-from tests.support import assert_rows, collect, deliver, grouped
-from variantry.functions.cells import CELLS, MISSING_MARKERS
-from variantry.functions.headers import SYNONYMS
+from tests.support import assert_rows, collect, deliver, grouped, settings
 from variantry.operators import ingestion
 from variantry.plans.folder_jobs import ingest_folder
 from variantry.queries import files, quality
-from variantry.sources.csv_folders import list_deliveries, read_deliveries
+from variantry.sources import listed_files
+from variantry.sources.csv_folders import CSV_BLOCK_BYTES, list_deliveries, read_deliveries
 from variantry.sources.store import Store
 
 
@@ -74,7 +76,9 @@ def test_ingesting_a_folder(spark, tables, tmp_path):
     checked, store = brute.checked_files(tables), Store(spark, str(tmp_path / "out"))
     assert_rows(rows, [row for file in checked for row in brute.canonical_rows(file)])
     assert store.read("canonical_rows").count() == rows.count()
-    quarantined = store.read("quarantined_files").drop("folder", "path", "modified_at", "load")
+    quarantined = store.read("quarantined_files").select(
+        "file_id", "folder_id", "file_name", "status", "absent_columns", "n_records"
+    )
     assert_rows(quarantined, [file for file in checked if file["status"] != "ok"])
 
 
@@ -107,6 +111,65 @@ def test_a_large_file_is_read_in_pieces_and_refused_whole_if_one_is_unreadable(s
     assert parsed.selectExpr("max(size(records))").first()[0] <= 3
 
 
+def statuses_of(parsed):
+    files = ingestion.file_statuses(parsed).collect()
+    return {file.file_name: (file.status, file.problem, file.n_records) for file in files}
+
+
+@pytest.mark.parametrize("block_bytes", ["200", "1000000"])
+def test_a_file_is_read_as_listed_or_set_aside_with_a_reason(spark, tmp_path, block_bytes):
+    text = "\n".join([HEADER_LINE, *[LINE] * 50])
+    for name in ("good +%20[1].csv", "_hidden.csv", "grown.csv", "shrunk.csv", "replaced.csv", "gone.csv"):
+        (tmp_path / name).write_text(text, encoding="utf-8")
+    # Made wrong on purpose: a text and a name in an old encoding, and a link to nothing.
+    (tmp_path / "windows.csv").write_text(text, encoding="cp1252")
+    (tmp_path / os.fsdecode(b"promo\xe7\xe3o.csv")).write_text(text, encoding="utf-8")
+    (tmp_path / "dangling.csv").symlink_to(tmp_path / "nowhere")
+    listed = list_deliveries(spark, str(tmp_path))
+
+    (tmp_path / "grown.csv").write_text(text + f"\n{LINE}" * 50, encoding="utf-8")
+    (tmp_path / "shrunk.csv").write_text(f"{HEADER_LINE}\n{LINE}", encoding="utf-8")
+    (tmp_path / "replaced.csv").write_text(text.replace(",A,", ",B,"), encoding="utf-8")
+    (tmp_path / "gone.csv").unlink()
+    with settings(spark, {CSV_BLOCK_BYTES: block_bytes, "spark.sql.files.maxPartitionBytes": "1500"}):
+        assert statuses_of(read_deliveries(listed)) == {
+            **dict.fromkeys(["good +%20[1].csv", "_hidden.csv"], ("ok", None, 50)),
+            **dict.fromkeys(["grown.csv", "shrunk.csv", "replaced.csv"], ("changed", "changed", 0)),
+            **dict.fromkeys(["gone.csv", "dangling.csv"], ("empty", "vanished", 0)),
+            "windows.csv": ("empty", "not_utf8", 0),
+            r"promo\xe7\xe3o.csv": ("bad_name", "bad_name", 0),
+        }
+
+
+def test_a_lack_of_permission_is_the_files_problem_but_other_errors_are_retried(monkeypatch):
+    file = {"path": "file:/a.csv", "size": 1, "modified_nanos": 0, "is_folder": True}
+    monkeypatch.setattr(listed_files, "file_system_of", Mock(side_effect=[PermissionError, PermissionError, OSError]))
+    assert listed_files.read_text(file) == (None, "no_permission")
+    assert [entry["problem"] for entry in listed_files.expand(file, recursive=True)] == ["no_permission"]
+    with pytest.raises(OSError):
+        listed_files.read_text(file)
+
+
+def test_a_flat_folder_is_never_held_in_one_list(tmp_path):
+    for number in range(5000):
+        (tmp_path / f"{number:0200}.csv").touch()
+    tracemalloc.start()
+    n_files = sum(1 for _ in listed_files.expand({"path": f"file:{tmp_path}", "is_folder": True}, recursive=False))
+    _, peak_bytes = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert n_files == 5000 and peak_bytes < 100_000
+
+
+@pytest.mark.parametrize("block_bytes", ["200", "1000000"])
+def test_two_distant_quotes_do_not_gather_a_file(spark, tmp_path, block_bytes):
+    (tmp_path / "stray.csv").write_text("\n".join([HEADER_LINE, '"', *[LINE] * 99, '"', LINE]), encoding="utf-8")
+    (tmp_path / "notes.csv").write_text("\n".join([HEADER_LINE, *['"a\nb\nc\nd",x'] * 99]), encoding="utf-8")
+    with settings(spark, {CSV_BLOCK_BYTES: block_bytes, ingestion.MAX_RECORD_BYTES: "500"}):
+        parsed = read_deliveries(list_deliveries(spark, str(tmp_path)))
+    assert statuses_of(parsed) == {"stray.csv": ("malformed", "record_too_long", None), "notes.csv": ("ok", None, 99)}
+    assert parsed.selectExpr("max(length(array_join(records, '')))").first()[0] <= int(block_bytes)
+
+
 def test_further_synonyms(spark):
     text = f"{HEADER_LINE.replace('Parceiro', 'Loja')}\n{LINE}"
     file = spark.createDataFrame([(1, "a.csv", text)], "file_id long, file_name string, file_text string")

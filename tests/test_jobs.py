@@ -5,24 +5,25 @@ import random
 import re
 from collections import Counter
 from pathlib import Path
+from urllib.parse import unquote
 from xml.etree import ElementTree
 
 import pytest
 
 from tests.brute_force import experiments as statistics
 from tests.brute_force import files as brute
-from tests.brute_force.sessions import entries_by_name, replayed
-from tests.odd_tables import HEADER, csv_text, text_lines
-from tests.support import assert_in_order, assert_rows, collect, deliver, grouped
+from tests.brute_force.sessions import entries_by_name, followed, replayed
+from tests.facts import DECISION_LABELS, ROW_RATIOS
+from tests.odd_tables import HEADER, START, csv_text, text_lines
+from tests.support import assert_in_order, assert_rows, bar_heights, collect, deliver, grouped
 from variantry.cli import main
 from variantry.operators.ingestion import parse_files
-from variantry.operators.preparation import ROW_RATIOS
 from variantry.operators.reporting.charts import PLOT_WIDTH
 from variantry.plans import catalog_jobs, folder_jobs, register_jobs, request_jobs
 from variantry.queries import jobs
 from variantry.queries.files import LOGGED_RUNS_SQL
 from variantry.queries.quality import VALIDATION_FINDINGS_SQL
-from variantry.sources.experiment_log import DECISION_LABELS, read_log
+from variantry.sources.experiment_log import read_log
 from variantry.sources.store import Store
 from variantry.sources.tables import SCHEMAS, read_table
 
@@ -43,8 +44,16 @@ def report_path(entry):
     return f"reports/folder_id={entry['folder_id']}/{entry['report_file']}"
 
 
+def embedded_images(report):
+    links = re.findall(r"(?m)^!\[[^]]+\]\(([^\s()]+)\)$", report.read_text(encoding="utf-8"))
+    return [report.parent / unquote(link) for link in links]
+
+
 def written_reports(folder):
-    return {str(path.relative_to(folder)): path.read_text(encoding="utf-8") for path in folder.glob("reports/*/*.md")}
+    """The text of each report by its path. Every one must embed four images that exist."""
+    paths = list(folder.glob("reports/*/*.md"))
+    assert all([image.read_bytes()[1:4] for image in embedded_images(path)] == [b"PNG"] * 4 for path in paths)
+    return {str(path.relative_to(folder)): path.read_text(encoding="utf-8") for path in paths}
 
 
 def logged_names(store):
@@ -117,6 +126,30 @@ def test_publishing_replaces_namesakes_and_leaves_other_reports(spark, tables, t
         ])
 
 
+@both_kinds_of_tables
+def test_packages_are_portuguese_and_hold_all_they_point_to(spark, tables, tmp_path):
+    outcomes = brute.catalog_outcomes(tables)
+    packages = collect(jobs.publish_report_packages(spark, tables.folder, str(tmp_path), confidence_level=0.9))
+    assert written_reports(tmp_path) == {report_path(package): package["markdown"] for package in packages}
+    assert set(map(report_path, packages)) == set(map(report_path, analyzed(outcomes.values())))
+    for package in packages:
+        outcome, document = outcomes[package["experiment_id"]], json.loads(package["result_json"])
+        report, stem = tmp_path / document["output_files"]["report"], package["report_file"].removesuffix("_report.md")
+        charts = [f"plots/{stem}_total_{name}.png" for name in ("net_revenue", "sales", "cashback", "buyers")]
+        assert package["chart_files"] == charts and embedded_images(report) == [report.parent / name for name in charts]
+        assert report.with_name(f"{stem}_result.json").read_text(encoding="utf-8") == package["result_json"]
+        assert package["recommendation"] == document["recommendation"] == outcome["recommendation"]
+        n_intervals = 1 if outcome["n_variants"] == 2 else outcome["n_pairwise"]
+        assert package["n_intervals"] == package["result_json"].count('"confidence_level":0.9,') == n_intervals
+        assert all(text in package["markdown"] for text in (document["narrative"], *document["risks"]))
+        assert not re.search(r"(?i)\b(the|is|of|by|test|days|net|large|small|significant)\b", package["markdown"])
+
+        totals = [sum(sample) for sample in outcome["variants"].values()]
+        span = max(0, *totals) - min(0, *totals) or 1
+        heights = [round(200 * total / span) for total in totals]
+        assert bar_heights(embedded_images(report)[0].read_bytes()) == pytest.approx(list(filter(None, heights)), abs=1)
+
+
 @both_kinds_of_tables
 def test_charts_show_every_variant_to_scale(spark, tables, tmp_path):
     outcomes, images = brute.catalog_outcomes(tables), collect(jobs.publish_charts(spark, tables.folder, str(tmp_path)))
@@ -163,8 +196,8 @@ def test_appending_to_the_log_keeps_every_earlier_cell(spark, tables, store):
 
 
 @both_kinds_of_tables
-def test_exported_documents(spark, tables, store):
-    outcomes = brute.catalog_outcomes(tables)
+def test_exported_documents(spark, tables, tmp_path, store):
+    outcomes, level = brute.catalog_outcomes(tables), {"confidence_level": 0.95}
     result = collect(jobs.export_results_json(spark, tables.folder, store.folder))
     documents = {row["experiment_id"]: json.loads(row.pop("result_json")) for row in result}
     assert_rows(result, analyzed(outcomes.values()))
@@ -175,15 +208,18 @@ def test_exported_documents(spark, tables, store):
         assert_rows([{key: document[key] for key in shared}], [outcome])
         assert document["period"] == f"{outcome['period_days']} dias"
         assert len(document["risks"]) == len(outcome["risk_codes"])
-        assert document["output_files"] == {"report": report_path(outcome)}
+        assert document["output_files"] == {
+            "report": report_path(outcome), "plots_dir": f"reports/folder_id={outcome['folder_id']}/plots",
+        }
+        assert all((tmp_path / path).exists() for path in document["output_files"].values())
         for name, sample in outcome["variants"].items():
             assert (len(document["metrics"][name]), document["metrics"][name]["total_net_revenue"]) == (23, sum(sample))
             assert_rows([tests["normality"][name]], [statistics.shapiro_wilk(sample)])
         headline = "primary_test" if outcome["n_variants"] == 2 else "omnibus_test"
         assert list(tests)[4:] == [headline] + ["pairwise"] * bool(outcome["n_pairwise"])
-        assert_rows([tests[headline]], [statistics.headline(outcome["variants"])])
+        assert_rows([tests[headline]], [statistics.headline(outcome["variants"]) | level])
         if outcome["n_pairwise"]:
-            assert_rows(tests["pairwise"], statistics.bonferroni(outcome["variants"]))
+            assert_rows(tests["pairwise"], [pair | level for pair in statistics.bonferroni(outcome["variants"])])
 
     not_applicable = dict.fromkeys(["primary_test", "omnibus_test", "pairwise"])
     written = [document | {"statistics": not_applicable | document["statistics"]} for document in documents.values()]
@@ -231,13 +267,16 @@ def expected_answers(tables):
 
 
 @both_kinds_of_tables
-def test_serving_requests_answers_each_once(spark, tables, store):
+def test_serving_requests_answers_each_once(spark, tables, tmp_path, store):
     expected = list(expected_answers(tables))
     assert_rows(jobs.serve_analysis_requests(spark, tables.folder, store.folder), expected)
     assert jobs.serve_analysis_requests(spark, tables.folder, store.folder).isEmpty()
 
     responses = request_jobs.read_responses(store)
     assert_rows(responses.select("request_id", "status", "experiment_name", "partner", "recommendation"), expected)
+    paths = responses.where("status = 'success'").select("output_files.*").collect()
+    assert {path.report for path in paths} == written_reports(tmp_path).keys()
+    assert all((tmp_path / path.plots_dir).is_dir() for path in paths)
     assert responses.where("(status = 'invalid') != (reasons IS NOT NULL)").isEmpty()
     assert logged_names(store) == Counter(row["experiment_name"] for row in expected if row["status"] == "success")
 
@@ -257,6 +296,45 @@ def test_running_what_chats_ask_for(spark, tables, tmp_path, store):
     assert logged_names(store) == Counter(run["experiment_name"] for run in analyzed(expected))
 
 
+def model_turns(tables):
+    outcomes, no_run = brute.catalog_outcomes(tables), dict.fromkeys(["status", "recommendation", "winning_variant"])
+    return [outcomes.get(turn["experiment_id"], no_run) | turn for turn in followed(tables)]
+
+
+@both_kinds_of_tables
+def test_following_the_models_replies(spark, tables, tmp_path, store):
+    expected = model_turns(tables)
+    assert {turn["action"] for turn in expected} >= {"pick", "out_of_range", "not_found", "no_match", "ignored"}
+    assert_rows(jobs.run_model_sessions(spark, tables.folder, store.folder), expected)
+    entries = [brute.catalog_outcomes(tables)[run["experiment_id"]] for run in analyzed(expected)]
+    assert written_reports(tmp_path).keys() == set(map(report_path, entries))
+    assert logged_names(store) == Counter(run["experiment_name"] for run in analyzed(expected))
+
+
+@both_kinds_of_tables
+def test_what_the_model_is_told(spark, tables):
+    folders, expected = grouped(tables.rows("experiment_catalog"), "folder_id"), []
+    for turns in grouped(model_turns(tables), "session_id").values():
+        results, n_entries = [], 1
+        for turn in turns:
+            if turn["reaches_model"]:
+                known = (entry for entry in folders[turn["folder_id"]] if entry["added_at"] <= turn["sent_at"])
+                names = sorted(entry["file_name"] for entry in known if entry["file_name"].endswith(".csv"))
+                told = {"datasets": names, "earlier_results": results, "n_remembered": min(n_entries, 40)}
+                expected.append(turn | told)
+                n_entries += 2 * turn["parsed"]
+            if turn["status"] == "analyzed":
+                results = [*results, {key: turn[key] for key in ("file_name", "recommendation", "winning_variant")}]
+                n_entries += 1
+    contexts = collect(jobs.chat_turn_contexts(spark, tables.folder))
+    prompts = {context["message_id"]: context.pop("prompt") for context in contexts}
+    assert_rows(contexts, expected)
+    for turn in expected:
+        lists = turn["datasets"], [result["file_name"] for result in turn["earlier_results"]]
+        assert_in_order(prompts[turn["message_id"]], [f"{n}. {name}" for own in lists for n, name in enumerate(own, 1)])
+        assert prompts[turn["message_id"]].endswith(turn["body"].strip())
+
+
 @both_kinds_of_tables
 def test_analyzing_a_folder(spark, tables, tmp_path, store):
     deliver(tmp_path / "in", tables.rows("csv_files"))
@@ -310,6 +388,21 @@ def test_merging_deliveries_in_any_order(spark, tables, store):
     assert_rows(register_jobs.stored_rows(store), standing_rows)
 
 
+def test_a_merge_opens_only_the_loads_of_redelivered_names(spark, tmp_path, store):
+    def merge(file_id, name, sample):
+        file = (file_id, 1, name, START, csv_text([HEADER, *text_lines({"A": sample})]))
+        register_jobs.merge_deliveries(parse_files(spark.createDataFrame([file], SCHEMAS["csv_files"])), store.folder)
+
+    merge(1, "other.csv", [9])
+    # Corrupted on purpose, so that any read of the first load's rows would fail.
+    for part in tmp_path.glob("tables/*/file_rows/*.parquet"):
+        part.write_bytes(b"spoilt")
+    merge(2, "again.csv", [1, 2])
+    merge(3, "again.csv", [1, 5, 6])
+    entry = register_jobs.file_register(store).where("file_name = 'again.csv'").first()
+    assert (entry.file_id, entry.n_added, entry.n_removed) == (3, 2, 1)
+
+
 @both_kinds_of_tables
 def test_upserting_the_log_in_any_order(spark, tables, store):
     for log in overlapping_loads(spark, tables, "experiment_log"):

@@ -4,7 +4,10 @@ import re
 
 import pytest
 
-from variantry.queries import comparisons, files, quality, variants
+from tests.support import settings
+from variantry.queries import comparisons, files, jobs, quality, recommendations, variants
+from variantry.scaling.hot_keys import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS
+from variantry.sources.tables import read_table
 
 
 @pytest.fixture
@@ -43,3 +46,27 @@ def test_tests_read_only_the_columns_of_the_sample_and_filter_in_the_scan(plan_o
     plan = plan_of(comparisons.anova_tests)
     assert re.findall(r"(\w+):(?:bigint|string)", plan) == ["experiment_id", "user_group", "commission", "cashback"]
     assert "IsNotNull(user_group)" in re.search("PushedFilters: (.*)", plan)[1]
+
+
+@pytest.mark.parametrize("query, table, n_passes", [
+    (recommendations.decide_experiments, "variant_days", 1),
+    (jobs.prepare_experiment_rows, "experiment_rows", 2),
+])
+def test_passes_over_the_input_when_it_is_huge(spark, sample, monkeypatch, query, table, n_passes):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    rows = read_table(spark, sample.folder, table)
+    monkeypatch.setattr("variantry.queries.common.read_table", lambda *_: rows.mapInArrow(counted, rows.schema))
+    with settings(spark, {MAX_GROUP_ROWS: "1000", MAX_BROADCAST_BYTES: "0"}):
+        query(spark, sample.folder).collect()
+    assert n_read.value == n_passes * rows.count()
+
+
+def test_hot_experiments_are_told_apart_in_the_scan(spark, plan_of):
+    with settings(spark, {MAX_GROUP_ROWS: "1000"}):
+        assert re.search(r"PushedFilters: .*(EqualTo|In)\(experiment_id", plan_of(comparisons.normality_tests))

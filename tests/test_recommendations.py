@@ -9,10 +9,10 @@ import pytest
 from tests.brute_force import experiments as brute
 from tests.brute_force.distributions import bisect, student_quantile
 from tests.brute_force.experiments import feed_decisions, feed_experiments, for_each, samples_of
+from tests.facts import LOOK_LEVELS
 from tests.support import assert_rows, grouped
 from variantry import AnalysisSettings
 from variantry.operators.decisions import with_recommendation
-from variantry.operators.timelines import LOOK_LEVELS
 from variantry.queries import over_time, recommendations
 
 OUTCOME_COUNTS = {

@@ -81,3 +81,11 @@ def test_a_model_writes_from_the_prompt_and_its_failures_stop_nothing(spark, odd
             assert row["narrative"].startswith("The experiment compared")
         else:
             assert row["narrative_source"] == "model" and f"Winner: {decision['winning_variant']}." in row["narrative"]
+
+
+def test_a_model_that_fails_to_open_stops_nothing(spark, odd):
+    def open_model():
+        raise ConnectionError("no route")
+
+    result = reports.model_narratives(spark, odd.folder, open_model).select("narrative_source", "model_error").collect()
+    assert result == [("template", "ConnectionError: no route")] * len(brute.feed_decisions(odd))

@@ -112,13 +112,26 @@ def test_after_compaction_tables_read_the_same_from_fewer_loads(spark, tmp_path)
 
     add(("a", 1), ("b", 2))
     add(("a", 3))
+    add(("a", 6))
     store.compact({"appended": None, "upserted": ["key"]})
     add(("c", 4), ("a", 5))
 
-    assert sorted(row.value for row in store.read("appended").collect()) == [1, 2, 3, 4, 5]
+    assert sorted(row.value for row in store.read("appended").collect()) == [1, 2, 3, 4, 5, 6]
     assert sorted(store.current("upserted", ["key"]).collect()) == [("a", 5), ("b", 2), ("c", 4)]
     n_loads = {table: store.read(table).select("load").distinct().count() for table in tables}
-    assert n_loads == {"appended": 2, "upserted": 2, "other": 3}
+    assert n_loads == {"appended": 2, "upserted": 2, "other": 4}
+
+
+def test_stored_bytes_grow_in_line_with_the_input_however_often_it_is_compacted(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    for batch in range(12):
+        with store.new_load() as load:
+            load.write("items", spark.range(5000, numPartitions=1).selectExpr(f"xxhash64(id, {batch}) AS item"))
+        store.compact({"items": None})
+    added, copied = (
+        sum(part.stat().st_size for part in tmp_path.glob(f"tables/*-{label}/*/*")) for label in ("run", "snapshot")
+    )
+    assert store.read("items").count() == 60_000 and 0 < copied <= 2 * added
 
 
 def test_history_is_read_only_around_the_ids_in_use(spark, tmp_path, capsys):

@@ -12,9 +12,9 @@ from pyspark.errors import StreamingQueryException
 from tests.brute_force import files as brute_files
 from tests.brute_force import sessions as brute_sessions
 from tests.brute_force.experiments import feed_decisions, net_revenue
+from tests.facts import MISSING_MARKERS
 from tests.odd_tables import HEADER, csv_text, text_lines
 from tests.support import assert_rows, deliver, grouped, settings, write_rows
-from variantry.functions.cells import MISSING_MARKERS
 from variantry.queries.quality import FAULTY_ROWS_SQL
 from variantry.queries.variants import VARIANT_METRICS_SQL
 from variantry.sources import hadoop_paths
@@ -29,7 +29,7 @@ from variantry.streaming.sink import COMPACT_EVERY
 def feed(spark, odd, tmp_path, monkeypatch):
     """Feed a shuffled table to a stream in three batches, stopping it just before and just after a commit.
 
-    Tables are compacted after the first and the last batch; the stop keeps that from happening after the second.
+    Tables are compacted after the last batch; the stop keeps that from happening after the second.
     """
     commit = hadoop_paths.touch
 
@@ -118,6 +118,40 @@ def test_live_sessions(spark, odd, feed):
     assert_rows(sessions.current_sessions(store), brute_sessions.session_states(odd))
 
 
+def test_the_decision_stream_keeps_counts_instead_of_rows(spark, tmp_path):
+    store, row = Store(spark, str(tmp_path / "out")), {"experiment_id": 1, "commission": 5, "cashback": 1}
+    (tmp_path / "feed").mkdir()
+    for batch in range(2):
+        rows = [row | {"user_group": name} for name in "AB" * 500]
+        write_rows(tmp_path / f"feed/{batch}.parquet", "variant_days", rows)
+    feed = read_feed(spark, str(tmp_path / "feed"), "variant_days", files_per_batch=1)
+    with settings(spark, {COMPACT_EVERY: "1"}):
+        observations.track_decisions(feed, store).awaitTermination()
+    assert [row.n_rows for row in store.read("value_counts").collect()] == [1000, 1000]
+    assert observations.current_decisions(store).first().n_rows == 2000
+
+
+def test_sessions_go_on_from_their_last_fresh_start(spark, odd, tmp_path, monkeypatch):
+    rows, n_replayed = sorted(odd.rows("chat_messages"), key=lambda row: (row["sent_at"], row["message_id"])), []
+    late = [row for row in rows[1100:1200] if row["session_id"] in (1, 2, 100)][::5]
+    waves = [rows[:1000], [row for row in rows[1000:-5] if row not in late], late, rows[-5:]]
+    (tmp_path / "feed").mkdir()
+    for number, wave in enumerate(waves):
+        write_rows(tmp_path / f"feed/{number}.parquet", "chat_messages", wave)
+        os.utime(tmp_path / f"feed/{number}.parquet", (0, time.time() + number))
+
+    def counting(messages, *others, replay=sessions.session_states):
+        n_replayed.append(messages.count())
+        return replay(messages, *others)
+
+    monkeypatch.setattr(sessions, "session_states", counting)
+    store, catalog = Store(spark, str(tmp_path / "out")), read_table(spark, odd.folder, "experiment_catalog")
+    sessions.track_sessions(read_feed(spark, f"{tmp_path}/feed", "chat_messages", 1), catalog, store).awaitTermination()
+    assert_rows(sessions.current_sessions(store), brute_sessions.session_states(odd))
+    of_late_sessions = [row for row in rows if row["session_id"] in grouped(late, "session_id")]
+    assert n_replayed[2] < 0.7 * len(of_late_sessions) and n_replayed[3] < 60
+
+
 def test_watching_deliveries_that_come_out_of_order(spark, odd, tmp_path):
     files = random.Random(5).sample(odd.rows("csv_files"), len(odd.rows("csv_files")))
     for wave in (files[0::2], files[1::2], []):
@@ -147,6 +181,18 @@ def test_a_file_replaced_in_place_is_analyzed_again_but_only_a_newer_good_one_st
     assert sorted(results.collect()) == [("first", False), ("newer", True), ("older", False)]
 
 
+def test_a_file_replaced_between_notice_and_reading_is_judged_and_logged_once(spark, tmp_path):
+    store = Store(spark, str(tmp_path / "out"))
+    for winner in ("first", "second"):
+        for folder in (tmp_path / "in/team", tmp_path / "in/file_id=7"):
+            folder.mkdir(parents=True, exist_ok=True)
+            (folder / "a.csv").write_text(csv_text([HEADER, *text_lines({winner: [5], "z": [1]})]), encoding="utf-8")
+        folder_watch.announce_arrivals(str(tmp_path / "in"), store)
+    folder_watch.track_arrivals(store).awaitTermination()
+    for table in (folder_watch.delivery_results(store), read_log(store)):
+        assert [row.winning_variant for row in table.collect()] == ["second", "second"]
+
+
 def test_a_running_watch_picks_up_a_file_that_arrives_later(spark, tmp_path):
     def wait_for(condition):
         deadline = time.monotonic() + 120

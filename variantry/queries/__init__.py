@@ -13,5 +13,6 @@ These conventions hold throughout:
 - What is undefined, like a ratio over zero or the variance of one value, is null and never NaN.
 
 Where plain SQL can state a result, a ``*_SQL`` constant beside the function does so, in DuckDB's dialect.
-The library never runs that SQL; the tests hold the Spark result against it.
+The library never runs that SQL; the tests hold the Spark result against it. So that it can catch a wrong
+constant, it spells its own out and imports none from the operators.
 """

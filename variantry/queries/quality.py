@@ -3,9 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from variantry.functions.cells import CELLS, MISSING_MARKERS, MONEY_CELLS
 from variantry.operators import metrics, preparation, profiling, validation
-from variantry.queries.common import CELLS_SQL, SPACE_SQL, catalog_entries, output_folder, text_rows
+from variantry.queries.common import (
+    CELL_COLUMNS,
+    CELLS_SQL,
+    MISSING_SQL,
+    MONEY_COLUMNS,
+    SPACE_SQL,
+    catalog_entries,
+    output_folder,
+    text_rows,
+)
 from variantry.sources.store import Store
 
 
@@ -25,7 +33,7 @@ _DAY_SQL = f"coalesce({', '.join(map(_day_sql, _DATE_FORMS))})"
 _MONEY_FAULTS_SQL = ", ".join(
     rf"""CASE WHEN {cell} IS NULL THEN 'missing_{cell}'
               WHEN NOT regexp_full_match({cell}, 'R\${SPACE_SQL}*[0-9.]*[0-9][0-9.]*') THEN 'bad_{cell}' END"""
-    for cell in MONEY_CELLS
+    for cell in MONEY_COLUMNS
 )
 
 JUDGED_ROWS_SQL = f"""
@@ -51,7 +59,7 @@ VALIDATION_FINDINGS_SQL = f"""
         UNION ALL
         SELECT experiment_id, 'partner_count', count(DISTINCT partner) AS n FROM cells GROUP BY 1 HAVING n != 1
         UNION ALL
-        SELECT experiment_id, 'duplicate_rows', count(*) - count(DISTINCT [{", ".join(CELLS)}]) AS n
+        SELECT experiment_id, 'duplicate_rows', count(*) - count(DISTINCT [{", ".join(CELL_COLUMNS)}]) AS n
         FROM cells GROUP BY 1 HAVING n > 0
         UNION ALL
         SELECT experiment_id, 'empty', 0 FROM experiment_catalog ANTI JOIN cells USING (experiment_id))
@@ -106,7 +114,7 @@ def quarantine_bad_rows(spark: SparkSession, tables_dir: str, output_dir: str |
 DUPLICATE_ROWS_SQL = f"""
     WITH {CELLS_SQL}
     SELECT min(row_id) AS first_row_id, experiment_id, max(row_id) AS last_row_id, count(*) - 1 AS n_extra
-    FROM cells GROUP BY experiment_id, {", ".join(CELLS)} HAVING count(*) > 1"""
+    FROM cells GROUP BY experiment_id, {", ".join(CELL_COLUMNS)} HAVING count(*) > 1"""
 
 
 def duplicate_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -159,8 +167,8 @@ def parse_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 PARSED_MONEY_SQL = f"""
     WITH {CELLS_SQL}
-    SELECT row_id, {", ".join(f"{_amount_sql(cell)} AS {cell}" for cell in MONEY_CELLS)},
-           {" + ".join(f"({cell} IS NOT NULL AND {_amount_sql(cell)} IS NULL)::BIGINT" for cell in MONEY_CELLS)}
+    SELECT row_id, {", ".join(f"{_amount_sql(cell)} AS {cell}" for cell in MONEY_COLUMNS)},
+           {" + ".join(f"({cell} IS NOT NULL AND {_amount_sql(cell)} IS NULL)::BIGINT" for cell in MONEY_COLUMNS)}
                AS n_unreadable
     FROM cells"""
 
@@ -194,11 +202,11 @@ def raw_variant_sums(spark: SparkSession, tables_dir: str) -> DataFrame:
 COLUMN_PROFILES_SQL = " UNION ALL ".join(
     f"""
     SELECT experiment_id, '{cell}' AS column_name, count(*) - count({cell}) AS n_null,
-           count(*) FILTER ({cell} IN {MISSING_MARKERS}) AS n_markers,
-           count(*) FILTER ({cell} NOT IN {MISSING_MARKERS}) AS n_filled,
-           count(DISTINCT {cell}) FILTER ({cell} NOT IN {MISSING_MARKERS}) AS n_distinct
+           count(*) FILTER ({cell} IN {MISSING_SQL}) AS n_markers,
+           count(*) FILTER ({cell} NOT IN {MISSING_SQL}) AS n_filled,
+           count(DISTINCT {cell}) FILTER ({cell} NOT IN {MISSING_SQL}) AS n_distinct
     FROM experiment_rows GROUP BY 1"""
-    for cell in CELLS
+    for cell in CELL_COLUMNS
 )
 
 

@@ -10,9 +10,13 @@ from variantry.queries.common import observations, revenue_samples
 from variantry.queries.variants import VARIANT_METRICS_SQL
 from variantry.settings import AnalysisSettings, ModelFactory
 
-_METRIC_LINES_SQL = ", ".join(
-    f"({line_no}, '{metric}', {metric}::DOUBLE)" for line_no, (metric, _, _) in enumerate(figures.METRIC_LINES, 1)
+_REPORTED = (
+    "total_buyers", "total_sales", "total_commission", "total_cashback", "total_net_revenue",
+    "avg_daily_buyers", "avg_daily_sales", "avg_daily_net_revenue", "sales_per_buyer", "net_revenue_per_buyer",
+    "commission_rate", "cashback_rate", "net_margin", "experiment_days",
 )
+_CHARTED = ("total_net_revenue", "total_sales", "total_cashback", "total_buyers")
+_METRIC_LINES_SQL = ", ".join(f"({line_no}, '{name}', {name}::DOUBLE)" for line_no, name in enumerate(_REPORTED, 1))
 
 METRIC_CELLS_SQL = rf"""
     SELECT experiment_id, user_group, line_no::BIGINT AS line_no, metric, regexp_replace(
@@ -39,8 +43,7 @@ CHART_BARS_SQL = f"""
            dense_rank() OVER (PARTITION BY experiment_id ORDER BY user_group) AS bar_no, amount,
            IF(chart = 'total_buyers', '', 'R$ ') || format('{{:,}}', amount::BIGINT) AS bar_label
     FROM ({VARIANT_METRICS_SQL}),
-         LATERAL (VALUES {", ".join(f"('{name}', {name}::DOUBLE)" for name, _, _ in figures.CHARTS)})
-             AS bars(chart, amount)"""
+         LATERAL (VALUES {", ".join(f"('{name}', {name}::DOUBLE)" for name in _CHARTED)}) AS bars(chart, amount)"""
 
 
 def chart_data(spark: SparkSession, tables_dir: str) -> DataFrame:

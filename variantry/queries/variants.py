@@ -10,10 +10,14 @@ _MEASURES_SQL = {
     "buyers": "buyers", "sales": "total_sales", "commission": "commission", "cashback": "cashback",
     "net_revenue": "commission - cashback",
 }
-_RATIOS_SQL = ", ".join(
-    f"round_even({top} / nullif({bottom}, 0) * 1e{digits}, 0) / 1e{digits} AS {name}"
-    for name, (top, bottom, digits) in metrics.VARIANT_RATIOS.items()
-)
+_RATIOS_SQL = """
+    round_even(total_sales / nullif(total_buyers, 0) * 1e2, 0) / 1e2 AS sales_per_buyer,
+    round_even(total_commission / nullif(total_buyers, 0) * 1e2, 0) / 1e2 AS commission_per_buyer,
+    round_even(total_cashback / nullif(total_buyers, 0) * 1e2, 0) / 1e2 AS cashback_per_buyer,
+    round_even(total_net_revenue / nullif(total_buyers, 0) * 1e2, 0) / 1e2 AS net_revenue_per_buyer,
+    round_even(total_commission / nullif(total_sales, 0) * 1e4, 0) / 1e4 AS commission_rate,
+    round_even(total_cashback / nullif(total_sales, 0) * 1e4, 0) / 1e4 AS cashback_rate,
+    round_even(total_net_revenue / nullif(total_sales, 0) * 1e4, 0) / 1e4 AS net_margin"""
 
 VARIANT_METRICS_SQL = f"""
     SELECT * REPLACE (total_buyers::BIGINT AS total_buyers), {_RATIOS_SQL}
