@@ -76,7 +76,7 @@ def pack_documents(
     texts = docs.select(F.col("doc_id").cast("long"), bytes_of().alias("text"))
     n_bytes = texts.agg(F.sum(F.length("text") + 64)).first()[0] or 1
     n_shards = math.ceil(n_bytes / shard_bytes)
-    # A worker keeps a broadcast value from task to task, and with it the words that its encoder has seen.
+    # A worker keeps a broadcast value from task to task, so it builds the encoder once.
     shared = spark.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text(encoding="utf-8")})
 
     def pack(shard: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,8 +1,11 @@
 """Token ids for many texts at once, encoding each distinct word only once."""
 
+import json
 import os
+from itertools import count
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
@@ -10,79 +13,147 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from variantry.llm.buffers import binary_array, bounds_of, byte_view, slice_ranges
 
-_TEXT_BYTES_AT_ONCE = 4 << 20
-_NEW_BYTES_AT_ONCE = 1 << 16
-# In UTF-8, every white-space character beyond ASCII begins with one of these bytes.
-_WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
+_OTHER_BYTES_AT_ONCE = 1 << 16
+# Letters of Latin-1 after an optional space, as UTF-8 bytes. The byte-level pattern never splits such a word.
+_PLAIN_WORD = r"\A ?(?:[A-Za-z]|\xC3[^\x97\xB7]){1,32}\z"
+_IDS = pa.list_(pa.uint32())
+# A symbol of a word, with the rank of its merge with the next. Arrays of them are moved about as 64-bit integers.
+_SYMBOL = np.dtype([("id", np.int32), ("rank", np.uint32)])
+_NO_MERGE = np.iinfo(np.uint32).max
 
 
 class TextEncoder:
     """Gives exactly the ids of a ``tokenizers`` definition. The strings of special tokens are ordinary text.
 
-    A byte-level tokenizer never merges across the start of a word, so texts are cut there and the ids of the
-    pieces are remembered, up to ``memo_bytes``. Any other kind of tokenizer is given whole texts.
+    Byte-level BPE never merges across the start of a word. So texts are cut there, the plain words among the
+    distinct pieces are merged all at once, and only the rest go through the tokenizer one by one. A tokenizer
+    of any other kind is given whole texts.
     """
 
-    def __init__(self, definition: str, memo_bytes: int = 32 << 20) -> None:
+    def __init__(self, definition: str) -> None:
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        splitter = self._tokenizer.pre_tokenizer
-        self._can_cut = (
-            self._tokenizer.normalizer is None
-            and isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
-        )
-        self._memo_bytes = memo_bytes
-        self._forget()
+        parts = json.loads(self._tokenizer.to_str())
+        self._merges = _Merges(parts["model"]) if _is_plain_byte_bpe(parts) else None
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of one or more UTF-8 ``texts`` end to end, each followed by ``end_id``, and their bounds."""
+        slices = [self._cut(texts[rows]) for rows in slice_ranges(texts)]
+        coded = pa.chunked_array([pieces for pieces, _ in slices]).dictionary_encode().combine_chunks()
+        known = self._encode_pieces(coded.dictionary)
         ids, lengths = [], []
-        for rows in slice_ranges(texts, _TEXT_BYTES_AT_ONCE):
-            data, bounds = byte_view(texts[rows])
-            is_cut = np.zeros(len(data) + 1, bool)
-            is_cut[bounds] = True
-            if self._can_cut:
-                is_cut[_safe_cuts(data)] = True
-            cuts = np.flatnonzero(is_cut)
-            encoded = self._look_up(binary_array(data, cuts))
-            ends = encoded.offsets.to_numpy()[np.searchsorted(cuts, bounds)]
+        for (pieces, text_bounds), first in zip(slices, bounds_of([len(pieces) for pieces, _ in slices])):
+            encoded = known.take(coded.indices.slice(first, len(pieces)))
+            ends = encoded.offsets.to_numpy()[text_bounds]
             ids.append(np.insert(encoded.values.to_numpy(), ends[1:], end_id))
             lengths.append(np.diff(ends) + 1)
         return np.concatenate(ids), bounds_of(np.concatenate(lengths))
 
-    def _look_up(self, pieces: pa.Array) -> pa.ListArray:
-        if self._pieces.nbytes + self._ids.nbytes > self._memo_bytes:
-            self._forget()
-        places = pc.index_in(pieces, self._pieces).fill_null(-1).to_numpy().copy()
-        unknown = np.flatnonzero(places < 0)
-        if len(unknown):
-            new = pieces.take(unknown).dictionary_encode()
-            places[unknown] = len(self._pieces) + new.indices.to_numpy()
-            portions = (new.dictionary[rows] for rows in slice_ranges(new.dictionary, _NEW_BYTES_AT_ONCE))
-            self._pieces = pa.concat_arrays([self._pieces, new.dictionary])
-            self._ids = pa.concat_arrays([self._ids, *map(self._tokenize, portions)])
-        return self._ids.take(places)
+    def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The pieces of ``texts``, and the bounds between the texts among them."""
+        data, bounds = byte_view(texts)
+        is_cut = _safe_cuts(data) if self._merges else np.zeros(len(data) + 1, bool)
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        return binary_array(data, cuts), np.searchsorted(cuts, bounds)
+
+    def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
+        if not self._merges:
+            return self._tokenize(pieces)
+        is_plain = pc.match_substring_regex(pieces, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        plain, others = np.flatnonzero(is_plain), np.flatnonzero(~is_plain)
+        encoded = pa.concat_arrays([self._merges.apply(pieces.take(plain)), self._tokenize(pieces.take(others))])
+        return encoded.take(np.argsort(np.concatenate([plain, others]), kind="stable"))
 
     def _tokenize(self, pieces: pa.Array) -> pa.ListArray:
-        strings = [piece.decode(errors="replace") for piece in pieces.to_pylist()]
-        encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-        return pa.array([encoding.ids for encoding in encodings], self._ids.type)
+        encoded = [pa.array([], _IDS)]
+        for rows in slice_ranges(pieces, _OTHER_BYTES_AT_ONCE):
+            strings = [piece.decode(errors="replace") for piece in pieces[rows].to_pylist()]
+            encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
+            encoded.append(pa.array([encoding.ids for encoding in encodings], _IDS))
+        return pa.concat_arrays(encoded)
+
+
+class _Merges:
+    """The ranked merges of a byte-level BPE model, for whole arrays of short words."""
+
+    def __init__(self, model: dict) -> None:
+        vocabulary, alphabet, stand_ins = model["vocab"], set(ByteLevel.alphabet()), count(256)
+        # In the vocabulary, a byte that does not print is spelt by the next unused code point from 256 on.
+        spelt = [chr(byte) if chr(byte) in alphabet else chr(next(stand_ins)) for byte in range(256)]
+        self._byte_ids = np.int32([vocabulary[letter] for letter in spelt])
+        self._pairs = pd.Index([vocabulary[left] << 32 | vocabulary[right] for left, right in model["merges"]])
+        self._merged_ids = np.int32([vocabulary[left + right] for left, right in model["merges"]])
+        self._byte_ranks = self._ranks(self._byte_ids.repeat(256), np.tile(self._byte_ids, 256)).reshape(256, 256)
+
+    def apply(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each word. All words of one length make their best merge together, and join the next shorter."""
+        data, bounds = byte_view(words)
+        sizes, finished_rows, finished = np.diff(bounds), [], []
+        rows, symbols = np.empty(0, np.int64), np.empty((0, sizes.max(initial=1)), np.int64)
+        for width in range(symbols.shape[1], 0, -1):
+            joining = np.flatnonzero(sizes == width)
+            rows = np.concatenate([rows, joining])
+            symbols = np.vstack([symbols, self._spell(data[bounds[joining, None] + np.arange(width)])])
+            places = symbols.view(_SYMBOL)["rank"].argmin(axis=1)
+            best = symbols.view(_SYMBOL)["rank"][np.arange(len(rows)), places]
+            goes_on = best != _NO_MERGE
+            finished_rows.append(rows[~goes_on])
+            ids = pa.array(symbols[~goes_on].view(_SYMBOL)["id"].ravel())
+            finished.append(pa.FixedSizeListArray.from_arrays(ids, width).cast(_IDS))
+            rows, symbols = rows[goes_on], self._merge(symbols[goes_on], places[goes_on], best[goes_on])
+        return pa.concat_arrays(finished).take(np.argsort(np.concatenate(finished_rows), kind="stable"))
+
+    def _spell(self, words: np.ndarray) -> np.ndarray:
+        symbols = np.empty(words.shape, _SYMBOL)
+        symbols["id"], symbols["rank"][:, -1] = self._byte_ids[words], _NO_MERGE
+        symbols["rank"][:, :-1] = self._byte_ranks[words[:, :-1], words[:, 1:]]
+        return symbols.view(np.int64)
+
+    def _merge(self, symbols: np.ndarray, places: np.ndarray, merges: np.ndarray) -> np.ndarray:
+        """Join the symbol at each row's place with the next. Only the two pairs around it get a new rank."""
+        width = symbols.shape[1] - 1
+        left = symbols[np.arange(width + 1) != places[:, None]]
+        ids, ranks = left.view(_SYMBOL)["id"], left.view(_SYMBOL)["rank"]
+        merged = np.arange(len(symbols)) * width + places
+        ids[merged] = self._merged_ids[merges]
+        changed = np.concatenate([merged[places > 0] - 1, merged[places < width - 1]])
+        ranks[changed] = self._ranks(ids[changed], ids[changed + 1])
+        return left.reshape(len(symbols), width)
 
-    def _forget(self) -> None:
-        self._pieces, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.uint32()))
+    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return self._pairs.get_indexer(left.astype(np.int64) << 32 | right).astype(np.uint32)
+
+
+def _is_plain_byte_bpe(parts: dict) -> bool:
+    splitter, model = parts["pre_tokenizer"] or {}, parts["model"]
+    return (
+        parts["normalizer"] is None and all(token["special"] for token in parts["added_tokens"])
+        and splitter.get("type") == "ByteLevel" and splitter["use_regex"] and not splitter["add_prefix_space"]
+        and model["type"] == "BPE" and model["vocab"].keys() >= set(ByteLevel.alphabet())
+        and not any(map(model.get, ("dropout", "ignore_merges", "continuing_subword_prefix", "end_of_word_suffix")))
+    )
 
 
 def _safe_cuts(data: np.ndarray) -> np.ndarray:
-    """Where the byte-level pattern is sure to split: at a space before a word, and at a mark after a letter."""
-    spaces = np.flatnonzero(data[:-1] == ord(" "))
-    following = data[spaces + 1]
-    marks = np.flatnonzero((data[1:] > ord(" ")) & (data[1:] < ord("A"))) + 1
-    preceding = data[marks - 1] | 0x20
-    return np.concatenate([
-        spaces[(following > ord(" ")) & ~np.isin(following, _WIDE_SPACE_LEADS, kind="table")],
-        marks[(preceding >= ord("a")) & (preceding <= ord("z"))],
-    ])
+    """By position, whether the byte-level pattern is sure to split there.
+
+    It does at a space before a word, at a digit or mark after a letter, and after a lone line break.
+    """
+    padded = np.pad(data, 2)
+    second_last, last, here, following = (padded[shift:shift + len(data) + 1] for shift in range(4))
+
+    def is_visible(byte: np.ndarray) -> np.ndarray:
+        # In UTF-8, every white-space character beyond ASCII begins with C2, E1, E2 or E3.
+        return (byte > ord(" ")) & (byte != 0xC2) & (byte - 0xE1 > 2)
+
+    after_letter = ((last | 0x20) - ord("a") < 26) | (second_last == 0xC3) & (last != 0x97) & (last != 0xB7)
+    return (
+        (here == ord(" ")) & is_visible(following)
+        | after_letter & (here > ord(" ")) & (here < ord("A"))
+        | (last == ord("\n")) & (second_last > ord(" ")) & (second_last < 0x80) & is_visible(here)
+    )
