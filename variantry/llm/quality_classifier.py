@@ -33,6 +33,9 @@ _BYTE_KINDS = np.uint8([0 if byte <= 0x20 else 1 if byte > 0x7F or chr(byte).isa
 _ENTRY = np.dtype([("feature", "<i4"), ("value", "<f4")])
 _DITTO = ODD_MULTIPLIER
 _MAX_MARGIN = 35.0
+_SHARD_BYTES = 8 << 20
+_N_BLOCKS = 32
+_STATE_BLOCK = "block long, values binary"
 
 
 @dataclass(frozen=True)
@@ -93,18 +96,13 @@ def train_classifier(
     document are averaged. With no example at all, every text scores 0.5. Equal inputs give equal models,
     however they are partitioned.
     """
-    examples = materialize(_examples(docs, labels, settings), "examples")
-    n_shards = math.ceil(examples.count() / settings.shard_examples)
-    shards = examples.groupBy(F.pmod("draw", F.lit(n_shards)))
+    shards = materialize(_shards(docs, labels, settings), "shards")
     state = np.zeros((2, (1 << settings.hash_bits) + 1))
-    for _ in range(settings.epochs if n_shards else 0):
+    for _ in range(0 if shards.isEmpty() else settings.epochs):
         shared = docs.sparkSession.sparkContext.broadcast(state)
-        learn = partial(_learn, shared=shared, settings=settings)
-        changes = shards.applyInArrow(lambda shard: learn(shard), "feature long, pull double, energy double")
-        # Decimal sums do not depend on the order of their terms. There is at most one row per hash bucket.
-        sums = [F.sum(F.col(name).cast("decimal(28, 12)")).cast("double").alias(name) for name in ("pull", "energy")]
-        total = changes.groupBy("feature").agg(*sums).toArrow()
-        state[:, total["feature"].to_numpy()] += np.array([total["pull"], total["energy"]]) / n_shards
+        blocks = shards.mapInArrow(partial(_learn, shared=shared, settings=settings), _STATE_BLOCK)
+        means = blocks.groupBy("block").applyInArrow(_mean_block, _STATE_BLOCK)
+        state = np.frombuffer(b"".join(block.values for block in sorted(means.collect()))).reshape(state.shape)
         shared.destroy()
     return QualityModel(_weights(*state, settings), settings)
 
@@ -138,45 +136,59 @@ def ngram_features(texts: pa.Array, settings: ClassifierSettings) -> tuple[np.nd
     return owners, features, np.sqrt(counts / np.bincount(owners, counts)[owners])
 
 
-def _examples(docs: DataFrame, labels: DataFrame, settings: ClassifierSettings) -> DataFrame:
-    """The ``label`` and features of each training document, with a hash, ``draw``, that orders and shards them."""
+def _shards(docs: DataFrame, labels: DataFrame, settings: ClassifierSettings) -> DataFrame:
+    """One row per shard, with the ``labels`` and the ``features`` of its examples in the order of a hash."""
     usable = labels.select("doc_id", F.col("quality").cast("double")).where("quality IN (0, 1)")
-    known = usable.groupBy("doc_id").agg(F.avg("quality").alias("label")).join(docs.select("doc_id"), "doc_id", "semi")
-    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(settings.max_examples)
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(
+    sizes = docs.groupBy("doc_id").agg(F.max(F.length(bytes_of())).alias("n_bytes"))
+    known = usable.groupBy("doc_id").agg(F.avg("quality").alias("label")).join(sizes, "doc_id")
+    chosen = materialize(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(settings.max_examples), "chosen")
+    n_examples, n_bytes = chosen.selectExpr("count(*)", "nvl(sum(n_bytes), 0)").first()
+    n_shards = math.ceil(max(n_examples / settings.shard_examples, n_bytes / _SHARD_BYTES, 1))
+
+    def featurize(shard: pa.Table) -> pa.Table:
+        ordered, features = shard.sort_by("draw"), []
+        for batch in small_batches(ordered.to_batches()):
+            owners, buckets, values = ngram_features(batch["text"], settings)
+            bounds = np.searchsorted(owners, np.arange(len(batch) + 1)) * _ENTRY.itemsize
+            features.append(binary_array(np.rec.fromarrays([buckets, values], _ENTRY).view(np.uint8), bounds))
+        columns = {"labels": ordered["label"].combine_chunks(), "features": pa.concat_arrays(features)}
+        return pa.table({name: pa.ListArray.from_arrays([0, len(shard)], values) for name, values in columns.items()})
+
+    examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(
         F.xxhash64(row_key()).alias("draw"), "label", bytes_of().alias("text")
     )
+    dealt = examples.distinct().withColumn("shard", F.pmod("draw", F.lit(n_shards))).repartition(n_shards, "shard")
+    return dealt.groupBy("shard").applyInArrow(featurize, "labels array<double>, features array<binary>")
 
-    def featurize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            owners, features, values = ngram_features(batch["text"], settings)
-            entries = np.rec.fromarrays([features, values], _ENTRY)
-            bounds = np.searchsorted(owners, np.arange(len(batch) + 1)) * _ENTRY.itemsize
-            yield batch.drop_columns("text").append_column("entries", binary_array(entries.view(np.uint8), bounds))
 
-    return texts.distinct().mapInArrow(featurize, "draw long, label double, entries binary")
+def _learn(
+    shards: Iterator[pa.RecordBatch], shared: Broadcast, settings: ClassifierSettings
+) -> Iterator[pa.RecordBatch]:
+    """Take the shared state through each shard, example by example, and yield the outcomes in blocks."""
+    for labels, features in (shard for batch in shards for shard in zip(*batch.columns)):
+        state = shared.value.copy()
+        for _ in range(math.ceil(settings.min_updates / len(labels))):
+            for label, entries in zip(labels.as_py(), features):
+                _update(state, np.frombuffer(entries.as_buffer(), _ENTRY), label, settings)
+        for number, block in enumerate(np.array_split(state.ravel(), _N_BLOCKS)):
+            yield pa.record_batch({"block": [number], "values": [block.tobytes()]})
 
 
-def _learn(shard: pa.Table, shared: Broadcast, settings: ClassifierSettings) -> pa.Table:
-    """Update the shared state example by example, and return what changed.
-
-    Per feature, ``pull`` is the sum of its gradients less the proximal terms, and ``energy`` that of their squares.
-    """
-    state = shared.value.copy()
+def _update(state: np.ndarray, entries: np.ndarray, label: float, settings: ClassifierSettings) -> None:
+    """One FTRL step. A feature's ``pull`` sums its gradients less the proximal terms, its ``energy`` their squares."""
     pull, energy = state
-    ordered = shard.sort_by("draw")
-    for _ in range(math.ceil(settings.min_updates / len(shard))):
-        for label, content in zip(ordered["label"].to_pylist(), ordered["entries"]):
-            entries = np.frombuffer(content.as_buffer(), _ENTRY)
-            features, values = np.append(entries["feature"], len(pull) - 1), np.append(entries["value"], 1.0)
-            before = energy[features]
-            weights = _weights(pull[features], before, settings)
-            gradient = (_logistic(np.sum(weights * values)) - label) * values
-            energy[features] = after = before + gradient**2
-            pull[features] += gradient - (np.sqrt(after) - np.sqrt(before)) / settings.learning_rate * weights
-    change = state - shared.value
-    touched = np.flatnonzero(change.any(axis=0))
-    return pa.table({"feature": touched, "pull": change[0, touched], "energy": change[1, touched]})
+    features, values = np.append(entries["feature"], len(pull) - 1), np.append(entries["value"], 1.0)
+    before = energy[features]
+    weights = _weights(pull[features], before, settings)
+    gradient = (_logistic(np.sum(weights * values)) - label) * values
+    energy[features] = after = before + gradient**2
+    pull[features] += gradient - (np.sqrt(after) - np.sqrt(before)) / settings.learning_rate * weights
+
+
+def _mean_block(blocks: pa.Table) -> pa.Table:
+    """Sorting the terms first makes the mean the same in whatever order they arrive."""
+    terms = sorted(blocks["values"].to_pylist())
+    return pa.table({"block": blocks["block"][:1], "values": [(sum(map(np.frombuffer, terms)) / len(terms)).tobytes()]})
 
 
 def _weights(pull: np.ndarray, energy: np.ndarray, settings: ClassifierSettings) -> np.ndarray:
