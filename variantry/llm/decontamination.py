@@ -8,9 +8,10 @@ a hit are checked, by Myers' bit-parallel edit distance (1999).
 import math
 import unicodedata
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial, reduce
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,19 +29,28 @@ _SIEVE_BITS = 22
 
 
 def flag_contamination(
-    docs: DataFrame, items: DataFrame, error_rate: float = 0.25, min_words: int = 5, block_bytes: int = 8 << 20
+    docs: DataFrame,
+    items: DataFrame,
+    error_rate: float = 0.25,
+    min_words: int = 5,
+    passage_words: int = 16,
+    block_bytes: int = 2 << 20,
 ) -> DataFrame:
     """Add ``contaminated``, and as ``leaks`` the ``item_id`` and word ``distance`` of each item in the text.
 
     An item (``item_id``, ``text``) of ``n`` words is in a text if at most ``floor(error_rate * n)`` words must be
     changed, added or dropped to make it a stretch of that text. Case, punctuation and spacing do not count.
+    A part of an item gives it away too, so its overlapping passages of ``passage_words`` are sought in the same
+    way; if only such a passage is found, the distance is null.
+
     An item that is null or has under ``min_words`` words is too common a phrase to be evidence, and matches
     nothing; nor does a null or empty document. Items that share an id are reported once, by the closest.
 
     Documents are searched where they lie. The items go to them in blocks of about ``block_bytes``, one scan each.
     """
-    if not 0 <= error_rate < 1 or min_words < 1:
-        raise ValueError("The error rate must be at least 0 and below 1, and an item needs a word.")
+    if not 0 <= error_rate < 1 or not 1 <= min_words <= passage_words:
+        raise ValueError("The error rate must be at least 0 and below 1, and 1 <= min_words <= passage_words.")
+    build_index = partial(_PieceIndex, error_rate=error_rate, min_words=min_words, passage_words=passage_words)
     texts = docs.select(row_key(), bytes_of().alias("text"))
     distinct = materialize(items.select(F.col("item_id").cast("long"), bytes_of().alias("text")).distinct(), "items")
     n_blocks = math.ceil((distinct.agg(F.sum(F.length("text") + 16)).first()[0] or 1) / block_bytes)
@@ -48,7 +58,7 @@ def flag_contamination(
     for number in range(n_blocks):
         block = distinct.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == number)
         shared = docs.sparkSession.sparkContext.broadcast({"items": [tuple(item) for item in block.collect()]})
-        search = partial(_search, shared=shared, error_rate=error_rate, min_words=min_words)
+        search = partial(_search, shared=shared, build_index=build_index)
         found.append(materialize(texts.mapInArrow(search, f"key {KEY_TYPE}, item_id long, distance int"), "leaks"))
         shared.destroy()
     closest = reduce(DataFrame.union, found).groupBy("key", "item_id").agg(F.min("distance").alias("distance"))
@@ -84,55 +94,72 @@ def best_distance(pattern: Sequence[int], text: Iterable[int]) -> int:
     return best
 
 
+class _Pattern(NamedTuple):
+    """The hashed ``words`` of an item or of one of its passages, and the edits that they may differ by."""
+
+    item_id: int | None
+    words: np.ndarray
+    budget: int
+    is_whole: bool
+
+
 class _PieceIndex:
     """The pieces of a block of items, by their number of words and their hash."""
 
-    def __init__(self, items: list[tuple[int | None, bytes]], error_rate: float, min_words: int) -> None:
-        self.items: list[tuple[int | None, np.ndarray, int]] = []
+    def __init__(
+        self, items: list[tuple[int | None, bytes]], error_rate: float, min_words: int, passage_words: int
+    ) -> None:
+        self.patterns: list[_Pattern] = []
         self.pieces: dict[int, dict[int, list[tuple[int, int]]]] = defaultdict(dict)
         self.sieve = np.zeros(1 << _SIEVE_BITS, bool)
+        passage_budget = math.floor(error_rate * passage_words)
         for item_id, text in items:
             words, _ = _word_hashes([text])
-            if len(words) < min_words:
-                continue
-            budget = math.floor(error_rate * len(words))
-            for start, end in pairwise(len(words) * cut // (budget + 1) for cut in range(budget + 2)):
-                piece = int(hash_runs(words[start:end], end - start)[0])
-                self.pieces[end - start].setdefault(piece, []).append((len(self.items), start))
-                self.sieve[piece >> (64 - _SIEVE_BITS)] = True
-            self.items.append((item_id, words, budget))
-
-    def matches(self, words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int | None, int]]:
+            if len(words) >= min_words:
+                self._add(_Pattern(item_id, words, math.floor(error_rate * len(words)), True))
+            if (last := len(words) - passage_words) > 0:
+                for start in [*range(0, last, max(passage_budget, 1)), last]:
+                    self._add(_Pattern(item_id, words[start:start + passage_words], passage_budget, False))
+
+    def matches(self, words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int | None, int | None]]:
         """The text, item id and distance of the matches in texts whose ``words`` lie between these ``bounds``."""
-        for (text, item), starts in self._alignments(words, bounds).items():
-            item_id, pattern, budget = self.items[item]
+        for (text, number), starts in self._alignments(words, bounds).items():
+            item_id, pattern, budget, is_whole = self.patterns[number]
             own_words = words[bounds[text]:bounds[text + 1]]
             distance = min(
                 best_distance(pattern.tolist(), own_words[max(start - budget, 0):end + budget].tolist())
                 for start, end in _stretches(starts, len(pattern))
             )
             if distance <= budget:
-                yield text, item_id, distance
+                yield text, item_id, distance if is_whole else None
+
+    def _add(self, pattern: _Pattern) -> None:
+        n_pieces = pattern.budget + 1
+        for start, end in pairwise(len(pattern.words) * cut // n_pieces for cut in range(n_pieces + 1)):
+            piece = int(hash_runs(pattern.words[start:end], end - start)[0])
+            self.pieces[end - start].setdefault(piece, []).append((len(self.patterns), start))
+            self.sieve[piece >> (64 - _SIEVE_BITS)] = True
+        self.patterns.append(pattern)
 
     def _alignments(self, words: np.ndarray, bounds: np.ndarray) -> dict[tuple[int, int], set[int]]:
-        """By text and item, where the item would start for one of its pieces to lie on an exact hit."""
+        """By text and pattern, where the pattern would start for one of its pieces to lie on an exact hit."""
         starts = defaultdict(set)
         for length, pieces in self.pieces.items():
             runs = hash_runs(words, length)
             hits = np.flatnonzero(self.sieve[(runs >> (64 - _SIEVE_BITS)).view(np.int64)])
             texts = np.searchsorted(bounds, hits, side="right") - 1
             for run, text, position in zip(runs[hits].tolist(), texts.tolist(), (hits - bounds[texts]).tolist()):
-                for item, offset in pieces.get(run, ()):
-                    starts[text, item].add(position - offset)
+                for number, offset in pieces.get(run, ()):
+                    starts[text, number].add(position - offset)
         return starts
 
 
 def _search(
-    batches: Iterator[pa.RecordBatch], shared: Broadcast, error_rate: float, min_words: int
+    batches: Iterator[pa.RecordBatch], shared: Broadcast, build_index: Callable[[list], _PieceIndex]
 ) -> Iterator[pa.RecordBatch]:
     # A worker keeps a broadcast value from task to task, so it builds the index once.
     if "index" not in shared.value:
-        shared.value["index"] = _PieceIndex(shared.value["items"], error_rate, min_words)
+        shared.value["index"] = build_index(shared.value["items"])
     for batch in small_batches(batches):
         if matches := list(shared.value["index"].matches(*_word_hashes(batch["text"].to_pylist()))):
             texts, item_ids, distances = zip(*matches)
