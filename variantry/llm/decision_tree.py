@@ -19,7 +19,10 @@ Tree = Split | bool
 
 
 def grow_tree(rows: np.ndarray, labels: np.ndarray, max_depth: int, min_leaf_rows: int) -> Tree:
-    """Fit a tree to a matrix of features and its boolean ``labels``. A leaf that is tied or empty says false."""
+    """Fit a tree to a matrix of features and its boolean ``labels``. A leaf that is tied or empty says false.
+
+    A branch is pruned unless it puts at least ``min_leaf_rows`` rows right for each of its splits.
+    """
     n_rows, n_true = len(labels), int(labels.sum())
     majority = 2 * n_true > n_rows
     if max_depth == 0 or n_true in (0, n_rows):
@@ -36,7 +39,9 @@ def grow_tree(rows: np.ndarray, labels: np.ndarray, max_depth: int, min_leaf_row
     threshold = float(values[cut:cut + 2, feature].mean())
     is_low = rows[:, feature] <= threshold
     low, high = (grow_tree(rows[side], labels[side], max_depth - 1, min_leaf_rows) for side in (is_low, ~is_low))
-    return low if low == high else Split(int(feature), threshold, low, high)
+    branch = Split(int(feature), threshold, low, high)
+    gain = np.sum(predict(branch, rows) == labels) - np.sum(labels == majority)
+    return branch if gain >= min_leaf_rows * _n_splits(branch) else majority
 
 
 def predict(tree: Tree, rows: np.ndarray) -> np.ndarray:
@@ -46,3 +51,7 @@ def predict(tree: Tree, rows: np.ndarray) -> np.ndarray:
     is_low, labels = rows[:, tree.feature] <= tree.threshold, np.empty(len(rows), bool)
     labels[is_low], labels[~is_low] = predict(tree.low, rows[is_low]), predict(tree.high, rows[~is_low])
     return labels
+
+
+def _n_splits(tree: Tree) -> int:
+    return 0 if isinstance(tree, bool) else 1 + _n_splits(tree.low) + _n_splits(tree.high)

@@ -8,7 +8,7 @@ from typing import NamedTuple
 import numpy as np
 
 FEATURES = (
-    "n_words", "link_density", "in_article", "in_furniture", "is_headline", "is_prose",
+    "n_words", "link_density", "in_article", "in_furniture", "is_headline", "is_prose", "in_body",
     "previous_words", "previous_link_density", "next_words", "next_link_density",
     "page_has_article", "before_headline",
 )
@@ -22,6 +22,7 @@ _VOID = set("area base col embed hr input link meta param track".split())
 _UNSEEN = set("script style title noscript template svg iframe object canvas select textarea".split())
 _FURNITURE = set("nav header footer aside menu dialog button label".split())
 _PROSE = set("p h2 h3 h4 h5 h6 li dt dd blockquote pre".split())
+_TEXT_PARTS = _PROSE | set("h1 ul ol dl section figure".split())
 _CLOSED_BY_SIBLING = set("li dt dd td th tr".split())
 
 # Words in a class, id or role that mark page furniture, or the article.
@@ -47,6 +48,8 @@ class Block(NamedTuple):
     in_furniture: bool
     is_headline: bool
     is_prose: bool
+    #: Whether it lies in the element where unlinked words are thickest, above all if that has the headline.
+    in_body: bool = False
 
 
 def text_blocks(html: str) -> list[Block]:
@@ -57,14 +60,20 @@ def text_blocks(html: str) -> list[Block]:
     flattener = _Flattener()
     flattener.feed(html.removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}"))
     flattener.close()
-    return flattener.blocks
+    blocks, headline = flattener.blocks, _headline(flattener.blocks)
+
+    def appeal(container: tuple[float, range]) -> float:
+        weight, members = container
+        return 3 * weight + 20 if headline >= 0 and (headline in members or headline + 1 in members) else weight
+
+    _, body = max(flattener.containers, key=appeal)
+    return [block._replace(in_body=index in body) for index, block in enumerate(blocks)]
 
 
 def block_features(blocks: list[Block]) -> np.ndarray:
     """The ``FEATURES`` of the blocks of one page. Beyond either end of the page lies a block without words."""
     has_article = any(block.in_article and not block.in_furniture for block in blocks)
-    headlines = (index for index, block in enumerate(blocks) if block.is_headline and not block.in_furniture)
-    headline = next(headlines, 0)
+    headline = _headline(blocks)
     sizes = [(0, 0.0), *((block.n_words, block.link_density) for block in blocks), (0, 0.0)]
     rows = [
         (*block[1:], *sizes[index], *sizes[index + 2], has_article, index < headline)
@@ -73,6 +82,12 @@ def block_features(blocks: list[Block]) -> np.ndarray:
     return np.array(rows, float).reshape(-1, len(FEATURES))
 
 
+def _headline(blocks: list[Block]) -> int:
+    """The place of the first main heading that is neither furniture nor a link, or -1."""
+    is_headline = [block.is_headline and not block.in_furniture and block.link_density < 1 for block in blocks]
+    return is_headline.index(True) if any(is_headline) else -1
+
+
 class _Element(NamedTuple):
     tag: str
     in_article: bool = False
@@ -87,7 +102,9 @@ class _Flattener(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         self.blocks: list[Block] = []
-        self._open = [_Element("")]
+        #: For each closed element of several blocks, the weight of its words and the places of those blocks.
+        self.containers: list[tuple[float, range]] = []
+        self._open, self._first_blocks, self._weights = [_Element("")], [0], [0.0]
         self._n_open: Counter[str] = Counter()
         self._parts: list[str] = []
         self._n_linked_words = 0
@@ -106,6 +123,8 @@ class _Flattener(HTMLParser):
                     self.handle_endtag(current)
             if tag not in _VOID:
                 self._open.append(_child(self._open[-1], tag, dict(attrs)))
+                self._first_blocks.append(len(self.blocks))
+                self._weights.append(0.0)
                 self._n_open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -114,9 +133,7 @@ class _Flattener(HTMLParser):
         elif self._n_open[tag]:
             closed = None
             while closed != tag:
-                self._end_block()
-                closed = self._open.pop().tag
-                self._n_open[closed] -= 1
+                closed = self._close_element()
             # An unclosed link ends with the list item or piece of furniture around it.
             self._in_link &= tag not in _CLOSED_BY_SIBLING and tag not in _FURNITURE
 
@@ -134,9 +151,19 @@ class _Flattener(HTMLParser):
         if _MARKUP_START.match(self.rawdata):
             self.rawdata = ""
         super().close()
-        while len(self._open) > 1:
-            self.handle_endtag(self._open[-1].tag)
+        while self._open:
+            self._close_element()
+
+    def _close_element(self) -> str:
+        """A part of a text hands all its weight on to its parent, and any other element half."""
         self._end_block()
+        tag, first_block, weight = self._open.pop().tag, self._first_blocks.pop(), self._weights.pop()
+        self._n_open[tag] -= 1
+        if tag not in _TEXT_PARTS and (len(self.blocks) - first_block > 1 or not self._open):
+            self.containers.append((weight, range(first_block, len(self.blocks))))
+        if self._weights:
+            self._weights[-1] += weight if tag in _TEXT_PARTS else weight / 2
+        return tag
 
     def _end_block(self) -> None:
         element = self._open[-1]
@@ -147,6 +174,7 @@ class _Flattener(HTMLParser):
                 " ".join(words), len(words), min(self._n_linked_words / len(words), 1.0), element.in_article,
                 element.in_furniture or element.in_form, element.tag == "h1", element.tag in _PROSE,
             ))
+            self._weights[-1] += 0 if self.blocks[-1].in_furniture else max(len(words) - self._n_linked_words, 0)
         self._parts, self._n_linked_words = [], 0
 
 

@@ -21,7 +21,7 @@ from variantry.llm.rows import bytes_of, text_of
 BLOCK_SEPARATOR = "\n\n"
 
 
-def train_block_classifier(labelled: DataFrame, max_pages: int = 1000, max_depth: int = 10, min_leaf: int = 3) -> Tree:
+def train_block_classifier(labelled: DataFrame, max_pages: int = 1000, max_depth: int = 10, min_leaf: int = 5) -> Tree:
     """Fit a tree on pages with their ``html`` and, as ``main_text``, the blocks that should be kept.
 
     At most ``max_pages`` are used, chosen by a hash. Nulls count as empty. With no blocks, the tree keeps nothing.

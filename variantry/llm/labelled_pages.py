@@ -1,8 +1,9 @@
 """A small table of made-up pages with known main text, to train on until pages of one's own crawl are labelled.
 
-The layouts cover pages with semantic tags, with telling class names, and with neither. ``{article}`` and
-``{headline}`` stand for main text; ``{menu}``, ``{teasers}``, ``{line}`` and ``{prose}`` for the rest. Only the
-number of words in a block matters, so the words are placeholders.
+A page is some of the parts that come ``ABOVE``, one of the ``BODIES``, and some of the parts ``BELOW``. They cover
+markup with semantic tags, with telling class names, and with neither. ``{headline}``, ``{article}`` and ``{passage}``
+stand for main text; ``{menu}``, ``{teasers}``, ``{line}`` and ``{prose}`` for the rest. Only the number of words in a
+block matters, so the words are placeholders.
 """
 
 import random
@@ -11,44 +12,65 @@ import re
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-LAYOUTS = (
-    "<header><h1>{line}</h1><nav>{menu}</nav></header><main><article>{headline}{article}</article></main>"
-    "<aside><h3>{line}</h3><p>{prose}</p>{teasers}</aside><footer><p>{prose}</p></footer>",
-
-    "<nav>{menu}</nav><div>{prose}</div><article>{headline}{article}</article><div><p>{prose}</p><p>{prose}</p></div>"
-    "<footer>{line}</footer>",
-
-    "<div class=cookie-notice><p>{prose}</p></div><article><header>{headline}<p>{line}</p></header>{article}"
-    "<div class=ad>{prose}</div>{article}<footer>{menu}</footer></article>"
+ABOVE = (
+    "<header><h1>{line}</h1><nav>{menu}</nav></header>",
+    "<header><h1>{line}</h1><p>{line}</p></header>",
+    "<nav>{menu}</nav>",
+    "<div id=header>{line}{menu}</div>",
+    "<div class=cookie-notice><p>{prose}</p></div>",
+    "<div class=promo>{prose}</div>",
+    "<div>{menu}</div>",
+    "<div><h1><a href=/>{line}</a></h1>{menu}</div>",
+    "<div>{line}</div>",
+    "<div><p>{line} <a href=/>{line}</a></p></div>",
+)
+BODIES = (
+    "<main><article>{headline}{article}</article></main>",
+    "<article>{headline}{article}<div class=ad>{prose}</div>{article}{teasers}</article>",
+    "<article><header>{headline}<p>{line}</p></header>{article}<footer>{menu}</footer></article>",
+    "<article>{article}</article>",
+    "<div id=content>{headline}{article}<div><a href=/>{line}</a></div>{article}</div>",
+    "<main><div>{menu}</div><div>{headline}{article}</div><div>{teasers}</div><div><p>{line}</p></div></main>",
+    "<article>{headline}<div><p>{passage}</p>{article}</div><div><p>{passage}</p>{article}</div></article>",
+    "{headline}<div class=post-body>{article}</div>",
+    "<div>{headline}{article}</div>",
+    "<div>{headline}{article}{teasers}<form><p>{line}</p></form></div>",
+    "<div>{article}<p>{passage}</p>{article}</div>",
+    "<table><tr><td>{menu}<div>{line}</div><td>{headline}{article}<tr><td>{menu}<td>{line}</table>",
+)
+BELOW = (
+    "<aside><h3>{line}</h3><p>{prose}</p>{teasers}</aside>",
     "<section id=comments><h2>{line}</h2><article><p>{prose}</p></article><form><p>{line}</p></form></section>",
-
-    "<div id=header>{line}{menu}</div><div id=content>{headline}{article}{teasers}</div>"
-    "<div class=sidebar><p>{prose}</p>{menu}</div><div><p>{prose}</p></div><div id=footer>{prose}</div>",
-
-    "<div>{menu}</div><p>{line}</p>{headline}<div class=post-body>{article}</div>{teasers}<p>{line}</p>",
-
-    "<div class=menu>{menu}</div><div class=promo>{prose}</div><div>{headline}{article}</div>"
-    "<div class=comment><p>{prose}</p></div><div class=footer><p>{line}</p></div>",
-
-    "<div>{line}</div><div>{menu}</div><div>{line}</div><div>{headline}{article}</div><div>{teasers}</div>"
+    "<footer><p>{prose}</p></footer>",
+    "<div class=sidebar><p>{prose}</p>{menu}</div>",
+    "<div id=footer>{prose}</div>",
+    "<div><h3>{line}</h3>{teasers}</div>",
+    "<div><div><a href=/>{line}</a><p>{prose}</p></div><div><a href=/>{line}</a><p>{prose}</p></div></div>",
+    "<div><p>{line}</p></div>",
     "<div>{line}</div>",
-
-    "<table><tr><td>{menu}<div>{prose}</div><td>{headline}{article}<tr><td>{menu}<td>{line}</table>",
-
-    "<nav>{menu}</nav>{article}<footer>{line}</footer>",
-
-    "<header>{line}</header><nav>{menu}</nav>{teasers}<footer><p>{prose}</p></footer>",
-
+)
+FRAMES = ("{}", "{}", "<div>{}</div>", "<main>{}</main>", "<div class=content>{}</div>")
+# Pages that are all article, or have none.
+PLAIN_PAGES = (
     "{article}",
-
     "<div>{passage}</div>",
+    "<header><h1>{line}</h1></header><nav>{menu}</nav>{headline}{article}<footer>{line}</footer>",
+    "<header>{line}</header><nav>{menu}</nav>{teasers}<footer><p>{prose}</p></footer>",
 )
 
 
-def starter_pages(spark: SparkSession, pages_per_layout: int = 20, seed: int = 0) -> DataFrame:
-    """The ``html`` and ``main_text`` of pages in each of the ``LAYOUTS``, with blocks of varying length."""
+def starter_pages(spark: SparkSession, pages_per_body: int = 70, seed: int = 0) -> DataFrame:
+    """The ``html`` and ``main_text`` of pages around each of the ``BODIES``, with blocks of varying length."""
     chance = random.Random(seed)
-    pages = [_page(layout, chance) for layout in LAYOUTS for _ in range(pages_per_layout)]
+
+    def some(parts: tuple[str, ...]) -> str:
+        return "".join(chance.sample(parts, chance.randint(0, 2)))
+
+    def around(body: str) -> str:
+        return some(ABOVE) + chance.choice(FRAMES).replace("{}", body + some(BELOW)) + some(BELOW)
+
+    layouts = map(around, BODIES * pages_per_body)
+    pages = [_page(layout, chance) for layout in [*layouts, *PLAIN_PAGES * (pages_per_body // 2)]]
     return spark.createDataFrame(pa.table(list(zip(*pages)), names=["html", "main_text"]))
 
 
@@ -69,6 +91,7 @@ def _page(layout: str, chance: random.Random) -> tuple[str, str]:
         lambda: f"<p>{main(20, 150)}</p>",
         lambda: f"<p>{main(1, 20)}</p>",
         lambda: f"<p>{main(6, 30, chance.randint(1, 5))}</p>",
+        lambda: f"<p>{main(5, 60)}</p><p>{main(1, 6, 6)}</p><p>{main(5, 60)}</p>",
         lambda: f"<h2>{main(1, 8)}</h2><p>{main(10, 90)}</p>",
         lambda: f"<ul><li>{main(1, 12)}<li>{main(1, 12)}</ul>",
         lambda: f"<div>{main(25, 120)}</div>",
