@@ -28,7 +28,8 @@ PAGES = {
     f"""<head><title>T</title><script>var p = "</p><p>no"</script><style>p {{}}</style></head>
     <body class="has-sidebar"><div class="cookieBanner"><p>{OTHER}</p><button>OK</button></div>
     <header><h1>Site</h1>{MENU}</header><main><article><h1>Title</h1><p>{ONE}</p>
-    <div class="ad-slot">{OTHER}</div><p hidden>{OTHER}</p><h2>Part</h2><p>See <a href="/x" title="a>b">this</a> now.</p>
+    <div class="ad-slot">{OTHER}</div><p hidden>{OTHER}</p><h2>Part</h2>
+    <p>See <a href="/x" title="a>b">this</a> now.</p>
     <form><p>Sign up</p><input></form></article><section class="comments"><article><p>{OTHER}</p></article></section>
     </main><aside><p>{OTHER}</p></aside>""": f"Title\n\n{ONE}\n\nPart\n\nSee this now.",
     f"<form><div id=top_nav>{MENU}</div><div id=content><h1>Title</h1><p>{ONE}<p>No.</div><div id=footer>{OTHER}": (
@@ -37,6 +38,8 @@ PAGES = {
     f"<div>{MENU}</div><div><h1>A title</h1><p>{ONE}</p><p>{TWO}</p></div><div>{MENU}</div><div>© 2025 Us</div>": (
         f"A title\n\n{ONE}\n\n{TWO}"
     ),
+    f"<header><h1>Site</h1><p>Our motto</p></header><div class=x1><h1>A title</h1><p>{ONE}<p>Yes.<p>{TWO}</div>"
+    f"<div class=x2><div><a href=/u>reader</a><p>{OTHER}</p></div></div>": f"A title\n\n{ONE}\n\nYes.\n\n{TWO}",
     "<article>" + "<div>" * 5000 + f"<p>{ONE}</p></span>" * 5000: "\n\n".join([ONE] * 5000),
 }
 
@@ -57,8 +60,8 @@ def test_sample_pages(spark, sample):
 
 
 def test_odd_and_cluttered_pages(spark, tree):
-    pages = frame(spark, [(None, page, "replaced") for page in 2 * list(PAGES)], "page_id long, html string, text string")
-    rows = extract_main_text(pages, tree).collect()
+    pages = [(None, page, "replaced") for page in 2 * list(PAGES)]
+    rows = extract_main_text(frame(spark, pages, "page_id long, html string, text string"), tree).collect()
     assert_passed_through(rows)
     assert [row.text for row in rows] == 2 * list(PAGES.values())
 

@@ -92,7 +92,8 @@ def test_a_long_window_is_filled_by_a_whole_short_document():
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_words_encoded_together_give_the_tokenizers_ids(name):
     chance = random.Random(0)
-    parts = [*"   \n\t\r\x1c\x00\u00a0\u0085\u2003\u3000.,!'1é×÷ÿ漢🙂aZ@[", "'s", "'ll", "the", "aaaa", "tion" * 9, "<|endoftext|>", "e\u0301"]
+    parts = [*"   \n\t\r\x1c\x00\u00a0\u0085\u2003\u3000.,!'1é×÷ÿ漢🙂aZ@[", "'s", "'ll"]
+    parts += ["the", "aaaa", "tion" * 9, "<|endoftext|>", "e\u0301"]
     encoder = TextEncoder(Path(tokenizer_file(name)).read_text())
     for _ in range(3):
         texts = ["".join(chance.choices(parts, k=chance.randint(0, 30))) for _ in range(2000)]

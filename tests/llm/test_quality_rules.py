@@ -35,7 +35,8 @@ def test_sample_documents(spark, sample):
 
 
 def test_odd_documents(spark):
-    docs = odd_documents() + [(1, "a " * 9), (2, "a " * 8), (3, "x\n\n \nx\n \nx \n<#>"), (4, f"{prose(4, 9)}\n" * 3000)]
+    docs = odd_documents() + [(1, "a " * 9), (2, "a " * 8), (3, "x\n\n \nx\n \nx \n<#>")]
+    docs += [(4, f"{prose(4, 9)}\n" * 3000)]
     assert bag(judge_quality(frame(spark, docs)), *BASE) == Counter(plain_signals(*doc) for doc in docs)
 
 
