@@ -117,7 +117,8 @@ def publish_catalog_charts(catalog: DataFrame, rows: DataFrame, output_dir: str)
         standing = publishing.standing_entries(analysis.inference.in_scope(entries))
         drawn = standing.join(charts.draw_charts(figures.chart_bars(analysis.metrics)), "experiment_id")
         images = load.write("published_charts", drawn.withColumn("chart_file", names.chart_file("experiment_name")))
-        files = images.selectExpr(f"folder || '/{names.PLOTS_FOLDER}' AS folder", "chart_file AS name", "svg AS content")
+        folder = f"folder || '/{names.PLOTS_FOLDER}' AS folder"
+        files = images.selectExpr(folder, "chart_file AS name", "svg AS content")
         write_files(files, publishing.reports_folder(store))
     return images
 
