@@ -113,13 +113,12 @@ def _shared_buckets(suffixes: DataFrame, n_shares: Column) -> DataFrame:
 def _suffixes_with_company(docs: DataFrame, geometry: _Geometry, n_shares: Column) -> DataFrame:
     """The anchored suffixes that are not alone in their bucket, with the bucket's number of shares."""
     texts = docs.select(row_key(), bytes_of().alias("text"))
-    anchors = texts.mapInArrow(partial(_list_anchors, geometry=geometry), f"key {KEY_TYPE}, anchor int, bucket long")
+    listed = texts.mapInArrow(partial(_list_anchors, geometry=geometry), f"key {KEY_TYPE}, anchor int, bucket long")
+    anchors = materialize(listed, "anchors")
     wanted = anchors.join(_shared_buckets(anchors, n_shares), "bucket").groupBy("key").agg(
         F.collect_set(F.struct("anchor", "n_shares")).alias("anchors")
     )
-    marked = annotate(texts, wanted, lambda found: {"anchors": found["anchors"]}, F.col("key"))
-    cut = partial(_cut_suffixes, geometry=geometry)
-    return marked.where("anchors IS NOT NULL").mapInArrow(cut, f"{_SUFFIXES}, n_shares int")
+    return texts.join(wanted, "key").mapInArrow(partial(_cut_suffixes, geometry=geometry), f"{_SUFFIXES}, n_shares int")
 
 
 def _anchors(data: np.ndarray, bounds: np.ndarray, geometry: _Geometry) -> Iterator[tuple[np.ndarray, ...]]:
@@ -155,9 +154,28 @@ def _least_positions(data: np.ndarray, reach: int) -> np.ndarray:
 def _list_anchors(batches: Iterator[pa.RecordBatch], geometry: _Geometry) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
         data, bounds = byte_view(batch["text"])
-        for texts, positions, buckets, _, _ in _anchors(data, bounds, geometry):
+        for texts, positions, buckets, firsts, lasts in _anchors(data, bounds, geometry):
             anchors = (positions - bounds[texts]).astype(np.int32)
-            yield pa.record_batch({"key": batch["key"].take(texts), "anchor": anchors, "bucket": buckets})
+            listed = pa.record_batch({"key": batch["key"].take(texts), "anchor": anchors, "bucket": buckets})
+            likeness = np.array([texts, buckets, positions - firsts, lasts - firsts])
+            yield listed.filter(~_is_redundant(data, likeness, firsts, lasts, geometry.window))
+
+
+def _is_redundant(
+    data: np.ndarray, likeness: np.ndarray, firsts: np.ndarray, lasts: np.ndarray, window: int
+) -> np.ndarray:
+    """Periodic text has an anchor in every period, all with equal windows. Those in between are not needed.
+
+    Of such a chain the two ends stay, and enough others for their windows to cover it. Only neighbours whose
+    columns in ``likeness`` agree can be in a chain.
+    """
+    windows = sliding_window_view(data, window)
+    pairs = np.flatnonzero(~np.diff(likeness).any(axis=0))
+    for starts in (firsts, lasts):
+        pairs = pairs[(windows[starts[pairs]] == windows[starts[pairs + 1]]).all(axis=1)]
+    equals_previous = np.zeros(len(firsts) + 1, bool)
+    equals_previous[pairs + 1] = True
+    return equals_previous[:-1] & equals_previous[1:] & (np.diff(firsts // (window // 2), prepend=-1) == 0)
 
 
 def _cut_suffixes(batches: Iterator[pa.RecordBatch], geometry: _Geometry) -> Iterator[pa.RecordBatch]:
