@@ -44,6 +44,7 @@ _SUFFIXES = f"key {KEY_TYPE}, anchor int, bucket long, before binary, after bina
 _SUFFIXES_AT_ONCE = 16_384
 # Each time a bucket is split, the windows of one suffix are dealt over this many keys.
 _REFINEMENT = 12
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @dataclass(frozen=True)
@@ -96,7 +97,7 @@ def _repeated_spans(docs: DataFrame, geometry: _Geometry, max_bucket: int) -> Da
         dealt = suffixes.withColumn("share", F.pmod(F.xxhash64("key", "anchor", F.lit(len(found))), "n_shares"))
         ordered = dealt.repartition(n_tasks, "bucket", "share").sortWithinPartitions("bucket", "share")
         sort = partial(_sort_buckets, geometry=geometry, stride=stride)
-        outcome = materialize(ordered.mapInArrow(sort, f"{_SUFFIXES}, start int, end int"), "repeats")
+        outcome = _store(ordered.mapInArrow(sort, f"{_SUFFIXES}, start int, end int"), "repeats")
         found.append(outcome.where("start IS NOT NULL").select("key", "start", "end"))
         passed_on = outcome.where("start IS NULL").drop("start", "end")
         if passed_on.isEmpty():
@@ -107,18 +108,30 @@ def _repeated_spans(docs: DataFrame, geometry: _Geometry, max_bucket: int) -> Da
 def _shared_buckets(suffixes: DataFrame, n_shares: Column) -> DataFrame:
     """The buckets with two or more suffixes. They are stored so that adaptive execution can split a skewed join."""
     sizes = suffixes.groupBy("bucket").agg(n_shares, F.count("*").alias("size"))
-    return materialize(sizes.where("size > 1").drop("size"), "buckets")
+    return _store(sizes.where("size > 1").drop("size"), "buckets")
 
 
 def _suffixes_with_company(docs: DataFrame, geometry: _Geometry, n_shares: Column) -> DataFrame:
     """The anchored suffixes that are not alone in their bucket, with the bucket's number of shares."""
     texts = docs.select(row_key(), bytes_of().alias("text"))
     listed = texts.mapInArrow(partial(_list_anchors, geometry=geometry), f"key {KEY_TYPE}, anchor int, bucket long")
-    anchors = materialize(listed, "anchors")
+    anchors = _store(listed, "anchors")
     wanted = anchors.join(_shared_buckets(anchors, n_shares), "bucket").groupBy("key").agg(
         F.collect_set(F.struct("anchor", "n_shares")).alias("anchors")
     )
-    return texts.join(wanted, "key").mapInArrow(partial(_cut_suffixes, geometry=geometry), f"{_SUFFIXES}, n_shares int")
+    cut = partial(_cut_suffixes, geometry=geometry)
+    return texts.join(_store(wanted, "wanted"), "key").mapInArrow(cut, f"{_SUFFIXES}, n_shares int")
+
+
+def _store(table: DataFrame, label: str) -> DataFrame:
+    """Materialize ``table``, and have Spark free its shuffle files at once so that the phases' needs do not add up."""
+    conf = table.sparkSession.conf
+    before = conf.get(_FREE_SHUFFLE_FILES)
+    conf.set(_FREE_SHUFFLE_FILES, "true")
+    try:
+        return materialize(table, label)
+    finally:
+        conf.set(_FREE_SHUFFLE_FILES, before)
 
 
 def _anchors(data: np.ndarray, bounds: np.ndarray, geometry: _Geometry) -> Iterator[tuple[np.ndarray, ...]]:
