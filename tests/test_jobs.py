@@ -15,6 +15,7 @@ from tests.brute_force import files as brute
 from tests.brute_force.sessions import entries_by_name, followed, replayed
 from tests.facts import DECISION_LABELS, ROW_RATIOS
 from tests.odd_tables import HEADER, START, csv_text, text_lines
+from tests.shapes import assert_shape
 from tests.support import assert_in_order, assert_rows, bar_heights, collect, deliver, grouped
 from variantry.cli import main
 from variantry.operators.ingestion import parse_files
@@ -36,6 +37,13 @@ def store(spark, tmp_path):
     return Store(spark, str(tmp_path))
 
 
+def run(job, spark, tables, *arguments, **options):
+    """The job's result, which must have its fixed columns, types and key."""
+    result = job(spark, tables.folder, *arguments, **options)
+    assert_shape(job.__name__, result)
+    return result
+
+
 def analyzed(outcomes):
     return [outcome for outcome in outcomes if outcome["status"] == "analyzed"]
 
@@ -64,7 +72,7 @@ def logged_names(store):
 @both_kinds_of_tables
 def test_analyzing_the_catalogue(spark, tables, tmp_path, store):
     expected = brute.catalog_outcomes(tables)
-    assert_rows(jobs.analyze_experiments(spark, tables.folder, store.folder), expected.values())
+    assert_rows(run(jobs.analyze_experiments, spark, tables, store.folder), expected.values())
 
     done = analyzed(expected.values())
     n_variants = sum(outcome["n_variants"] for outcome in done)
@@ -98,7 +106,7 @@ def test_preparing_rows(spark, tables, store):
                 name: round(row[top] / row[bottom] * 10**digits) / 10**digits if row[bottom] else None
                 for name, (top, bottom, digits) in ROW_RATIOS.items()
             })
-    assert_rows(jobs.prepare_experiment_rows(spark, tables.folder, store.folder), expected)
+    assert_rows(run(jobs.prepare_experiment_rows, spark, tables, store.folder), expected)
     assert {row.experiment_id for row in store.read("refused_experiments").collect()} == refused
 
 
@@ -112,7 +120,7 @@ def test_publishing_replaces_namesakes_and_leaves_other_reports(spark, tables, t
     for path in (unrelated, report_path(expected[0])):
         (tmp_path / path).write_text("old " * 9999)
 
-    reports = collect(jobs.publish_reports(spark, tables.folder, str(tmp_path)))
+    reports = collect(run(jobs.publish_reports, spark, tables, str(tmp_path)))
     texts = {report_path(report): report.pop("markdown") for report in reports}
     assert_rows(reports, expected)
     assert written_reports(tmp_path) == texts | {unrelated: "old " * 9999}
@@ -130,7 +138,7 @@ def test_publishing_replaces_namesakes_and_leaves_other_reports(spark, tables, t
 @both_kinds_of_tables
 def test_packages_are_portuguese_and_hold_all_they_point_to(spark, tables, tmp_path):
     outcomes = brute.catalog_outcomes(tables)
-    packages = collect(jobs.publish_report_packages(spark, tables.folder, str(tmp_path), confidence_level=0.9))
+    packages = collect(run(jobs.publish_report_packages, spark, tables, str(tmp_path), confidence_level=0.9))
     assert written_reports(tmp_path) == {report_path(package): package["markdown"] for package in packages}
     assert set(map(report_path, packages)) == set(map(report_path, analyzed(outcomes.values())))
     for package in packages:
@@ -174,13 +182,13 @@ def test_charts_show_every_variant_to_scale(spark, tables, tmp_path):
 def test_a_job_leaves_no_scratch_tables_behind(spark, odd, store):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(shared.glob("variantry-*/*"))
-    outcomes = jobs.analyze_experiments(spark, odd.folder, store.folder)
+    outcomes = run(jobs.analyze_experiments, spark, odd, store.folder)
     assert set(shared.glob("variantry-*/*")) == before and not outcomes.isEmpty()
 
 
 @both_kinds_of_tables
 def test_appending_to_the_log_keeps_every_earlier_cell(spark, tables, store):
-    log = collect(jobs.append_experiment_log(spark, tables.folder, store.folder))
+    log = collect(run(jobs.append_experiment_log, spark, tables, store.folder))
     earlier = [row | {"is_new": False} for row in tables.rows("experiment_log")]
     assert_rows([row for row in log if not row["is_new"]], earlier)
 
@@ -199,7 +207,7 @@ def test_appending_to_the_log_keeps_every_earlier_cell(spark, tables, store):
 @both_kinds_of_tables
 def test_exported_documents(spark, tables, tmp_path, store):
     outcomes, level = brute.catalog_outcomes(tables), {"confidence_level": 0.95}
-    result = collect(jobs.export_results_json(spark, tables.folder, store.folder))
+    result = collect(run(jobs.export_results_json, spark, tables, store.folder))
     documents = {row["experiment_id"]: json.loads(row.pop("result_json")) for row in result}
     assert_rows(result, analyzed(outcomes.values()))
 
@@ -238,12 +246,12 @@ def test_resuming_after_a_stop_logs_each_missing_experiment_once(spark, odd, tmp
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr("variantry.sources.hadoop_paths.touch", stop)
-        jobs.resume_unlogged_analyses(spark, odd.folder, store.folder)
+        run(jobs.resume_unlogged_analyses, spark, odd, store.folder)
     assert written_reports(tmp_path).keys() == set(map(report_path, analyzed(expected)))
     assert not store.has_table("experiment_log")
 
     for _ in range(2):
-        assert_rows(jobs.resume_unlogged_analyses(spark, odd.folder, store.folder), expected)
+        assert_rows(run(jobs.resume_unlogged_analyses, spark, odd, store.folder), expected)
         assert logged_names(store) == Counter(entry["experiment_name"] for entry in analyzed(expected))
 
 
@@ -270,8 +278,8 @@ def expected_answers(tables):
 @both_kinds_of_tables
 def test_serving_requests_answers_each_once(spark, tables, tmp_path, store):
     expected = list(expected_answers(tables))
-    assert_rows(jobs.serve_analysis_requests(spark, tables.folder, store.folder), expected)
-    assert jobs.serve_analysis_requests(spark, tables.folder, store.folder).isEmpty()
+    assert_rows(run(jobs.serve_analysis_requests, spark, tables, store.folder), expected)
+    assert run(jobs.serve_analysis_requests, spark, tables, store.folder).isEmpty()
 
     responses = request_jobs.read_responses(store)
     assert_rows(responses.select("request_id", "status", "experiment_name", "partner", "recommendation"), expected)
@@ -292,9 +300,9 @@ def test_running_what_chats_ask_for(spark, tables, tmp_path, store):
             outcome = outcomes[turn["experiment_id"]]
             expected.append(turn | outcome | {"run_no": run_no, "previous_experiment_id": previous})
             previous = turn["experiment_id"] if outcome["status"] == "analyzed" else previous
-    assert_rows(jobs.run_chat_analyses(spark, tables.folder, store.folder), expected)
+    assert_rows(run(jobs.run_chat_analyses, spark, tables, store.folder), expected)
     assert written_reports(tmp_path).keys() == set(map(report_path, analyzed(expected)))
-    assert logged_names(store) == Counter(run["experiment_name"] for run in analyzed(expected))
+    assert logged_names(store) == Counter(turn["experiment_name"] for turn in analyzed(expected))
 
 
 def model_turns(tables):
@@ -306,10 +314,10 @@ def model_turns(tables):
 def test_following_the_models_replies(spark, tables, tmp_path, store):
     expected = model_turns(tables)
     assert {turn["action"] for turn in expected} >= {"pick", "out_of_range", "not_found", "no_match", "ignored"}
-    assert_rows(jobs.run_model_sessions(spark, tables.folder, store.folder), expected)
-    entries = [brute.catalog_outcomes(tables)[run["experiment_id"]] for run in analyzed(expected)]
+    assert_rows(run(jobs.run_model_sessions, spark, tables, store.folder), expected)
+    entries = [brute.catalog_outcomes(tables)[turn["experiment_id"]] for turn in analyzed(expected)]
     assert written_reports(tmp_path).keys() == set(map(report_path, entries))
-    assert logged_names(store) == Counter(run["experiment_name"] for run in analyzed(expected))
+    assert logged_names(store) == Counter(turn["experiment_name"] for turn in analyzed(expected))
 
 
 @both_kinds_of_tables
@@ -327,7 +335,7 @@ def test_what_the_model_is_told(spark, tables):
             if turn["status"] == "analyzed":
                 results = [*results, {key: turn[key] for key in ("file_name", "recommendation", "winning_variant")}]
                 n_entries += 1
-    contexts = collect(jobs.chat_turn_contexts(spark, tables.folder))
+    contexts = collect(run(jobs.chat_turn_contexts, spark, tables))
     prompts = {context["message_id"]: context.pop("prompt") for context in contexts}
     assert_rows(contexts, expected)
     for turn in expected:
