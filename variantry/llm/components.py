@@ -10,16 +10,17 @@ from variantry.scaling.scratch import materialize
 def connected_components(links: DataFrame) -> DataFrame:
     """Each ``node`` of the undirected ``links`` (``a``, ``b``) with the smallest node that it reaches, its ``root``.
 
-    Roots themselves get no row. Large-star and small-star steps alternate until every component is a star
-    (Kiveris et al., 2014), which takes a few passes even for long chains. No step lists a node's neighbours:
-    a hub is reduced by partial aggregation, and its share of a join is split by adaptive execution.
+    Roots themselves get no row. In each pass, every node takes its lowest neighbour as its parent. Its edge to
+    that moves on to the grandparent, and every other edge to the parents of its ends (after Liu and Tarjan, 2019),
+    so even long chains become stars in a few passes. No step lists a node's neighbours: a hub is reduced by partial
+    aggregation, and its share of a join is split by adaptive execution.
     """
-    edges = materialize(links.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root"), "edges")
+    edges = materialize(_downwards(links), "edges")
     while True:
         lowest = _lowest_neighbours(edges)
         if _is_forest_of_stars(lowest):
             return lowest.where("lowest IS NOT NULL").selectExpr("node", "lowest AS root")
-        edges = _small_star(_large_star(edges, lowest))
+        edges = materialize(_contracted(edges, lowest), "edges")
 
 
 def spanning_stars(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -39,7 +40,7 @@ def spanning_stars(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
     """Per node, the ``lowest`` and ``highest`` of its smaller neighbours, and whether it also has a larger one."""
-    ends = edges.selectExpr("inline(array(struct(node, root), struct(root AS node, bigint(NULL) AS root)))")
+    ends = edges.selectExpr("inline(array(struct(node, root), struct(root AS node, NULL AS root)))")
     summary = ends.groupBy("node").agg(
         F.min("root").alias("lowest"), F.max("root").alias("highest"), F.expr("bool_or(root IS NULL) AS has_larger")
     )
@@ -50,14 +51,11 @@ def _is_forest_of_stars(lowest: DataFrame) -> bool:
     return lowest.where("lowest != highest OR (has_larger AND lowest IS NOT NULL)").isEmpty()
 
 
-def _large_star(edges: DataFrame, lowest: DataFrame) -> DataFrame:
-    """Move the smaller end of every edge on to its own lowest neighbour."""
-    moved = edges.join(lowest.selectExpr("node AS root", "lowest"), "root")
-    return materialize(moved.selectExpr("node", "nvl(lowest, root) AS root").distinct(), "edges")
+def _contracted(edges: DataFrame, lowest: DataFrame) -> DataFrame:
+    parents = lowest.selectExpr("node", "nvl(lowest, node)")
+    ends = edges.join(parents.toDF("node", "a"), "node").join(parents.toDF("root", "b"), "root")
+    return _downwards(ends.withColumn("a", F.expr("IF(a = root, node, a)"))).distinct()
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Link every node, and all its smaller neighbours, to the lowest of them."""
-    lowest = materialize(edges.groupBy("node").agg(F.min("root").alias("lowest")), "neighbours")
-    moved = edges.join(lowest, "node").selectExpr("if(root = lowest, node, root) AS node", "lowest AS root")
-    return materialize(moved, "edges")
+def _downwards(links: DataFrame) -> DataFrame:
+    return links.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")

@@ -62,11 +62,13 @@ def near_duplicate_groups(
 
     prints = materialize(docs.select(row_key(), "doc_id", fingerprints(bytes_of()).alias("fingerprint")), "prints")
     firsts = materialize(prints.groupBy("fingerprint").agg(F.min(F.struct("key", "doc_id")).alias("first")), "firsts")
-    roots = connected_components(close_fingerprints(firsts.select("fingerprint"), max_distance, tile_size))
-    linked = firsts.join(roots.selectExpr("node AS fingerprint", "root"), "fingerprint", "left")
-    members = materialize(linked.withColumn("root", F.coalesce("root", "fingerprint")), "members")
-    leaders = materialize(members.groupBy("root").agg(F.min("first").alias("leader")), "leaders")
-    return prints.join(members.join(leaders, "root"), "fingerprint").selectExpr(
+    links = close_fingerprints(firsts.select("fingerprint"), max_distance, tile_size)
+    # With each fingerprint's first document as its node, the root of a component is the group's first document.
+    for end in ("a", "b"):
+        links = links.join(firsts.toDF(end, "first"), end).withColumn(end, F.col("first")).drop("first")
+    roots = connected_components(links).toDF("first", "root")
+    leaders = firsts.join(roots, "first", "left").selectExpr("fingerprint", "nvl(root, first) AS leader")
+    return prints.join(leaders, "fingerprint").selectExpr(
         "key", "doc_id", "fingerprint", "leader.doc_id AS component_id", "key = leader.key AS is_first"
     )
 
