@@ -5,7 +5,7 @@ Sorting all suffixes would shuffle the corpus hundreds of times over, so only th
 1. Every window of ``min_bytes`` picks an anchor from its own content, the position of its least hash. Equal
    windows pick the same one, and neighbouring windows mostly do.
 2. Suffixes are bucketed by a hash of their first bytes. One that is alone in its bucket is part of no repeat,
-   and its text never moves. The others travel with the bytes that their windows cover on both sides.
+   and goes no further. The others travel with the bytes that their windows cover on both sides.
 3. Each bucket is sorted deep-shallow, forwards and backwards from the anchor. A window that begins ``d`` bytes
    before its anchor is repeated if another suffix shares ``d`` bytes backwards and the rest forwards.
 4. A bucket that is too large is sorted in shares. Each share passes on one copy of each of its windows, under a
