@@ -12,7 +12,9 @@ from variantry.session import build_session
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session("local[*]", {
-        "spark.driver.memory": "2g",
+        "spark.driver.memory": "3g",
+        # One session runs thousands of queries, and would otherwise keep the plans of the last thousand.
+        "spark.sql.ui.retainedExecutions": "20",
         "spark.default.parallelism": "4",
         "spark.sql.shuffle.partitions": "4",
         # Generated code that fails to compile would otherwise only make a query slow.
