@@ -2,15 +2,14 @@
 
 An item that may differ by ``k`` word edits is cut into ``k + 1`` pieces. The edits cannot touch them all, so every
 match contains one piece unchanged. Exact hits of the pieces therefore find all matches, and only the words around
-a hit are checked, by Myers' bit-parallel edit distance (1999).
+a hit are checked, by Myers' bit-parallel edit distance (1999). Pieces like "one of the" hit all over natural text,
+so hits are kept in arrays and checked thousands at a time.
 """
 
 import math
 import unicodedata
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial, reduce
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -19,13 +18,16 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from variantry.llm.buffers import bounds_of, hash_runs, hash_spans, small_batches
+from variantry.llm.buffers import bounds_of, hash_runs, hash_spans, slice_ranges, small_batches
 from variantry.llm.rows import KEY_TYPE, annotate, bytes_of, row_key
 from variantry.scaling.scratch import materialize
 
 # Chinese and Japanese are written without spaces, so each of these code points is a word.
 _IDEOGRAPHS = range(0x2E80, 0xA000)
-_SIEVE_BITS = 22
+_MIN_SIEVE_BITS = 20
+# These two bound a task's memory. However many hits there are, all are checked.
+_HITS_AT_ONCE = 1 << 17
+_WORDS_AT_ONCE = 1 << 16
 
 
 def flag_contamination(
@@ -34,7 +36,7 @@ def flag_contamination(
     error_rate: float = 0.25,
     min_words: int = 5,
     passage_words: int = 16,
-    block_bytes: int = 2 << 20,
+    block_bytes: int = 8 << 20,
 ) -> DataFrame:
     """Add ``contaminated``, and as ``leaks`` the ``item_id`` and word ``distance`` of each item in the text.
 
@@ -69,89 +71,132 @@ def flag_contamination(
     })
 
 
-def best_distance(pattern: Sequence[int], text: Iterable[int]) -> int:
-    """The fewest edits that turn ``pattern`` into some stretch of ``text``.
+def best_distances(patterns: np.ndarray, lengths: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """Row by row, the fewest edits that turn the first ``lengths`` symbols of ``patterns`` into a stretch of ``texts``.
 
-    A column of the edit-distance table is held as two bit sets: the rows where it rises, and where it falls.
+    A column of an edit-distance table is held as two bit sets: the rows where it rises, and where it falls. The
+    sets of all patterns lie end to end in one integer, with a spare bit between them that stops the carries.
     """
-    places: dict[int, int] = defaultdict(int)
-    for row, symbol in enumerate(pattern):
-        places[symbol] |= 1 << row
-    all_rows, last_row = (1 << len(pattern)) - 1, 1 << (len(pattern) - 1)
+    lanes = np.pad(patterns, ((0, 0), (0, 1)))
+    last_byte, last_bit = np.divmod(np.arange(0, lanes.size, lanes.shape[1]) + lengths - 1, 8)
+
+    def bit_set(flags: np.ndarray) -> int:
+        return int.from_bytes(np.packbits(flags, bitorder="little").tobytes(), "little")
+
+    def in_last_rows(bits: int) -> np.ndarray:
+        return np.frombuffer(bits.to_bytes(lanes.size // 8 + 1, "little"), np.uint8)[last_byte] >> last_bit & 1
+
+    all_rows = bit_set(np.arange(lanes.shape[1]) < lengths[:, None])
     rises, falls = all_rows, 0
-    best = distance = len(pattern)
-    for symbol in text:
-        matches = places.get(symbol, 0) | falls
+    best = distances = lengths
+    for symbols in texts.T:
+        matches = (bit_set(lanes == symbols[:, None]) & all_rows) | falls
         diagonal = (((matches & rises) + rises) ^ rises) | matches
-        grows, shrinks = falls | ~(diagonal | rises), rises & diagonal
-        if grows & last_row:
-            distance += 1
-        elif shrinks & last_row:
-            distance -= 1
-            best = min(best, distance)
+        grows, shrinks = falls | (~(diagonal | rises) & all_rows), rises & diagonal
+        distances = distances + in_last_rows(grows) - in_last_rows(shrinks)
+        best = np.minimum(best, distances)
         falls = (grows << 1) & diagonal & all_rows
         rises = ((shrinks << 1) | ~((grows << 1) | diagonal)) & all_rows
     return best
 
 
-class _Pattern(NamedTuple):
-    """The hashed ``words`` of an item or of one of its passages, and the edits that they may differ by."""
+class _Patterns(NamedTuple):
+    """Whole items and their passages: where each lies among the words of a block, and the edits it may differ by."""
+
+    items: np.ndarray
+    starts: np.ndarray
+    lengths: np.ndarray
+    budgets: np.ndarray
+    is_whole: np.ndarray
+
+    @classmethod
+    def of_items(cls, sizes: np.ndarray, error_rate: float, min_words: int, passage_words: int) -> "_Patterns":
+        """The patterns of items that have these ``sizes`` in words."""
+        whole = np.flatnonzero(sizes >= min_words)
+        stride, last = max(math.floor(error_rate * passage_words), 1), sizes - passage_words
+        owners, numbers = _members(np.where(last > 0, (last - 1) // stride + 2, 0))
+        items = np.concatenate([whole, owners])
+        skipped = np.concatenate([np.zeros_like(whole), np.minimum(numbers * stride, last[owners])])
+        lengths = np.concatenate([sizes[whole], np.full_like(owners, passage_words)])
+        budgets = (error_rate * lengths).astype(np.int64)
+        return cls(items, bounds_of(sizes)[items] + skipped, lengths, budgets, lengths == sizes[items])
 
-    item_id: int | None
-    words: np.ndarray
-    budget: int
-    is_whole: bool
+    def pieces(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The pattern, offset and length of every piece; a pattern has one more piece than it may have edits."""
+        owners, cuts = _members(self.budgets + 1)
+        lengths, n_pieces = self.lengths[owners], self.budgets[owners] + 1
+        offsets = (lengths * cuts // n_pieces).astype(np.int32)
+        return owners.astype(np.int32), offsets, (lengths * (cuts + 1) // n_pieces - offsets).astype(np.int32)
 
 
 class _PieceIndex:
-    """The pieces of a block of items, by their number of words and their hash."""
+    """The pieces of a block of items, in arrays sorted by their hash."""
 
     def __init__(
         self, items: list[tuple[int | None, bytes]], error_rate: float, min_words: int, passage_words: int
     ) -> None:
-        self.patterns: list[_Pattern] = []
-        self.pieces: dict[int, dict[int, list[tuple[int, int]]]] = defaultdict(dict)
-        self.sieve = np.zeros(1 << _SIEVE_BITS, bool)
-        passage_budget = math.floor(error_rate * passage_words)
-        for item_id, text in items:
-            words, _ = _word_hashes([text])
-            if len(words) >= min_words:
-                self._add(_Pattern(item_id, words, math.floor(error_rate * len(words)), True))
-            if (last := len(words) - passage_words) > 0:
-                for start in [*range(0, last, max(passage_budget, 1)), last]:
-                    self._add(_Pattern(item_id, words[start:start + passage_words], passage_budget, False))
+        self.item_ids, texts = zip(*items or [(None, b"")])
+        words, bounds = zip(*(_word_hashes(texts[rows]) for rows in slice_ranges(pa.array(texts))))
+        self.words, sizes = np.concatenate(words), np.concatenate([np.diff(part) for part in bounds])
+        self.patterns = _Patterns.of_items(sizes, error_rate, min_words, passage_words)
+
+        owners, offsets, lengths = self.patterns.pieces()
+        self.piece_lengths, hashes = np.unique(lengths).tolist(), np.zeros(len(owners), np.uint64)
+        for length in self.piece_lengths:
+            chosen = lengths == length
+            hashes[chosen] = hash_runs(self.words, length)[self.patterns.starts[owners[chosen]] + offsets[chosen]]
+        order = np.argsort(hashes)
+        self.hashes, self.owners, self.offsets = hashes[order], owners[order], offsets[order]
+        # Most runs of words are no piece, and one look into the sieve tells so without a search.
+        self.sieve_shift = 64 - max((8 * len(hashes)).bit_length(), _MIN_SIEVE_BITS)
+        self.sieve = np.zeros(1 << (64 - self.sieve_shift), bool)
+        self.sieve[(hashes >> self.sieve_shift).view(np.int64)] = True
 
     def matches(self, words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int | None, int | None]]:
         """The text, item id and distance of the matches in texts whose ``words`` lie between these ``bounds``."""
-        for (text, number), starts in self._alignments(words, bounds).items():
-            item_id, pattern, budget, is_whole = self.patterns[number]
-            own_words = words[bounds[text]:bounds[text + 1]]
-            distance = min(
-                best_distance(pattern.tolist(), own_words[max(start - budget, 0):end + budget].tolist())
-                for start, end in _stretches(starts, len(pattern))
-            )
-            if distance <= budget:
-                yield text, item_id, distance if is_whole else None
-
-    def _add(self, pattern: _Pattern) -> None:
-        n_pieces = pattern.budget + 1
-        for start, end in pairwise(len(pattern.words) * cut // n_pieces for cut in range(n_pieces + 1)):
-            piece = int(hash_runs(pattern.words[start:end], end - start)[0])
-            self.pieces[end - start].setdefault(piece, []).append((len(self.patterns), start))
-            self.sieve[piece >> (64 - _SIEVE_BITS)] = True
-        self.patterns.append(pattern)
-
-    def _alignments(self, words: np.ndarray, bounds: np.ndarray) -> dict[tuple[int, int], set[int]]:
-        """By text and pattern, where the pattern would start for one of its pieces to lie on an exact hit."""
-        starts = defaultdict(set)
-        for length, pieces in self.pieces.items():
-            runs = hash_runs(words, length)
-            hits = np.flatnonzero(self.sieve[(runs >> (64 - _SIEVE_BITS)).view(np.int64)])
-            texts = np.searchsorted(bounds, hits, side="right") - 1
-            for run, text, position in zip(runs[hits].tolist(), texts.tolist(), (hits - bounds[texts]).tolist()):
-                for number, offset in pieces.get(run, ()):
-                    starts[text, number].add(position - offset)
-        return starts
+        for positions, pieces in self._hits(words):
+            for texts, patterns, starts in self._candidates(positions, pieces, bounds):
+                distances = self._distances(patterns, words, starts, bounds[texts + 1])
+                is_match = distances <= self.patterns.budgets[patterns]
+                for text, pattern, distance in np.column_stack([texts, patterns, distances])[is_match].tolist():
+                    item_id = self.item_ids[self.patterns.items[pattern]]
+                    yield text, item_id, distance if self.patterns.is_whole[pattern] else None
+
+    def _hits(self, words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """In batches, every position in ``words`` with every piece that begins there."""
+        if not self.piece_lengths:
+            return
+        runs = [hash_runs(words, length) for length in self.piece_lengths]
+        passed = [np.flatnonzero(self.sieve[(part >> self.sieve_shift).view(np.int64)]) for part in runs]
+        positions, sought = np.concatenate(passed), np.concatenate([part[at] for part, at in zip(runs, passed)])
+        firsts = np.searchsorted(self.hashes, sought)
+        n_before = bounds_of(np.searchsorted(self.hashes, sought, side="right") - firsts)
+        for done in range(0, n_before[-1], _HITS_AT_ONCE):
+            hits = np.arange(done, min(done + _HITS_AT_ONCE, n_before[-1]))
+            run = np.searchsorted(n_before, hits, side="right") - 1
+            yield positions[run], firsts[run] + hits - n_before[run]
+
+    def _candidates(self, positions: np.ndarray, pieces: np.ndarray, bounds: np.ndarray) -> Iterator[np.ndarray]:
+        """The text, pattern and first word of each window to check, in batches of patterns of like length.
+
+        Hits that place a pattern within a quarter of its length share a window, which keeps periodic text cheap.
+        """
+        texts, patterns = np.searchsorted(bounds, positions, side="right") - 1, self.owners[pieces]
+        aligned = positions - self.offsets[pieces]
+        earliest = aligned - aligned % (self.patterns.lengths[patterns] // 4 + 1) - self.patterns.budgets[patterns]
+        windows = np.stack([texts, patterns, np.maximum(earliest, bounds[texts])])
+        windows = windows[:, np.unique(windows[1] * bounds[-1] + windows[2], return_index=True)[1]]
+        _, size_classes = np.frexp(self.patterns.lengths[windows[1]] - 1)
+        for size_class in np.unique(size_classes).tolist():
+            alike, at_once = windows[:, size_classes == size_class], max(_WORDS_AT_ONCE >> size_class, 1)
+            yield from np.split(alike, range(at_once, alike.shape[1], at_once), axis=1)
+
+    def _distances(self, patterns: np.ndarray, words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """How close ``patterns`` come to the windows of ``words`` from ``starts``, in texts that stop at ``ends``."""
+        lengths, budgets = self.patterns.lengths[patterns], self.patterns.budgets[patterns]
+        sought = self.words.take(self.patterns.starts[patterns, None] + np.arange(lengths.max()), mode="clip")
+        places = starts[:, None] + np.arange((lengths + lengths // 4 + 2 * budgets).max())
+        return best_distances(sought, lengths, np.where(places < ends[:, None], words.take(places, mode="clip"), 0))
 
 
 def _search(
@@ -161,7 +206,7 @@ def _search(
     if "index" not in shared.value:
         shared.value["index"] = build_index(shared.value["items"])
     for batch in small_batches(batches):
-        if matches := list(shared.value["index"].matches(*_word_hashes(batch["text"].to_pylist()))):
+        if matches := set(shared.value["index"].matches(*_word_hashes(batch["text"].to_pylist()))):
             texts, item_ids, distances = zip(*matches)
             yield pa.record_batch({
                 "key": batch["key"].take(list(texts)),
@@ -170,7 +215,7 @@ def _search(
             })
 
 
-def _word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+def _word_hashes(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """A hash of each case-folded run of letters and digits in ``texts``, and the bounds between the texts."""
     folded = [unicodedata.normalize("NFKC", text.decode(errors="replace")).casefold() + " " for text in texts]
     codes = np.frombuffer("".join([" ", *folded]).encode("utf-32-le"), "<u4")
@@ -181,12 +226,7 @@ def _word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return hash_spans(codes, starts, ends), np.searchsorted(starts, bounds_of([len(text) for text in folded]))
 
 
-def _stretches(starts: Iterable[int], length: int) -> list[list[int]]:
-    """The union of the ranges of ``length`` from each of ``starts``, so that no word is checked twice over."""
-    merged: list[list[int]] = []
-    for start in sorted(starts):
-        if merged and start <= merged[-1][1]:
-            merged[-1][1] = start + length
-        else:
-            merged.append([start, start + length])
-    return merged
+def _members(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every member of groups of these ``sizes``, its group and its number in that group."""
+    groups = np.repeat(np.arange(len(sizes)), sizes)
+    return groups, np.arange(len(groups)) - bounds_of(sizes)[groups]
