@@ -11,6 +11,10 @@ def build_session(master: str | None = None, config: dict[str, str] | None = Non
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        # Histograms and summaries are small for the work they cause, and by default would be left to a few cores.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+        # Nothing here adds classes to a session, so tasks need no class loader of its own to compile against.
+        "spark.sql.artifact.isolation.enabled": "false",
         # One analysis compiles more than the default 100 classes, and streams repeat it every batch.
         "spark.sql.codegen.cache.maxEntries": "2000",
         # Recording the Python call site of every column expression takes longer than building it.
