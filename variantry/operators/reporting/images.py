@@ -49,6 +49,10 @@ _MARKS = {
     "\N{COMBINING DIAERESIS}": (0, 2, 0, 2, 0),
     "\N{COMBINING CEDILLA}": (0, 1024, 1536, 0, 0),
 }
+_drawn_glyphs: dict[str, np.ndarray] = {}
+
+# Multiplying four one-byte pixels, read as one number, by this gathers their two bits each in its top byte.
+_GATHER_PIXELS = np.uint32(1 << 30 | 1 << 20 | 1 << 10 | 1)
 
 
 def bar_chart_image(title: Column, names: Column, amounts: Column, labels: Column) -> Column:
@@ -86,24 +90,30 @@ def draw_bar_chart(title: str, names: Sequence[str], amounts: Sequence[float], l
 
 
 def _write(canvas: np.ndarray, text: str, middle: int, top: int) -> None:
-    """Draw a line of text, centred. A character that is not a Latin one shows as a question mark."""
-    columns = []
+    """Draw a line of text, centred."""
+    left = middle - len(text) * _CHARACTER_WIDTH // 2
     for character in text:
-        letter, *marks = unicodedata.normalize("NFD", character)
-        start = 5 * (ord(letter if " " <= letter <= "~" else "?") - ord(" "))
-        mark = _MARKS.get("".join(marks), bytes(5))
-        columns += [column << 2 | extra for column, extra in zip(_FONT[start:start + 5], mark)] + [0]
-    dots = np.array(columns, np.uint16) >> np.arange(_LINE_HEIGHT // _DOT, dtype=np.uint16)[:, None] & 1
-    pixels = dots.repeat(_DOT, axis=0).repeat(_DOT, axis=1)
-    left = middle - pixels.shape[1] // 2
-    canvas[top:top + _LINE_HEIGHT, left:left + pixels.shape[1]] = pixels * _INK
+        if character not in _drawn_glyphs:
+            _drawn_glyphs[character] = _glyph(character)
+        canvas[top:top + _LINE_HEIGHT, left:left + _CHARACTER_WIDTH] = _drawn_glyphs[character]
+        left += _CHARACTER_WIDTH
+
+
+def _glyph(character: str) -> np.ndarray:
+    """The pixels of a character. One that is not a Latin one shows as a question mark."""
+    letter, *marks = unicodedata.normalize("NFD", character)
+    start = 5 * (ord(letter if " " <= letter <= "~" else "?") - ord(" "))
+    mark = _MARKS.get("".join(marks), bytes(5))
+    columns = [column << 2 | extra for column, extra in zip(_FONT[start:start + 5], mark)] + [0]
+    dots = np.array(columns) >> np.arange(_LINE_HEIGHT // _DOT)[:, None] & 1
+    return np.uint8(dots.repeat(_DOT, axis=0).repeat(_DOT, axis=1) * _INK)
 
 
 def _as_png(canvas: np.ndarray, title: str) -> bytes:
     """Two bits per pixel, so the width must be a multiple of four."""
     height, width = canvas.shape
     rows = np.zeros((height, 1 + width // 4), np.uint8)
-    rows[:, 1:] = canvas[:, 0::4] * 64 + canvas[:, 1::4] * 16 + canvas[:, 2::4] * 4 + canvas[:, 3::4]
+    rows[:, 1:] = canvas.view("<u4") * _GATHER_PIXELS >> 24
     chunks = {
         b"IHDR": struct.pack(">IIBBBBB", width, height, 2, 3, 0, 0, 0),
         b"PLTE": _PALETTE,

@@ -14,12 +14,8 @@ from variantry.operators.statistics.inference import Inference
 _BAR_WIDTH = 30
 
 
-def with_sections(results: DataFrame, metrics: DataFrame, inference: Inference) -> DataFrame:
-    """Add to each of the ``results`` its ``metrics_table``, ``findings``, ``risks`` and ``chart_tables`` as Markdown.
-
-    ``variants`` lists each variant's ``caption``, and its ``amounts`` and ``bar_labels`` in the four charts.
-    """
-    say = Voice(inference.settings.language)
+def variant_lists(metrics: DataFrame) -> DataFrame:
+    """Each experiment's ``variants`` by name: their ``caption``, table ``cells``, ``amounts`` and ``bar_labels``."""
     variant = F.struct(
         "user_group",
         F.regexp_replace(F.translate("user_group", "\r\n", "  "), r"\|", r"\\|").alias("caption"),
@@ -27,15 +23,19 @@ def with_sections(results: DataFrame, metrics: DataFrame, inference: Inference)
         figures.formatted(figures.CHARTS).alias("bar_labels"),
         F.array(*(metric for metric, _, _ in figures.CHARTS)).alias("amounts"),
     )
-    variants = metrics.select("experiment_id", variant.alias("variant")).groupBy("experiment_id").agg(
+    return metrics.select("experiment_id", variant.alias("variant")).groupBy("experiment_id").agg(
         F.sort_array(F.collect_list("variant")).alias("variants")
     )
+
+
+def with_sections(results: DataFrame, metrics: DataFrame, inference: Inference) -> DataFrame:
+    """Add to the ``results`` their ``metrics_table``, ``findings``, ``risks`` and ``chart_tables`` as Markdown."""
+    say = Voice(inference.settings.language)
     findings = figures.finding_lines(inference).groupBy("experiment_id").agg(
         F.expr("sort_array(collect_list(struct(line_no, line_text))).line_text AS lines")
     )
-    return results.join(variants, "experiment_id").join(findings, "experiment_id").select(
+    return results.join(variant_lists(metrics), "experiment_id").join(findings, "experiment_id").select(
         *results.columns,
-        "variants",
         _metrics_table(say).alias("metrics_table"),
         _bullets(F.col("lines")).alias("findings"),
         F.when(F.size("risk_codes") > 0, _bullets(risk_texts(say))).otherwise(say("None identified.")).alias("risks"),

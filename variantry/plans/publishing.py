@@ -40,16 +40,24 @@ def write_reports(store: Store, analysis: Analysis, entries: DataFrame, many_per
     """Write the report of each analyzed entry, and return those entries with ``recommendation`` and ``markdown``.
 
     It goes to ``reports/<folder>/<report_file>``, in place of an earlier one of that name. The four charts that it
-    embeds go to ``plots/`` beside it, and are written first.
+    embeds go to ``plots/`` beside it. They need only the metrics, so they are drawn while the text is put together,
+    and are in place before it is written.
     """
-    contents, key = analysis.report_contents(), ["experiment_id"]
-    joined = join_lookup(entries, contents, key) if many_per_experiment else entries.join(contents, key)
-    bars = F.expr("transform(variants, v -> struct(v.caption, v.amounts, v.bar_labels)) AS bars")
-    text = markdown.report(analysis.say).alias("markdown")
-    reports = materialize(joined.select(*entries.columns, "recommendation", text, bars), "reports")
-    write_files(_chart_files(reports, analysis), reports_folder(store), spread=False)
-    write_files(reports.selectExpr("folder", "report_file AS name", "markdown AS content"), reports_folder(store))
-    return reports.drop("bars")
+
+    def for_entries(experiments: DataFrame) -> DataFrame:
+        key = ["experiment_id"]
+        return join_lookup(entries, experiments, key) if many_per_experiment else entries.join(experiments, key)
+
+    def render() -> DataFrame:
+        contents, text = for_entries(analysis.report_contents()), markdown.report(analysis.say).alias("markdown")
+        return materialize(contents.select(*entries.columns, "recommendation", text), "reports")
+
+    folder, variants = reports_folder(store), markdown.variant_lists(analysis.metrics)
+    reports, _ = run_together(
+        store.spark, render, lambda: write_files(_chart_files(for_entries(variants), analysis), folder, spread=False)
+    )
+    write_files(reports.selectExpr("folder", "report_file AS name", "markdown AS content"), folder)
+    return reports
 
 
 def write_standing_reports(store: Store, analysis: Analysis, entries: DataFrame) -> DataFrame:
@@ -85,8 +93,9 @@ def publish(
     )
 
 
-def _chart_files(reports: DataFrame, analysis: Analysis) -> DataFrame:
-    spread = reports.select(*REPORT, "bars").repartition(task_count(reports.sparkSession), *REPORT)
+def _chart_files(entries: DataFrame, analysis: Analysis) -> DataFrame:
+    bars = F.expr("transform(variants, v -> struct(v.caption, v.amounts, v.bar_labels)) AS bars")
+    spread = entries.select(*REPORT, bars).repartition(task_count(entries.sparkSession), *REPORT)
     charts = spread.select("*", F.posexplode(markdown.chart_images()).alias("chart_no", "name"))
     image = bar_chart_image(
         F.lit(markdown.chart_titles(analysis.say))[F.col("chart_no")],
