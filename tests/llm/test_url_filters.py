@@ -57,6 +57,15 @@ def test_hosts_are_judged_by_their_links(spark, tiny_limits):
     assert {row.host for row in rows if row.verdict == "block"} == {"bad.net", "shill.io", "feeder.io", "casino-1.io"}
 
 
+def test_unrelated_seeds_change_no_verdict(spark):
+    chain = [(1, "http://feeder.io/", "<a href='//shill.io/'>"), (2, "http://shill.io/", "<a href='//bad.net/'>")]
+    blocked = [(3, f"http://{name}.net/", None) for name in ["bad", *range(500)]]
+    rows = filter_urls(frame(spark, chain + blocked, PAGES), queries.URL_RULES).where("rule IS NULL").collect()
+    assert {row.host: (row.distrust, row.verdict) for row in rows} == {
+        "shill.io": (0.85, "block"), "feeder.io": (0.7225, "block"),
+    }
+
+
 def test_scores_solve_the_pagerank_equations(spark):
     chance, n_hosts, damping = random.Random(0), 30, 0.3
     links = {tuple(chance.sample(range(n_hosts), 2)) for _ in range(90)}

@@ -4,6 +4,7 @@ Trust flows from trusted hosts along their links (TrustRank; Gyöngyi et al., 20
 hosts against the links, to those who point at them (Krishnan and Raj, 2006). Both are personalised PageRank.
 """
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
@@ -94,8 +95,9 @@ def propagate_trust(links: DataFrame, seeds: DataFrame, damping: float = 0.85, t
     """The ``trust`` and ``distrust`` of every ``host`` that ``links`` connect with the distinct ``seeds``.
 
     Each seed starts with a mass of 1. In every step, a host passes ``damping`` times what it last received to its
-    neighbours in equal parts, and a score is all that a host ever held. The steps end once less than ``tolerance``
-    of the mass of either kind still moves. A hub's sum is pre-aggregated, and adaptive execution splits its joins.
+    neighbours in equal parts, and a score is all that a host ever held. The steps end once damping alone has brought
+    every seed's mass down to ``tolerance``, or nothing moves, so a score never depends on unconnected hosts. A hub's
+    sum is pre-aggregated, and adaptive execution splits its joins.
     """
     if not 0 < damping < 1 or tolerance <= 0:
         raise ValueError("Damping must lie between 0 and 1, and the tolerance must be positive.")
@@ -104,23 +106,19 @@ def propagate_trust(links: DataFrame, seeds: DataFrame, damping: float = 0.85, t
     ), "flows")
     degrees = materialize(flows.groupBy("trusted", "host").count(), "degrees")
     waves = [seeds.select("trusted", "host", F.lit(1.0).alias("mass"))]
-    moving = initial = _total_mass(waves[0])
-    while any(mass >= tolerance * initial[kind] for kind, mass in moving.items()):
+    for _ in range(math.ceil(math.log(tolerance, damping))):
         parts = waves[-1].join(degrees, ["trusted", "host"]).withColumn("mass", F.expr("mass / count") * damping)
         passed = flows.join(materialize(parts, "parts"), ["trusted", "host"])
         received = passed.groupBy("trusted", F.col("neighbour").alias("host")).agg(F.sum("mass").alias("mass"))
         waves.append(materialize(received, "wave"))
-        moving = _total_mass(waves[-1])
+        if waves[-1].isEmpty():
+            break
     return reduce(DataFrame.union, waves).groupBy("host").agg(
         F.expr("round(sum(if(trusted, mass, 0)), 9) AS trust"),
         F.expr("round(sum(if(trusted, 0, mass)), 9) AS distrust"),
     )
 
 
-def _total_mass(wave: DataFrame) -> dict[bool, float]:
-    return dict(wave.groupBy("trusted").sum("mass").collect())
-
-
 def _longest_rule(rules: Sequence[UrlRule]) -> Column:
     """The ``name`` and ``verdict`` of the longest rule that fits ``host`` and ``path``. In a tie, blocking wins."""
     ordered = sorted(rules, key=lambda rule: (-len(rule.host + rule.path), rule.verdict != "block", rule))
