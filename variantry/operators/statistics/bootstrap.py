@@ -8,12 +8,15 @@ Random numbers are seeded from the data's own keys and drawn for rows in sorted
 retried task nor another partitioning changes a result.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from variantry.operators.statistics.samples import Samples
+from variantry.scaling.batches import in_slices
 from variantry.scaling.hot_keys import join_lookup, task_count
 from variantry.scaling.scratch import materialize
 
@@ -27,10 +30,11 @@ def per_buyer_intervals(samples: Samples, confidence_level: float = 0.95, n_resa
     keys = samples.variant_keys
     variant = [*keys, "n_rows", "per_buyer"]
 
-    @F.pandas_udf("value array<double>, buyers array<double>")
-    def resampled_sums(chunks: pd.DataFrame) -> pd.DataFrame:
-        sums = [_resample(*chunk, n_resamples) for chunk in chunks.itertuples(index=False)]
-        return pd.DataFrame(sums, columns=["value", "buyers"])
+    # Even the smallest chunk has two sums per resample, so they are passed on for a few chunks at a time.
+    @F.arrow_udf("value array<double>, buyers array<double>")
+    def resampled_sums(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for chunks in in_slices(batches):
+            yield _resample_each(chunks, n_resamples)
 
     # A fixed task count: the work per row is far greater than its size suggests.
     chunks = _chunks(samples).repartition(task_count(samples.rows.sparkSession), *keys, "chunk")
@@ -66,6 +70,16 @@ def draws_before(position: int, n_rows: int, seed: int, n_resamples: int) -> np.
     return below + within * (position == high)
 
 
+def _resample_each(chunks: pa.StructArray, n_resamples: int) -> pa.StructArray:
+    """:func:`_resample` for chunks whose fields are its arguments."""
+    fields = (
+        field.to_numpy(zero_copy_only=False) if pa.types.is_nested(field.type) else field.to_pylist()
+        for field in chunks.flatten()
+    )
+    sums = zip(*(_resample(*chunk, n_resamples) for chunk in zip(*fields)))
+    return pa.StructArray.from_arrays([pa.array(each, pa.list_(pa.float64())) for each in sums], ["value", "buyers"])
+
+
 def _resample(
     values: np.ndarray, buyers: np.ndarray, counts: np.ndarray, n_before: int, n_rows: int, seed: int, n_resamples: int
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -115,7 +115,8 @@ def publish_catalog_charts(catalog: DataFrame, rows: DataFrame, output_dir: str)
     with store.new_load() as load:
         analysis = ValidatedAnalysis(entries, rows)
         standing = publishing.standing_entries(analysis.inference.in_scope(entries))
-        drawn = standing.join(charts.draw_charts(figures.chart_bars(analysis.metrics)), "experiment_id")
+        # Spark takes an image for a short string, and left to itself would broadcast them all.
+        drawn = standing.join(charts.draw_charts(figures.chart_bars(analysis.metrics)).hint("merge"), "experiment_id")
         images = load.write("published_charts", drawn.withColumn("chart_file", names.chart_file("experiment_name")))
         folder = f"folder || '/{names.PLOTS_FOLDER}' AS folder"
         files = images.selectExpr(folder, "chart_file AS name", "svg AS content")

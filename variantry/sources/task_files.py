@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from variantry.functions import names
+from variantry.scaling.batches import in_slices, small_batches
 from variantry.scaling.hot_keys import task_count
 from variantry.sources import hadoop_paths
 
@@ -40,7 +41,7 @@ def write_files(files: DataFrame, root: str, spread: bool = True) -> None:
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system = file_system_of(uri)
-        for batch in batches:
+        for batch in in_slices(batches):
             for folder in batch["folder"].unique().to_pylist():
                 file_system.create_dir(posixpath.join(path_of(uri), folder))
             for file in batch.to_pylist():
@@ -55,7 +56,8 @@ def write_files(files: DataFrame, root: str, spread: bool = True) -> None:
         F.col("content").cast("binary"),
     )
     dealt = contents.repartition(task_count(spark), "folder", "name") if spread else contents
-    dealt.mapInArrow(write, "n_files long").write.format("noop").mode("append").save()
+    with small_batches(spark):
+        dealt.mapInArrow(write, "n_files long").write.format("noop").mode("append").save()
 
 
 def _split(uri: str) -> tuple[str, str, str]:
