@@ -44,7 +44,8 @@ def traced(spark, monkeypatch, request):
                 yield pa.RecordBatch.from_pylist([*batch.to_pylist(), {"pid": os.getpid(), "answer": question()}])
 
         asked = spark.range(1, numPartitions=1).selectExpr("id AS pid", "id AS answer")
-        return dict(asked.mapInArrow(answer, asked.schema).mapInArrow(answer, asked.schema).collect()[1:])
+        schema = "pid long, answer long"
+        return dict(asked.mapInArrow(answer, schema).mapInArrow(answer, schema).collect()[1:])
 
     def run(action):
         # The first question lets the workers finish their imports untraced.

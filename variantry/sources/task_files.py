@@ -42,12 +42,13 @@ def write_files(files: DataFrame, root: str, spread: bool = True) -> None:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system = file_system_of(uri)
         for batch in in_slices(batches):
-            for folder in batch["folder"].unique().to_pylist():
+            folders = batch["folder"].to_pylist()
+            for folder in set(folders):
                 file_system.create_dir(posixpath.join(path_of(uri), folder))
-            for file in batch.to_pylist():
-                path = posixpath.join(path_of(uri), file["folder"], file["name"])
+            for folder, name, content in zip(folders, batch["name"].to_pylist(), batch["content"]):
+                path = posixpath.join(path_of(uri), folder, name)
                 with file_system.open_output_stream(path, compression=None) as out:
-                    out.write(file["content"])
+                    out.write(content.as_py())
             yield pa.record_batch({"n_files": [batch.num_rows]})
 
     contents = files.select(
