@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from variantry.functions.headers import canonical_names
 from variantry.operators.reporting.images import bar_chart_image, draw_bar_chart
 from variantry.operators.statistics.bootstrap import per_buyer_intervals
 from variantry.operators.statistics.samples import Samples
@@ -126,3 +127,11 @@ def test_a_task_holds_few_of_the_files_that_it_reads(spark, tmp_path, monkeypatc
     rows, peak = traced(lambda: ingest_folder(spark, str(tmp_path / "in"), str(tmp_path / "out")))
     assert dict(rows.groupBy("user_group").count().collect()) == {str(n): 10 for n in range(350)}
     assert peak < 6 * MB
+
+
+def test_a_task_holds_the_headers_of_few_files(spark, traced):
+    files = spark.range(5050, numPartitions=1)
+    headers = F.expr("transform(sequence(1, 20), n -> concat('Região ', id, '/', n))")
+    names, peak = traced(lambda: dict(files.select("id", canonical_names(headers)).collect()))
+    assert names == {file: [f"regiao_{file}_{n}" for n in range(1, 21)] for file in range(5050)}
+    assert peak < 6 * MB

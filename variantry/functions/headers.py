@@ -2,7 +2,7 @@
 
 import re
 import unicodedata
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from functools import cache
 
 import pyarrow as pa
@@ -10,6 +10,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
+from variantry.scaling.batches import in_slices
+
 REQUIRED_COLUMNS = ("date", "user_group", "partner", "buyers", "commission", "cashback", "total_sales")
 
 # The Portuguese header keys of the required columns; 'cashback' is the same in both languages.
@@ -35,9 +37,10 @@ def header_key(header: str) -> str:
 def canonical_names(headers: Column | str, synonyms: Mapping[str, str] = SYNONYMS) -> Column:
     """The canonical name of each header in the array. In Python, once per file, as Spark SQL has no NFKD."""
 
-    def translate(batch: pa.Array) -> pa.Array:
-        key_of = cache(header_key)
-        names = [[synonyms.get(key, key) for key in map(key_of, file or [])] for file in batch.to_pylist()]
-        return pa.array(names, pa.list_(pa.string()))
+    def translate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for files in in_slices(batches):
+            key_of = cache(header_key)
+            names = [[synonyms.get(key, key) for key in map(key_of, file or [])] for file in files.to_pylist()]
+            yield pa.array(names, pa.list_(pa.string()))
 
     return F.arrow_udf(translate, ArrayType(StringType()))(headers)
