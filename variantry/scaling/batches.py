@@ -10,7 +10,8 @@ from contextlib import contextmanager
 import pyarrow as pa
 from pyspark.sql import SparkSession
 
-BATCH_BYTES = 1 << 20
+# A worker still holds one batch while it receives the next.
+BATCH_BYTES = 512 << 10
 SLICE_ROWS = 100
 
 _MAX_BYTES_PER_BATCH = "spark.sql.execution.arrow.maxBytesPerBatch"
