@@ -89,6 +89,18 @@ def test_a_task_holds_the_resamples_of_few_variants(spark, monkeypatch, traced):
     assert peak < 6 * MB
 
 
+def test_a_task_holds_few_of_the_rows_that_it_resamples(spark, monkeypatch, traced):
+    monkeypatch.setattr("variantry.operators.statistics.bootstrap.task_count", lambda _: 1)
+    observations = spark.range(500_000).selectExpr(
+        "id % 2 AS experiment_id", "'A' AS user_group", "id + 1 AS buyers",
+        "(id + 1) * (id % 2 + 3) AS commission", "0L AS cashback",
+    )
+    intervals, peak = traced(lambda: per_buyer_intervals(Samples(observations), n_resamples=20).collect())
+    bounds = {row.experiment_id: (row.n_rows, row.ci_lower, row.ci_upper) for row in intervals}
+    assert bounds == {0: (250_000, 3, 3), 1: (250_000, 4, 4)}
+    assert peak < 6 * MB
+
+
 def test_the_reports_of_chat_sessions_reach_python_a_few_at_a_time(spark, tmp_path, monkeypatch):
     # The sessions are made up for the test, and so are the overlong variant names that make their reports large.
     asked = spark.range(60).selectExpr("id", "id AS folder_id", "timestamp_seconds(id) AS time")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from variantry.operators.statistics.samples import Samples
-from variantry.scaling.batches import in_slices
+from variantry.scaling.batches import in_slices, small_batches
 from variantry.scaling.hot_keys import join_lookup, task_count
 from variantry.scaling.scratch import materialize
 
@@ -27,7 +27,7 @@ CHUNK_ROWS = 2000
 
 def per_buyer_intervals(samples: Samples, confidence_level: float = 0.95, n_resamples: int = 600) -> DataFrame:
     """Each variant's sum of values over its sum of buyers, with an interval. Needs ``MIN_ROWS`` rows."""
-    keys = samples.variant_keys
+    spark, keys = samples.rows.sparkSession, samples.variant_keys
     variant = [*keys, "n_rows", "per_buyer"]
 
     # Even the smallest chunk has two sums per resample, so they are passed on for a few chunks at a time.
@@ -37,7 +37,7 @@ def per_buyer_intervals(samples: Samples, confidence_level: float = 0.95, n_resa
             yield _resample_each(chunks, n_resamples)
 
     # A fixed task count: the work per row is far greater than its size suggests.
-    chunks = _chunks(samples).repartition(task_count(samples.rows.sparkSession), *keys, "chunk")
+    chunks = _chunks(samples).repartition(task_count(spark), *keys, "chunk")
     chunk = F.struct("sample.value", "sample.buyers", "sample.count", "n_before", "n_rows", F.xxhash64(*keys))
     drawn = chunks.withColumn("own", resampled_sums(chunk)).withColumn("sums", F.arrays_zip("own.value", "own.buyers"))
 
@@ -47,9 +47,12 @@ def per_buyer_intervals(samples: Samples, confidence_level: float = 0.95, n_resa
     added = shares.groupBy(*variant, "resample").agg(F.expr("sum(share.value) / sum(share.buyers) AS ratio"))
     resamples = whole.union(added.groupBy(*variant).agg(F.collect_list("ratio")))
     lower, upper = (round((1 + side * confidence_level) / 2 * (n_resamples - 1)) for side in (-1, 1))
-    return resamples.withColumn("ratios", F.sort_array("ratios")).selectExpr(
+    intervals = resamples.withColumn("ratios", F.sort_array("ratios")).selectExpr(
         *variant, f"ratios[{lower}] AS ci_lower", f"ratios[{upper}] AS ci_upper"
     )
+    # A chunk may hold thousands of rows. Left to the caller's action, thousands of chunks would reach Python at once.
+    with small_batches(spark):
+        return materialize(intervals, "intervals")
 
 
 def draws_before(position: int, n_rows: int, seed: int, n_resamples: int) -> np.ndarray:
