@@ -33,6 +33,16 @@ def test_drawn_charts_are_never_broadcast(spark, odd, tmp_path, monkeypatch, cap
     assert re.search(r"\w+Join", capsys.readouterr().out)[0] == "SortMergeJoin"
 
 
+def test_publishing_charts_gathers_no_table_on_the_driver(spark, odd, tmp_path, monkeypatch, capsys):
+    frame = type(spark.range(0))
+    writer_of = frame.write.fget
+    monkeypatch.setattr(frame, "write", property(lambda table: table.explain() or writer_of(table)))
+    images = jobs.publish_charts(spark, odd.folder, str(tmp_path))
+    assert images.count() == len(list(tmp_path.glob("reports/*/plots/*.svg"))) > 0
+    plans = capsys.readouterr().out
+    assert "LeftSemi" in plans and "Broadcast" not in plans
+
+
 @pytest.fixture
 def traced(spark, monkeypatch, request):
     """Run an action that has one Python task at a time; return its result and the most bytes that a worker held."""

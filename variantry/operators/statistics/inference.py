@@ -128,7 +128,8 @@ class Inference:
 
     def in_scope(self, rows: DataFrame) -> DataFrame:
         """Those ``rows`` that belong to the experiments to test. No experiment may be hot in them."""
-        return rows if self.only is None else rows.join(self.only, self.keys, "semi")
+        # Stored ids compress so well that Spark, left to itself, would gather millions of them on the driver.
+        return rows if self.only is None else rows.join(self.only.hint("shuffle_hash"), self.keys, "semi")
 
     @cached_property
     def variants(self) -> DataFrame:
