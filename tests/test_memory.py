@@ -88,6 +88,18 @@ def test_a_task_holds_few_of_the_charts_that_it_draws(spark, traced):
     assert peak < 6 * MB
 
 
+def test_one_worker_both_draws_and_writes_the_charts_of_a_task(spark, odd, tmp_path, monkeypatch, capsys):
+    frame = type(spark.range(0))
+    map_in_arrow = frame.mapInArrow
+    monkeypatch.setattr(frame, "mapInArrow", lambda table, *step: table.explain() or map_in_arrow(table, *step))
+    jobs.export_results_json(spark, odd.folder, str(tmp_path))
+    images = [path.read_bytes() for path in tmp_path.glob("reports/*/plots/*.png")]
+    assert len(images) == 4 * len(list(tmp_path.glob("reports/*/*.md"))) > 0
+    assert all(image.startswith(b"\x89PNG") for image in images)
+    steps_before_writing = capsys.readouterr().out
+    assert "posexplode" in steps_before_writing and "EvalPython" not in steps_before_writing
+
+
 def test_a_task_holds_the_resamples_of_few_variants(spark, monkeypatch, traced):
     monkeypatch.setattr("variantry.operators.statistics.bootstrap.task_count", lambda _: 1)
     observations = spark.range(8 * 1250).selectExpr(

@@ -11,7 +11,7 @@ from variantry.functions import names
 from variantry.operators import catalog
 from variantry.operators.analysis import Analysis
 from variantry.operators.reporting import figures, markdown
-from variantry.operators.reporting.images import bar_chart_image
+from variantry.operators.reporting.images import bar_chart, draw_bar_chart
 from variantry.scaling.concurrency import run_together
 from variantry.scaling.hot_keys import join_lookup, task_count
 from variantry.scaling.scratch import materialize
@@ -52,10 +52,11 @@ def write_reports(store: Store, analysis: Analysis, entries: DataFrame, many_per
         contents, text = for_entries(analysis.report_contents()), markdown.report(analysis.say).alias("markdown")
         return materialize(contents.select(*entries.columns, "recommendation", text), "reports")
 
+    def draw() -> None:
+        write_files(_chart_files(for_entries(variants), analysis), folder, spread=False, render=draw_bar_chart)
+
     folder, variants = reports_folder(store), markdown.variant_lists(analysis.metrics)
-    reports, _ = run_together(
-        store.spark, render, lambda: write_files(_chart_files(for_entries(variants), analysis), folder, spread=False)
-    )
+    reports, _ = run_together(store.spark, render, draw)
     write_files(reports.selectExpr("folder", "report_file AS name", "markdown AS content"), folder)
     return reports
 
@@ -97,11 +98,11 @@ def _chart_files(entries: DataFrame, analysis: Analysis) -> DataFrame:
     bars = F.expr("transform(variants, v -> struct(v.caption, v.amounts, v.bar_labels)) AS bars")
     spread = entries.select(*REPORT, bars).repartition(task_count(entries.sparkSession), *REPORT)
     charts = spread.select("*", F.posexplode(markdown.chart_images()).alias("chart_no", "name"))
-    image = bar_chart_image(
+    chart = bar_chart(
         F.lit(markdown.chart_titles(analysis.say))[F.col("chart_no")],
         F.col("bars.caption"),
         F.expr("transform(bars, bar -> bar.amounts[chart_no])"),
         F.expr("transform(bars, bar -> bar.bar_labels[chart_no])"),
     )
     folder = F.concat("folder", F.lit(f"/{names.PLOTS_FOLDER}"))
-    return charts.select(folder.alias("folder"), "name", image.alias("content"))
+    return charts.select(folder.alias("folder"), "name", chart.alias("content"))

@@ -2,7 +2,7 @@
 
 import posixpath
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyarrow import fs
@@ -29,11 +29,14 @@ def path_of(uri: str) -> str:
     return path if scheme in ("file", "hdfs", "viewfs") else authority.partition("@")[0] + path
 
 
-def write_files(files: DataFrame, root: str, spread: bool = True) -> None:
+def write_files(files: DataFrame, root: str, spread: bool = True, render: Callable[..., bytes] | None = None) -> None:
     """Write each row's ``content`` to ``<root>/<folder>/<name>``. Text is written as UTF-8.
 
     Names come from data, so each is stored as :func:`names.stored_name` has it. A file of that name gets the new
     content and all others stay, so a repeated task does no harm. With ``spread``, rows are first dealt over tasks.
+
+    With ``render``, ``content`` is a struct of its arguments by name, and each file is made just before it is written.
+    A UDF in its place would take a second Python worker per task, and pass every file through the JVM.
     """
     spark = files.sparkSession
     uri = hadoop_paths.qualified(spark, root)
@@ -47,14 +50,15 @@ def write_files(files: DataFrame, root: str, spread: bool = True) -> None:
                 file_system.create_dir(posixpath.join(path_of(uri), folder))
             for folder, name, content in zip(folders, batch["name"].to_pylist(), batch["content"]):
                 path = posixpath.join(path_of(uri), folder, name)
+                data = render(**content.as_py()) if render else content.as_py()
                 with file_system.open_output_stream(path, compression=None) as out:
-                    out.write(content.as_py())
+                    out.write(data)
             yield pa.record_batch({"n_files": [batch.num_rows]})
 
     contents = files.select(
         names.stored_path(F.col("folder")).alias("folder"),
         names.stored_name(F.col("name")).alias("name"),
-        F.col("content").cast("binary"),
+        F.col("content") if render else F.col("content").cast("binary"),
     )
     dealt = contents.repartition(task_count(spark), "folder", "name") if spread else contents
     with small_batches(spark):
