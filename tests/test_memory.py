@@ -15,6 +15,7 @@ from variantry.operators.statistics.samples import Samples
 from variantry.plans.folder_jobs import ingest_folder
 from variantry.plans.request_jobs import run_chat_sessions
 from variantry.queries import jobs
+from variantry.scaling.hot_keys import task_count
 from variantry.sources.store import Load
 from variantry.sources.task_files import write_files
 
@@ -152,6 +153,35 @@ def test_the_reports_of_chat_sessions_reach_python_a_few_at_a_time(spark, tmp_pa
     assert n_bytes.value > 10 * MB and n_large.value == 0
 
 
+def test_the_charts_of_chat_sessions_are_shared_by_all_tasks(spark, tmp_path, monkeypatch):
+    # The sessions are made up for the test. They ask for 60 of the 20,000 datasets.
+    listed = spark.range(20_000).selectExpr("id", "id AS folder_id", "timestamp_seconds(id) AS time")
+    catalog = listed.selectExpr("id AS experiment_id", "folder_id", "'ensaio.csv' AS file_name", "time AS added_at")
+    messages = listed.where("id < 60").selectExpr(
+        "id AS message_id", "id AS session_id", "folder_id", "time + INTERVAL 1 DAY AS sent_at",
+        "'user' AS speaker", "'analyze ensaio.csv' AS body",
+    )
+    rows = spark.range(120).selectExpr(
+        "id AS row_id", "id DIV 2 AS experiment_id", "'2024-01-01' AS date_text",
+        "string(id) AS user_group", "'Loja' AS partner", "'1' AS buyers",
+        "'R$ ' || id AS commission", "'R$ 1' AS cashback", "'R$ 900' AS total_sales",
+    )
+    map_in_arrow, n_drawing_tasks = type(rows).mapInArrow, spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        batches = list(batches)
+        n_drawing_tasks.add(int(any(name.endswith(".png") for batch in batches for name in batch["name"].to_pylist())))
+        return iter(batches)
+
+    def counting(table, function, schema):
+        return map_in_arrow(table, lambda batches: function(counted(batches)), schema)
+
+    monkeypatch.setattr(type(rows), "mapInArrow", counting)
+    run_chat_sessions(messages, catalog, rows, str(tmp_path))
+    assert len(list(tmp_path.glob("reports/*/plots/*.png"))) == 4 * 60
+    assert n_drawing_tasks.value == task_count(spark)
+
+
 def test_a_task_holds_few_of_the_files_that_it_reads(spark, tmp_path, monkeypatch, traced):
     monkeypatch.setattr("variantry.sources.csv_folders.task_count", lambda _: 1)
     header = "date,user_group,partner,buyers,commission,cashback,total_sales,note\n"

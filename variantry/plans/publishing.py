@@ -96,7 +96,8 @@ def publish(
 
 def _chart_files(entries: DataFrame, analysis: Analysis) -> DataFrame:
     bars = F.expr("transform(variants, v -> struct(v.caption, v.amounts, v.bar_labels)) AS bars")
-    spread = entries.select(*REPORT, bars).repartition(task_count(entries.sparkSession), *REPORT)
+    # Spark skips a shuffle by the columns that entries are already grouped by, and may then leave them all to one task.
+    spread = entries.select(*REPORT, bars).repartition(task_count(entries.sparkSession), F.xxhash64(*REPORT))
     charts = spread.select("*", F.posexplode(markdown.chart_images()).alias("chart_no", "name"))
     chart = bar_chart(
         F.lit(markdown.chart_titles(analysis.say))[F.col("chart_no")],
