@@ -11,16 +11,24 @@ from pyspark.sql import functions as F
 from variantry.llm import queries
 from variantry.llm.decontamination import flag_contamination
 from variantry.llm.line_dedup import remove_repeated_lines
-from variantry.llm.rows import shielded
+from variantry.llm.rows import annotate, row_key, shielded
 from variantry.llm.simhash import drop_near_duplicates
 from variantry.llm.tables import read_table
+from variantry.scaling.batches import small_batches
 from variantry.scaling.scratch import materialize
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the classifier rejects. A null text is scored as an empty one, and without labels all stay."""
     model = queries.quality_model(docs, sf_dir)
-    return shielded(docs, lambda rows: model.score(rows).where(F.col("score") >= queries.MIN_QUALITY_SCORE))
+
+    def accepted(rows: DataFrame) -> DataFrame:
+        rejected = model.score(rows).where(F.col("score") < queries.MIN_QUALITY_SCORE).select(row_key()).distinct()
+        return annotate(rows, rejected, lambda found: {"rejected": found.isNotNull()}).where("NOT rejected")
+
+    # The texts are scored here and now, since the caller's action would send them to Python 10,000 at a time.
+    with small_batches(spark):
+        return shielded(docs, accepted)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

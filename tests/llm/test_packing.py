@@ -2,6 +2,7 @@
 
 import os
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 from itertools import accumulate
@@ -100,3 +101,14 @@ def test_words_encoded_together_give_the_tokenizers_ids(name):
         ids, bounds = encoder.encode(pa.array(texts, pa.binary()), 1)
         assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == plain_ids(texts, name)
     assert encoder.encode(pa.array([b"", b""]), 1)[0].tolist() == [1, 1]
+
+
+def test_many_distinct_words_are_encoded_in_little_memory():
+    texts, encoder = [prose(number, 1000) for number in range(800)], TextEncoder(Path(tokenizer_file()).read_text())
+    array = pa.array(texts, pa.binary())
+    tracemalloc.start()
+    ids, bounds = encoder.encode(array, 1)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == plain_ids(texts)
+    assert peak < 3 * ids.nbytes

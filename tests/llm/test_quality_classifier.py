@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.support import assert_passed_through, frame, odd_documents, prose
+from tests.support import settings as session_settings
 from variantry.llm import queries
 from variantry.llm.quality_classifier import ClassifierSettings, ngram_features, train_classifier
 
@@ -52,6 +53,40 @@ def test_odd_rows_and_several_shards(spark):
     assert list(blank) == pytest.approx([1 / (1 + np.exp(-model.weights[-1]))])
 
 
+def test_training_passes_examples_to_and_from_python_a_few_at_a_time(spark, monkeypatch):
+    docs = frame(spark, [(number, prose(number, 1500)) for number in range(400)])
+    labels = frame(spark, [(number, number % 2) for number in range(400)], LABELS)
+    map_in_arrow, apply_in_arrow = type(docs).mapInArrow, type(docs.groupBy()).applyInArrow
+    n_bytes, n_large = map(spark.sparkContext.accumulator, (0, 0))
+
+    def counted(batch):
+        n_bytes.add(batch.nbytes)
+        n_large.add(int(batch.nbytes > 1 << 20))
+        return batch
+
+    def counting_batches(table, function, schema):
+        return map_in_arrow(table, lambda batches: map(counted, function(map(counted, batches))), schema)
+
+    def counting_groups(groups, function, schema):
+        return apply_in_arrow(groups, lambda group: counted(function(counted(group))), schema)
+
+    monkeypatch.setattr(type(docs), "mapInArrow", counting_batches)
+    monkeypatch.setattr(type(docs.groupBy()), "applyInArrow", counting_groups)
+    assert train_classifier(docs, labels).weights.any()
+    assert n_bytes.value > 30 << 20
+    assert n_large.value == 0
+
+
+def test_a_shard_that_is_read_in_parts_is_still_learnt_whole(spark):
+    docs = frame(spark, [(number, prose(number, 60) if number % 3 else stutter(number)) for number in range(900)])
+    labels = frame(spark, [(number, int(number % 3 > 0)) for number in range(900)], LABELS)
+    settings = ClassifierSettings(shard_examples=450, epochs=2, min_updates=600)
+    whole = train_classifier(docs, labels, settings)
+    with session_settings(spark, {"parquet.block.size": "20000", "spark.sql.files.maxPartitionBytes": "50000"}):
+        in_parts = train_classifier(docs, labels, settings)
+    assert whole.weights.any() and np.array_equal(whole.weights, in_parts.weights)
+
+
 def test_features_depend_on_their_own_text_alone():
     texts, settings = [b"ab", b"ab", b"", b"cd!! ab ef", b" ", b"ef"], ClassifierSettings()
     owners, features, values = ngram_features(pa.array(texts), settings)

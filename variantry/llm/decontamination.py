@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from variantry.llm.buffers import bounds_of, hash_runs, hash_spans, slice_ranges, small_batches
 from variantry.llm.rows import KEY_TYPE, annotate, bytes_of, row_key
+from variantry.scaling import batches
 from variantry.scaling.scratch import materialize
 
 # Chinese and Japanese are written without spaces, so each of these code points is a word.
@@ -61,7 +62,8 @@ def flag_contamination(
         block = distinct.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == number)
         shared = docs.sparkSession.sparkContext.broadcast({"items": [tuple(item) for item in block.collect()]})
         search = partial(_search, shared=shared, build_index=build_index)
-        found.append(materialize(texts.mapInArrow(search, f"key {KEY_TYPE}, item_id long, distance int"), "leaks"))
+        with batches.small_batches(docs.sparkSession):
+            found.append(materialize(texts.mapInArrow(search, f"key {KEY_TYPE}, item_id long, distance int"), "leaks"))
         shared.destroy()
     closest = reduce(DataFrame.union, found).groupBy("key", "item_id").agg(F.min("distance").alias("distance"))
     leaks = closest.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("item_id", "distance"))).alias("leaks"))

@@ -85,6 +85,8 @@ def pack_documents(
         sequence_ids, step_ids = count(shard[0].as_py() << 32), count(shard[0].as_py() << 32)
         for pool in _pools(batches, 4 * shard_bytes):
             ids, bounds = shared.value["encoder"].encode(pool["text"], end_id)
+            # Arrow would keep what encoding has freed, where NumPy cannot use it and long after this task.
+            pa.default_memory_pool().release_unused()
             steps = plan_steps(np.diff(bounds).tolist(), context_sizes, step_tokens)
             yield _pieces(steps, pool["doc_id"], ids, bounds, sequence_ids, step_ids)
 

@@ -3,12 +3,17 @@
 Training uses follow-the-regularised-leader updates (FTRL-Proximal; McMahan et al., 2013). Each shard of the
 examples is one task, and after every epoch the shards' states are averaged. Only the model, whose size is fixed
 by the number of hash buckets, is ever held in one place.
+
+An example is a row, and rows reach Python in small batches. Parquet and Arrow hold a row or batch in buffers outside
+the JVM's heap, several times over, and an executor seldom gives that memory back.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +31,7 @@ from variantry.llm.buffers import (
     small_batches,
 )
 from variantry.llm.rows import bytes_of, row_key
+from variantry.scaling import batches
 from variantry.scaling.scratch import materialize
 
 # By byte: 0 for white space, 1 for letters, digits and all beyond ASCII, 2 for punctuation.
@@ -36,6 +42,7 @@ _MAX_MARGIN = 35.0
 _SHARD_BYTES = 8 << 20
 _N_BLOCKS = 32
 _STATE_BLOCK = "block long, values binary"
+_EXAMPLE = "shard long, draw long, label double, features binary"
 
 
 @dataclass(frozen=True)
@@ -96,14 +103,17 @@ def train_classifier(
     document are averaged. With no example at all, every text scores 0.5. Equal inputs give equal models,
     however they are partitioned.
     """
-    shards = materialize(_shards(docs, labels, settings), "shards")
     state = np.zeros((2, (1 << settings.hash_bits) + 1))
-    for _ in range(0 if shards.isEmpty() else settings.epochs):
-        shared = docs.sparkSession.sparkContext.broadcast(state)
-        blocks = shards.mapInArrow(partial(_learn, shared=shared, settings=settings), _STATE_BLOCK)
-        means = blocks.groupBy("block").applyInArrow(_mean_block, _STATE_BLOCK)
-        state = np.frombuffer(b"".join(block.values for block in sorted(means.collect()))).reshape(state.shape)
-        shared.destroy()
+    with batches.small_batches(docs.sparkSession):
+        examples = materialize(_examples(docs, labels, settings), "examples")
+        n_shards = examples.select("shard").distinct().count()
+        for _ in range(settings.epochs if n_shards else 0):
+            mean, n_runs = _epoch(examples, state, settings)
+            # A shard is stored as one run of rows, so epochs need a shuffle only if Spark splits a file inside one.
+            if n_runs > n_shards:
+                examples = _by_shard(examples, n_shards)
+                mean, _ = _epoch(examples, state, settings)
+            state = mean
     return QualityModel(_weights(*state, settings), settings)
 
 
@@ -136,8 +146,8 @@ def ngram_features(texts: pa.Array, settings: ClassifierSettings) -> tuple[np.nd
     return owners, features, np.sqrt(counts / np.bincount(owners, counts)[owners])
 
 
-def _shards(docs: DataFrame, labels: DataFrame, settings: ClassifierSettings) -> DataFrame:
-    """One row per shard, with the ``labels`` and the ``features`` of its examples in the order of a hash."""
+def _examples(docs: DataFrame, labels: DataFrame, settings: ClassifierSettings) -> DataFrame:
+    """Shard by shard, each example's ``label`` and ``features``, and the hash ``draw`` that orders it in its shard."""
     usable = labels.select("doc_id", F.col("quality").cast("double")).where("quality IN (0, 1)")
     sizes = docs.groupBy("doc_id").agg(F.max(F.length(bytes_of())).alias("n_bytes"))
     known = usable.groupBy("doc_id").agg(F.avg("quality").alias("label")).join(sizes, "doc_id")
@@ -145,35 +155,51 @@ def _shards(docs: DataFrame, labels: DataFrame, settings: ClassifierSettings) ->
     n_examples, n_bytes = chosen.selectExpr("count(*)", "nvl(sum(n_bytes), 0)").first()
     n_shards = math.ceil(max(n_examples / settings.shard_examples, n_bytes / _SHARD_BYTES, 1))
 
-    def featurize(shard: pa.Table) -> pa.Table:
-        ordered, features = shard.sort_by("draw"), []
-        for batch in small_batches(ordered.to_batches()):
+    def featurize(texts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(texts):
             owners, buckets, values = ngram_features(batch["text"], settings)
             bounds = np.searchsorted(owners, np.arange(len(batch) + 1)) * _ENTRY.itemsize
-            features.append(binary_array(np.rec.fromarrays([buckets, values], _ENTRY).view(np.uint8), bounds))
-        columns = {"labels": ordered["label"].combine_chunks(), "features": pa.concat_arrays(features)}
-        return pa.table({name: pa.ListArray.from_arrays([0, len(shard)], values) for name, values in columns.items()})
+            features = binary_array(np.rec.fromarrays([buckets, values], _ENTRY).view(np.uint8), bounds)
+            yield batch.select(["shard", "draw", "label"]).append_column("features", features)
 
     examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(
         F.xxhash64(row_key()).alias("draw"), "label", bytes_of().alias("text")
     )
-    dealt = examples.distinct().withColumn("shard", F.pmod("draw", F.lit(n_shards))).repartition(n_shards, "shard")
-    return dealt.groupBy("shard").applyInArrow(featurize, "labels array<double>, features array<binary>")
+    dealt = examples.distinct().withColumn("shard", F.pmod("draw", F.lit(n_shards)))
+    return _by_shard(dealt, n_shards).mapInArrow(featurize, _EXAMPLE)
+
+
+def _by_shard(examples: DataFrame, n_shards: int) -> DataFrame:
+    return examples.repartition(n_shards, "shard").sortWithinPartitions("shard")
+
+
+def _epoch(examples: DataFrame, state: np.ndarray, settings: ClassifierSettings) -> tuple[np.ndarray, int]:
+    """The mean outcome of taking ``state`` through each run of ``examples`` of one shard, and the number of runs."""
+    shared = examples.sparkSession.sparkContext.broadcast(state)
+    blocks = examples.mapInArrow(partial(_learn, shared=shared, settings=settings), _STATE_BLOCK)
+    means = sorted(blocks.groupBy("block").applyInArrow(_mean_block, f"{_STATE_BLOCK}, n_terms long").collect())
+    shared.destroy()
+    return np.frombuffer(b"".join(block.values for block in means)).reshape(state.shape), means[0].n_terms
 
 
 def _learn(
-    shards: Iterator[pa.RecordBatch], shared: Broadcast, settings: ClassifierSettings
+    examples: Iterator[pa.RecordBatch], shared: Broadcast, settings: ClassifierSettings
 ) -> Iterator[pa.RecordBatch]:
     """Take the shared state through each shard, example by example, and yield the outcomes in blocks."""
-    for labels, features in (shard for batch in shards for shard in zip(*batch.columns)):
-        state = shared.value.copy()
-        for _ in range(math.ceil(settings.min_updates / len(labels))):
-            for label, entries in zip(labels.as_py(), features):
-                _update(state, np.frombuffer(entries.as_buffer(), _ENTRY), label, settings)
+    for _, run in groupby((example for batch in examples for example in batch.to_pylist()), itemgetter("shard")):
+        state = _fitted(shared.value, sorted(run, key=itemgetter("draw")), settings)
         for number, block in enumerate(np.array_split(state.ravel(), _N_BLOCKS)):
             yield pa.record_batch({"block": [number], "values": [block.tobytes()]})
 
 
+def _fitted(start: np.ndarray, shard: list[dict], settings: ClassifierSettings) -> np.ndarray:
+    state = start.copy()
+    for _ in range(math.ceil(settings.min_updates / len(shard))):
+        for example in shard:
+            _update(state, np.frombuffer(example["features"], _ENTRY), example["label"], settings)
+    return state
+
+
 def _update(state: np.ndarray, entries: np.ndarray, label: float, settings: ClassifierSettings) -> None:
     """One FTRL step. A feature's ``pull`` sums its gradients less the proximal terms, its ``energy`` their squares."""
     pull, energy = state
@@ -188,7 +214,8 @@ def _update(state: np.ndarray, entries: np.ndarray, label: float, settings: Clas
 def _mean_block(blocks: pa.Table) -> pa.Table:
     """Sorting the terms first makes the mean the same in whatever order they arrive."""
     terms = sorted(blocks["values"].to_pylist())
-    return pa.table({"block": blocks["block"][:1], "values": [(sum(map(np.frombuffer, terms)) / len(terms)).tobytes()]})
+    mean = sum(map(np.frombuffer, terms)) / len(terms)
+    return pa.table({"block": blocks["block"][:1], "values": [mean.tobytes()], "n_terms": [len(terms)]})
 
 
 def _weights(pull: np.ndarray, energy: np.ndarray, settings: ClassifierSettings) -> np.ndarray:

@@ -20,6 +20,7 @@ from xxhash import xxh64_intdigest
 
 from variantry.llm.components import connected_components, spanning_stars
 from variantry.llm.rows import annotate, bytes_of, row_key, unused_name
+from variantry.scaling.batches import small_batches
 from variantry.scaling.scratch import materialize
 
 SEED = 42
@@ -60,7 +61,8 @@ def near_duplicate_groups(
     def fingerprints(texts: pa.Array) -> pa.Array:
         return pa.array([fingerprint(text.as_py(), shingle_words) for text in texts], pa.int64())
 
-    prints = materialize(docs.select(row_key(), "doc_id", fingerprints(bytes_of()).alias("fingerprint")), "prints")
+    with small_batches(docs.sparkSession):
+        prints = materialize(docs.select(row_key(), "doc_id", fingerprints(bytes_of()).alias("fingerprint")), "prints")
     firsts = materialize(prints.groupBy("fingerprint").agg(F.min(F.struct("key", "doc_id")).alias("first")), "firsts")
     links = close_fingerprints(firsts.select("fingerprint"), max_distance, tile_size)
     # With each fingerprint's first document as its node, the root of a component is the group's first document.

@@ -26,7 +26,7 @@ class TextEncoder:
     """Gives exactly the ids of a ``tokenizers`` definition. The strings of special tokens are ordinary text.
 
     Byte-level BPE never merges across the start of a word. So texts are cut there, the plain words among the
-    distinct pieces are merged all at once, and only the rest go through the tokenizer one by one. A tokenizer
+    distinct pieces are merged many at once, and only the rest go through the tokenizer one by one. A tokenizer
     of any other kind is given whole texts.
     """
 
@@ -44,7 +44,9 @@ class TextEncoder:
         """The ids of one or more UTF-8 ``texts`` end to end, each followed by ``end_id``, and their bounds."""
         slices = [self._cut(texts[rows]) for rows in slice_ranges(texts)]
         coded = pa.chunked_array([pieces for pieces, _ in slices]).dictionary_encode().combine_chunks()
-        known = self._encode_pieces(coded.dictionary)
+        distinct = coded.dictionary
+        parts = [self._encode_pieces(distinct[rows]) for rows in slice_ranges(distinct)]
+        known = pa.concat_arrays([pa.array([], _IDS), *parts])
         ids, lengths = [], []
         for (pieces, text_bounds), first in zip(slices, bounds_of([len(pieces) for pieces, _ in slices])):
             encoded = known.take(coded.indices.slice(first, len(pieces)))
